@@ -1,0 +1,118 @@
+"""Integrity checks over a model's tables and its write log. Each lists what breaks a rule."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from freshjoin.functions.conditions import fits_unsigned_32
+from freshjoin.models import CHAIN, SHOP, Frames, Model
+from freshjoin.models.changes import INSERT, OPERATIONS, QUEUE_NAME, ROW_KEY, UPSERTS
+from freshjoin.operators.frequent import frequent_values
+from freshjoin.operators.integrity import key_violations, orphans, value_violations
+from freshjoin.operators.merge import union_all, union_labelled
+
+HOT_SHARE = 0.01
+
+_NEEDED_FOR_ANALYTICS = {
+    "customers": ("name", "city"),
+    "products": ("name", "category"),
+    "orders": ("created_at",),
+    "order_items": ("quantity", "price"),
+}
+_UNSIGNED_IN_ANALYTICS = {"orders": "id", "order_items": "quantity"}
+
+
+def primary_key_conflicts(model: Model, frames: Frames, writes: DataFrame) -> DataFrame:
+    """The ids that would be repeated or null if all inserts in `writes` were added to the tables."""
+    stored = union_labelled({name: rows.selectExpr("id AS pk_id") for name, rows in frames.items()}, "source_table")
+    is_insert = (F.col("op") == INSERT) & F.col("source_table").isin(model.table_names)
+    inserts = writes.where(is_insert).select(*ROW_KEY, "write_id").distinct()
+    conflicts = key_violations(union_all([stored, inserts]), ROW_KEY, F.max("write_id").alias("last_write_id"))
+    return conflicts.select(
+        F.concat(F.lit(model.full_name("")), "source_table").alias("table_name"),
+        F.col("pk_id").alias("id"),
+        "problem",
+        "copies",
+        "last_write_id",
+    )
+
+
+def missing_parents(model: Model, frames: Frames) -> DataFrame:
+    """The rows whose non-null foreign key names no parent, over all foreign keys of the model."""
+    return union_all(
+        orphans(frames[table.name], key.column, frames[key.parent]).select(
+            F.lit(model.full_name(table.name)).alias("table_name"),
+            "row_id",
+            F.lit(key.column).alias("column_name"),
+            "missing_id",
+        )
+        for table in model.tables
+        for key in table.foreign_keys
+    )
+
+
+def hot_parents(model: Model, frames: Frames, share: float = HOT_SHARE) -> DataFrame:
+    """The parents that have at least `share` of a table's rows. Their changes fan out the most."""
+    found = {
+        model.full_name(table.name): frequent_values(
+            frames[table.name], {key.column: F.col(key.column) for key in table.foreign_keys}, share
+        )
+        for table in model.tables
+        if table.foreign_keys
+    }
+    return union_labelled(found, "table_name").withColumnRenamed("value", "parent_id")
+
+
+def nulls_in_shop(frames: Frames) -> DataFrame:
+    """The nulls in shop columns that feed a required column of a strictly typed analytics table."""
+    found = {
+        SHOP.full_name(name): value_violations(frames[name], "id", {c: F.col(c).isNotNull() for c in columns})
+        for name, columns in _NEEDED_FOR_ANALYTICS.items()
+    }
+    return union_labelled(found, "table_name").drop("bad_value")
+
+
+def nulls_in_writes(model: Model, writes: DataFrame) -> DataFrame:
+    """The nulls that inserts and updates have in their key, or in a column that their table requires."""
+    required_by = {"pk_id": model.table_names}
+    for table in model.tables:
+        for column in table.required_log_columns:
+            required_by.setdefault(column, []).append(table.name)
+    rules = {
+        column: F.col(column).isNotNull() | ~F.col("source_table").isin(tables)
+        for column, tables in required_by.items()
+    }
+    return _in_write_log(model, writes.where(F.col("op").isin(*UPSERTS)), rules).drop("bad_value")
+
+
+def bad_values_in_shop(frames: Frames) -> DataFrame:
+    """The order ids and quantities that do not fit an unsigned 32-bit column."""
+    found = {
+        SHOP.full_name(name): value_violations(frames[name], "id", {column: fits_unsigned_32(column)})
+        for name, column in _UNSIGNED_IN_ANALYTICS.items()
+    }
+    return union_labelled(found, "table_name")
+
+
+def bad_values_in_writes(model: Model, writes: DataFrame) -> DataFrame:
+    """The unknown tables and operations in a write log, and the quantities that are out of range."""
+    rules = _known_names(model, OPERATIONS)
+    if "quantity" in model.write_schema.names:
+        rules["quantity"] = fits_unsigned_32("quantity")
+    return _in_write_log(model, writes, rules)
+
+
+def bad_values_in_queue(events: DataFrame) -> DataFrame:
+    """The events that name an unknown table, or an operation other than insert and update."""
+    return union_labelled({QUEUE_NAME: value_violations(events, "id", _known_names(CHAIN, UPSERTS))}, "table_name")
+
+
+def _known_names(model: Model, ops: Sequence[str]) -> dict[str, Column]:
+    return {"source_table": F.col("source_table").isin(model.table_names), "op": F.col("op").isin(*ops)}
+
+
+def _in_write_log(model: Model, writes: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Violations in a write log. Repeated deliveries are dropped last, when few rows are left."""
+    found = value_violations(writes, "write_id", rules).distinct()
+    return union_labelled({model.write_log_name: found}, "table_name")

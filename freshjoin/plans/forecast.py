@@ -1,0 +1,70 @@
+"""Forecast the hourly load on the change queue.
+
+The model is `level(hour) * factor(hour of the day) * factor(day of the week)`. It has few enough
+parameters to be learnt from a quiet queue, and each of them is a plain average.
+"""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshjoin.functions.conditions import or_zero
+from freshjoin.functions.time import SECONDS_PER_HOUR, hour_number, start_of_hour, without_zone
+from freshjoin.runtime import checkpointed
+
+HOURS_PER_WEEK = 7 * 24
+HISTORY_WEEKS = 12
+"""Older traffic says little about the weeks ahead."""
+
+MIN_TREND_WEEKS = 4
+"""With less history, growth cannot be told from the weekly rhythm and the level stays flat."""
+
+BURST_QUANTILE = 0.99
+"""Hours count as at most this busy, so that a bulk load is not mistaken for a rhythm."""
+
+_SEASONS = {"hour_of_day": "pmod(hour, 24)", "day_of_week": "pmod(floor(hour / 24), 7)"}
+
+
+def forecast_hourly_events(events: DataFrame, start: datetime, hours: int) -> DataFrame:
+    """Predict the events created in each of the `hours` from `start`, from earlier events alone.
+
+    `actual_events` stands beside `predicted_events`, so a `start` in the past tests the model.
+    """
+    spark = events.sparkSession
+    first = int(without_zone(start).replace(tzinfo=UTC).timestamp() // SECONDS_PER_HOUR)
+    by_hour = events.groupBy(hour_number(F.col("created_at")).alias("hour"))
+    hourly = checkpointed(by_hour.agg(F.count("*").alias("events")))
+
+    def series(low: int, high: int) -> DataFrame:
+        every_hour = spark.range(low, high, numPartitions=1).toDF("hour")
+        seasons = [F.expr(rule).alias(name) for name, rule in _SEASONS.items()]
+        return every_hour.join(hourly, "hour", "left").select("hour", or_zero("events"), *seasons)
+
+    earliest, ceiling = (
+        hourly.where(F.col("hour") < first)
+        .agg(F.coalesce(F.min("hour"), F.lit(first)), F.percentile("events", BURST_QUANTILE))
+        .first()
+    )
+    span = min(first - earliest, HISTORY_WEEKS * HOURS_PER_WEEK)
+    if span >= HOURS_PER_WEEK:
+        # Whole weeks weigh every hour of the day and every day of the week equally.
+        span -= span % HOURS_PER_WEEK
+    history = series(first - span, first).withColumn("events", F.least("events", F.lit(ceiling)))
+    mean, slope = history.agg(F.avg("events"), F.regr_slope("events", "hour")).first()
+
+    forecast = series(first, first + hours)
+    predicted = F.lit(0.0)
+    if mean:
+        growth = slope if span >= MIN_TREND_WEEKS * HOURS_PER_WEEK else 0.0
+        middle = first - (span + 1) / 2
+        predicted = F.greatest(mean + growth * (F.col("hour") - middle), predicted)
+        for season in _SEASONS:
+            factors = history.groupBy(season).agg((F.avg("events") / mean).alias(f"{season}_factor"))
+            forecast = forecast.join(factors, season, "left")
+            predicted *= F.coalesce(f"{season}_factor", F.lit(1.0))
+    return forecast.select(
+        start_of_hour(F.col("hour")).alias("hour_start"),
+        predicted.alias("predicted_events"),
+        F.col("events").alias("actual_events"),
+    )

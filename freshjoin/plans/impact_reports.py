@@ -1,0 +1,214 @@
+"""Reports on how far changes to the chain reach.
+
+An event *reaches* the stored leaves that are, or descend from, the row that it names. That row need
+not exist any more, but the rows between it and the leaf must. No report pairs events with leaves:
+a root can have a third of all events and a third of all leaves.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from freshjoin.functions.conditions import or_zero
+from freshjoin.models import CHAIN, Frames, Table
+from freshjoin.models.changes import ROW_KEY
+from freshjoin.operators.impact import for_table
+from freshjoin.operators.joins import join_parents
+from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.ordered import number_rows
+from freshjoin.operators.rollup import roll_up
+from freshjoin.plans.view_maintenance import BATCH_SIZE
+from freshjoin.runtime import checkpointed
+
+
+def _per_row(events: DataFrame, table: Table, aggregate: Column) -> DataFrame:
+    return for_table(events, table.name).groupBy("id").agg(aggregate)
+
+
+def reached_leaves(frames: Frames, events: DataFrame) -> DataFrame:
+    """Each leaf that `events` reach: through which tables (`via_a` and so on), and how many do."""
+    root, *middle, leaf = CHAIN.tables
+    own = {t.name: _per_row(events, t, F.count("*").alias(t.name)) for t in CHAIN.tables}
+
+    # For each row on the way down, the events at or above it, in one column per table.
+    counts = own[root.name]
+    for table in middle:
+        column = table.parent_key.column
+        parents = {column: counts.withColumnRenamed("id", column)}
+        inherited = join_parents(frames[table.name].select("id", column), parents)
+        counts = inherited.drop(column).join(own[table.name], "id", "full")
+
+    column = leaf.parent_key.column
+    causes = {column: counts.withColumnRenamed("id", column), "id": own[leaf.name]}
+    return (
+        join_parents(frames[leaf.name].select("id", column), causes, "left")
+        .select(
+            F.col("id").alias(CHAIN.joined_key),
+            *(F.col(name).isNotNull().alias(f"via_{name}") for name in own),
+            sum(or_zero(name) for name in own).alias("event_count"),
+        )
+        .where(F.col("event_count") > 0)
+    )
+
+
+def leaves_below(frames: Frames) -> Frames:
+    """For each table, every `id` that reaches a leaf: `leaf_count`, `min_e_id` and `max_e_id`."""
+
+    def visit(table: Table, rows: DataFrame) -> DataFrame:
+        if table is not CHAIN.leaf:
+            return rows
+        return rows.selectExpr("*", "1L AS leaf_count", "id AS min_e_id", "id AS max_e_id")
+
+    figures = {"leaf_count": F.sum, "min_e_id": F.min, "max_e_id": F.max}
+    rollup = roll_up(CHAIN, frames, visit, [merge(name).alias(name) for name, merge in figures.items()])
+    return rollup.totals | {CHAIN.leaf.name: rollup.rows[CHAIN.leaf.name].select("id", *figures)}
+
+
+def reach_per_event(frames: Frames, events: DataFrame) -> DataFrame:
+    """Each event with the number of leaves that it reaches, and their lowest and highest id."""
+    reach = union_labelled(leaves_below(frames), "source_table").withColumnRenamed("id", "pk_id")
+    informed = join_parents(events.select("id", *ROW_KEY), {ROW_KEY: reach}, "left")
+    return informed.select("id", *ROW_KEY, or_zero("leaf_count"), "min_e_id", "max_e_id")
+
+
+def work_per_batch(frames: Frames, events: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Cut `events` into batches in id order, and give the work in each.
+
+    `leaf_hits` is what recomputing event by event would cost, and `leaf_count` is what it costs
+    to recompute each reached leaf once.
+    """
+    numbered = number_rows(events.select("id", *ROW_KEY), ["id"])
+    changed = checkpointed(
+        numbered.groupBy(F.expr(f"(position - 1) div {size:d} + 1").alias("batch_no"), *ROW_KEY).agg(
+            F.min("id").alias("first_event_id"),
+            F.max("id").alias("last_event_id"),
+            F.count("*").alias("event_count"),
+        )
+    )
+    return (
+        union_all([changed, _reach_per_batch(frames, changed)])
+        .groupBy("batch_no")
+        .agg(
+            F.min("first_event_id").alias("first_event_id"),
+            F.max("last_event_id").alias("last_event_id"),
+            F.sum("event_count").alias("event_count"),
+            F.count("event_count").alias("changed_rows"),
+            F.coalesce(F.sum("leaf_hits"), F.lit(0)).alias("leaf_hits"),
+            F.coalesce(F.sum("leaf_count"), F.lit(0)).alias("leaf_count"),
+        )
+    )
+
+
+def _reach_per_batch(frames: Frames, changed: DataFrame) -> DataFrame:
+    """Rows whose `leaf_hits` and `leaf_count` add up to each batch's figures.
+
+    Subtrees either nest or are disjoint. So the distinct leaves that a batch reaches below a row
+    are all of the row's leaves if the batch names it, and else the sum over its children.
+    """
+    below = leaves_below(frames)
+    from_children: list[DataFrame] = []
+    for table in reversed(CHAIN.tables):
+        named = (
+            for_table(changed, table.name)
+            .join(below[table.name], "id")
+            .selectExpr("batch_no", "id", "leaf_count AS whole", "leaf_count * event_count AS leaf_hits")
+        )
+        reach = (
+            union_all([named.withColumn("leaf_count", F.lit(0)), *from_children])
+            .groupBy("batch_no", "id")
+            .agg(
+                F.sum("leaf_hits").alias("leaf_hits"),
+                F.coalesce(F.max("whole"), F.sum("leaf_count")).alias("leaf_count"),
+            )
+        )
+        # The figures of a row that is not stored travel on under a null parent.
+        from_children = [
+            reach.join(frames[table.name].select("id", key.column), "id", "left")
+            .drop("id")
+            .withColumnRenamed(key.column, "id")
+            for key in table.foreign_keys
+        ]
+    return reach.drop("id")
+
+
+def subtree_sizes(frames: Frames) -> DataFrame:
+    """For each row above the leaves, how many rows lie below it and when any of them last changed."""
+
+    def visit(table: Table, rows: DataFrame) -> DataFrame:
+        if table is CHAIN.leaf:
+            return rows.selectExpr(
+                "*", "0L AS descendant_count", "1L AS leaf_count", "updated_at AS newest_updated_at"
+            )
+        counts = {name: or_zero(name) for name in ("child_count", "descendant_count", "leaf_count")}
+        return rows.withColumns(counts | {"newest_updated_at": F.greatest("updated_at", "newest_updated_at")})
+
+    figures = {
+        "child_count": F.count("*"),
+        "descendant_count": F.count("*") + F.sum("descendant_count"),
+        "leaf_count": F.sum("leaf_count"),
+        "newest_updated_at": F.max("newest_updated_at"),
+    }
+    rollup = roll_up(CHAIN, frames, visit, [figure.alias(name) for name, figure in figures.items()], "left")
+    levels = {table.name: rollup.rows[table.name].select("id", *figures) for table in CHAIN.ancestors}
+    return union_labelled(levels, "source_table")
+
+
+def staleness_by_root(frames: Frames, events: DataFrame) -> DataFrame:
+    """For each root: its view rows, how many of them `events` make stale, and since when."""
+
+    def visit(table: Table, rows: DataFrame) -> DataFrame:
+        if table is CHAIN.leaf:
+            rows = rows.selectExpr(
+                "*", "1L AS view_rows", "0L AS stale_rows", "timestamp(NULL) AS stale_since"
+            )
+        changes = _per_row(events, table, F.min("created_at").alias("changed_at"))
+        return rows.join(changes, "id", "left").withColumns(
+            {
+                "stale_rows": F.nvl2("changed_at", "view_rows", "stale_rows"),
+                "stale_since": F.least("stale_since", "changed_at"),
+            }
+        )
+
+    figures = {"view_rows": F.sum, "stale_rows": F.sum, "stale_since": F.min}
+    rollup = roll_up(CHAIN, frames, visit, [merge(name).alias(name) for name, merge in figures.items()])
+    return (
+        frames["a"]
+        .select("id")
+        .join(rollup.rows["a"].select("id", *figures), "id", "left")
+        .select(F.col("id").alias("a_id"), or_zero("view_rows"), or_zero("stale_rows"), "stale_since")
+    )
+
+
+def refresh_size(frames: Frames, events: DataFrame) -> DataFrame:
+    """How many view rows the `events` of each table, and of `all` together, would rewrite.
+
+    Compare it with `leaf_total` to choose between a refresh and a rebuild. Only ids are read and
+    only counts are passed up the chain, so it costs far less than either.
+    """
+    sources = [*CHAIN.table_names, "all"]
+
+    def visit(table: Table, rows: DataFrame) -> DataFrame:
+        if table is CHAIN.leaf:
+            rows = rows.selectExpr("*", "1L AS view_rows", *(f"0L AS by_{name}" for name in sources))
+        impacted = {f"by_{name}": F.nvl2("events", "view_rows", f"by_{name}") for name in (table.name, "all")}
+        changes = _per_row(events, table, F.count("*").alias("events"))
+        return rows.join(changes, "id", "left").withColumns(impacted)
+
+    sums = [F.sum(name).alias(name) for name in ("view_rows", *(f"by_{name}" for name in sources))]
+    evidence = union_all(
+        [
+            roll_up(CHAIN, frames, visit, sums).rows["a"].select([f"by_{name}" for name in sources]),
+            events.select("source_table").where(F.col("source_table").isin(CHAIN.table_names)),
+            frames[CHAIN.leaf.name].select(F.lit(True).alias("is_leaf")),
+        ]
+    )
+    event_counts = {name: F.count_if(F.col("source_table") == name) for name in CHAIN.table_names}
+    report = [
+        F.struct(
+            F.lit(name).alias("event_source"),
+            event_counts.get(name, F.count("source_table")).alias("pending_events"),
+            F.count("is_leaf").alias("leaf_total"),
+            F.coalesce(F.sum(f"by_{name}"), F.lit(0)).alias("approx_view_rows"),
+        )
+        for name in sources
+    ]
+    return evidence.agg(F.array(*report).alias("report")).select(F.inline("report"))

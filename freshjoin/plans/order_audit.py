@@ -1,0 +1,89 @@
+"""Reports on what the order sync sends, why it does, and what it never sends."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from freshjoin.functions.conditions import or_zero
+from freshjoin.functions.labels import first_that_holds
+from freshjoin.functions.time import wall_clock
+from freshjoin.models import SHOP, Frames
+from freshjoin.operators.flatten import flatten, lacks_ancestor
+from freshjoin.operators.merge import union_labelled
+
+_CAUSES = {
+    "item_changed": "order_items",
+    "order_changed": "orders",
+    "customer_changed": "customers",
+    "product_changed": "products",
+}
+_DIMENSIONS = ("customers", "products")
+
+
+def _is_changed(table: str, cursor: datetime) -> Column:
+    return (F.col(f"{table}.updated_at") > wall_clock(cursor)).eqNullSafe(True)
+
+
+def _line_and_order_counts() -> list[Column]:
+    return [F.count("*").alias("line_count"), F.count_distinct("orders.id").alias("order_count")]
+
+
+def change_causes(frames: Frames, cursor: datetime) -> DataFrame:
+    """Lines and their orders, counted by which of the line's four rows changed after `cursor`."""
+    flags = [_is_changed(table, cursor).alias(flag) for flag, table in _CAUSES.items()]
+    return flatten(SHOP, frames).groupBy(flags).agg(*_line_and_order_counts())
+
+
+def change_fanout(frames: Frames, cursor: datetime) -> DataFrame:
+    """For each customer and product that changed after `cursor`, the lines and orders that use it.
+
+    `sole_cause_count` counts the lines that the sync sends for no other reason.
+    """
+    changed_rows = sum(_is_changed(table, cursor).cast("int") for table in SHOP.table_names)
+    uses = [
+        F.struct(
+            F.lit(table).alias("source_table"),
+            F.col(f"{table}.id").alias("row_id"),
+            _is_changed(table, cursor).alias("is_cause"),
+        )
+        for table in _DIMENSIONS
+    ]
+    fanout = (
+        flatten(SHOP, frames)
+        .select("orders.id", (changed_rows == 1).alias("has_one_cause"), F.inline(F.array(*uses)))
+        .where("is_cause")
+        .groupBy("source_table", F.col("row_id").alias("id"))
+        .agg(*_line_and_order_counts(), F.count_if("has_one_cause").alias("sole_cause_count"))
+    )
+    changed = {
+        table: frames[table].where(F.col("updated_at") > wall_clock(cursor)).select("id")
+        for table in _DIMENSIONS
+    }
+    return (
+        union_labelled(changed, "source_table")
+        .join(fanout, ["source_table", "id"], "left")
+        .select("source_table", "id", *map(or_zero, fanout.columns[2:]))
+    )
+
+
+def join_losses(frames: Frames) -> DataFrame:
+    """The items and orders that form no line, each with the first `reason` that applies."""
+    reason = first_that_holds(
+        {
+            "null_order": F.col("order_items.order_id").isNull(),
+            "missing_order": F.col("orders.id").isNull(),
+            "null_customer": F.col("orders.customer_id").isNull(),
+            "missing_customer": F.col("customers.id").isNull(),
+            "null_product": F.col("order_items.product_id").isNull(),
+        },
+        "missing_product",
+    )
+    lost_items = flatten(SHOP, frames, "left").where(lacks_ancestor(SHOP))
+    ordered = frames["order_items"].select(F.col("order_id").alias("id")).distinct()
+    empty_orders = frames["orders"].join(ordered, "id", "left_anti")
+    losses = {
+        "order_items": lost_items.select("order_items.id", reason.alias("reason")),
+        "orders": empty_orders.select("id", F.lit("no_items").alias("reason")),
+    }
+    return union_labelled(losses, "source_table")

@@ -1,0 +1,109 @@
+"""Reports on the change queue. Hours and dates are those of UTC."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshjoin.functions.time import hour_number, seconds_between, start_of_hour, utc_date
+from freshjoin.models import Frames, Model
+from freshjoin.models.changes import INSERT, ROW_KEY
+from freshjoin.operators.ordered import min_of_later_rows, running_totals
+from freshjoin.operators.writes import stack
+from freshjoin.runtime import checkpointed
+
+DISTINCT_SKETCH_BITS = 13
+"""2^13 registers give a standard error of about 1.2%."""
+
+QUANTILE_ACCURACY = 1_000
+"""A quantile's rank is off by at most 1 in this many rows."""
+
+DELAY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+
+
+def backlog(events: DataFrame) -> DataFrame:
+    """For each source table: all its events, and the size and age of those that are pending."""
+    is_pending = F.col("processed_at").isNull()
+    return events.groupBy("source_table").agg(
+        F.count("*").alias("total_events"),
+        F.count_if(is_pending).alias("pending_events"),
+        F.count_distinct(F.when(is_pending, F.col("pk_id"))).alias("pending_rows"),
+        F.count_if(is_pending & F.col("error").isNotNull()).alias("error_events"),
+        F.min(F.when(is_pending, F.col("id"))).alias("next_event_id"),
+        F.min(F.when(is_pending, F.col("created_at"))).alias("oldest_pending_at"),
+    )
+
+
+def backlog_by_hour(events: DataFrame) -> DataFrame:
+    """For each hour with traffic: events created, events processed, and the backlog at its end."""
+    moves = events.unpivot([], ["created_at", "processed_at"], "kind", "time").dropna(subset="time")
+    hourly = moves.groupBy(hour_number(F.col("time")).alias("hour")).agg(
+        F.count_if(F.col("kind") == "created_at").alias("created_events"),
+        F.count_if(F.col("kind") == "processed_at").alias("processed_events"),
+    )
+    growth = F.col("created_events") - F.col("processed_events")
+    return running_totals(checkpointed(hourly), ["hour"], {"backlog": growth}).select(
+        start_of_hour(F.col("hour")).alias("hour_start"), "created_events", "processed_events", "backlog"
+    )
+
+
+def overtaken_events(events: DataFrame) -> DataFrame:
+    """The events that were still pending at `overtaken_at`, when a higher id was first processed.
+
+    A consumer that remembered nothing but its highest processed id would have lost them.
+    """
+    times = events.select("id", *ROW_KEY, "processed_at")
+    scanned = min_of_later_rows(times, "id", F.unix_micros("processed_at"), "overtaken_at")
+    overtaken_at, processed_at = F.col("overtaken_at"), F.col("processed_at")
+    return scanned.withColumn("overtaken_at", F.timestamp_micros(overtaken_at)).where(
+        overtaken_at.isNotNull() & (processed_at.isNull() | (processed_at > overtaken_at))
+    )
+
+
+def changed_rows(model: Model, frames: Frames, events: DataFrame) -> DataFrame:
+    """`events` coalesced to one row per source row, with that row's current values if it exists."""
+    coalesced = events.groupBy(*ROW_KEY).agg(
+        F.count("*").alias("event_count"),
+        F.min("id").alias("first_event_id"),
+        F.max("id").alias("last_event_id"),
+        F.bool_or(F.col("op") == INSERT).alias("has_insert"),
+    )
+    stored = stack(model, frames).withColumnRenamed("id", "pk_id")
+    found = stored.select(F.lit(True).alias("row_exists"), "*")
+    return coalesced.join(found, list(ROW_KEY), "left").fillna({"row_exists": False})
+
+
+def distinct_rows_by_day(events: DataFrame) -> DataFrame:
+    """Events and an estimate of the distinct rows that they name, per source table and date.
+
+    A row with a null date covers all dates. It merges the daily sketches instead of reading the
+    events again.
+    """
+    daily = events.groupBy("source_table", utc_date(F.col("created_at")).alias("event_date")).agg(
+        F.count("*").alias("events"), F.hll_sketch_agg("pk_id", DISTINCT_SKETCH_BITS).alias("sketch")
+    )
+    levels = [["source_table", "event_date"], ["source_table"]]
+    return daily.groupingSets(levels, "source_table", "event_date").agg(
+        F.sum("events").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_rows"),
+    )
+
+
+def delay_by_day(events: DataFrame) -> DataFrame:
+    """Seconds from creation to processing, per source table and date: estimated quantiles and the
+    exact maximum. Pending events are left out."""
+    delay = seconds_between(F.col("created_at"), F.col("processed_at"))
+    return (
+        events.where(F.col("processed_at").isNotNull())
+        .groupBy("source_table", utc_date(F.col("created_at")).alias("event_date"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.max(delay).alias("max_seconds"),
+        )
+        .select(
+            "source_table",
+            "event_date",
+            "event_count",
+            *(F.col("quantiles")[i].alias(name) for i, name in enumerate(DELAY_QUANTILES)),
+            "max_seconds",
+        )
+    )

@@ -1,0 +1,125 @@
+"""Sales figures from order lines.
+
+Revenue is computed from the exact decimal price. Null quantities and prices add nothing, negative
+ones (returns) count, and a null city, category or date is a group of its own.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from freshjoin.functions.time import floor_to_hour
+from freshjoin.models import SHOP, Frames
+from freshjoin.models.columns import LONG, REVENUE, TEXT, WALL_CLOCK, optional, required, schema_of
+from freshjoin.operators.flatten import flatten, narrow_to_leaves
+from freshjoin.operators.impact import changed_ids, impacted_leaves
+from freshjoin.operators.merge import union_all
+from freshjoin.runtime import Scratch
+from freshjoin.sources.stored import KeyedTable
+
+BY_CITY_AND_CATEGORY = (optional("city", TEXT), optional("category", TEXT))
+BY_HOUR_AND_CATEGORY = (optional("hour_start", WALL_CLOCK), optional("category", TEXT))
+
+_MEASURES = schema_of(required("line_count", LONG), required("units", LONG), required("revenue", REVENUE))
+
+
+def sales(frames: Frames) -> DataFrame:
+    """One row per line, with what it can be grouped by and what it adds to the totals."""
+    placed_at = F.col("orders.created_at")
+    return flatten(SHOP, frames).select(
+        F.col("orders.id").alias("order_id"),
+        F.col("customers.id").alias("customer_id"),
+        F.col("products.id").alias("product_id"),
+        F.col("products.name").alias("product_name"),
+        "customers.city",
+        "products.category",
+        placed_at.cast("date").alias("order_date"),
+        floor_to_hour(placed_at).alias("hour_start"),
+        F.lit(1).alias("line_count"),
+        F.col("order_items.quantity").cast(LONG).alias("units"),
+        (F.col("order_items.quantity") * F.col("order_items.price")).alias("revenue"),
+    )
+
+
+def _totals() -> list[Column]:
+    return [F.coalesce(F.sum(f.name), F.lit(0).cast(f.dataType)).alias(f.name) for f in _MEASURES]
+
+
+def revenue_by_day(frames: Frames) -> DataFrame:
+    """Lines, orders, customers, units and revenue for each order date and category."""
+    lines, units, revenue = _totals()
+    orders = F.count_distinct("order_id").alias("order_count")
+    customers = F.count_distinct("customer_id").alias("customer_count")
+    return sales(frames).groupBy("order_date", "category").agg(lines, orders, customers, units, revenue)
+
+
+def top_products_by_city(frames: Frames, count: int = 10) -> DataFrame:
+    """Each city's `count` products with the highest revenue; ties go to the lower id.
+
+    Spark applies the rank limit before the window's shuffle, so a large city is not gathered whole.
+    """
+    totals = sales(frames).groupBy("city", "product_id", "product_name").agg(*_totals())
+    best_first = Window.partitionBy("city").orderBy(F.desc("revenue"), "product_id")
+    return (
+        totals.withColumn("city_rank", F.row_number().over(best_first))
+        .where(F.col("city_rank") <= count)
+        .select("city", "city_rank", "product_id", "product_name", "units", "revenue")
+    )
+
+
+class SalesTotals:
+    """Stored totals per group, kept current by adding numbered batches of differences.
+
+    A batch's number is stored in the same commit as its sums, so none can be added twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, groups: Sequence[StructField]):
+        self._groups = [group.name for group in groups]
+        schema = schema_of(
+            *groups, *_MEASURES, required("revenue_change", REVENUE), required("batch_no", LONG)
+        )
+        self._table = KeyedTable(spark, path, schema, self._groups)
+
+    def read(self) -> DataFrame:
+        """The totals of every group that ever had a line."""
+        return self._table.read().select(*self._groups, *_MEASURES.names)
+
+    def read_with_change(self, batch_no: int) -> DataFrame:
+        """The totals, with the `revenue_change` that the last batch, `batch_no`, made to them."""
+        change = F.when(F.col("batch_no") == batch_no, F.col("revenue_change")).otherwise(0)
+        return self._table.read().withColumn("revenue_change", change).drop("batch_no")
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Add rows of `sales`, unless this batch or a later one was added already.
+
+        Only the groups that the rows fall into are written.
+        """
+        stored = self._table.read()
+        if not stored.where(F.col("batch_no") >= batch_no).isEmpty():
+            return
+        added = rows.select(*self._groups, *_MEASURES.names, F.lit(True).alias("is_added"))
+        change = F.sum(F.when(F.col("is_added"), F.coalesce("revenue", F.lit(0))))
+        merged = (
+            union_all([stored, added])
+            .groupBy(self._groups)
+            .agg(*_totals(), change.alias("revenue_change"), F.lit(batch_no).alias("batch_no"))
+        )
+        self._table.upsert(merged.where(F.col("revenue_change").isNotNull()))
+
+    def apply_changes(self, before: Frames, after: Frames, changes: DataFrame, batch_no: int) -> None:
+        """Move the totals from one state of the shop to the next.
+
+        The lines that use a row named in `changes` are taken out as they were and put in as they
+        are, which also covers lines that change group, appear, or stop joining.
+        """
+        changed = changed_ids(SHOP, changes)
+        with Scratch(self._table.spark) as scratch:
+
+            def affected(frames: Frames) -> DataFrame:
+                items = impacted_leaves(SHOP, frames, changed, scratch)
+                return sales(narrow_to_leaves(SHOP, frames, items, scratch))
+
+            retracted = affected(before).withColumns({name: -F.col(name) for name in _MEASURES.names})
+            self.add(retracted.unionByName(affected(after)), batch_no)
