@@ -1,0 +1,263 @@
+"""Run the jobs from the command line: `python -m freshjoin COMMAND --help`."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from freshjoin.functions.time import utc_now
+from freshjoin.models import CHAIN, MODELS, SHOP, Model
+from freshjoin.models.changes import QUEUE_SCHEMA
+from freshjoin.plans import analytics, joined, live_sync, order_sync, seed, view_maintenance
+from freshjoin.plans.change_queue import ChangeQueue
+from freshjoin.plans.strict_target import StrictTarget
+from freshjoin.session import session_builder
+from freshjoin.sources.catalog import CatalogDatabase
+from freshjoin.sources.database import ROWS_PER_BATCH, Database
+from freshjoin.sources.parquet import ParquetFolder, ParquetTable
+from freshjoin.sources.tables import TableSet
+from freshjoin.streaming import maintenance
+from freshjoin.streaming.runner import DRAIN, LISTEN_INTERVAL, SYNC_INTERVAL
+from freshjoin.warehouse import Warehouse
+
+LOGIN_VARIABLES = {"user": "FRESHJOIN_JDBC_USER", "password": "FRESHJOIN_JDBC_PASSWORD"}
+
+
+@dataclass(frozen=True)
+class Commands:
+    """One public method per command. The first line of its docstring is the command's help."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    def sync(self) -> object:
+        """Append the order lines that changed since the saved cursor."""
+        target, state = self._warehouse.analytics(), self._warehouse.sync_state()
+        if self.args.strict:
+            target = StrictTarget(target, self._warehouse.refused_lines())
+        if self.args.cursor:
+            state.set_cursor(self.args.cursor)
+        job = (self._source(SHOP), target, state)
+        lookback = timedelta(hours=self.args.lookback_hours)
+        if self.args.keep_running:
+            return maintenance.poll_orders(*job, self._warehouse.checkpoint("poll"), lookback)
+        return order_sync.sync_orders(*job, self.args.run_at, lookback)
+
+    def sync_live(self) -> object:
+        """Sync one consistent moment of a busy database, by means of its write log."""
+        warehouse = self._warehouse
+        tables = (warehouse.replica(SHOP), warehouse.analytics(), warehouse.live_sync_progress())
+        return live_sync.sync_live(self._database(self.args.url), *tables, self.args.run_at)
+
+    def backfill(self) -> object:
+        """Reload the lines of the orders placed from START up to, not including, END."""
+        args, table = self.args, self._warehouse.analytics()
+        return analytics.backfill(self._source(SHOP), table, args.start, args.end, args.run_at)
+
+    def rebuild(self) -> object:
+        """Recompute a model's whole wide table."""
+        model = MODELS[self.args.model]
+        return joined.rebuild(self._source(model), self._warehouse.joined(model), self.args.run_at)
+
+    def repair(self) -> object:
+        """Rewrite only those rows of a wide table that differ from the sources."""
+        model = MODELS[self.args.model]
+        return joined.repair(self._source(model), self._warehouse.joined(model), self.args.run_at)
+
+    def drain(self) -> object:
+        """Process the pending change events, and stop."""
+        job = (self._source(CHAIN), self._warehouse.view(), self._queue())
+        return view_maintenance.drain(*job, self.args.run_at, self.args.batch_size)
+
+    def listen(self) -> object:
+        """Process change events as they arrive."""
+        queue = self._queue()
+        job = (self._source(CHAIN), self._warehouse.view(), queue)
+        interval = DRAIN if self.args.once else LISTEN_INTERVAL
+        if self.args.events is None:
+            checkpoint = self._warehouse.checkpoint("watch_queue")
+            return maintenance.watch_queue(*job, checkpoint, interval)
+        checkpoint = self._warehouse.checkpoint("listen")
+        return maintenance.listen(queue.events.stream(), *job, checkpoint, interval)
+
+    def follow(self) -> object:
+        """Apply a growing write log to a model's tables and to its wide table."""
+        model, warehouse = MODELS[self.args.model], self._warehouse
+        return maintenance.follow_write_stream(
+            ParquetTable(self.spark, self.args.writes, model.write_schema).stream(),
+            self._source(model),
+            warehouse.replica(model),
+            warehouse.joined(model),
+            warehouse.checkpoint(f"follow_{model.name}"),
+            DRAIN if self.args.once else SYNC_INTERVAL,
+        )
+
+    def status(self) -> object:
+        """Count the rows of the chain tables, the view and the queue."""
+        return view_maintenance.status(self._source(CHAIN), self._warehouse.view(), self._queue())
+
+    def compact(self) -> object:
+        """Fold a stored table's changes into it, so that it is quick to read again."""
+        return _COMPACTABLE[self.args.table](self._warehouse).compact()
+
+    def seed_shop(self) -> object:
+        """Add invented customers, products, orders and items to the warehouse's shop."""
+        args, shop = self.args, self._warehouse.replica(SHOP)
+        dimensions = seed.seed_dimensions(shop, args.run_at, args.seed, args.rows, args.rows)
+        return dimensions | seed.seed_orders(shop, args.run_at, args.seed, args.rows)
+
+    def seed_chain(self) -> object:
+        """Add linked rows to the warehouse's chain, and queue their events."""
+        args, tables = self.args, (self._warehouse.replica(CHAIN), self._warehouse.queue())
+        return seed.seed_chain(*tables, args.run_at, args.roots, args.children_per_root)
+
+    def seed_updates(self) -> object:
+        """Relabel random rows of the warehouse's chain, and queue their events."""
+        args, tables = self.args, (self._warehouse.replica(CHAIN), self._warehouse.queue())
+        return seed.seed_updates(*tables, args.run_at, args.seed, args.rows)
+
+    def create_tables(self) -> object:
+        """Create a catalog database with all tables, leaving existing ones alone."""
+        database = CatalogDatabase(self.spark, self.args.database)
+        database.create_tables(self.args.location)
+        return database.describe()
+
+    def drop_tables(self) -> object:
+        """Drop the shop tables and the analytics table of a catalog database."""
+        database = CatalogDatabase(self.spark, self.args.database)
+        database.drop_tables(SHOP)
+        return database.describe()
+
+    def load_database(self) -> object:
+        """Bulk-load the shop tables into a relational database."""
+        database = self._database(self.args.url)
+        return database.load(SHOP, self._source(SHOP).read(), self.args.batch_size)
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse)
+
+    def _source(self, model: Model) -> TableSet:
+        place = self.args.source
+        if place is None:
+            return self._warehouse.replica(model)
+        if place.startswith("jdbc:"):
+            return self._database(place).tables(model)
+        if place.startswith("catalog:"):
+            return CatalogDatabase(self.spark, place.removeprefix("catalog:")).tables(model)
+        return ParquetFolder(self.spark, place).tables(model)
+
+    def _queue(self) -> ChangeQueue:
+        if self.args.events is None:
+            return self._warehouse.queue()
+        return self._warehouse.consumer_of(ParquetTable(self.spark, self.args.events, QUEUE_SCHEMA))
+
+    def _database(self, url: str) -> Database:
+        login = {
+            key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ
+        }
+        return Database(self.spark, url, login)
+
+
+_COMPACTABLE = {
+    "analytics": Warehouse.analytics,
+    "view": Warehouse.view,
+    "queue": Warehouse.queue,
+    "shop": lambda warehouse: warehouse.replica(SHOP),
+    "chain": lambda warehouse: warehouse.replica(CHAIN),
+}
+
+_SHARED_ARGUMENTS = {
+    "model": {"choices": list(MODELS)},
+    "database": {"help": "name of the catalog database"},
+    "url": {"help": "JDBC URL; the login is read from " + " and ".join(LOGIN_VARIABLES.values())},
+    "--warehouse": {"required": True, "help": "folder for stored tables and progress"},
+    "--source": {
+        "help": "folder of Parquet tables, JDBC URL or catalog:NAME (default: the warehouse)"
+    },
+    "--events": {"help": "Parquet file or folder of events (default: the warehouse's queue)"},
+    "--run-at": {"type": datetime.fromisoformat, "help": "UTC time to stamp (default: now)"},
+    "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "--seed": {"type": int, "default": 42},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("freshjoin", description="Keep joined tables current.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def add(method: Callable[[Commands], object], *shared: str) -> argparse.ArgumentParser:
+        name, summary = method.__name__.replace("_", "-"), method.__doc__
+        command = commands.add_parser(name, help=summary, description=summary)
+        for argument in shared:
+            command.add_argument(argument, **_SHARED_ARGUMENTS[argument])
+        command.set_defaults(method=method, run_at=utc_now())
+        return command
+
+    job = ("--warehouse", "--source", "--run-at")
+
+    command = add(Commands.sync, *job)
+    command.add_argument("--cursor", help="start from this time instead of the saved cursor")
+    command.add_argument("--lookback-hours", type=float, default=0)
+    command.add_argument("--strict", action="store_true", help="quarantine unfit lines")
+    command.add_argument("--keep-running", action="store_true", help="sync every 30 seconds")
+
+    add(Commands.sync_live, "url", "--warehouse", "--run-at")
+
+    command = add(Commands.backfill, *job)
+    command.add_argument("start", type=date.fromisoformat)
+    command.add_argument("end", type=date.fromisoformat)
+
+    add(Commands.rebuild, "model", *job)
+    add(Commands.repair, "model", *job)
+
+    command = add(Commands.drain, *job, "--events")
+    command.add_argument("--batch-size", type=int, help="default: the whole backlog at once")
+
+    add(Commands.listen, "--warehouse", "--source", "--events", "--once")
+
+    command = add(Commands.follow, "model", "--warehouse", "--source", "--once")
+    command.add_argument("writes", help="Parquet file or folder of writes")
+
+    add(Commands.status, "--warehouse", "--source", "--events")
+
+    command = add(Commands.compact, "--warehouse")
+    command.add_argument("table", choices=list(_COMPACTABLE))
+
+    command = add(Commands.seed_shop, "--warehouse", "--run-at", "--seed")
+    command.add_argument("--rows", type=int, default=seed.SHOP_ROWS)
+
+    command = add(Commands.seed_chain, "--warehouse", "--run-at")
+    command.add_argument("--roots", type=int, default=seed.CHAIN_ROOTS)
+    command.add_argument("--children-per-root", type=int, default=seed.CHILDREN_PER_ROOT)
+
+    command = add(Commands.seed_updates, "--warehouse", "--run-at", "--seed")
+    command.add_argument("--rows", type=int, default=seed.UPDATED_ROWS)
+
+    command = add(Commands.create_tables, "database")
+    command.add_argument("location", help="folder for the database's tables")
+
+    add(Commands.drop_tables, "database")
+
+    command = add(Commands.load_database, "url")
+    command.add_argument("--source", required=True, help="folder of Parquet tables or catalog:NAME")
+    command.add_argument("--batch-size", type=int, default=ROWS_PER_BATCH)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("freshjoin").setLevel(logging.INFO)
+    outcome = args.method(Commands(session_builder().getOrCreate(), args))
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+    elif isinstance(outcome, DataFrame):
+        outcome.show(truncate=False)
+    else:
+        print(outcome)

@@ -1,8 +1,6 @@
 """Small helpers for conditions and missing values."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,21 +8,17 @@ from pyspark.sql import functions as F
 UNSIGNED_32_MAX = 4_294_967_295
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all of the conditions are, or there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def is_one_of(column: str, names: Iterable[str]) -> Column:
+    """Whether a column holds exactly one of some plain names, such as those of tables."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return F.expr(f"{column} IN ({listed})")
 
 
 def fits_unsigned_32(column: str) -> Column:
     """Whether an unsigned 32-bit column could hold the value; null for null."""
-    return F.col(column).between(0, UNSIGNED_32_MAX)
+    return F.expr(f"{column} >= 0 AND {column} <= {UNSIGNED_32_MAX}")
 
 
 def or_zero(column: str) -> Column:
     """The column under its own name, with 0 for null."""
-    return F.coalesce(column, F.lit(0)).alias(column)
+    return F.expr(f"coalesce({column}, 0) AS {column}")

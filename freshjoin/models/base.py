@@ -88,6 +88,12 @@ class Model:
     def table_names(self) -> list[str]:
         return [table.name for table in self.tables]
 
+    @property
+    def log_columns(self) -> list[str]:
+        """The write log's columns that hold a column of some table, in the log's order."""
+        used = {name for table in self.tables for name in table.log_columns.values()}
+        return [name for name in self.write_schema.names if name in used]
+
     @property
     def joined_key(self) -> str:
         return self.joined_schema.names[0]

@@ -33,9 +33,9 @@ def _child_table(parent: str, name: str) -> Table:
 
 def _view_columns() -> list[Column]:
     return [
-        *(F.col(f"{level}.id").alias(f"{level}_id") for level in reversed(_LEVELS)),
-        F.col("a.name").alias("a_name"),
-        *(F.col(f"{level}.value_{level}") for level in _LEVELS[1:]),
+        *(F.expr(f"{level}.id AS {level}_id") for level in reversed(_LEVELS)),
+        F.expr("a.name AS a_name"),
+        *(F.expr(f"{level}.value_{level}") for level in _LEVELS[1:]),
         F.greatest(*(f"{level}.updated_at" for level in _LEVELS)).alias("source_updated_at"),
     ]
 

@@ -38,14 +38,14 @@ _UPDATED_AT = optional("updated_at", WALL_CLOCK)
 
 def _line_columns() -> list[Column]:
     return [
-        F.col("order_items.id").alias("order_item_id"),
-        F.col("orders.id").alias("order_id"),
-        F.col("customers.name").alias("customer_name"),
-        F.col("customers.city"),
-        F.col("products.name").alias("product_name"),
-        F.col("products.category"),
-        F.col("order_items.quantity").cast(LONG).alias("quantity"),
-        F.col("order_items.price").cast(DOUBLE).alias("price"),
+        F.expr("order_items.id AS order_item_id"),
+        F.expr("orders.id AS order_id"),
+        F.expr("customers.name AS customer_name"),
+        F.expr("customers.city"),
+        F.expr("products.name AS product_name"),
+        F.expr("products.category"),
+        F.expr("bigint(order_items.quantity) AS quantity"),
+        F.expr("double(order_items.price) AS price"),
         floor_to_second(F.col("orders.created_at")).alias("created_at"),
     ]
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import or_zero
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
-from freshjoin.operators.impact import for_table
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.writes import for_table
 from freshjoin.runtime import Scratch, fits_broadcast
 
 
@@ -23,52 +22,55 @@ def cascade(model: Model, frames: Frames, deletes: DataFrame, scratch: Scratch)
         lowest `first_write_id` of the deletes that reach it.
     """
     removed: Frames = {}
+    as_parents: Frames = {}
     for table in model.tables:
         keys = table.foreign_keys if model.deletes_cascade else ()
-        causes = {key.column: removed[key.parent] for key in keys}
-        causes["id"] = for_table(deletes, table.name)
+        causes = {"id": for_table(deletes, table.name)}
+        causes |= {key.column: as_parents[key.parent] for key in keys}
         marks = {
-            column: rows.select(F.col("id").alias(column), F.col("first_write_id").alias(f"_by_{column}"))
+            column: rows.selectExpr(f"id AS {column}", f"first_write_id AS by_{column}")
             for column, rows in causes.items()
         }
-        rows = frames[table.name].select(*marks)
+        rows = frames[table.name].selectExpr(*marks)
+        earliest = F.array_min(F.array(*(f"by_{column}" for column in marks)))
         reached = (
             join_parents(rows, marks, "left", scratch=scratch)
-            .select(
-                "id",
-                F.col("_by_id").isNotNull().alias("is_direct"),
-                F.array_min(F.array(*(f"_by_{column}" for column in marks))).alias("first_write_id"),
-            )
-            .where(F.col("first_write_id").isNotNull())
+            .withColumn("first_write_id", earliest)
+            .where("first_write_id IS NOT NULL")
+            .selectExpr("id", "by_id IS NOT NULL AS is_direct", "first_write_id")
         )
-        # Each level is read again by all levels below it, which only a small table can afford.
-        removed[table.name] = reached if fits_broadcast(rows) else scratch.gather(reached)
+        # A part of a small table is small; a part of a large one has to be measured.
+        if fits_broadcast(rows):
+            removed[table.name], as_parents[table.name] = reached, F.broadcast(reached)
+        else:
+            removed[table.name] = as_parents[table.name] = scratch.gather(reached)
     return union_labelled(removed, "source_table")
 
 
-def restrict(model: Model, frames: Frames, requests: Frames, scratch: Scratch) -> Frames:
+def restrict(model: Model, frames: Frames, deletes: DataFrame) -> DataFrame:
     """Settle deletes that must not leave orphans. Children are settled before their parents.
 
     Args:
-        requests: for each table, the distinct ids to delete.
+        deletes: one row per `source_table` and `pk_id`.
 
     Returns:
-        For each table, every requested `id` with its `outcome`: `absent` if it is not stored,
-        `refused` if `blocking_rows` rows that remain refer to it, else `deleted`.
+        Each delete's `source_table` and `id`, with its `outcome`: `absent` if no such row is
+        stored, `refused` if `blocking_rows` rows that remain refer to it, else `deleted`.
     """
-    outcomes: Frames = {}
+    asked = {name: for_table(deletes, name).select("id") for name in model.table_names}
     blockers: dict[str, list[DataFrame]] = {name: [] for name in model.table_names}
+    outcomes: Frames = {}
     for table in reversed(model.tables):
-        rows, asked = frames[table.name], requests[table.name]
-        stored = rows.select("id").join(asked, "id", "left_semi")
-        outcomes[table.name] = scratch.keep(_settle(asked, stored, blockers[table.name]))
-        deleted = outcomes[table.name].where(F.col("outcome") == "deleted").select("id")
+        rows = frames[table.name]
+        stored = rows.join(asked[table.name], "id", "left_semi")
+        outcomes[table.name] = _settle(asked[table.name], stored, blockers[table.name])
+        deleted = outcomes[table.name].where("outcome = 'deleted'")
         for key in table.foreign_keys:
-            parents = {key.column: requests[key.parent].toDF(key.column)}
+            parents = {key.column: asked[key.parent].toDF(key.column)}
             referring = join_parents(rows.select("id", key.column), parents, "left_semi")
             remaining = referring.join(deleted, "id", "left_anti")
-            blockers[key.parent].append(remaining.select(F.col(key.column).alias("id")))
-    return outcomes
+            blockers[key.parent].append(remaining.selectExpr(f"{key.column} AS id"))
+    return union_labelled(outcomes, "source_table")
 
 
 def _settle(asked: DataFrame, stored: DataFrame, blockers: list[DataFrame]) -> DataFrame:
@@ -81,8 +83,6 @@ def _settle(asked: DataFrame, stored: DataFrame, blockers: list[DataFrame]) -> D
     )
     is_stored, blocking = F.bool_or("is_stored"), F.sum("blocks")
     outcome = first_that_holds({"absent": ~is_stored, "refused": blocking > 0}, "deleted")
-    return (
-        evidence.groupBy("id")
-        .agg(outcome.alias("outcome"), F.when(is_stored, blocking).alias("blocking_rows"))
-        .select("id", "outcome", or_zero("blocking_rows"))
+    return evidence.groupBy("id").agg(
+        outcome.alias("outcome"), F.when(is_stored, blocking).otherwise(0).alias("blocking_rows")
     )

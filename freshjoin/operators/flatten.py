@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import any_of
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
 from freshjoin.runtime import Scratch, fits_broadcast
@@ -35,7 +34,7 @@ def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
 
     for table in model.tables:
         parents = {
-            key.column: rows[key.parent].withColumn(key.column, F.col(f"{key.parent}.id"))
+            key.column: rows[key.parent].selectExpr("*", f"{key.parent}.id AS {key.column}")
             for key in table.foreign_keys
         }
         if parents:
@@ -45,12 +44,13 @@ def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
 
 def lacks_ancestor(model: Model) -> Column:
     """Whether a row of `flatten(how="left")` is one that the inner join leaves out."""
-    return any_of(F.col(f"{table.name}.id").isNull() for table in model.ancestors)
+    return F.expr(" OR ".join(f"{table.name}.id IS NULL" for table in model.ancestors))
 
 
 def project(model: Model, flat: DataFrame, run_at: datetime, *extra: Column) -> DataFrame:
     """Rows of the model's wide table from flattened rows, with `run_at` as their `synced_at`."""
-    return flat.select(*model.joined_columns(), model.time_literal(run_at).alias("synced_at"), *extra)
+    synced_at = model.time_literal(run_at).alias("synced_at")
+    return flat.select(*model.joined_columns(), synced_at, *extra)
 
 
 def joined_rows(model: Model, frames: Frames, run_at: datetime) -> DataFrame:
@@ -71,6 +71,7 @@ def narrow_to_leaves(model: Model, frames: Frames, leaves: DataFrame, scratch: S
     for table in reversed(model.tables):
         for key in table.foreign_keys:
             if not fits_broadcast(frames[key.parent]):
-                ids = narrowed[table.name].select(F.col(key.column).alias("id")).distinct()
-                narrowed[key.parent] = scratch.gather(frames[key.parent].join(ids, "id", "left_semi"))
+                ids = narrowed[table.name].selectExpr(f"{key.column} AS id").distinct()
+                needed = frames[key.parent].join(ids, "id", "left_semi")
+                narrowed[key.parent] = scratch.gather(needed)
     return narrowed

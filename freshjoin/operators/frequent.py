@@ -40,6 +40,7 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, Column], share: float
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", "total_rows", F.inline("top").alias("value", "approx_rows"))
-        .where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * (_CUT * share)))
+        .where("value IS NOT NULL")
+        .where(F.col("approx_rows") >= F.col("total_rows") * (_CUT * share))
         .select("column_name", "value", "approx_rows", "total_rows")
     )

@@ -3,23 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import any_of
 from freshjoin.models import Frames, Model
+from freshjoin.models.changes import ROW_KEY
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all
-from freshjoin.runtime import Scratch
-
-
-def for_table(changes: DataFrame, table_name: str) -> DataFrame:
-    """The events or writes that name a row of one table, with that row's key as `id`."""
-    details = [name for name in changes.columns if name not in ("id", "source_table", "pk_id")]
-    named = changes.where(F.col("source_table") == table_name)
-    return named.select(F.col("pk_id").alias("id"), *details)
+from freshjoin.operators.writes import for_table
+from freshjoin.runtime import Scratch, fits_broadcast
 
 
 def changed_ids(model: Model, changes: DataFrame) -> Frames:
-    """For each table, the distinct ids that events or writes name. Unknown tables name nothing."""
-    return {name: for_table(changes, name).select("id").distinct() for name in model.table_names}
+    """For each table, the ids that events or writes name. Unknown tables name nothing.
+
+    Repeats are removed from a large batch, where they could flood one task of a join.
+    """
+    keys = changes.selectExpr(*ROW_KEY)
+    if not fits_broadcast(keys):
+        keys = keys.distinct()
+    return {name: for_table(keys, name) for name in model.table_names}
 
 
 def impacted_leaves(
@@ -43,24 +43,24 @@ def impacted_leaves(
     for table in model.ancestors:
         inherited = (
             join_parents(
-                frames[table.name].select("id", key.column),
+                frames[table.name].selectExpr("id", key.column),
                 {key.column: reached[key.parent].toDF(key.column)},
                 "left_semi",
                 scratch=scratch,
-            ).select("id")
+            ).selectExpr("id")
             for key in table.foreign_keys
         )
         reached[table.name] = union_all([changed[table.name], *inherited])
 
     leaves = frames[model.leaf.name]
-    causes = {key.column: reached[key.parent].distinct() for key in model.leaf.foreign_keys}
+    causes = {key.column: reached[key.parent] for key in model.leaf.foreign_keys}
     if leaf_changed is None:
         causes["id"] = changed[model.leaf.name]
     marks = {
-        column: ids.select(F.col("id").alias(column), F.lit(True).alias(f"_via_{column}"))
+        column: ids.distinct().selectExpr(f"id AS {column}", f"true AS via_{column}")
         for column, ids in causes.items()
     }
-    is_marked = any_of(F.col(f"_via_{column}") for column in marks)
+    is_marked = F.expr(" OR ".join(f"via_{column}" for column in marks))
     is_impacted = is_marked if leaf_changed is None else is_marked | leaf_changed
     marked = join_parents(leaves, marks, "left", scratch=scratch)
-    return marked.where(is_impacted).select(leaves.columns)
+    return marked.where(is_impacted).selectExpr(*leaves.columns)

@@ -3,23 +3,23 @@
 Parquet enforces none of them, so a job checks first and then fails or sets rows aside.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import any_of
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.operators.joins import join_parents
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
     """One row per key that is null or repeated, with its `copies`, `totals` and `problem`."""
-    problem = first_that_holds(
-        {"null": any_of(F.col(name).isNull() for name in key), "duplicate": F.col("copies") > 1}
-    )
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
+    problem = first_that_holds({"null": has_null, "duplicate": F.col("copies") > 1})
     counts = rows.groupBy(*key).agg(F.count("*").alias("copies"), *totals)
-    return counts.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return counts.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
 def value_violations(rows: DataFrame, row_id: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -36,16 +36,16 @@ def value_violations(rows: DataFrame, row_id: str, rules: Mapping[str, Column])
         for name, rule in rules.items()
     ]
     return (
-        rows.where(any_of(~rule for rule in rules.values()))
+        rows.where(~reduce(operator.and_, rules.values()))
         .select(F.col(row_id).alias("row_id"), F.inline(F.array(*findings)))
-        .where(~F.col("holds"))
+        .where("NOT holds")
         .drop("holds")
     )
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The children whose non-null `column` is no parent's id: `row_id` and `missing_id`."""
-    linked = children.select("id", column).where(F.col(column).isNotNull())
-    parent_ids = parents.select(F.col("id").alias(column))
+    linked = children.selectExpr("id", column).where(f"{column} IS NOT NULL")
+    parent_ids = parents.selectExpr(f"id AS {column}")
     unmatched = join_parents(linked, {column: parent_ids}, "left_anti")
-    return unmatched.select(F.col("id").alias("row_id"), F.col(column).alias("missing_id"))
+    return unmatched.selectExpr("id AS row_id", f"{column} AS missing_id")

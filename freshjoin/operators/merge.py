@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import all_of
 from freshjoin.functions.labels import all_that_hold
 
 
@@ -27,29 +26,34 @@ def latest_per_key(
 
     It is an aggregation, so each task sends on one row per key however often the key repeats.
     """
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    latest = F.max_by(others, F.struct(*order)).alias("_latest")
+    others = ", ".join(name for name in rows.columns if name not in key)
+    latest = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _latest")
     grouped = rows.groupBy(*key).agg(latest, *totals)
-    return grouped.select(*key, "_latest.*", *grouped.columns[len(key) + 1 :])
+    return grouped.selectExpr(*key, "_latest.*", *grouped.columns[len(key) + 1 :])
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], nulls_match: bool = False
+def without_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """`stored`, with each row of `changes` added or put in place of the row that has its key."""
-    changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
+    """Those of `rows` whose key is not in `others`."""
+    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key))
     equals = "<=>" if nulls_match else "="
-    same_key = all_of(F.expr(f"`{name}` {equals} `_changed_{name}`") for name in key)
-    return stored.join(changed, same_key, "left_anti").unionByName(changes)
+    same_key = " AND ".join(f"{name} {equals} _other_{name}" for name in key)
+    return rows.join(keys, F.expr(same_key), "left_anti")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored`, with each row of `changes` added or put in place of the row that has its key."""
+    return without_keys(stored, changes, key).unionByName(changes)
 
 
-def updated_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that `updates` names, with the columns of `updates` set, also to null.
 
     `updates` has one row per key. A key that is not stored gives no row.
     """
-    assigned = [name for name in updates.columns if name != key]
-    return stored.drop(*assigned).join(updates, key).select(stored.columns)
+    assigned = [name for name in updates.columns if name not in key]
+    return stored.drop(*assigned).join(updates, list(key))
 
 
 def differences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ order column must be a number that is never null and seldom repeats.
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,12 @@ MAX_TOP_ROWS = 10_000
 _RANGE = "_range"
 
 
+class Extent(NamedTuple):
+    rows: int
+    highest_id: int
+    """0 for an empty table. New ids continue from here."""
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -53,7 +60,8 @@ def min_of_later_rows(rows: DataFrame, order: str, value: Column, name: str) ->
     later = (
         Window.partitionBy(_RANGE).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    return ranged.withColumn(name, F.least(F.min(value).over(later), _by_range(beyond))).drop(_RANGE)
+    in_and_beyond_range = F.least(F.min(value).over(later), _by_range(beyond))
+    return ranged.withColumn(name, in_and_beyond_range).drop(_RANGE)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -65,11 +73,12 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return rows.coalesce(shuffle_partitions(rows.sparkSession)).orderBy(*order).limit(count)
 
 
-def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The highest `id` of each table, 0 for an empty one. New ids continue from there."""
-    ids = union_labelled({name: rows.select("id") for name, rows in tables.items()}, "name")
-    found = dict(ids.groupBy("name").agg(F.max("id")).collect())
-    return {name: found.get(name) or 0 for name in tables}
+def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
+    """How many rows each table has and how far their `id`s reach, from a single job."""
+    ids = union_labelled({name: rows.selectExpr("id") for name, rows in tables.items()}, "name")
+    figures = ids.groupBy("name").agg(F.count("*"), F.max("id")).collect()
+    found = {name: Extent(rows, highest or 0) for name, rows, highest in figures}
+    return {name: found.get(name, Extent(0, 0)) for name in tables}
 
 
 def _cut_into_ranges(rows: DataFrame, column: str) -> tuple[DataFrame, int]:

@@ -1,6 +1,6 @@
 """Aggregate a chain from its leaves up to its roots."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ def roll_up(
     model: Model,
     frames: Frames,
     visit: Callable[[Table, DataFrame], DataFrame],
-    aggregates: Sequence[Column],
+    aggregates: Mapping[str, Callable[[str], Column]],
     how: str = "inner",
 ) -> Rollup:
     """Pass totals up a model in which every table has at most one foreign key.
@@ -31,7 +31,7 @@ def roll_up(
 
     Args:
         visit: gets a table's rows joined to their children's totals, and adds the row's own share.
-        aggregates: combine the visited rows that have the same parent.
+        aggregates: for each total's name, how to combine it over the rows with the same parent.
         how: `left` keeps rows without children, with null totals; `inner` leaves them out.
     """
     result = Rollup({}, {})
@@ -43,5 +43,6 @@ def roll_up(
         if table.foreign_keys:
             parent_id = F.col(table.parent_key.column)
             by_parent = rows.where(parent_id.isNotNull()).groupBy(parent_id.alias("id"))
-            result.totals[table.parent_key.parent] = by_parent.agg(*aggregates)
+            totals = (combine(name).alias(name) for name, combine in aggregates.items())
+            result.totals[table.parent_key.parent] = by_parent.agg(*totals)
     return result

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import all_of, any_of
-from freshjoin.models import Frames, Model
+from freshjoin.functions.conditions import is_one_of
+from freshjoin.models import Frames, Model, Table
 from freshjoin.models.changes import DELETE, ROW_KEY, UPSERTS
 from freshjoin.operators.merge import latest_per_key, union_labelled, upsert
 
@@ -18,19 +18,23 @@ def distinct_writes(writes: DataFrame) -> DataFrame:
 
 def has_whole_row(model: Model) -> Column:
     """Whether a write names a table of the model and fills all columns that the table requires."""
-    return any_of(
-        (F.col("source_table") == table.name)
-        & all_of(F.col(name).isNotNull() for name in table.required_log_columns)
-        for table in model.tables
-    )
+
+    def is_filled(table: Table) -> str:
+        tests = (f"{name} IS NOT NULL" for name in table.required_log_columns)
+        return " AND ".join([f"source_table = '{table.name}'", *tests])
+
+    return F.expr(" OR ".join(map(is_filled, model.tables)))
 
 
 def usable_writes(model: Model, writes: DataFrame, ops: Sequence[str] = UPSERTS) -> DataFrame:
     """The writes with one of `ops` that can be applied. Tables and operations must be spelled
     exactly, there must be a key, and an insert or update must bring a whole row."""
-    names_row = F.col("source_table").isin(model.table_names) & F.col("pk_id").isNotNull()
-    is_complete = (F.col("op") == DELETE) | has_whole_row(model)
-    return writes.where(F.col("op").isin(*ops) & names_row & is_complete)
+    return (
+        writes.where(is_one_of("op", ops))
+        .where(is_one_of("source_table", model.table_names))
+        .where("pk_id IS NOT NULL")
+        .where(is_one_of("op", [DELETE]) | has_whole_row(model))
+    )
 
 
 def latest_upserts(model: Model, writes: DataFrame) -> DataFrame:
@@ -40,28 +44,28 @@ def latest_upserts(model: Model, writes: DataFrame) -> DataFrame:
 
 def apply_upserts(model: Model, frames: Frames, upserts: DataFrame) -> Frames:
     """`frames` after `upserts`, which has at most one write per row; see `latest_upserts`."""
-    images = unstack(model, upserts, "pk_id")
-    return {name: upsert(frames[name], images[name], ["id"]) for name in model.table_names}
+    images = {t.name: as_table_rows(t, for_table(upserts, t.name)) for t in model.tables}
+    return {name: upsert(frames[name], rows, ["id"]) for name, rows in images.items()}
+
+
+def for_table(changes: DataFrame, table_name: str) -> DataFrame:
+    """The events or writes that name a row of one table, with that row's key as `id`."""
+    details = [name for name in changes.columns if name not in ("id", *ROW_KEY)]
+    return changes.where(f"source_table = '{table_name}'").selectExpr("pk_id AS id", *details)
 
 
 def stack(model: Model, frames: Frames, *extra: str) -> DataFrame:
     """The rows of several tables as one: `source_table`, `id`, the log's columns, then `extra`."""
-    layouts = {table.name: table.log_columns for table in model.tables}
+    layouts = {name: model.table(name).log_columns for name in frames}
     logged = {
-        name: rows.select("id", *(F.col(c).alias(log) for c, log in layouts[name].items()), *extra)
-        for name, rows in frames.items()
+        name: frames[name].selectExpr("id", *(f"{c} AS {log}" for c, log in layout.items()), *extra)
+        for name, layout in layouts.items()
     }
     stacked = union_labelled(logged, "source_table")
-    used = {log for name in frames for log in layouts[name].values()}
-    in_log_order = [name for name in model.write_schema.names if name in used]
-    return stacked.select("source_table", "id", *in_log_order, *extra)
-
-
-def unstack(model: Model, rows: DataFrame, id_column: str = "id") -> Frames:
-    """The reverse of `stack`: rows in the log's layout, split into the model's tables."""
-    return {
-        table.name: rows.where(F.col("source_table") == table.name).selectExpr(
-            f"{id_column} AS id", *(f"{log} AS {name}" for name, log in table.log_columns.items())
-        )
-        for table in model.tables
-    }
+    used = [name for name in model.log_columns if name in stacked.columns]
+    return stacked.selectExpr("source_table", "id", *used, *extra)
+
+
+def as_table_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows that have an `id` and the log's columns, under the names that `table` has for them."""
+    return rows.selectExpr("id", *(f"{log} AS {name}" for name, log in table.log_columns.items()))

@@ -40,20 +40,27 @@ class AnalyticsTable(KeyedTable):
             .agg(F.sum("version_count").alias("version_count"))
             .where(F.col("version_count") > 1)
         )
-        current = self.read().drop("version_count").join(repeated, self.key, "left")
+        current = (
+            self.read()
+            .drop("version_count")
+            .join(repeated, self.key, "left")
+            .fillna({"version_count": 1})
+        )
         # With the item as the last sort key, the lines of a huge order can span several files.
         order = [*ORDER_KEY, *self.key]
-        in_order = current.fillna({"version_count": 1}).repartitionByRange(*order).sortWithinPartitions(*order)
-        return self.replace(in_order)
+        return self.replace(current.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def backfill(source: TableSet, table: AnalyticsTable, start: date, end: date, run_at: datetime) -> int:
+def backfill(
+    source: TableSet, table: AnalyticsTable, start: date, end: date, run_at: datetime
+) -> int:
     """Reload the orders placed from `start` up to, not including, `end`; returns the lines loaded.
 
     All stored lines of those days go, whether or not the sources still have them. Lines of other
     days are neither read nor rewritten, and the sync's cursor is not involved.
     """
-    in_range = f"created_at >= TIMESTAMP_NTZ '{start:%Y-%m-%d}' AND created_at < TIMESTAMP_NTZ '{end:%Y-%m-%d}'"
+    low, high = (f"TIMESTAMP_NTZ '{day:%Y-%m-%d}'" for day in (start, end))
+    in_range = f"created_at >= {low} AND created_at < {high}"
     frames = source.read()
     frames["orders"] = frames["orders"].where(in_range)
     return table.replace_where(in_range, joined_rows(SHOP, frames, run_at))
@@ -66,7 +73,8 @@ def latest_per_order(lines: DataFrame) -> DataFrame:
     under that key, which such a store loses; that is why `AnalyticsTable` is keyed by item.
     """
     hidden = (F.count_distinct(SHOP.joined_key) - 1).alias("items_hidden")
-    latest = latest_per_key(lines.select(LINE_COLUMNS), ORDER_KEY, ["synced_at", SHOP.joined_key], hidden)
+    order = ["synced_at", SHOP.joined_key]
+    latest = latest_per_key(lines.select(LINE_COLUMNS), ORDER_KEY, order, hidden)
     return latest.select(*LINE_COLUMNS, "items_hidden")
 
 

@@ -20,8 +20,8 @@ def capture_writes(model: Model, writes: DataFrame, queue: StoredQueue) -> range
 
     A write that changes nothing, or that a later one supersedes, still gets its event.
     """
-    changes = usable_writes(model, writes).select("write_id", *ROW_KEY, "op", "updated_at").distinct()
-    return publish_changes(queue, changes, ["write_id"])
+    changes = usable_writes(model, writes).select("write_id", *ROW_KEY, "op", "updated_at")
+    return publish_changes(queue, changes.distinct(), ["write_id"])
 
 
 def capture_snapshots(model: Model, old: Frames, new: Frames, queue: StoredQueue) -> range:
@@ -29,6 +29,13 @@ def capture_snapshots(model: Model, old: Frames, new: Frames, queue: StoredQueue
     return publish_changes(queue, snapshot_changes(model, old, new))
 
 
+def capture_gaps(model: Model, frames: Frames, queue: StoredQueue) -> range:
+    """Queue the events that `uncaptured_rows` finds to be lost. Returns the event ids."""
+    op = F.when(F.col("problem") == "no_event", INSERT).otherwise(UPDATE)
+    lost = uncaptured_rows(model, frames, queue.events.read()).withColumn("op", op)
+    return publish_changes(queue, lost.withColumnRenamed("id", "pk_id"))
+
+
 def publish_changes(
     queue: StoredQueue, changes: DataFrame, order: Sequence[str] = ("pk_id", "source_table")
 ) -> range:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshjoin.functions.time import instant
 from freshjoin.models.changes import QUEUE_SCHEMA
 from freshjoin.models.columns import INSTANT, LONG, TEXT, required, schema_of
-from freshjoin.operators.ordered import first_rows, highest_ids
+from freshjoin.operators.ordered import extents, first_rows
 from freshjoin.sources.stored import StoredTable
 from freshjoin.sources.tables import Source
 
@@ -45,7 +45,7 @@ class ChangeQueue:
         )
 
     def pending(self, among: DataFrame | None = None) -> DataFrame:
-        """The events that still have to be processed: of the whole queue, or `among` those given."""
+        """The events still to be processed: of the whole queue, or `among` those given."""
         acknowledged = self._acknowledgements.read()
         events = self.events.read() if among is None else among
         return pending(events).join(acknowledged, "id", "left_anti")
@@ -58,7 +58,7 @@ class ChangeQueue:
 
     def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
         """Mark pending events as processed at `run_at`, and return their number."""
-        return self._acknowledgements.append(batch.select("id", instant(run_at).alias("acknowledged_at")))
+        return self._acknowledgements.append(batch.withColumn("acknowledged_at", instant(run_at)))
 
 
 class StoredQueue(ChangeQueue):
@@ -72,7 +72,7 @@ class StoredQueue(ChangeQueue):
         `changes` has `source_table`, `pk_id`, `op`, `created_at`, and a `position` that counts
         from 1 without gaps.
         """
-        highest = highest_ids({"events": self.events.read()})["events"]
+        highest = extents({"events": self.events.read()})["events"].highest_id
         numbered = changes.withColumns(
             {
                 "id": F.col("position") + highest,

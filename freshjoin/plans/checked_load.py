@@ -7,12 +7,17 @@ from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import CHAIN, Frames
 from freshjoin.models.changes import DELETE, INSERT, OPERATIONS, ROW_KEY
 from freshjoin.models.columns import TEXT, required, schema_of
-from freshjoin.operators.impact import for_table
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all, union_labelled
-from freshjoin.operators.writes import distinct_writes, has_whole_row, stack, usable_writes
+from freshjoin.operators.writes import (
+    distinct_writes,
+    for_table,
+    has_whole_row,
+    stack,
+    usable_writes,
+)
 from freshjoin.plans.replica import Replica
-from freshjoin.runtime import Scratch, checkpointed
+from freshjoin.runtime import Scratch, written_out
 from freshjoin.sources.tables import Sink
 
 ACCEPTED = "accepted"
@@ -27,7 +32,7 @@ def load_checked(chain: Replica, writes: DataFrame, quarantine: Sink) -> DataFra
     Returns each write once, with its `verdict`; see `judge_writes`.
     """
     with Scratch(chain.spark) as scratch:
-        judged = checkpointed(judge_writes(chain.read(), writes, scratch))
+        judged = written_out(judge_writes(chain.read(), writes, scratch))
     is_accepted = F.col("verdict") == ACCEPTED
     quarantine.append(judged.where(~is_accepted))
     chain.apply_upserts(judged.where(is_accepted))
@@ -48,7 +53,8 @@ def judge_writes(frames: Frames, writes: DataFrame, scratch: Scratch) -> DataFra
     distinct = scratch.keep(distinct_writes(writes).withColumn("parent_table", parent_table))
     known = scratch.keep(_known_rows(frames, distinct, scratch))
     known_parents = known.select(*ROW_KEY, F.lit(True)).toDF(*_PARENT_KEY, "has_parent")
-    informed = join_parents(distinct, {ROW_KEY: known, _PARENT_KEY: known_parents}, "left", "write_id")
+    lookups = {ROW_KEY: known, _PARENT_KEY: known_parents}
+    informed = join_parents(distinct, lookups, "left", row_id="write_id")
 
     is_insert, brings_row = F.col("op") == INSERT, F.col("op") != DELETE
     is_orphan = F.col("parent_table").isNotNull() & F.col("has_parent").isNull()
@@ -77,8 +83,9 @@ def _known_rows(frames: Frames, writes: DataFrame, scratch: Scratch) -> DataFram
     for table in CHAIN.tables:
         rows = for_table(inserts, table.name).select("id", "parent_id", "write_id")
         for key in table.foreign_keys:
-            parents = union_all([for_table(stored, key.parent), inserted[key.parent].select("id")])
-            rows = join_parents(rows, {"parent_id": parents.toDF("parent_id")}, "left_semi", "write_id")
+            ids = union_all([for_table(stored, key.parent), inserted[key.parent].select("id")])
+            parents = {"parent_id": ids.toDF("parent_id")}
+            rows = join_parents(rows, parents, "left_semi", row_id="write_id")
         inserted[table.name] = rows.groupBy("id").agg(F.min("write_id").alias("write_id"))
 
     new = union_labelled(inserted, "source_table").withColumnRenamed("id", "pk_id")

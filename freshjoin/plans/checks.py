@@ -11,6 +11,7 @@ from freshjoin.models.changes import INSERT, OPERATIONS, QUEUE_NAME, ROW_KEY, UP
 from freshjoin.operators.frequent import frequent_values
 from freshjoin.operators.integrity import key_violations, orphans, value_violations
 from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.writes import stack
 
 HOT_SHARE = 0.01
 
@@ -24,11 +25,12 @@ _UNSIGNED_IN_ANALYTICS = {"orders": "id", "order_items": "quantity"}
 
 
 def primary_key_conflicts(model: Model, frames: Frames, writes: DataFrame) -> DataFrame:
-    """The ids that would be repeated or null if all inserts in `writes` were added to the tables."""
-    stored = union_labelled({name: rows.selectExpr("id AS pk_id") for name, rows in frames.items()}, "source_table")
+    """The ids that would be repeated or null after all the inserts in `writes`."""
+    stored = stack(model, frames).selectExpr("source_table", "id AS pk_id")
     is_insert = (F.col("op") == INSERT) & F.col("source_table").isin(model.table_names)
     inserts = writes.where(is_insert).select(*ROW_KEY, "write_id").distinct()
-    conflicts = key_violations(union_all([stored, inserts]), ROW_KEY, F.max("write_id").alias("last_write_id"))
+    pooled = union_all([stored, inserts])
+    conflicts = key_violations(pooled, ROW_KEY, F.max("write_id").alias("last_write_id"))
     return conflicts.select(
         F.concat(F.lit(model.full_name("")), "source_table").alias("table_name"),
         F.col("pk_id").alias("id"),
@@ -67,14 +69,16 @@ def hot_parents(model: Model, frames: Frames, share: float = HOT_SHARE) -> DataF
 def nulls_in_shop(frames: Frames) -> DataFrame:
     """The nulls in shop columns that feed a required column of a strictly typed analytics table."""
     found = {
-        SHOP.full_name(name): value_violations(frames[name], "id", {c: F.col(c).isNotNull() for c in columns})
+        SHOP.full_name(name): value_violations(
+            frames[name], "id", {c: F.col(c).isNotNull() for c in columns}
+        )
         for name, columns in _NEEDED_FOR_ANALYTICS.items()
     }
     return union_labelled(found, "table_name").drop("bad_value")
 
 
 def nulls_in_writes(model: Model, writes: DataFrame) -> DataFrame:
-    """The nulls that inserts and updates have in their key, or in a column that their table requires."""
+    """The nulls that inserts and updates have in their key or in a required column."""
     required_by = {"pk_id": model.table_names}
     for table in model.tables:
         for column in table.required_log_columns:
@@ -89,14 +93,16 @@ def nulls_in_writes(model: Model, writes: DataFrame) -> DataFrame:
 def bad_values_in_shop(frames: Frames) -> DataFrame:
     """The order ids and quantities that do not fit an unsigned 32-bit column."""
     found = {
-        SHOP.full_name(name): value_violations(frames[name], "id", {column: fits_unsigned_32(column)})
+        SHOP.full_name(name): value_violations(
+            frames[name], "id", {column: fits_unsigned_32(column)}
+        )
         for name, column in _UNSIGNED_IN_ANALYTICS.items()
     }
     return union_labelled(found, "table_name")
 
 
 def bad_values_in_writes(model: Model, writes: DataFrame) -> DataFrame:
-    """The unknown tables and operations in a write log, and the quantities that are out of range."""
+    """The unknown tables and operations in a write log, and quantities out of range."""
     rules = _known_names(model, OPERATIONS)
     if "quantity" in model.write_schema.names:
         rules["quantity"] = fits_unsigned_32("quantity")
@@ -105,11 +111,15 @@ def bad_values_in_writes(model: Model, writes: DataFrame) -> DataFrame:
 
 def bad_values_in_queue(events: DataFrame) -> DataFrame:
     """The events that name an unknown table, or an operation other than insert and update."""
-    return union_labelled({QUEUE_NAME: value_violations(events, "id", _known_names(CHAIN, UPSERTS))}, "table_name")
+    found = value_violations(events, "id", _known_names(CHAIN, UPSERTS))
+    return union_labelled({QUEUE_NAME: found}, "table_name")
 
 
 def _known_names(model: Model, ops: Sequence[str]) -> dict[str, Column]:
-    return {"source_table": F.col("source_table").isin(model.table_names), "op": F.col("op").isin(*ops)}
+    return {
+        "source_table": F.col("source_table").isin(model.table_names),
+        "op": F.col("op").isin(*ops),
+    }
 
 
 def _in_write_log(model: Model, writes: DataFrame, rules: dict[str, Column]) -> DataFrame:

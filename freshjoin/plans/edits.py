@@ -1,4 +1,4 @@
-"""Bulk forms of `INSERT`, `UPDATE`, `MERGE` and `DELETE` on stored source tables."""
+"""Bulk forms of `INSERT`, `UPDATE`, `MERGE` and `DELETE` on a replica. Each is a single commit."""
 
 import logging
 from datetime import datetime
@@ -6,16 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshjoin.functions.conditions import is_one_of
 from freshjoin.functions.time import instant, wall_clock
 from freshjoin.models import CHAIN, SHOP
 from freshjoin.models.changes import DELETE, INSERT, ROW_KEY, UPDATE
 from freshjoin.operators.deletes import restrict
-from freshjoin.operators.impact import changed_ids, for_table
-from freshjoin.operators.merge import latest_per_key, union_all, union_labelled, updated_rows
-from freshjoin.operators.ordered import highest_ids, running_totals
-from freshjoin.operators.writes import distinct_writes, latest_upserts, unstack, usable_writes
+from freshjoin.operators.merge import latest_per_key, union_all, updated_rows
+from freshjoin.operators.ordered import extents, running_totals
+from freshjoin.operators.writes import distinct_writes, for_table, stack, usable_writes
 from freshjoin.plans.replica import Replica
-from freshjoin.runtime import Scratch, checkpointed
+from freshjoin.runtime import Scratch, written_out
 
 log = logging.getLogger(__name__)
 
@@ -28,41 +28,37 @@ def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> D
     become `run_at`.
     """
     stored = shop.read()
-    highest = highest_ids({name: union_all([stored[name], for_table(writes, name)]) for name in stored})
-    is_for = {name: F.col("source_table") == name for name in SHOP.table_names}
-    is_keyless = (F.col("op") == INSERT) & F.col("pk_id").isNull()
-    inserts = writes.where(is_keyless & F.col("source_table").isin(SHOP.table_names))
+    taken = extents({name: union_all([stored[name], for_table(writes, name)]) for name in stored})
+    is_for = {name: is_one_of("source_table", [name]) for name in SHOP.table_names}
+    keyless = writes.where(f"op = '{INSERT}' AND pk_id IS NULL")
+    inserts = distinct_writes(keyless.where(is_one_of("source_table", SHOP.table_names)))
     now = wall_clock(run_at)
     with Scratch(shop.spark) as scratch:
-        counters = {f"_nth_{name}": is_for[name].cast("int") for name in is_for}
-        counted = running_totals(scratch.keep(distinct_writes(inserts)), ["write_id"], counters)
-        new_ids = [F.when(is_for[name], F.col(f"_nth_{name}") + highest[name]) for name in is_for]
+        counters = {name: is_for[name].cast("int") for name in is_for}
+        counted = running_totals(scratch.keep(inserts), ["write_id"], counters)
+        new_ids = [F.when(is_for[name], F.col(name) + taken[name].highest_id) for name in is_for]
         completed = {
-            "new_id": F.coalesce(*new_ids),
+            "id": F.coalesce(*new_ids),
             "created_at": F.when(is_for["orders"], F.coalesce("created_at", now)),
             "updated_at": F.coalesce("updated_at", now),
         }
-        assigned = checkpointed(counted.withColumns(completed).drop(*counters))
-    shop.upsert(unstack(SHOP, assigned, "new_id"))
-    return assigned.select("write_id", "source_table", "new_id", "created_at", "updated_at")
+        assigned = written_out(counted.withColumns(completed).drop(*counters))
+    shop.upsert(assigned)
+    return assigned.selectExpr(
+        "write_id", "source_table", "id AS new_id", "created_at", "updated_at"
+    )
 
 
-def update_texts(chain: Replica, writes: DataFrame, run_at: datetime) -> dict[str, int]:
+def update_texts(chain: Replica, writes: DataFrame, run_at: datetime) -> int:
     """Give stored chain rows the text of their last update, and `run_at` as their `updated_at`.
 
-    Parents do not change, and an update of an absent row does nothing. Returns the number of rows
-    updated in each table.
+    Parents do not change, and an update of an absent row does nothing. Returns the rows updated.
     """
-    updates = writes.where((F.col("op") == UPDATE) & F.col("row_value").isNotNull())
-    latest = latest_per_key(updates.select(*ROW_KEY, "write_id", "row_value"), ROW_KEY, ["write_id"])
-    stored, updated = chain.read(), {}
-    for table in CHAIN.tables:
-        (text,) = (name for name, logged in table.logged_as.items() if logged == "row_value")
-        values = for_table(latest, table.name).select(
-            "id", F.col("row_value").alias(text), instant(run_at).alias("updated_at")
-        )
-        updated[table.name] = updated_rows(stored[table.name], values, "id")
-    return chain.upsert(updated)
+    updates = writes.where(f"op = '{UPDATE}' AND row_value IS NOT NULL")
+    texts = updates.selectExpr("source_table", "pk_id AS id", "write_id", "row_value")
+    key = ["source_table", "id"]
+    values = latest_per_key(texts, key, ["write_id"]).withColumn("updated_at", instant(run_at))
+    return chain.upsert(updated_rows(stack(CHAIN, chain.read()), values, key))
 
 
 def merge_writes(replica: Replica, table_name: str, writes: DataFrame) -> DataFrame:
@@ -70,12 +66,13 @@ def merge_writes(replica: Replica, table_name: str, writes: DataFrame) -> DataFr
 
     Returns the merged table, with a `merge_action` of `inserted`, `updated` or `kept`.
     """
-    table = replica.tables[table_name]
-    images = unstack(replica.model, latest_upserts(replica.model, writes), "pk_id")[table_name]
-    existing = table.read().select("id", F.lit("updated").alias("merge_action"))
-    log.info("merged %d rows into %s", table.upsert(images), table_name)
-    actions = images.select("id").join(existing, "id", "left").fillna({"merge_action": "inserted"})
-    return table.read().join(actions, "id", "left").fillna({"merge_action": "kept"})
+    own = usable_writes(replica.model, writes).where(is_one_of("source_table", [table_name]))
+    existing = replica.read([table_name])[table_name].selectExpr("id", "'updated' AS merge_action")
+    log.info("merged %d rows into %s", replica.apply_upserts(own), table_name)
+    written = for_table(own, table_name).select("id").distinct()
+    actions = written.join(existing, "id", "left").fillna({"merge_action": "inserted"})
+    merged = replica.read([table_name])[table_name]
+    return merged.join(actions, "id", "left").fillna({"merge_action": "kept"})
 
 
 def delete_unless_in_use(replica: Replica, writes: DataFrame) -> DataFrame:
@@ -84,11 +81,8 @@ def delete_unless_in_use(replica: Replica, writes: DataFrame) -> DataFrame:
     Returns `source_table` and `pk_id` of each row to be deleted, with the `outcome` and
     `blocking_rows` described in `restrict`.
     """
-    model = replica.model
-    requests = changed_ids(model, usable_writes(model, writes, [DELETE]))
+    deletes = usable_writes(replica.model, writes, [DELETE]).selectExpr(*ROW_KEY).distinct()
     with Scratch(replica.spark) as scratch:
-        outcomes = restrict(model, replica.read(), requests, scratch)
-        # Children go first, so that no reader and no failure ever sees an orphan.
-        for name in reversed(model.table_names):
-            replica.tables[name].delete(outcomes[name].where(F.col("outcome") == "deleted"))
-        return checkpointed(union_labelled(outcomes, "source_table").withColumnRenamed("id", "pk_id"))
+        outcomes = written_out(restrict(replica.model, replica.read(), scratch.keep(deletes)))
+    replica.delete(outcomes.where("outcome = 'deleted'"))
+    return outcomes.withColumnRenamed("id", "pk_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.conditions import or_zero
 from freshjoin.functions.time import SECONDS_PER_HOUR, hour_number, start_of_hour, without_zone
-from freshjoin.runtime import checkpointed
+from freshjoin.runtime import written_out
 
 HOURS_PER_WEEK = 7 * 24
 HISTORY_WEEKS = 12
@@ -34,7 +34,7 @@ def forecast_hourly_events(events: DataFrame, start: datetime, hours: int) -> Da
     spark = events.sparkSession
     first = int(without_zone(start).replace(tzinfo=UTC).timestamp() // SECONDS_PER_HOUR)
     by_hour = events.groupBy(hour_number(F.col("created_at")).alias("hour"))
-    hourly = checkpointed(by_hour.agg(F.count("*").alias("events")))
+    hourly = written_out(by_hour.agg(F.count("*").alias("events")))
 
     def series(low: int, high: int) -> DataFrame:
         every_hour = spark.range(low, high, numPartitions=1).toDF("hour")
@@ -51,17 +51,19 @@ def forecast_hourly_events(events: DataFrame, start: datetime, hours: int) -> Da
         # Whole weeks weigh every hour of the day and every day of the week equally.
         span -= span % HOURS_PER_WEEK
     history = series(first - span, first).withColumn("events", F.least("events", F.lit(ceiling)))
-    mean, slope = history.agg(F.avg("events"), F.regr_slope("events", "hour")).first()
+    # Growth is measured from week to week; by the hour, a quiet weekend would look like a decline.
+    week = F.floor((F.col("hour") - first) / HOURS_PER_WEEK)
+    mean, per_week = history.agg(F.avg("events"), F.regr_slope("events", week)).first()
 
     forecast = series(first, first + hours)
     predicted = F.lit(0.0)
     if mean:
-        growth = slope if span >= MIN_TREND_WEEKS * HOURS_PER_WEEK else 0.0
+        growth = per_week / HOURS_PER_WEEK if span >= MIN_TREND_WEEKS * HOURS_PER_WEEK else 0.0
         middle = first - (span + 1) / 2
         predicted = F.greatest(mean + growth * (F.col("hour") - middle), predicted)
         for season in _SEASONS:
-            factors = history.groupBy(season).agg((F.avg("events") / mean).alias(f"{season}_factor"))
-            forecast = forecast.join(factors, season, "left")
+            factor = (F.avg("events") / mean).alias(f"{season}_factor")
+            forecast = forecast.join(history.groupBy(season).agg(factor), season, "left")
             predicted *= F.coalesce(f"{season}_factor", F.lit(1.0))
     return forecast.select(
         start_of_hour(F.col("hour")).alias("hour_start"),

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from freshjoin.functions.conditions import or_zero
 from freshjoin.models import CHAIN, Frames, Table
 from freshjoin.models.changes import ROW_KEY
-from freshjoin.operators.impact import for_table
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all, union_labelled
 from freshjoin.operators.ordered import number_rows
 from freshjoin.operators.rollup import roll_up
+from freshjoin.operators.writes import for_table
 from freshjoin.plans.view_maintenance import BATCH_SIZE
-from freshjoin.runtime import checkpointed
+from freshjoin.runtime import written_out
 
 
 def _per_row(events: DataFrame, table: Table, aggregate: Column) -> DataFrame:
@@ -59,7 +59,7 @@ def leaves_below(frames: Frames) -> Frames:
         return rows.selectExpr("*", "1L AS leaf_count", "id AS min_e_id", "id AS max_e_id")
 
     figures = {"leaf_count": F.sum, "min_e_id": F.min, "max_e_id": F.max}
-    rollup = roll_up(CHAIN, frames, visit, [merge(name).alias(name) for name, merge in figures.items()])
+    rollup = roll_up(CHAIN, frames, visit, figures)
     return rollup.totals | {CHAIN.leaf.name: rollup.rows[CHAIN.leaf.name].select("id", *figures)}
 
 
@@ -77,8 +77,9 @@ def work_per_batch(frames: Frames, events: DataFrame, size: int = BATCH_SIZE) ->
     to recompute each reached leaf once.
     """
     numbered = number_rows(events.select("id", *ROW_KEY), ["id"])
-    changed = checkpointed(
-        numbered.groupBy(F.expr(f"(position - 1) div {size:d} + 1").alias("batch_no"), *ROW_KEY).agg(
+    batch_no = F.expr(f"(position - 1) div {size:d} + 1 AS batch_no")
+    changed = written_out(
+        numbered.groupBy(batch_no, *ROW_KEY).agg(
             F.min("id").alias("first_event_id"),
             F.max("id").alias("last_event_id"),
             F.count("*").alias("event_count"),
@@ -110,7 +111,9 @@ def _reach_per_batch(frames: Frames, changed: DataFrame) -> DataFrame:
         named = (
             for_table(changed, table.name)
             .join(below[table.name], "id")
-            .selectExpr("batch_no", "id", "leaf_count AS whole", "leaf_count * event_count AS leaf_hits")
+            .selectExpr(
+                "batch_no", "id", "leaf_count AS whole", "leaf_count * event_count AS leaf_hits"
+            )
         )
         reach = (
             union_all([named.withColumn("leaf_count", F.lit(0)), *from_children])
@@ -131,7 +134,7 @@ def _reach_per_batch(frames: Frames, changed: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(frames: Frames) -> DataFrame:
-    """For each row above the leaves, how many rows lie below it and when any of them last changed."""
+    """For each row above the leaves, how much lies below it and when any of it last changed."""
 
     def visit(table: Table, rows: DataFrame) -> DataFrame:
         if table is CHAIN.leaf:
@@ -139,16 +142,17 @@ def subtree_sizes(frames: Frames) -> DataFrame:
                 "*", "0L AS descendant_count", "1L AS leaf_count", "updated_at AS newest_updated_at"
             )
         counts = {name: or_zero(name) for name in ("child_count", "descendant_count", "leaf_count")}
-        return rows.withColumns(counts | {"newest_updated_at": F.greatest("updated_at", "newest_updated_at")})
+        newest = F.greatest("updated_at", "newest_updated_at")
+        return rows.withColumns(counts | {"newest_updated_at": newest})
 
     figures = {
-        "child_count": F.count("*"),
-        "descendant_count": F.count("*") + F.sum("descendant_count"),
-        "leaf_count": F.sum("leaf_count"),
-        "newest_updated_at": F.max("newest_updated_at"),
+        "child_count": lambda _name: F.count("*"),
+        "descendant_count": lambda name: F.count("*") + F.sum(name),
+        "leaf_count": F.sum,
+        "newest_updated_at": F.max,
     }
-    rollup = roll_up(CHAIN, frames, visit, [figure.alias(name) for name, figure in figures.items()], "left")
-    levels = {table.name: rollup.rows[table.name].select("id", *figures) for table in CHAIN.ancestors}
+    rows = roll_up(CHAIN, frames, visit, figures, "left").rows
+    levels = {table.name: rows[table.name].select("id", *figures) for table in CHAIN.ancestors}
     return union_labelled(levels, "source_table")
 
 
@@ -169,12 +173,13 @@ def staleness_by_root(frames: Frames, events: DataFrame) -> DataFrame:
         )
 
     figures = {"view_rows": F.sum, "stale_rows": F.sum, "stale_since": F.min}
-    rollup = roll_up(CHAIN, frames, visit, [merge(name).alias(name) for name, merge in figures.items()])
+    rollup = roll_up(CHAIN, frames, visit, figures)
     return (
         frames["a"]
         .select("id")
         .join(rollup.rows["a"].select("id", *figures), "id", "left")
-        .select(F.col("id").alias("a_id"), or_zero("view_rows"), or_zero("stale_rows"), "stale_since")
+        .withColumnRenamed("id", "a_id")
+        .fillna(0, ["view_rows", "stale_rows"])
     )
 
 
@@ -185,18 +190,20 @@ def refresh_size(frames: Frames, events: DataFrame) -> DataFrame:
     only counts are passed up the chain, so it costs far less than either.
     """
     sources = [*CHAIN.table_names, "all"]
+    counters = [f"by_{name}" for name in sources]
 
     def visit(table: Table, rows: DataFrame) -> DataFrame:
         if table is CHAIN.leaf:
-            rows = rows.selectExpr("*", "1L AS view_rows", *(f"0L AS by_{name}" for name in sources))
-        impacted = {f"by_{name}": F.nvl2("events", "view_rows", f"by_{name}") for name in (table.name, "all")}
+            rows = rows.selectExpr("*", "1L AS view_rows", *(f"0L AS {name}" for name in counters))
+        own_counters = (f"by_{table.name}", "by_all")
+        impacted = {name: F.nvl2("events", "view_rows", name) for name in own_counters}
         changes = _per_row(events, table, F.count("*").alias("events"))
         return rows.join(changes, "id", "left").withColumns(impacted)
 
-    sums = [F.sum(name).alias(name) for name in ("view_rows", *(f"by_{name}" for name in sources))]
+    rollup = roll_up(CHAIN, frames, visit, dict.fromkeys(["view_rows", *counters], F.sum))
     evidence = union_all(
         [
-            roll_up(CHAIN, frames, visit, sums).rows["a"].select([f"by_{name}" for name in sources]),
+            rollup.rows["a"].select(counters),
             events.select("source_table").where(F.col("source_table").isin(CHAIN.table_names)),
             frames[CHAIN.leaf.name].select(F.lit(True).alias("is_leaf")),
         ]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
-from freshjoin.operators.flatten import flatten, joined_rows, lacks_ancestor, narrow_to_leaves, project
+from freshjoin.operators.flatten import (
+    flatten,
+    joined_rows,
+    lacks_ancestor,
+    narrow_to_leaves,
+    project,
+)
 from freshjoin.operators.impact import changed_ids, impacted_leaves
 from freshjoin.operators.merge import differences, union_all
 from freshjoin.runtime import Scratch
@@ -64,3 +70,19 @@ def drift(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:
     found = differences(stored, expected, model.joined_key, expected.columns[1:])
     kind = first_that_holds({"missing": ~F.col("in_old"), "extra": ~F.col("in_new")}, "changed")
     return found.select(model.joined_key, kind.alias("drift"), "changed_columns")
+
+
+def repair(source: TableSet, target: KeyedTable, run_at: datetime) -> int:
+    """Undo all `drift`, in one commit, and return the number of rows written.
+
+    It reads as much as a rebuild, but writes only the rows that are wrong, so those downstream who
+    follow `synced_at` are not sent the whole table again.
+    """
+    model, frames = source.model, source.read()
+    with Scratch(source.spark) as scratch:
+        wrong = scratch.keep(drift(model, frames, target.read()))
+        ids = wrong.selectExpr(f"{model.joined_key} AS id", "drift = 'extra' AS is_extra")
+        changes = ids.where("NOT is_extra").selectExpr(
+            f"'{model.leaf.name}' AS source_table", "id AS pk_id"
+        )
+        return refresh(source, target, changes, run_at, removed_leaves=ids.where("is_extra"))

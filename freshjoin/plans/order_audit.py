@@ -1,6 +1,7 @@
 """Reports on what the order sync sends, why it does, and what it never sends."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from freshjoin.functions.labels import first_that_holds
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP, Frames
 from freshjoin.operators.flatten import flatten, lacks_ancestor
-from freshjoin.operators.merge import union_labelled
+from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.writes import usable_writes
+
+LOOKBACK_HOURS = (1, 6, 24, 72, 168)
 
 _CAUSES = {
     "item_changed": "order_items",
@@ -87,3 +91,34 @@ def join_losses(frames: Frames) -> DataFrame:
         "orders": empty_orders.select("id", F.lit("no_items").alias("reason")),
     }
     return union_labelled(losses, "source_table")
+
+
+def lookback_tradeoff(
+    frames: Frames, writes: DataFrame, cursor: datetime, hours: Sequence[int] = LOOKBACK_HOURS
+) -> DataFrame:
+    """What each of several lookbacks would gain and cost.
+
+    `safe_writes` counts the inserts and updates that were stamped less than `lookback_hours` before
+    they were sent, which a sync cannot miss whenever it runs; the others are `writes_at_risk`.
+    `lines_resent` counts the lines that a sync from `cursor` would send only for the lookback.
+    """
+    upserts = usable_writes(SHOP, writes).select("write_id", "sent_at", "updated_at").distinct()
+    age = wall_clock(cursor) - F.greatest(*(f"{name}.updated_at" for name in SHOP.table_names))
+    evidence = union_all(
+        [
+            upserts.selectExpr("write_id", "sent_at - updated_at AS delay"),
+            flatten(SHOP, frames).select(age.alias("age")).where("age >= INTERVAL '0' SECOND"),
+        ]
+    )
+
+    def figures(lookback: int) -> Column:
+        reach = F.lit(timedelta(hours=lookback))
+        safe = F.count_if(F.col("delay") < reach)
+        return F.struct(
+            F.lit(lookback).alias("lookback_hours"),
+            safe.alias("safe_writes"),
+            (F.count("write_id") - safe).alias("writes_at_risk"),
+            F.count_if(F.col("age") < reach).alias("lines_resent"),
+        )
+
+    return evidence.agg(F.array(*map(figures, hours)).alias("rows")).select(F.inline("rows"))

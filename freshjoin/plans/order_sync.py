@@ -111,8 +111,8 @@ def newest_change(frames: Frames, since: datetime = FIRST_CURSOR) -> datetime:
 
     The filter lets the scan skip files, or the database use an index, so an idle run is cheap.
     """
-    times = union_all(rows.where(_changed_after(since)).select("updated_at") for rows in frames.values())
-    return times.agg(F.max("updated_at")).first()[0] or since
+    times = union_all(rows.select("updated_at") for rows in frames.values())
+    return times.where(_changed_after(since)).agg(F.max("updated_at")).first()[0] or since
 
 
 def changed_lines(

@@ -8,7 +8,7 @@ from freshjoin.models import Frames, Model
 from freshjoin.models.changes import INSERT, ROW_KEY
 from freshjoin.operators.ordered import min_of_later_rows, running_totals
 from freshjoin.operators.writes import stack
-from freshjoin.runtime import checkpointed
+from freshjoin.runtime import written_out
 
 DISTINCT_SKETCH_BITS = 13
 """2^13 registers give a standard error of about 1.2%."""
@@ -40,8 +40,11 @@ def backlog_by_hour(events: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "processed_at").alias("processed_events"),
     )
     growth = F.col("created_events") - F.col("processed_events")
-    return running_totals(checkpointed(hourly), ["hour"], {"backlog": growth}).select(
-        start_of_hour(F.col("hour")).alias("hour_start"), "created_events", "processed_events", "backlog"
+    return running_totals(written_out(hourly), ["hour"], {"backlog": growth}).select(
+        start_of_hour(F.col("hour")).alias("hour_start"),
+        "created_events",
+        "processed_events",
+        "backlog",
     )
 
 
@@ -78,7 +81,8 @@ def distinct_rows_by_day(events: DataFrame) -> DataFrame:
     events again.
     """
     daily = events.groupBy("source_table", utc_date(F.col("created_at")).alias("event_date")).agg(
-        F.count("*").alias("events"), F.hll_sketch_agg("pk_id", DISTINCT_SKETCH_BITS).alias("sketch")
+        F.count("*").alias("events"),
+        F.hll_sketch_agg("pk_id", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
     levels = [["source_table", "event_date"], ["source_table"]]
     return daily.groupingSets(levels, "source_table", "event_date").agg(
@@ -91,12 +95,13 @@ def delay_by_day(events: DataFrame) -> DataFrame:
     """Seconds from creation to processing, per source table and date: estimated quantiles and the
     exact maximum. Pending events are left out."""
     delay = seconds_between(F.col("created_at"), F.col("processed_at"))
+    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         events.where(F.col("processed_at").isNotNull())
         .groupBy("source_table", utc_date(F.col("created_at")).alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),
-            F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            quantiles.alias("quantiles"),
             F.max(delay).alias("max_seconds"),
         )
         .select(

@@ -1,81 +1,92 @@
 """A stored copy of a model's source tables, kept current from its write log."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshjoin.models import Frames, Model
 from freshjoin.models.changes import DELETE, ROW_KEY
-from freshjoin.models.columns import BOOLEAN, LONG, TEXT, required, schema_of
+from freshjoin.models.columns import BOOLEAN, LONG, TEXT, optional, required, schema_of
 from freshjoin.operators.deletes import cascade
 from freshjoin.operators.joins import join_parents
-from freshjoin.operators.writes import latest_upserts, unstack, usable_writes
-from freshjoin.runtime import Scratch, concurrently
-from freshjoin.sources.stored import KeyedTable, StoredTable
-from freshjoin.sources.tables import TableSet
-
-_APPLIED_SCHEMA = schema_of(
-    required("source_table", TEXT), required("pk_id", LONG), required("write_id", LONG)
-)
-_REMOVAL_SCHEMA = schema_of(
-    required("source_table", TEXT),
-    required("id", LONG),
-    required("is_direct", BOOLEAN),
-    required("first_write_id", LONG),
-)
-
-
-class Replica(TableSet):
-    """The source tables as keyed tables in a folder.
-
-    The replica remembers which writes it has applied and ignores one that arrives after a later
-    write to the same row. Writes can therefore come late, twice, and in batches of any size. The
-    tables commit one by one; after a failure, apply the same writes again.
-    """
+from freshjoin.operators.writes import as_table_rows, latest_upserts, stack, usable_writes
+from freshjoin.runtime import Scratch
+from freshjoin.sources.stored import KeyedTable
+
+_KEY = ["source_table", "id"]
 
-    tables: dict[str, KeyedTable]
 
-    def __init__(self, spark: SparkSession, model: Model, folder: str):
-        def path(name: str) -> str:
-            return f"{folder}/{model.full_name(name)}"
+class Replica:
+    """The source tables, as the partitions of one keyed table, so that they change together.
 
-        tables = {t.name: KeyedTable(spark, path(t.name), t.schema, ["id"]) for t in model.tables}
-        super().__init__(spark, model, tables)
-        self.removals = StoredTable(spark, path("removed_rows"), _REMOVAL_SCHEMA)
-        self._applied = StoredTable(spark, path("applied_writes"), _APPLIED_SCHEMA)
+    Each row remembers the write that it stems from, and a deleted row leaves its key behind. A
+    write is ignored if its row has already had it or a later one, so writes may come late, twice,
+    and in batches of any size.
+    """
+
+    def __init__(self, spark: SparkSession, model: Model, path: str):
+        self.spark = spark
+        self.model = model
+        details = [
+            *(optional(name, model.write_schema[name].dataType) for name in model.log_columns),
+            optional("write_id", LONG),
+            optional("first_write_id", LONG),
+        ]
+        schema = schema_of(
+            required("source_table", TEXT),
+            required("id", LONG),
+            required("is_removed", BOOLEAN),
+            *details,
+        )
+        defaults = {"is_removed": False} | {field.name: None for field in details}
+        self._rows = KeyedTable(spark, path, schema, _KEY, defaults, partition_by="source_table")
 
     def exists(self) -> bool:
-        """Whether every table has been loaded."""
-        return all(table.exists() for table in self.tables.values())
+        """Whether the replica has been loaded or written to."""
+        return self._rows.exists()
 
-    def load(self, frames: Frames) -> dict[str, int]:
-        """Replace the content of the tables in `frames`. Returns the rows of each."""
-        return concurrently(self.spark, lambda name: self.tables[name].replace(frames[name]), frames)
+    def read(self, names: Iterable[str] | None = None) -> Frames:
+        """The tables in `names`, or else all, as of one moment."""
+        partitions = self._rows.read_partitions(names or self.model.table_names)
+        return {
+            name: as_table_rows(self.model.table(name), rows.where("NOT is_removed"))
+            for name, rows in partitions.items()
+        }
 
-    def upsert(self, frames: Frames) -> dict[str, int]:
-        """Insert or overwrite rows by id. Returns the rows written to each table."""
-        return concurrently(self.spark, lambda name: self.tables[name].upsert(frames[name]), frames)
+    def removed_rows(self) -> DataFrame:
+        """The rows that `apply_deletes` removed and no write brought back; see `cascade`."""
+        removed = self._rows.read().where("first_write_id IS NOT NULL")
+        return removed.selectExpr(*_KEY, "write_id IS NOT NULL AS is_direct", "first_write_id")
 
-    def delete(self, ids: Frames) -> None:
-        """Remove rows by id, without regard to foreign keys."""
-        concurrently(self.spark, lambda name: self.tables[name].delete(ids[name]), ids)
+    def load(self, frames: Frames) -> int:
+        """Make `frames` the whole content, and return the number of rows."""
+        return self._rows.replace(stack(self.model, frames))
 
-    def apply_upserts(self, writes: DataFrame) -> dict[str, int]:
-        """Apply the usable inserts and updates. Returns the rows written to each table.
+    def upsert(self, rows: DataFrame) -> int:
+        """Insert or overwrite rows that are laid out as by `stack`, and return their number."""
+        return self._rows.upsert(rows)
+
+    def delete(self, keys: DataFrame) -> int:
+        """Remove rows by `source_table` and `id`, without regard to foreign keys."""
+        return self._rows.upsert(keys.selectExpr(*_KEY, "true AS is_removed"))
+
+    def compact(self) -> int:
+        """Fold all changes into the tables, so that reading them is a plain scan again."""
+        return self._rows.compact()
+
+    def apply_upserts(self, writes: DataFrame) -> int:
+        """Apply the usable inserts and updates, and return the number of rows written.
 
         Of those for one row, the highest `write_id` replaces or adds the whole row.
         """
-        with Scratch(self.spark) as scratch:
-            winners = scratch.keep(self._not_superseded(latest_upserts(self.model, writes), writes))
-            images = unstack(self.model, winners, "pk_id")
-            rows = {self._applied: winners} | {self.tables[name]: images[name] for name in images}
-            written = concurrently(self.spark, lambda table: table.append(rows[table]), rows)
-        return {name: written[table] for name, table in self.tables.items()}
+        winners = self._not_superseded(latest_upserts(self.model, writes), writes)
+        return self.upsert(winners.withColumnRenamed("pk_id", "id"))
 
     def apply_deletes(self, writes: DataFrame) -> DataFrame:
-        """Apply the deletes that name a stored row, with their cascades if the model has any.
+        """Apply the usable deletes, with their cascades if the model has any.
 
-        Returns every row that went, as described in `cascade`. The rows are entered in `removals`
-        before any is deleted, so a repeat can finish a cascade whose top is already gone.
+        Returns the `removed_rows` that are due to these deletes, also when they are repeated.
         """
         deletes = usable_writes(self.model, writes, [DELETE])
         per_row = deletes.groupBy(*ROW_KEY).agg(
@@ -83,28 +94,26 @@ class Replica(TableSet):
         )
         with Scratch(self.spark) as scratch:
             wanted = scratch.keep(self._not_superseded(per_row, deletes))
-            if wanted.isEmpty():
-                return self.removals.read().limit(0)
+            # A delete that finds no row is kept too, in case that the row's insert is late.
+            named = wanted.selectExpr("source_table", "pk_id AS id", "write_id")
             found = cascade(self.model, self.read(), wanted, scratch)
-            self.removals.append(found.join(self._removed_by(wanted), ["source_table", "id"], "left_anti"))
-            removed = self._removed_by(wanted)
-            self.delete({name: removed.where(F.col("source_table") == name) for name in self.tables})
-            self._applied.append(wanted)
-        return self._removed_by(self._not_superseded(per_row, deletes))
-
-    def _removed_by(self, deletes: DataFrame) -> DataFrame:
-        causes = {"first_write_id": deletes.select("first_write_id")}
-        return join_parents(self.removals.read(), causes, "left_semi").select(_REMOVAL_SCHEMA.names)
+            gone_before = self.removed_rows().join(named, _KEY, "left_semi")
+            gone = found.unionByName(gone_before).join(named, _KEY, "full")
+            self._rows.upsert(gone.withColumn("is_removed", F.lit(True)))
+        causes = {"first_write_id": per_row.select("first_write_id")}
+        removed = self.removed_rows()
+        return join_parents(removed, causes, "left_semi").select(removed.columns)
 
     def _not_superseded(self, candidates: DataFrame, writes: DataFrame) -> DataFrame:
-        """Those of `candidates`, which stem from `writes`, whose row has had no later write."""
-        # Write ids mostly rise, so this filter skips nearly all files of the applied writes.
+        """Those of `candidates`, which stem from `writes`, that are newer than their row."""
+        # Write ids mostly rise, so this filter lets the scan skip nearly all stored files.
         earliest = writes.agg(F.min("write_id")).scalar()
         later = (
-            self._applied.read()
-            .where(F.col("write_id") > earliest)
-            .groupBy(*ROW_KEY)
-            .agg(F.max("write_id").alias("applied_id"))
+            self._rows.history()
+            .where(F.col("write_id") >= earliest)
+            .groupBy(*_KEY)
+            .max("write_id")
+            .toDF(*ROW_KEY, "applied_id")
         )
-        is_current = F.col("applied_id").isNull() | (F.col("applied_id") <= F.col("write_id"))
-        return candidates.join(later, list(ROW_KEY), "left").where(is_current).drop("applied_id")
+        compared = candidates.join(later, list(ROW_KEY), "left")
+        return compared.where("applied_id IS NULL OR applied_id < write_id").drop("applied_id")

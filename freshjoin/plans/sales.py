@@ -22,7 +22,9 @@ from freshjoin.sources.stored import KeyedTable
 BY_CITY_AND_CATEGORY = (optional("city", TEXT), optional("category", TEXT))
 BY_HOUR_AND_CATEGORY = (optional("hour_start", WALL_CLOCK), optional("category", TEXT))
 
-_MEASURES = schema_of(required("line_count", LONG), required("units", LONG), required("revenue", REVENUE))
+_MEASURES = schema_of(
+    required("line_count", LONG), required("units", LONG), required("revenue", REVENUE)
+)
 
 
 def sales(frames: Frames) -> DataFrame:
@@ -52,7 +54,8 @@ def revenue_by_day(frames: Frames) -> DataFrame:
     lines, units, revenue = _totals()
     orders = F.count_distinct("order_id").alias("order_count")
     customers = F.count_distinct("customer_id").alias("customer_count")
-    return sales(frames).groupBy("order_date", "category").agg(lines, orders, customers, units, revenue)
+    by_day = sales(frames).groupBy("order_date", "category")
+    return by_day.agg(lines, orders, customers, units, revenue)
 
 
 def top_products_by_city(frames: Frames, count: int = 10) -> DataFrame:
@@ -108,7 +111,9 @@ class SalesTotals:
         )
         self._table.upsert(merged.where(F.col("revenue_change").isNotNull()))
 
-    def apply_changes(self, before: Frames, after: Frames, changes: DataFrame, batch_no: int) -> None:
+    def apply_changes(
+        self, before: Frames, after: Frames, changes: DataFrame, batch_no: int
+    ) -> None:
         """Move the totals from one state of the shop to the next.
 
         The lines that use a row named in `changes` are taken out as they were and put in as they
@@ -121,5 +126,6 @@ class SalesTotals:
                 items = impacted_leaves(SHOP, frames, changed, scratch)
                 return sales(narrow_to_leaves(SHOP, frames, items, scratch))
 
-            retracted = affected(before).withColumns({name: -F.col(name) for name in _MEASURES.names})
+            negated = {name: -F.col(name) for name in _MEASURES.names}
+            retracted = affected(before).withColumns(negated)
             self.add(retracted.unionByName(affected(after)), batch_no)

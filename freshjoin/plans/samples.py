@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.sampling import sample_exactly
-from freshjoin.runtime import checkpointed
+from freshjoin.runtime import written_out
 
 
 def sample_each_table(frames: Frames, count: int, seed: int) -> Frames:
@@ -22,9 +22,9 @@ def sample_whole_subtrees(model: Model, frames: Frames, share: Fraction, seed: i
     root, *descendants = model.tables
     count = math.ceil(share * frames[root.name].count())
     roots = sample_exactly(frames[root.name], count, seed).withColumn("root_id", F.col("id"))
-    kept = {root.name: checkpointed(roots)}
+    kept = {root.name: written_out(roots)}
     for table in descendants:
         key = table.parent_key
         parents = kept[key.parent].select(F.col("id").alias(key.column), "root_id")
-        kept[table.name] = checkpointed(join_parents(frames[table.name], {key.column: parents}))
+        kept[table.name] = written_out(join_parents(frames[table.name], {key.column: parents}))
     return kept

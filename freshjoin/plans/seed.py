@@ -1,32 +1,32 @@
-"""Add any number of invented, fully linked rows to stored source tables.
+"""Add any number of invented, fully linked rows to a replica, or edit random ones.
 
 New ids continue from each table's highest id without gaps. Every value is a function of the seed
-and the row's id, so the rows are the same however the work is split. Each job returns the ids
-that it added to each table.
+and the row's id, so the rows are the same however the work is split.
 """
 
 from datetime import datetime
 from decimal import Decimal
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshjoin.functions.draws import Draws
 from freshjoin.functions.labels import row_label
 from freshjoin.functions.time import instant, wall_clock
-from freshjoin.models import CHAIN, Frames
-from freshjoin.models.changes import INSERT
+from freshjoin.models import CHAIN, SHOP, Frames
+from freshjoin.models.changes import INSERT, UPDATE
 from freshjoin.operators.merge import union_labelled
-from freshjoin.operators.ordered import highest_ids, number_rows, running_totals
-from freshjoin.operators.writes import unstack
+from freshjoin.operators.ordered import Extent, extents, first_rows, number_rows, running_totals
+from freshjoin.operators.writes import stack
 from freshjoin.plans.change_queue import StoredQueue
 from freshjoin.plans.replica import Replica
-from freshjoin.runtime import concurrently
+from freshjoin.runtime import Scratch
 
 SHOP_ROWS = 100_000
 CHAIN_ROOTS = 1_000
 CHILDREN_PER_ROOT = 2
+UPDATED_ROWS = 20
 
 # The values that seeded products and order items are drawn from; ranges include both ends.
 CATEGORIES = ("tech", "fashion", "food", "sports")
@@ -39,25 +39,37 @@ _GIVEN_NAMES = """Ada Amir Bea Bruno Chen Clara Dara Diego Elif Emil Farah Finn
     Jonas Kai Lena Malik Mira Nico Noor Olga Pavel Priya Rosa Sami Tariq Una Vera Yusuf""".split()
 _NAME_STARTS = """Alder Ash Birch Black Bram Cole Crane Dun Elm Fair Fen Glen Haw Hazel Kings Lark
     Lind Marsh Moor North Oak Pen Raven Red Rook Sand Stone Thorn Vale West Whit Wren""".split()
-_FAMILY_ENDS = "by croft dale field hart land ley man more ridge smith son well wick wood worth".split()
-_CITY_ENDS = "bridge burgh bury castle ford gate ham haven minster mouth port stead ton view".split()
+_FAMILY_ENDS = "by croft dale field hart land ley man more ridge smith son well wick wood".split()
+_CITY_ENDS = "bridge burgh bury castle ford gate ham haven minster mouth port stead ton".split()
 _PRODUCT_WORDS = """anchor apron backpack basket blanket bottle cable candle charger compass cookie
     cushion drone glove hammock headset helmet honey jacket kettle keyboard lantern mat mitten
     monitor mug noodle olive paddle pepper racket router sandal scarf skate speaker sweater tablet
     tea tent thermos towel tripod umbrella waffle wallet whistle yogurt""".split()
 
 NewIds = dict[str, range]
+"""The ids that were added to each table."""
 
 
-def seed_dimensions(shop: Replica, run_at: datetime, seed: int, customers: int = SHOP_ROWS, products: int = SHOP_ROWS) -> NewIds:
+def seed_dimensions(
+    shop: Replica,
+    run_at: datetime,
+    seed: int,
+    customers: int = SHOP_ROWS,
+    products: int = SHOP_ROWS,
+) -> NewIds:
     """Add customers and products."""
-    ids = _next_ids(shop.read(), {"customers": customers, "products": products})
+    counts = {"customers": customers, "products": products}
+    ids = _next_ids(extents(shop.read(counts)), counts)
     draw = Draws(seed)
-    family = F.concat(draw.choice("family start", _NAME_STARTS), draw.choice("family end", _FAMILY_ENDS))
+
+    def compound(name: str, endings: list[str]) -> Column:
+        return F.concat(draw.choice(name, _NAME_STARTS), draw.choice(f"{name} ending", endings))
+
+    given_name = draw.choice("given name", _GIVEN_NAMES)
     values = {
         "customers": {
-            "name": F.concat_ws(" ", draw.choice("given name", _GIVEN_NAMES), family),
-            "city": F.concat(draw.choice("city start", _NAME_STARTS), draw.choice("city end", _CITY_ENDS)),
+            "name": F.concat_ws(" ", given_name, compound("family name", _FAMILY_ENDS)),
+            "city": compound("city", _CITY_ENDS),
         },
         "products": {
             "name": draw.choice("product name", _PRODUCT_WORDS),
@@ -65,7 +77,8 @@ def seed_dimensions(shop: Replica, run_at: datetime, seed: int, customers: int =
         },
     }
     stamp = {"updated_at": wall_clock(run_at)}
-    shop.upsert({name: _rows(shop.spark, ids[name]).withColumns(values[name] | stamp) for name in ids})
+    added = {name: _rows(shop.spark, ids[name]).withColumns(values[name] | stamp) for name in ids}
+    shop.upsert(stack(SHOP, added))
     return ids
 
 
@@ -75,31 +88,38 @@ def seed_orders(shop: Replica, run_at: datetime, seed: int, orders: int = SHOP_R
     Nothing is added if there is no customer or no product.
     """
     frames, draw, now = shop.read(), Draws(seed), wall_clock(run_at)
-    sizes = concurrently(shop.spark, lambda name: frames[name].count(), ("customers", "products"))
-    ids = _next_ids(frames, {"orders": orders if all(sizes.values()) else 0, "order_items": 0})
+    stored = extents(frames)
+    can_order = stored["customers"].rows > 0 and stored["products"].rows > 0
+    ids = _next_ids(stored, {"orders": orders if can_order else 0, "order_items": 0})
     if not ids["orders"]:
         return ids
 
     def with_random(rows: DataFrame, column: str, table: str) -> DataFrame:
         """Ids have gaps, so the draw is of a position among the stored ids."""
-        stored = number_rows(frames[table].select(F.col("id").alias(column)), [column])
-        return rows.withColumn("position", draw.integer(column, 1, sizes[table])).join(stored, "position")
+        numbered = number_rows(frames[table].selectExpr(f"id AS {column}"), [column])
+        position = draw.integer(column, 1, stored[table].rows)
+        return rows.withColumn("position", position).join(numbered, "position")
 
     new_orders = _rows(shop.spark, ids["orders"])
     placed = new_orders.withColumns({"created_at": now, "updated_at": now})
-    shop.tables["orders"].upsert(with_random(placed, "customer_id", "customers"))
+    shop.upsert(stack(SHOP, {"orders": with_random(placed, "customer_id", "customers")}))
 
     first_item = ids["order_items"].start
     item_count = draw.integer("item count", *ITEMS_PER_ORDER)
     last_item = F.col("items_so_far") + (first_item - 1)
+    details = {
+        "quantity": draw.integer("quantity", *QUANTITIES).cast("int"),
+        "price": draw.amount("price", *PRICES),
+        "updated_at": now,
+    }
     items = (
         running_totals(new_orders, ["id"], {"items_so_far": item_count})
-        .select(F.col("id").alias("order_id"), F.explode(F.sequence(last_item - item_count + 1, last_item)).alias("item_id"))
-        .withColumnRenamed("item_id", "id")
-        .withColumn("quantity", draw.integer("quantity", *QUANTITIES).cast("int"))
-        .withColumns({"price": draw.amount("price", *PRICES), "updated_at": now})
+        .withColumn("item_id", F.explode(F.sequence(last_item - item_count + 1, last_item)))
+        .selectExpr("item_id AS id", "id AS order_id")
+        .withColumns(details)
     )
-    written = shop.tables["order_items"].upsert(with_random(items, "product_id", "products"))
+    items = with_random(items, "product_id", "products")
+    written = shop.upsert(stack(SHOP, {"order_items": items}))
     return ids | {"order_items": range(first_item, first_item + written)}
 
 
@@ -116,16 +136,17 @@ def seed_chain(
     Texts are `a_{i}`, `b_{parent}_{i}`, `c_{parent}`, `d_{parent}` and `e_{parent}`, where `i`
     counts the new roots, or a root's children, from 0.
     """
-    root, branch, *others = CHAIN.tables
-    sizes = {table.name: roots * (1 if table is root else children_per_root) for table in CHAIN.tables}
-    ids = _next_ids(chain.read(), sizes)
+    root, branch = CHAIN.tables[:2]
+    sizes = dict.fromkeys(CHAIN.table_names, roots * children_per_root) | {root.name: roots}
+    ids = _next_ids(extents(chain.read()), sizes)
     levels = {}
     for table, earlier_rows in zip(CHAIN.tables, accumulate(sizes.values(), initial=0)):
         index = F.col("id") - ids[table.name].start
         if table is root:
             parent_id, label = F.lit(None), [index]
         elif table is branch:
-            parent_id = ids[root.name].start + F.call_function("div", index, F.lit(children_per_root))
+            root_index = F.call_function("div", index, F.lit(children_per_root))
+            parent_id = ids[root.name].start + root_index
             label = [parent_id, index % children_per_root]
         else:
             parent_id = ids[table.parent_key.parent].start + index
@@ -136,23 +157,50 @@ def seed_chain(
             row_label(F.lit(table.name), *label).alias("row_value"),
             (index + earlier_rows + 1).alias("position"),
         )
-    rows = union_labelled(levels, "source_table").withColumn("updated_at", instant(run_at))
-    chain.upsert(unstack(CHAIN, rows))
-    events = rows.withColumnsRenamed({"id": "pk_id", "updated_at": "created_at"})
-    queue.publish(events.withColumn("op", F.lit(INSERT)))
+    _store_and_queue(chain, queue, union_labelled(levels, "source_table"), INSERT, run_at)
     return ids
 
 
+def seed_updates(
+    chain: Replica, queue: StoredQueue, run_at: datetime, seed: int, rows: int = UPDATED_ROWS
+) -> range:
+    """Relabel `rows` distinct rows, drawn uniformly from the whole chain, and queue their events.
+
+    The texts become `{table}_{id}_u{i}`, where `i` counts from 0. Returns the event ids.
+    """
+    draw = Draws(seed)
+    shuffled = {name: t.withColumn("draw", draw.number(name)) for name, t in chain.read().items()}
+    order = ["draw", "source_table", "id"]
+    with Scratch(chain.spark) as scratch:
+        drawn = scratch.keep(first_rows(stack(CHAIN, shuffled, "draw"), order, rows))
+        suffix = F.expr("concat('u', position - 1)")
+        label = row_label(F.col("source_table"), F.col("id"), suffix)
+        relabelled = number_rows(drawn, order).withColumn("row_value", label)
+        return _store_and_queue(chain, queue, relabelled, UPDATE, run_at)
+
+
 def rows_with_ids(frames: Frames, ids: NewIds) -> Frames:
     """The rows that a seed job added."""
-    return {name: frames[name].where(F.col("id").between(new.start, new.stop - 1)) for name, new in ids.items()}
+    return {
+        name: frames[name].where(f"id >= {new.start} AND id < {new.stop}")
+        for name, new in ids.items()
+    }
+
+
+def _store_and_queue(
+    chain: Replica, queue: StoredQueue, rows: DataFrame, op: str, run_at: datetime
+) -> range:
+    stamped = rows.withColumn("updated_at", instant(run_at))
+    chain.upsert(stamped)
+    events = stamped.withColumnsRenamed({"id": "pk_id", "updated_at": "created_at"})
+    return queue.publish(events.withColumn("op", F.lit(op)))
 
 
-def _next_ids(frames: Frames, counts: dict[str, int]) -> NewIds:
+def _next_ids(stored: dict[str, Extent], counts: dict[str, int]) -> NewIds:
     if min(counts.values()) < 0:
         raise ValueError("the number of rows to add must not be negative")
-    highest = highest_ids({name: frames[name] for name in counts})
-    return {name: range(highest[name] + 1, highest[name] + 1 + count) for name, count in counts.items()}
+    first = {name: stored[name].highest_id + 1 for name in counts}
+    return {name: range(first[name], first[name] + count) for name, count in counts.items()}
 
 
 def _rows(spark: SparkSession, ids: range) -> DataFrame:

@@ -12,7 +12,7 @@ from freshjoin.functions.labels import all_that_hold
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP
 from freshjoin.models.columns import TEXT, required, schema_of
-from freshjoin.runtime import Scratch, concurrently
+from freshjoin.runtime import Scratch
 from freshjoin.sources.tables import Sink
 
 log = logging.getLogger(__name__)
@@ -25,11 +25,15 @@ _LATEST_TIME = _EARLIEST_TIME + timedelta(seconds=UNSIGNED_32_MAX)
 
 def bad_columns() -> Column:
     """The columns of a line that the table cannot hold, joined by commas; empty if it fits."""
-    checked = [name for name in SHOP.joined_schema.names if name not in (SHOP.joined_key, "synced_at")]
+    checked = [
+        name for name in SHOP.joined_schema.names if name not in (SHOP.joined_key, "synced_at")
+    ]
     is_bad = {name: F.col(name).isNull() for name in checked}
     is_bad["order_id"] |= ~fits_unsigned_32("order_id")
     is_bad["quantity"] |= ~fits_unsigned_32("quantity")
-    is_bad["created_at"] |= ~F.col("created_at").between(wall_clock(_EARLIEST_TIME), wall_clock(_LATEST_TIME))
+    is_bad["created_at"] |= ~F.col("created_at").between(
+        wall_clock(_EARLIEST_TIME), wall_clock(_LATEST_TIME)
+    )
     return all_that_hold(is_bad)
 
 
@@ -42,12 +46,10 @@ class StrictTarget:
 
     def append(self, rows: DataFrame) -> int:
         """Write each line to exactly one of the two tables, and return the number of all lines."""
-        spark = rows.sparkSession
-        with Scratch(spark) as scratch:
+        with Scratch(rows.sparkSession) as scratch:
             # Both outputs must come from one reading of the sources, which may be changing.
             checked = scratch.keep(rows.withColumn("bad_columns", bad_columns()))
-            fits = F.col("bad_columns") == ""
-            sinks = {True: self.target, False: self.quarantine}
-            written = concurrently(spark, lambda ok: sinks[ok].append(checked.where(fits == ok)), sinks)
-        log.info("loaded %d lines and quarantined %d", written[True], written[False])
-        return sum(written.values())
+            loaded = self.target.append(checked.where("bad_columns = ''"))
+            refused = self.quarantine.append(checked.where("bad_columns != ''"))
+        log.info("loaded %d lines and quarantined %d", loaded, refused)
+        return loaded + refused

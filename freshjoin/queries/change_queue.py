@@ -9,8 +9,8 @@ from freshjoin.functions.labels import event_payload
 from freshjoin.models import CHAIN
 from freshjoin.models.changes import ROW_KEY
 from freshjoin.plans import queue_reports
-from freshjoin.plans.capture import capture_writes, uncaptured_rows
-from freshjoin.plans.change_queue import pending
+from freshjoin.plans.capture import capture_gaps, capture_writes, uncaptured_rows
+from freshjoin.plans.change_queue import StoredQueue, pending
 from freshjoin.plans.forecast import HOURS_PER_WEEK, forecast_hourly_events
 from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.queries.shared_sql import PENDING, chain_rows_of, usable_chain_writes, utc_hour_of
@@ -28,8 +28,16 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetFolder(spark, data_dir).events().read()
 
 
+def _copy_of_queue(spark: SparkSession, data_dir: str) -> StoredQueue:
+    queue = Warehouse.fresh(spark).queue()
+    queue.events.replace(_events(spark, data_dir))
+    return queue
+
+
+_HIGHEST_ID = "(SELECT COALESCE(MAX(id), 0) FROM change_queue)"
+
 CAPTURED_EVENTS_SQL = f"""
-SELECT (SELECT COALESCE(MAX(id), 0) FROM change_queue) + ROW_NUMBER() OVER (ORDER BY write_id) AS id,
+SELECT {_HIGHEST_ID} + ROW_NUMBER() OVER (ORDER BY write_id) AS id,
        source_table, pk_id, op, updated_at AS created_at,
        concat_ws(':', source_table, pk_id, op) AS payload
 FROM {usable_chain_writes()}
@@ -38,14 +46,13 @@ FROM {usable_chain_writes()}
 
 def captured_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the chain's write log adds to a stored copy of the queue."""
-    queue = Warehouse.fresh(spark).queue()
-    queue.events.replace(_events(spark, data_dir))
+    queue = _copy_of_queue(spark, data_dir)
     ids = capture_writes(CHAIN, ParquetFolder(spark, data_dir).writes(CHAIN).read(), queue)
     added = queue.read().where(F.col("id") >= ids.start)
     return added.select("id", *ROW_KEY, "op", "created_at", event_payload().alias("payload"))
 
 
-CAPTURE_GAPS_SQL = f"""
+ROWS_WITHOUT_EVENT_SQL = f"""
 SELECT stored.source_table, stored.id,
        CASE WHEN COUNT(event.id) = 0 THEN 'no_event' ELSE 'newer_than_events' END AS problem,
        updated_at, MAX(created_at) AS last_event_at
@@ -56,17 +63,33 @@ HAVING COUNT(*) FILTER (created_at >= updated_at) = 0
 """
 
 
-def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_without_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain rows whose latest change never reached the queue."""
     frames = ParquetFolder(spark, data_dir).tables(CHAIN).read()
     return uncaptured_rows(CHAIN, frames, _events(spark, data_dir))
 
 
+RESTORED_EVENTS_SQL = f"""
+SELECT {_HIGHEST_ID} + ROW_NUMBER() OVER (ORDER BY lost.id, source_table) AS id,
+       source_table, lost.id AS pk_id,
+       CASE problem WHEN 'no_event' THEN 'INSERT' ELSE 'UPDATE' END AS op, updated_at AS created_at
+FROM ({ROWS_WITHOUT_EVENT_SQL}) lost
+"""
+
+
+def restored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that are added to a stored copy of the queue in place of those that were lost."""
+    queue = _copy_of_queue(spark, data_dir)
+    ids = capture_gaps(CHAIN, ParquetFolder(spark, data_dir).tables(CHAIN).read(), queue)
+    return queue.read().where(F.col("id") >= ids.start).select("id", *ROW_KEY, "op", "created_at")
+
+
 ACKNOWLEDGED_QUEUE_SQL = f"""
 SELECT id, source_table, pk_id, op, created_at,
        CASE WHEN in_batch THEN TIMESTAMPTZ '{NEXT_DAY}+00' ELSE processed_at END AS processed_at,
        CASE WHEN NOT in_batch THEN error END AS error, in_batch
-FROM (SELECT *, id IN (SELECT id FROM {PENDING} ORDER BY id LIMIT 1000) AS in_batch FROM change_queue)
+FROM (SELECT *, id IN (SELECT id FROM {PENDING} ORDER BY id LIMIT 1000) AS in_batch
+      FROM change_queue)
 """
 
 
@@ -109,9 +132,11 @@ def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_BACKLOG_SQL = f"""
-SELECT hour_start, SUM(created)::BIGINT AS created_events, SUM(processed)::BIGINT AS processed_events,
+SELECT hour_start, SUM(created)::BIGINT AS created_events,
+       SUM(processed)::BIGINT AS processed_events,
        (SUM(SUM(created - processed)) OVER (ORDER BY hour_start))::BIGINT AS backlog
-FROM (SELECT {utc_hour_of("created_at")} AS hour_start, 1 AS created, 0 AS processed FROM change_queue
+FROM (SELECT {utc_hour_of("created_at")} AS hour_start, 1 AS created, 0 AS processed
+      FROM change_queue
       UNION ALL SELECT {utc_hour_of("processed_at")}, 0, 1 FROM change_queue)
 WHERE hour_start IS NOT NULL GROUP BY hour_start
 """
@@ -153,7 +178,7 @@ def streamed_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and, approximately, the distinct rows that they name: by table and date, and overall."""
+    """Events and about how many distinct rows they name: by table and date, and overall."""
     return queue_reports.distinct_rows_by_day(_events(spark, data_dir))
 
 

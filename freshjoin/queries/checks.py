@@ -27,8 +27,8 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that the logs' inserts would leave repeated or null."""
     inputs = ParquetFolder(spark, data_dir)
     return union_all(
-        checks.primary_key_conflicts(model, inputs.tables(model).read(), inputs.writes(model).read())
-        for model in MODELS.values()
+        checks.primary_key_conflicts(m, inputs.tables(m).read(), inputs.writes(m).read())
+        for m in MODELS.values()
     )
 
 
@@ -71,7 +71,8 @@ UNION SELECT 'shop_writes', write_id, 'source_table', source_table FROM shop_wri
       WHERE source_table NOT IN ('customers', 'products', 'orders', 'order_items')
 UNION SELECT 'shop_writes', write_id, 'op', op FROM shop_writes
       WHERE op NOT IN ('INSERT', 'UPDATE', 'DELETE')
-UNION SELECT 'shop_writes', write_id, 'quantity', quantity::VARCHAR FROM shop_writes WHERE quantity < 0
+UNION SELECT 'shop_writes', write_id, 'quantity', quantity::VARCHAR FROM shop_writes
+      WHERE quantity < 0
 UNION SELECT 'shop_orders', id, 'id', id::VARCHAR FROM shop_orders WHERE id < 0 OR id > 4294967295
 UNION SELECT 'shop_order_items', id, 'quantity', quantity::VARCHAR FROM shop_order_items
       WHERE quantity < 0

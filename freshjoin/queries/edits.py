@@ -98,7 +98,8 @@ WITH asked AS (
     WHERE op = 'DELETE' AND pk_id IS NOT NULL
       AND source_table IN ('customers', 'products', 'orders', 'order_items')),
 items_left AS (
-    FROM shop_order_items WHERE id NOT IN (SELECT pk_id FROM asked WHERE source_table = 'order_items')),
+    FROM shop_order_items
+    WHERE id NOT IN (SELECT pk_id FROM asked WHERE source_table = 'order_items')),
 orders_left AS (
     FROM shop_orders WHERE id NOT IN (SELECT pk_id FROM asked WHERE source_table = 'orders')
                         OR id IN (SELECT order_id FROM items_left)),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import SHOP
 from freshjoin.plans import order_audit
-from freshjoin.queries.shared_sql import lines_of
+from freshjoin.plans.order_sync import newest_change
+from freshjoin.queries.shared_sql import lines_of, newest_change_of
 from freshjoin.queries.timeline import LAST_SYNC_AT
 from freshjoin.sources.parquet import ParquetFolder
 
@@ -52,7 +53,8 @@ def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_LOSSES_SQL = """
 SELECT 'order_items' AS source_table, i.id,
        CASE WHEN i.order_id IS NULL THEN 'null_order' WHEN o.id IS NULL THEN 'missing_order'
-            WHEN o.customer_id IS NULL THEN 'null_customer' WHEN c.id IS NULL THEN 'missing_customer'
+            WHEN o.customer_id IS NULL THEN 'null_customer'
+            WHEN c.id IS NULL THEN 'missing_customer'
             WHEN i.product_id IS NULL THEN 'null_product' ELSE 'missing_product' END AS reason
 FROM shop_order_items i
 LEFT JOIN shop_orders o ON i.order_id = o.id
@@ -60,10 +62,35 @@ LEFT JOIN shop_customers c ON o.customer_id = c.id
 LEFT JOIN shop_products p ON i.product_id = p.id
 WHERE c.id IS NULL OR p.id IS NULL
 UNION ALL
-SELECT 'orders', o.id, 'no_items' FROM shop_orders o ANTI JOIN shop_order_items i ON i.order_id = o.id
+SELECT 'orders', o.id, 'no_items'
+FROM shop_orders o ANTI JOIN shop_order_items i ON i.order_id = o.id
 """
 
 
 def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and orders that the four-table join drops, and why."""
     return order_audit.join_losses(ParquetFolder(spark, data_dir).tables(SHOP).read())
+
+
+LOOKBACK_TRADEOFF_SQL = f"""
+WITH upserts AS (
+    SELECT DISTINCT * FROM shop_writes
+    WHERE op IN ('INSERT', 'UPDATE') AND pk_id IS NOT NULL
+      AND source_table IN ('customers', 'products', 'orders', 'order_items')),
+options AS (
+    SELECT unnest([1, 6, 24, 72, 168]) AS lookback_hours, {newest_change_of("shop")} AS newest)
+SELECT lookback_hours, safe_writes, (SELECT COUNT(*) FROM upserts) - safe_writes AS writes_at_risk,
+       lines_resent
+FROM options,
+     (SELECT COUNT(*) AS safe_writes FROM upserts
+      WHERE updated_at > sent_at - to_hours(lookback_hours)),
+     (SELECT COUNT(*) AS lines_resent FROM {lines_of("shop")}
+      WHERE changed_at > newest - to_hours(lookback_hours))
+"""
+
+
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For lookbacks from an hour to a week: the writes made safe, and the lines sent again."""
+    inputs = ParquetFolder(spark, data_dir)
+    frames = inputs.tables(SHOP).read()
+    return order_audit.lookback_tradeoff(frames, inputs.writes(SHOP).read(), newest_change(frames))

@@ -136,4 +136,6 @@ def landed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     writes, landing = ParquetFolder(spark, data_dir).writes(SHOP).stream(), warehouse.landing(SHOP)
     land_writes(writes, landing, warehouse.checkpoint("land_shop"), DRAIN).awaitTermination()
-    return landing.read().select("write_id", "destination", "source_table", "op", "pk_id", "sent_at")
+    return landing.read().select(
+        "write_id", "destination", "source_table", "op", "pk_id", "sent_at"
+    )

@@ -27,9 +27,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_SQL = f"""
-SELECT city, (ROW_NUMBER() OVER (PARTITION BY city ORDER BY revenue DESC, product_id))::INT AS city_rank,
+SELECT city,
+       (ROW_NUMBER() OVER (PARTITION BY city ORDER BY revenue DESC, product_id))::INT AS city_rank,
        product_id, product_name, units, revenue
-FROM (SELECT city, product_id, product_name, {SALES_TOTALS} FROM {lines_of("shop")} GROUP BY 1, 2, 3)
+FROM (SELECT city, product_id, product_name, {SALES_TOTALS}
+      FROM {lines_of("shop")} GROUP BY 1, 2, 3)
 QUALIFY city_rank <= 10
 """
 
@@ -53,7 +55,7 @@ FROM earlier e FULL JOIN later l
 
 
 def updated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored totals by city and category, updated from only the lines that the write log affects."""
+    """Stored totals by city and category, updated from the lines that the write log affects."""
     inputs, totals = ParquetFolder(spark, data_dir), Warehouse.fresh(spark).sales_by_city()
     before = inputs.tables(SHOP).read()
     totals.add(sales(before), batch_no=0)
@@ -73,5 +75,6 @@ def streamed_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals by hour and category, after the order items arrived as a stream."""
     warehouse, source = Warehouse.fresh(spark), ParquetFolder(spark, data_dir).tables(SHOP)
     items, totals = source.tables["order_items"].stream(), warehouse.sales_by_hour()
-    total_sales(items, source, totals, warehouse.checkpoint("total_sales"), DRAIN).awaitTermination()
+    checkpoint = warehouse.checkpoint("total_sales")
+    total_sales(items, source, totals, checkpoint, DRAIN).awaitTermination()
     return totals.read()

@@ -13,7 +13,7 @@ SALES_TOTALS = """COUNT(*) AS line_count, COALESCE(SUM(quantity), 0)::BIGINT AS
 
 
 def lines_of(prefix: str) -> str:
-    """The lines of the shop tables whose names start with `prefix`, with all that they stem from."""
+    """The lines of the shop tables whose names start with `prefix`, with their sources."""
     return f"""(
     SELECT i.id AS order_item_id, o.id AS order_id, c.name AS customer_name, c.city,
            p.name AS product_name, p.category, i.quantity::BIGINT AS quantity,
@@ -132,5 +132,6 @@ DESCENT = f"""descent(top_table, top_id, source_table, id) AS (
     UNION
     SELECT top_table, top_id, child.source_table, child.id
     FROM descent, {chain_rows_of("chain")} child
-    WHERE child.source_table = chr(ascii(descent.source_table) + 1) AND child.parent_id = descent.id)"""
+    WHERE child.source_table = chr(ascii(descent.source_table) + 1)
+      AND child.parent_id = descent.id)"""
 """Recursively defines `descent`: each stored row under itself and under every key above it."""

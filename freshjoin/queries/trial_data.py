@@ -1,13 +1,21 @@
 """Make data to try things on: grow stored copies of the tables, or cut samples from them."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN, SHOP
+from freshjoin.operators.ordered import extents
 from freshjoin.operators.writes import stack
 from freshjoin.plans.samples import sample_each_table, sample_whole_subtrees
-from freshjoin.plans.seed import rows_with_ids, seed_chain, seed_dimensions, seed_orders
+from freshjoin.plans.seed import (
+    rows_with_ids,
+    seed_chain,
+    seed_dimensions,
+    seed_orders,
+    seed_updates,
+)
 from freshjoin.queries.timeline import SNAPSHOT_AT
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.warehouse import Warehouse
@@ -20,7 +28,10 @@ SEEDED_CHAIN_SQL = f"""
 WITH roots AS (SELECT ROW_NUMBER() OVER () - 1 AS i FROM chain_a),
 paths AS (
     SELECT i, j, (SELECT COALESCE(MAX(id), 0) FROM chain_a) + i + 1 AS a,
-           {", ".join(f"(SELECT COALESCE(MAX(id), 0) FROM chain_{t}) + 2 * i + j + 1 AS {t}" for t in "bcde")}
+           (SELECT COALESCE(MAX(id), 0) FROM chain_b) + 2 * i + j + 1 AS b,
+           (SELECT COALESCE(MAX(id), 0) FROM chain_c) + 2 * i + j + 1 AS c,
+           (SELECT COALESCE(MAX(id), 0) FROM chain_d) + 2 * i + j + 1 AS d,
+           (SELECT COALESCE(MAX(id), 0) FROM chain_e) + 2 * i + j + 1 AS e
     FROM (SELECT i, unnest([0, 1]) AS j FROM roots))
 SELECT *, TIMESTAMPTZ '{SNAPSHOT_AT}+00' AS updated_at FROM (
     SELECT 'a' AS source_table, a AS id, NULL::BIGINT AS parent_id, 'a_' || i AS row_value
@@ -35,25 +46,34 @@ SELECT *, TIMESTAMPTZ '{SNAPSHOT_AT}+00' AS updated_at FROM (
 def seeded_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are added when the chain's number of roots is doubled."""
     warehouse = Warehouse.fresh(spark)
-    chain = warehouse.replica(CHAIN)
-    sizes = chain.load(ParquetFolder(spark, data_dir).tables(CHAIN).read())
-    ids = seed_chain(chain, warehouse.queue(), SNAPSHOT_AT, roots=sizes["a"])
+    chain = warehouse.copy_of(ParquetFolder(spark, data_dir).tables(CHAIN))
+    ids = seed_chain(chain, warehouse.queue(), SNAPSHOT_AT, roots=chain.read(["a"])["a"].count())
     return stack(CHAIN, rows_with_ids(chain.read(), ids))
 
 
+def seeded_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random tenth of the chain's rows after they were relabelled, each with its `event_id`."""
+    warehouse = Warehouse.fresh(spark)
+    chain = warehouse.copy_of(ParquetFolder(spark, data_dir).tables(CHAIN))
+    rows = math.ceil(SAMPLE_SHARE * stack(CHAIN, chain.read()).count())
+    seed_updates(chain, warehouse.queue(), SNAPSHOT_AT, SEED, rows)
+    events = warehouse.queue().pending().selectExpr("source_table", "pk_id AS id", "id AS event_id")
+    return stack(CHAIN, chain.read()).join(events, ["source_table", "id"])
+
+
 def seeded_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are added when the numbers of customers and products are doubled."""
-    shop = Warehouse.fresh(spark).replica(SHOP)
-    sizes = shop.load(ParquetFolder(spark, data_dir).tables(SHOP).read(["customers", "products"]))
+    names = ["customers", "products"]
+    shop = Warehouse.fresh(spark).copy_of(ParquetFolder(spark, data_dir).tables(SHOP), names)
+    sizes = {name: extent.rows for name, extent in extents(shop.read(names)).items()}
     ids = seed_dimensions(shop, SNAPSHOT_AT, SEED, **sizes)
     return stack(SHOP, rows_with_ids(shop.read(ids), ids))
 
 
 def seeded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are added, each with its order, when the number of orders is doubled."""
-    shop = Warehouse.fresh(spark).replica(SHOP)
-    sizes = shop.load(ParquetFolder(spark, data_dir).tables(SHOP).read())
-    ids = seed_orders(shop, SNAPSHOT_AT, SEED, sizes["orders"])
+    shop = Warehouse.fresh(spark).copy_of(ParquetFolder(spark, data_dir).tables(SHOP))
+    ids = seed_orders(shop, SNAPSHOT_AT, SEED, orders=shop.read(["orders"])["orders"].count())
     added = rows_with_ids(shop.read(ids), ids)
     items = added["order_items"].withColumnRenamed("id", "order_item_id")
     return items.join(added["orders"].withColumnRenamed("id", "order_id"), "order_id").select(
@@ -71,5 +91,5 @@ def sampled_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the roots with all below them, which is also stored as a chain of its own."""
     frames = ParquetFolder(spark, data_dir).tables(CHAIN).read()
     sample = sample_whole_subtrees(CHAIN, frames, SAMPLE_SHARE, SEED)
-    Warehouse.fresh(spark).replica(CHAIN).load(sample)
+    ParquetFolder(spark, Warehouse.fresh(spark).path("sample")).create(CHAIN, sample)
     return stack(CHAIN, sample, "root_id").withColumnRenamed("root_id", "a_id")

@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN
 from freshjoin.plans.joined import rebuild
-from freshjoin.plans.view_maintenance import follow_writes, follow_writes_and_deletes, start_from, status
-from freshjoin.queries.shared_sql import PENDING, VIEW_FIELDS, chain_after_writes, impacted_by, view_of
+from freshjoin.plans.view_maintenance import (
+    follow_writes,
+    follow_writes_and_deletes,
+    start_from,
+    status,
+)
+from freshjoin.queries.shared_sql import (
+    PENDING,
+    VIEW_FIELDS,
+    chain_after_writes,
+    impacted_by,
+    view_of,
+)
 from freshjoin.queries.timeline import AFTER_WRITES, NEXT_DAY, SNAPSHOT_AT
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.streaming.maintenance import follow_write_stream, listen

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshjoin.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,7 +35,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="freshjoin-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -44,10 +44,18 @@ def unique_name(label: str) -> str:
     return f"freshjoin_{label}_{uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, into the shared folder, for a result that reads it several times."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def written_out(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once, into a table in the shared folder, and return the written rows.
+
+    Unlike a table in a `Scratch`, it stays, so that a result that is handed out can build on it.
+    """
+    spark = frame.sparkSession
+    return _write_and_read(spark, frame, f"{shared_folder(spark)}/{unique_name('result')}")
+
+
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
+    frame.write.options(**NO_SUCCESS_FILE).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 class Scratch:
@@ -71,8 +79,7 @@ class Scratch:
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write `frame` and return the written rows."""
         path = self._shared.child(f"{self._name}/{uuid4().hex}")
-        frame.write.parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return _write_and_read(self._spark, frame, path)
 
     def gather(self, frame: DataFrame) -> DataFrame:
         """`keep` for rows picked from a large table, which would leave a tiny file per task."""

@@ -19,6 +19,9 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self.child(name)))
+
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._root)

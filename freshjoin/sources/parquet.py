@@ -1,14 +1,15 @@
-"""Read-only Parquet inputs, checked against their declared schemas."""
+"""Plain Parquet tables, checked against their declared schemas and never changed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freshjoin.models import Model
+from freshjoin.models import Frames, Model
 from freshjoin.models.changes import QUEUE_NAME, QUEUE_SCHEMA
+from freshjoin.runtime import concurrently
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.tables import TableSet, conform
+from freshjoin.sources.tables import SeparateTables, conform
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,22 @@ class ParquetFolder:
     def table(self, name: str, schema: StructType) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{name}.parquet", schema)
 
-    def tables(self, model: Model) -> TableSet:
+    def tables(self, model: Model) -> SeparateTables:
         """The model's source tables."""
         tables = {
             table.name: self.table(model.full_name(table.name), table.schema)
             for table in model.tables
         }
-        return TableSet(self.spark, model, tables)
+        return SeparateTables(self.spark, model, tables)
+
+    def create(self, model: Model, frames: Frames) -> None:
+        """Write `frames` as the model's source tables. Fails if one of them exists."""
+        tables = self.tables(model).tables
+
+        def write(name: str) -> None:
+            conform(frames[name], tables[name].schema, name).write.parquet(tables[name].path)
+
+        concurrently(self.spark, write, tables)
 
     def writes(self, model: Model) -> ParquetTable:
         """The model's write log."""

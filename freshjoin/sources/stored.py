@@ -15,15 +15,15 @@ table has one writer at a time. Finished parts are never removed; see `unused_fo
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from freshjoin.models.columns import BOOLEAN, LONG, required, schema_of
-from freshjoin.operators.merge import latest_per_key, upsert
+from freshjoin.operators.merge import latest_per_key, without_keys
+from freshjoin.runtime import NO_SUCCESS_FILE
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.tables import conform, counted
 
@@ -32,6 +32,7 @@ MAX_PARTS = 32
 
 _COMMIT = "_commit"
 _DELETED = "_deleted"
+_PARTITION = "section"
 _DONE = ".done"
 _HIDES = ".hides"
 
@@ -57,19 +58,30 @@ def _hidden_by(parts: Sequence[_Part]) -> str | None:
     return " OR ".join(f"({part.hides})" for part in parts if part.hides) or None
 
 
+def _constant(field: StructField, value: bool | int | None) -> str:
+    literal = "NULL" if value is None else value
+    return f"CAST({literal} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 class StoredTable:
-    """A table that rows are appended to. `defaults` fill the columns that written rows lack."""
+    """A table that rows are appended to.
+
+    `defaults` fill the columns that written rows lack. `partition_by` is a column with a few plain
+    names as its values, each of which gets its own subfolder in every part.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        defaults: Mapping[str, object] | None = None,
+        defaults: Mapping[str, bool | int | None] | None = None,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        self._partition_by = partition_by
         self._defaults = {**(defaults or {}), _DELETED: False}
         self._file_schema = schema_of(*schema, required(_COMMIT, LONG), required(_DELETED, BOOLEAN))
 
@@ -108,6 +120,10 @@ class StoredTable:
         """Rewrite the table as a single part, and return its number of rows."""
         return self.replace(self.read())
 
+    def commit_stream(self) -> DataFrame:
+        """A stream without rows that has a batch whenever there are new commits."""
+        return self.spark.readStream.text(self._folder.child(f"*{_DONE}"))
+
     def unused_folders(self) -> list[str]:
         """Parts that were superseded or never finished. Once no reader has them open, a retention
         job may remove them and their markers."""
@@ -135,27 +151,30 @@ class StoredTable:
     def _next_commit(self) -> int:
         return 1 + max((part.last for part in _parts_named(self._folder.names(), ".*")), default=0)
 
-    def _scan(self, parts: Sequence[_Part], hidden: str | None = None) -> DataFrame:
+    def _scan(
+        self, parts: Sequence[_Part], hidden: str | None = None, subfolder: str = ""
+    ) -> DataFrame:
         if not parts:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._file_schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        paths = [self._folder.child(part.name) for part in parts]
-        rows = self.spark.read.schema(self._file_schema).parquet(*paths)
+            nulls = ", ".join(_constant(field, None) for field in self._file_schema)
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        paths = [self._folder.child(f"{part.name}/{subfolder}") for part in parts]
+        rows = self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
         return rows.where(f"NOT ({hidden})") if hidden else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_DELETED}").select(self.schema.names)
+        return rows.where(f"NOT {_DELETED}").selectExpr(*self.schema.names)
 
     def _commit(self, rows: DataFrame, first: int | None = None, hides: str | None = None) -> int:
         """Write one part, which supersedes the commits from `first` on, if that is given."""
         number = self._next_commit()
         part = _Part(number if first is None else first, number)
         defaults = {**self._defaults, _COMMIT: number}
-        missing = {name: F.lit(defaults[name]) for name in defaults.keys() - rows.columns}
-        rows = conform(rows.withColumns(missing), self._file_schema, self._folder.path)
-        rows, observation = counted(rows, F.count_if(_DELETED).alias("deletions"))
-        rows.write.parquet(self._folder.child(part.name))
-        written = observation.get
+        fillers = (
+            _constant(self._file_schema[name], value)
+            for name, value in defaults.items()
+            if name not in rows.columns
+        )
+        written = self._write(rows.selectExpr("*", *fillers), part)
         if written["rows"] == 0 and first is None and hides is None:
             self._folder.discard(part.name)
             return 0
@@ -164,6 +183,19 @@ class StoredTable:
         self._folder.create_text(part.name + _DONE)
         return written["rows"] - written["deletions"]
 
+    def _write(self, rows: DataFrame, part: _Part) -> dict[str, int]:
+        """Write a part's files. Returns the number of `rows`, and of `deletions` among them."""
+        rows = conform(rows, self._file_schema, self._folder.path)
+        rows, observation = counted(rows, f"count_if({_DELETED}) AS deletions")
+        if self._partition_by:
+            # A copy of the column names the folders, so that the files keep the column itself.
+            copy = f"{self._partition_by} AS {_PARTITION}"
+            writer = rows.selectExpr("*", copy).write.partitionBy(_PARTITION)
+        else:
+            writer = rows.write
+        writer.options(**NO_SUCCESS_FILE).parquet(self._folder.child(part.name))
+        return observation.get
+
     def _limit_parts(self) -> None:
         """Pack the newest parts. An older one joins only when the newer ones have reached its
         size, so that a large table is not rewritten for the sake of a few small changes."""
@@ -183,7 +215,7 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table in which a row replaces earlier rows with the same key.
 
-    The rows of any one write must have distinct keys.
+    The rows of any one write must have distinct keys. `partition_by` must be part of the key.
     """
 
     def __init__(
@@ -192,27 +224,21 @@ class KeyedTable(StoredTable):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        defaults: Mapping[str, object] | None = None,
+        defaults: Mapping[str, bool | int | None] | None = None,
+        partition_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, defaults)
+        super().__init__(spark, path, schema, defaults, partition_by)
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        """The current row of each key.
+        """The current row of each key."""
+        return self._current(self._parts(), self.key)
 
-        Only the changes are grouped by key. The oldest part, which is the bulk of the table, is
-        merely filtered against them, and is not shuffled as long as their keys can be broadcast.
-        """
+    def read_partitions(self, values: Iterable[str]) -> dict[str, DataFrame]:
+        """The current rows for some values of `partition_by`, all as of the same commit."""
         parts = self._parts()
-        hidden = _hidden_by(parts)
-        rows = self._scan(parts[:1], hidden)
-        if len(parts) > 1:
-            changes = self._scan(parts[1:], hidden)
-            if parts[1].first < parts[-1].last:
-                changes = latest_per_key(changes, self.key, [_COMMIT])
-            nulls_match = any(self.schema[name].nullable for name in self.key)
-            rows = upsert(rows, changes, self.key, nulls_match)
-        return self._visible(rows)
+        key = [name for name in self.key if name != self._partition_by]
+        return {value: self._current(parts, key, f"{_PARTITION}={value}") for value in values}
 
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> int:
         """Insert or overwrite `rows`, and return how many were written.
@@ -221,7 +247,22 @@ class KeyedTable(StoredTable):
         """
         return self.append(rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows)
 
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with these keys."""
-        marked = keys.select(*self.key, F.lit(True).alias(_DELETED))
-        self.append(self._scan([]).drop(_COMMIT).unionByName(marked, allowMissingColumns=True))
+    def _current(self, parts: list[_Part], key: list[str], subfolder: str = "") -> DataFrame:
+        """Only the changes are grouped by key. The oldest part, which is the bulk of the table, is
+        merely filtered against them, and is not shuffled as long as their keys can be broadcast."""
+        hidden = _hidden_by(parts)
+        oldest, later = (
+            [part for part in group if self._folder.has(f"{part.name}/{subfolder}")]
+            if subfolder
+            else group
+            for group in (parts[:1], parts[1:])
+        )
+        rows = self._scan(oldest, hidden, subfolder)
+        if later:
+            changes = self._scan(later, hidden, subfolder)
+            nulls_match = any(self.schema[name].nullable for name in key)
+            unchanged = without_keys(rows, changes, key, nulls_match)
+            if later[0].first < later[-1].last:
+                changes = latest_per_key(changes, key, [_COMMIT])
+            rows = unchanged.unionByName(changes)
+        return self._visible(rows)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -26,16 +26,25 @@ class Sink(Protocol):
         """Add `rows` to the table and return how many were written."""
 
 
-class TableSet:
+class TableSet(Protocol):
     """The source tables of a model."""
 
+    spark: SparkSession
+    model: Model
+
+    def read(self, names: Iterable[str] | None = None) -> Frames:
+        """Open the tables afresh: those in `names`, or else all."""
+
+
+class SeparateTables:
+    """A `TableSet` whose tables are each a source of their own."""
+
     def __init__(self, spark: SparkSession, model: Model, tables: Mapping[str, Source]):
         self.spark = spark
         self.model = model
         self.tables = tables
 
     def read(self, names: Iterable[str] | None = None) -> Frames:
-        """Open the tables afresh: those in `names`, or else all."""
         return concurrently(self.spark, lambda name: self.tables[name].read(), names or self.tables)
 
 
@@ -53,12 +62,11 @@ def conform(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{origin}: " + "; ".join(problems))
-    return rows.select(
-        [
-            field.name if found[field.name] == field.dataType else F.col(field.name).cast(LONG)
-            for field in schema
-        ]
-    )
+    columns = [
+        field.name if found[field.name] == field.dataType else f"bigint({field.name}) {field.name}"
+        for field in schema
+    ]
+    return rows if columns == rows.columns else rows.selectExpr(*columns)
 
 
 def _is_accepted(found: DataType | None, declared: DataType) -> bool:
@@ -69,7 +77,7 @@ def _describe(kind: DataType | None) -> str:
     return kind.simpleString() if kind else "missing"
 
 
-def counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
+def counted(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
     """`rows`, and an observation that has their number, as `rows`, once they are written."""
     observation = Observation()
-    return rows.observe(observation, F.count(F.lit(1)).alias("rows"), *metrics), observation
+    return rows.observe(observation, *map(F.expr, ("count(*) AS rows", *metrics))), observation

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshjoin.functions.conditions import is_one_of
 from freshjoin.models import Model
 from freshjoin.models.changes import INSERT, OPERATIONS
 from freshjoin.operators.merge import union_labelled
@@ -30,7 +31,8 @@ class Landing:
 
     def read(self) -> DataFrame:
         """All landed writes, each with its `destination`."""
-        return union_labelled({name: table.read() for name, table in self.tables.items()}, "destination")
+        landed = {name: table.read() for name, table in self.tables.items()}
+        return union_labelled(landed, "destination")
 
     def land(self, writes: DataFrame) -> dict[str, int]:
         """Append the writes that have not landed yet. Returns their number by destination.
@@ -38,8 +40,9 @@ class Landing:
         Repeats are recognised by the landed tables themselves. Unlike streaming state, that needs
         no watermark, so a delivery can be any amount of time late.
         """
+        addressed = distinct_writes(writes).withColumn("destination", self._destination())
         with Scratch(self._spark) as scratch:
-            routed = scratch.keep(distinct_writes(writes).withColumn("destination", self._destination()))
+            routed = scratch.keep(addressed)
             # Write ids mostly rise, so this filter skips nearly all landed files.
             is_recent = F.col("write_id") >= routed.agg(F.min("write_id")).scalar()
 
@@ -51,8 +54,8 @@ class Landing:
             return concurrently(self._spark, append_new, self.tables)
 
     def _destination(self) -> Column:
-        """A write's table, if that and its operation are known and it has a key or is to get one."""
-        is_known = F.col("source_table").isin(self._model.table_names) & F.col("op").isin(*OPERATIONS)
+        """A write's table, if table and operation are known and it has a key or is to get one."""
+        is_known = is_one_of("source_table", self._model.table_names) & is_one_of("op", OPERATIONS)
         has_key = F.col("pk_id").isNotNull() | (F.col("op") == INSERT)
         return F.when(is_known & has_key, F.col("source_table")).otherwise(QUARANTINE)
 

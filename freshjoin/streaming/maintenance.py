@@ -1,4 +1,4 @@
-"""Keep a wide table current from a stream of events, or from a stream of writes."""
+"""Keep a wide table current: from a stream of events, from a stream of writes, or by polling."""
 
 from datetime import timedelta
 
@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freshjoin.functions.time import utc_now
-from freshjoin.models.changes import ROW_KEY
 from freshjoin.operators.writes import usable_writes
-from freshjoin.plans.change_queue import ChangeQueue
+from freshjoin.plans.change_queue import ChangeQueue, StoredQueue
 from freshjoin.plans.joined import refresh
+from freshjoin.plans.order_sync import NO_LOOKBACK, SyncState, sync_orders
 from freshjoin.plans.replica import Replica
-from freshjoin.plans.view_maintenance import process_events, start_from
+from freshjoin.plans.view_maintenance import drain, process_events, start_from
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
-from freshjoin.sources.tables import TableSet
+from freshjoin.sources.tables import Sink, TableSet
 from freshjoin.streaming.runner import LISTEN_INTERVAL, SYNC_INTERVAL, start_batches
 
 
@@ -38,6 +38,21 @@ def listen(
     return start_batches(events, handle, checkpoint, interval)
 
 
+def watch_queue(
+    source: TableSet,
+    view: KeyedTable,
+    queue: StoredQueue,
+    checkpoint: str,
+    interval: timedelta | None = LISTEN_INTERVAL,
+) -> StreamingQuery:
+    """`listen` for a queue that other jobs publish to: drain it whenever it has grown."""
+
+    def handle(_batch: DataFrame, _number: int) -> None:
+        drain(source, view, queue, utc_now())
+
+    return start_batches(queue.events.commit_stream(), handle, checkpoint, interval)
+
+
 def follow_write_stream(
     writes: DataFrame,
     snapshot: TableSet,
@@ -59,6 +74,23 @@ def follow_write_stream(
             usable = scratch.keep(batch)
             if not usable.isEmpty():
                 replica.apply_upserts(usable)
-                refresh(replica, target, usable.select(*ROW_KEY), utc_now(), prune=True)
+                refresh(replica, target, usable, utc_now(), prune=True)
 
     return start_batches(usable_writes(replica.model, writes), handle, checkpoint, interval)
+
+
+def poll_orders(
+    source: TableSet,
+    target: Sink,
+    state: SyncState,
+    checkpoint: str,
+    lookback: timedelta = NO_LOOKBACK,
+    interval: timedelta = SYNC_INTERVAL,
+) -> StreamingQuery:
+    """Run the order sync at once and then every `interval`, for a shop that has no write log."""
+    ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def handle(_batch: DataFrame, _number: int) -> None:
+        sync_orders(source, target, state, utc_now(), lookback)
+
+    return start_batches(ticks, handle, checkpoint, interval)

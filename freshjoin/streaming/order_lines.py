@@ -47,14 +47,16 @@ def join_order_streams(
             ["id"],
         )
         frames = {"customers": customers.read(), "products": products.read(), "orders": seen.read()}
-        known_orders = frames["orders"].selectExpr("id AS order_id", "true AS is_ready")
+        wanted = candidates.selectExpr("order_id AS id").distinct()
+        found = frames["orders"].join(wanted, "id", "left_semi")
+        known_orders = {"order_id": found.selectExpr("id AS order_id", "true AS is_ready")}
         with Scratch(spark) as scratch:
-            matched = join_parents(candidates, {"order_id": known_orders}, "left")
+            matched = join_parents(candidates, known_orders, "left")
             checked = scratch.keep(matched.fillna({"is_ready": False}))
             ready = narrow_to_leaves(SHOP, frames, checked.where("is_ready"), scratch)
             target.upsert(joined_rows(SHOP, ready, utc_now()))
             # Items start or stop waiting only now that the lines are safe.
             waiting.upsert(checked.where("is_ready = has_waited"), delete_flag="is_ready")
 
-    both = stack(SHOP, {"orders": orders, "order_items": items.where(F.col("order_id").isNotNull())})
+    both = stack(SHOP, {"orders": orders, "order_items": items.where("order_id IS NOT NULL")})
     return start_batches(both, handle, f"{state_folder}/checkpoint", interval)

@@ -28,5 +28,5 @@ def start_batches(
     if interval is DRAIN:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
     return writer.foreachBatch(handle).start()

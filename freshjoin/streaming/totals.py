@@ -24,11 +24,15 @@ class EventRates(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         counts = ("event_count", "insert_count", "update_count", "last_event_id")
         key = schema_of(required("hour_start", INSTANT), required("source_table", TEXT))
-        super().__init__(spark, path, schema_of(*key, *(required(c, LONG) for c in counts)), key.names)
+        schema = schema_of(*key, *(required(name, LONG) for name in counts))
+        super().__init__(spark, path, schema, key.names)
 
 
 def count_events(
-    events: DataFrame, rates: EventRates, checkpoint: str, interval: timedelta | None = LISTEN_INTERVAL
+    events: DataFrame,
+    rates: EventRates,
+    checkpoint: str,
+    interval: timedelta | None = LISTEN_INTERVAL,
 ) -> StreamingQuery:
     """Keep `rates` current from a stream of events.
 
@@ -42,7 +46,9 @@ def count_events(
         F.count_if(F.col("op") == UPDATE).alias("update_count"),
         F.max("id").alias("last_event_id"),
     )
-    return start_batches(counts, lambda batch, _number: rates.upsert(batch), checkpoint, interval, "update")
+    return start_batches(
+        counts, lambda batch, _number: rates.upsert(batch), checkpoint, interval, "update"
+    )
 
 
 def total_sales(

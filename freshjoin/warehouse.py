@@ -43,7 +43,7 @@ class Warehouse:
         return self.path(f"checkpoints/{job}")
 
     def replica(self, model: Model) -> Replica:
-        return Replica(self.spark, model, self.root)
+        return Replica(self.spark, model, self.path(model.full_name("tables")))
 
     def copy_of(self, source: TableSet, names: Iterable[str] | None = None) -> Replica:
         """The replica, newly loaded with the tables of `source`: those in `names`, or else all."""
@@ -58,7 +58,13 @@ class Warehouse:
         return AnalyticsTable(self.spark, self.path(SHOP.joined_name))
 
     def view(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(CHAIN.joined_name), CHAIN.joined_schema, [CHAIN.joined_key])
+        return KeyedTable(
+            self.spark, self.path(CHAIN.joined_name), CHAIN.joined_schema, [CHAIN.joined_key]
+        )
+
+    def joined(self, model: Model) -> KeyedTable:
+        """The model's wide table: the analytics table or the view."""
+        return self.analytics() if model is SHOP else self.view()
 
     def sync_state(self) -> SyncState:
         return SyncState(self.spark, self.path("order_sync_runs"))
@@ -76,10 +82,14 @@ class Warehouse:
         return ChangeQueue(events, self._acknowledgements(name))
 
     def refused_lines(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("refused_lines"), REFUSED_LINE_SCHEMA, [SHOP.joined_key])
+        return KeyedTable(
+            self.spark, self.path("refused_lines"), REFUSED_LINE_SCHEMA, [SHOP.joined_key]
+        )
 
     def refused_writes(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("refused_writes"), REFUSED_WRITE_SCHEMA, ["write_id"])
+        return KeyedTable(
+            self.spark, self.path("refused_writes"), REFUSED_WRITE_SCHEMA, ["write_id"]
+        )
 
     def sales_by_city(self) -> SalesTotals:
         return SalesTotals(self.spark, self.path("sales_by_city"), BY_CITY_AND_CATEGORY)
@@ -91,4 +101,6 @@ class Warehouse:
         return EventRates(self.spark, self.path("event_rates"))
 
     def _acknowledgements(self, queue_name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(f"{queue_name}_acknowledgements"), ACKNOWLEDGEMENT_SCHEMA)
+        return StoredTable(
+            self.spark, self.path(f"{queue_name}_acknowledgements"), ACKNOWLEDGEMENT_SCHEMA
+        )
