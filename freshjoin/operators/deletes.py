@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.lookup import rows_with_any_key
 from freshjoin.operators.merge import union_all, union_labelled
 from freshjoin.operators.writes import for_table
 from freshjoin.runtime import Scratch, fits_broadcast
@@ -34,9 +35,8 @@ def cascade(model: Model, frames: Frames, deletes: DataFrame, scratch: Scratch)
         rows = frames[table.name].selectExpr(*marks)
         earliest = F.array_min(F.array(*(f"by_{column}" for column in marks)))
         reached = (
-            join_parents(rows, marks, "left", scratch=scratch)
+            rows_with_any_key(rows, marks, scratch)
             .withColumn("first_write_id", earliest)
-            .where("first_write_id IS NOT NULL")
             .selectExpr("id", "by_id IS NOT NULL AS is_direct", "first_write_id")
         )
         # A part of a small table is small; a part of a large one has to be measured.

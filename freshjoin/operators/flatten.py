@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.lookup import rows_with_keys
 from freshjoin.runtime import Scratch, fits_broadcast
 
 
@@ -71,7 +72,7 @@ def narrow_to_leaves(model: Model, frames: Frames, leaves: DataFrame, scratch: S
     for table in reversed(model.tables):
         for key in table.foreign_keys:
             if not fits_broadcast(frames[key.parent]):
-                ids = narrowed[table.name].selectExpr(f"{key.column} AS id").distinct()
-                needed = frames[key.parent].join(ids, "id", "left_semi")
+                ids = narrowed[table.name].select(key.column).distinct()
+                needed = rows_with_keys(frames[key.parent], "id", ids, scratch)
                 narrowed[key.parent] = scratch.gather(needed)
     return narrowed

@@ -1,12 +1,10 @@
 """Follow changed rows down the foreign keys to the leaves that they affect."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from freshjoin.models import Frames, Model
 from freshjoin.models.changes import ROW_KEY
-from freshjoin.operators.joins import join_parents
-from freshjoin.operators.merge import union_all
+from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
 from freshjoin.operators.writes import for_table
 from freshjoin.runtime import Scratch, fits_broadcast
 
@@ -23,11 +21,7 @@ def changed_ids(model: Model, changes: DataFrame) -> Frames:
 
 
 def impacted_leaves(
-    model: Model,
-    frames: Frames,
-    changed: Frames,
-    scratch: Scratch | None = None,
-    leaf_changed: Column | None = None,
+    model: Model, frames: Frames, changed: Frames, scratch: Scratch, *also: Column
 ) -> DataFrame:
     """The leaf rows that are, or descend from, a changed row. Each is returned once.
 
@@ -35,32 +29,19 @@ def impacted_leaves(
     keys, so a changed row need not exist any more, but the rows between it and the leaf must.
 
     Args:
-        changed: the changed ids of each table, as from `changed_ids`.
-        scratch: where to measure the sets of ids, so that small ones can be broadcast.
-        leaf_changed: a condition on the leaves, to use instead of their ids in `changed`.
+        changed: the changed ids of each table, as from `changed_ids`. The leaves' are optional.
+        also: conditions by which a leaf counts as changed too.
     """
     reached: Frames = {}
     for table in model.ancestors:
-        inherited = (
-            join_parents(
-                frames[table.name].selectExpr("id", key.column),
-                {key.column: reached[key.parent].toDF(key.column)},
-                "left_semi",
-                scratch=scratch,
-            ).selectExpr("id")
-            for key in table.foreign_keys
-        )
-        reached[table.name] = union_all([changed[table.name], *inherited])
+        reached[table.name] = changed[table.name]
+        for key in table.foreign_keys:
+            links = frames[table.name].selectExpr("id", key.column)
+            inherited = rows_with_keys(links, key.column, reached[key.parent], scratch)
+            reached[table.name] = reached[table.name].union(inherited.select("id"))
 
-    leaves = frames[model.leaf.name]
     causes = {key.column: reached[key.parent] for key in model.leaf.foreign_keys}
-    if leaf_changed is None:
+    if model.leaf.name in changed:
         causes["id"] = changed[model.leaf.name]
-    marks = {
-        column: ids.distinct().selectExpr(f"id AS {column}", f"true AS via_{column}")
-        for column, ids in causes.items()
-    }
-    is_marked = F.expr(" OR ".join(f"via_{column}" for column in marks))
-    is_impacted = is_marked if leaf_changed is None else is_marked | leaf_changed
-    marked = join_parents(leaves, marks, "left", scratch=scratch)
-    return marked.where(is_impacted).selectExpr(*leaves.columns)
+    key_sets = {column: ids.distinct().toDF(column) for column, ids in causes.items()}
+    return rows_with_any_key(frames[model.leaf.name], key_sets, scratch, *also)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.operators.frequent import frequent_values
-from freshjoin.runtime import Scratch, fits_broadcast, shuffle_partitions
+from freshjoin.runtime import fits_broadcast, shuffle_partitions
 
 MIN_HOT_SHARE = 0.001
 """Keys with a smaller share of the rows are left to Spark's adaptive skew join."""
@@ -21,7 +21,6 @@ def join_parents(
     parents: Mapping[str | _Key, DataFrame],
     how: str = "inner",
     row_id: str = "id",
-    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join `children` to one or more parent tables.
 
@@ -33,8 +32,6 @@ def join_parents(
         parents: each parent table, under the column or columns that it shares with `children`.
         how: `inner`, `left`, `left_semi` or `left_anti`.
         row_id: a column that tells the children apart.
-        scratch: if given, parents of doubtful size are written there first. Pass it when they
-            are likely to be few, to spare the children their shuffle.
     """
     links = {(key,) if isinstance(key, str) else key: rows for key, rows in parents.items()}
     if fits_broadcast(children):
@@ -43,16 +40,14 @@ def join_parents(
         return children
 
     large = [key for key, rows in links.items() if not fits_broadcast(rows)]
-    if scratch is not None:
-        links |= {key: scratch.gather(links[key]) for key in large}
-        large = [key for key in large if not fits_broadcast(links[key])]
-    slots = shuffle_partitions(children.sparkSession)
-    hot = _hot_hashes(children, [key for key in large if row_id not in key], slots)
+    tasks = shuffle_partitions(children.sparkSession)
+    hot = _hot_hashes(children, [key for key in large if row_id not in key], tasks)
 
     # Several slots per task even out the collisions of hashing slots to tasks.
-    slots *= 4
+    slots = 4 * tasks
     joined = children.withColumn(_SLOT, F.pmod(F.hash(row_id), F.lit(slots)))
-    for key, rows in links.items():
+    # Broadcast joins come last, so that their columns are not dragged through the shuffles.
+    for key, rows in sorted(links.items(), key=lambda link: link[0] not in large):
         if key in hot:
             joined = _salted_join(joined, rows, key, how, hot[key], slots)
         else:

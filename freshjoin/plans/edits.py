@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ from freshjoin.runtime import Scratch, written_out
 log = logging.getLogger(__name__)
 
 
+class Merge(NamedTuple):
+    rows_written: int
+    table: DataFrame
+    """The whole merged table, with a `merge_action` of `inserted`, `updated` or `kept`."""
+
+
 def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> DataFrame:
     """Store the inserts that came without a key, and return them with their `new_id`.
 
@@ -61,18 +68,16 @@ def update_texts(chain: Replica, writes: DataFrame, run_at: datetime) -> int:
     return chain.upsert(updated_rows(stack(CHAIN, chain.read()), values, key))
 
 
-def merge_writes(replica: Replica, table_name: str, writes: DataFrame) -> DataFrame:
-    """Merge the last insert or update of each row into one table, without checking parents.
-
-    Returns the merged table, with a `merge_action` of `inserted`, `updated` or `kept`.
-    """
+def merge_writes(replica: Replica, table_name: str, writes: DataFrame) -> Merge:
+    """Merge the last insert or update of each row into one table, without checking parents."""
     own = usable_writes(replica.model, writes).where(is_one_of("source_table", [table_name]))
     existing = replica.read([table_name])[table_name].selectExpr("id", "'updated' AS merge_action")
-    log.info("merged %d rows into %s", replica.apply_upserts(own), table_name)
+    rows_written = replica.apply_upserts(own)
+    log.info("merged %d rows into %s", rows_written, table_name)
     written = for_table(own, table_name).select("id").distinct()
     actions = written.join(existing, "id", "left").fillna({"merge_action": "inserted"})
-    merged = replica.read([table_name])[table_name]
-    return merged.join(actions, "id", "left").fillna({"merge_action": "kept"})
+    merged = replica.read([table_name])[table_name].join(actions, "id", "left")
+    return Merge(rows_written, merged.fillna({"merge_action": "kept"}))
 
 
 def delete_unless_in_use(replica: Replica, writes: DataFrame) -> DataFrame:

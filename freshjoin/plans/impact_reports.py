@@ -20,14 +20,17 @@ from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.runtime import written_out
 
 
-def _per_row(events: DataFrame, table: Table, aggregate: Column) -> DataFrame:
-    return for_table(events, table.name).groupBy("id").agg(aggregate)
+def _per_row(events: DataFrame, aggregate: Column) -> Frames:
+    """For each table, an aggregate over the events of each `id`, from one pass over the events."""
+    coalesced = written_out(events.groupBy(*ROW_KEY).agg(aggregate))
+    return {name: for_table(coalesced, name) for name in CHAIN.table_names}
 
 
 def reached_leaves(frames: Frames, events: DataFrame) -> DataFrame:
     """Each leaf that `events` reach: through which tables (`via_a` and so on), and how many do."""
     root, *middle, leaf = CHAIN.tables
-    own = {t.name: _per_row(events, t, F.count("*").alias(t.name)) for t in CHAIN.tables}
+    changes = _per_row(events, F.count("*").alias("events"))
+    own = {name: rows.withColumnRenamed("events", name) for name, rows in changes.items()}
 
     # For each row on the way down, the events at or above it, in one column per table.
     counts = own[root.name]
@@ -158,14 +161,14 @@ def subtree_sizes(frames: Frames) -> DataFrame:
 
 def staleness_by_root(frames: Frames, events: DataFrame) -> DataFrame:
     """For each root: its view rows, how many of them `events` make stale, and since when."""
+    changes = _per_row(events, F.min("created_at").alias("changed_at"))
 
     def visit(table: Table, rows: DataFrame) -> DataFrame:
         if table is CHAIN.leaf:
             rows = rows.selectExpr(
                 "*", "1L AS view_rows", "0L AS stale_rows", "timestamp(NULL) AS stale_since"
             )
-        changes = _per_row(events, table, F.min("created_at").alias("changed_at"))
-        return rows.join(changes, "id", "left").withColumns(
+        return rows.join(changes[table.name], "id", "left").withColumns(
             {
                 "stale_rows": F.nvl2("changed_at", "view_rows", "stale_rows"),
                 "stale_since": F.least("stale_since", "changed_at"),
@@ -191,30 +194,32 @@ def refresh_size(frames: Frames, events: DataFrame) -> DataFrame:
     """
     sources = [*CHAIN.table_names, "all"]
     counters = [f"by_{name}" for name in sources]
+    changes = _per_row(events, F.count("*").alias("events"))
 
     def visit(table: Table, rows: DataFrame) -> DataFrame:
         if table is CHAIN.leaf:
             rows = rows.selectExpr("*", "1L AS view_rows", *(f"0L AS {name}" for name in counters))
         own_counters = (f"by_{table.name}", "by_all")
         impacted = {name: F.nvl2("events", "view_rows", name) for name in own_counters}
-        changes = _per_row(events, table, F.count("*").alias("events"))
-        return rows.join(changes, "id", "left").withColumns(impacted)
+        return rows.join(changes[table.name], "id", "left").withColumns(impacted)
 
     rollup = roll_up(CHAIN, frames, visit, dict.fromkeys(["view_rows", *counters], F.sum))
     evidence = union_all(
         [
             rollup.rows["a"].select(counters),
-            events.select("source_table").where(F.col("source_table").isin(CHAIN.table_names)),
-            frames[CHAIN.leaf.name].select(F.lit(True).alias("is_leaf")),
+            frames[CHAIN.leaf.name].selectExpr("1 AS leaves"),
+            *(
+                rows.selectExpr(f"events AS on_{name}", "events AS on_all")
+                for name, rows in changes.items()
+            ),
         ]
     )
-    event_counts = {name: F.count_if(F.col("source_table") == name) for name in CHAIN.table_names}
     report = [
         F.struct(
             F.lit(name).alias("event_source"),
-            event_counts.get(name, F.count("source_table")).alias("pending_events"),
-            F.count("is_leaf").alias("leaf_total"),
-            F.coalesce(F.sum(f"by_{name}"), F.lit(0)).alias("approx_view_rows"),
+            F.expr(f"coalesce(sum(on_{name}), 0)").alias("pending_events"),
+            F.count("leaves").alias("leaf_total"),
+            F.expr(f"coalesce(sum(by_{name}), 0)").alias("approx_view_rows"),
         )
         for name in sources
     ]

@@ -139,5 +139,5 @@ def _narrow_to_changes(frames: Frames, since: datetime, scratch: Scratch) -> Fra
     """
     is_changed = _changed_after(since)
     changed = {t.name: frames[t.name].where(is_changed).select("id") for t in SHOP.ancestors}
-    items = impacted_leaves(SHOP, frames, changed, scratch, leaf_changed=is_changed)
+    items = impacted_leaves(SHOP, frames, changed, scratch, is_changed)
     return narrow_to_leaves(SHOP, frames, items, scratch)

@@ -55,7 +55,11 @@ class Replica:
         }
 
     def removed_rows(self) -> DataFrame:
-        """The rows that `apply_deletes` removed and no write brought back; see `cascade`."""
+        """The rows that `apply_deletes` removed and no write brought back; see `cascade`.
+
+        They are stored with the delete itself, so the leaves among them can be cleared from a view
+        at any later time.
+        """
         removed = self._rows.read().where("first_write_id IS NOT NULL")
         return removed.selectExpr(*_KEY, "write_id IS NOT NULL AS is_direct", "first_write_id")
 
@@ -94,16 +98,20 @@ class Replica:
         )
         with Scratch(self.spark) as scratch:
             wanted = scratch.keep(self._not_superseded(per_row, deletes))
-            # A delete that finds no row is kept too, in case that the row's insert is late.
-            named = wanted.selectExpr("source_table", "pk_id AS id", "write_id")
-            found = cascade(self.model, self.read(), wanted, scratch)
-            gone_before = self.removed_rows().join(named, _KEY, "left_semi")
-            gone = found.unionByName(gone_before).join(named, _KEY, "full")
-            self._rows.upsert(gone.withColumn("is_removed", F.lit(True)))
+            if not wanted.isEmpty():
+                self._remove(wanted, scratch)
         causes = {"first_write_id": per_row.select("first_write_id")}
         removed = self.removed_rows()
         return join_parents(removed, causes, "left_semi").select(removed.columns)
 
+    def _remove(self, deletes: DataFrame, scratch: Scratch) -> None:
+        named = deletes.selectExpr("source_table", "pk_id AS id", "write_id")
+        found = cascade(self.model, self.read(), deletes, scratch)
+        gone_before = self.removed_rows().join(named, _KEY, "left_semi")
+        # A delete that finds no row is kept too, in case the row's insert is late.
+        gone = found.unionByName(gone_before).join(named, _KEY, "full")
+        self._rows.upsert(gone.withColumn("is_removed", F.lit(True)))
+
     def _not_superseded(self, candidates: DataFrame, writes: DataFrame) -> DataFrame:
         """Those of `candidates`, which stem from `writes`, that are newer than their row."""
         # Write ids mostly rise, so this filter lets the scan skip nearly all stored files.

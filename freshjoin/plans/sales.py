@@ -16,6 +16,7 @@ from freshjoin.models.columns import LONG, REVENUE, TEXT, WALL_CLOCK, optional,
 from freshjoin.operators.flatten import flatten, narrow_to_leaves
 from freshjoin.operators.impact import changed_ids, impacted_leaves
 from freshjoin.operators.merge import union_all
+from freshjoin.operators.writes import apply_upserts, latest_upserts
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
 
@@ -111,16 +112,15 @@ class SalesTotals:
         )
         self._table.upsert(merged.where(F.col("revenue_change").isNotNull()))
 
-    def apply_changes(
-        self, before: Frames, after: Frames, changes: DataFrame, batch_no: int
-    ) -> None:
-        """Move the totals from one state of the shop to the next.
+    def add_writes(self, before: Frames, writes: DataFrame, batch_no: int) -> None:
+        """Bring the totals of the shop as it was `before` up to date with inserts and updates.
 
-        The lines that use a row named in `changes` are taken out as they were and put in as they
-        are, which also covers lines that change group, appear, or stop joining.
+        The lines that use a written row are taken out as they were and put in as they become,
+        which also covers lines that change group, appear, or stop joining.
         """
-        changed = changed_ids(SHOP, changes)
         with Scratch(self._table.spark) as scratch:
+            upserts = scratch.keep(latest_upserts(SHOP, writes))
+            changed = changed_ids(SHOP, upserts)
 
             def affected(frames: Frames) -> DataFrame:
                 items = impacted_leaves(SHOP, frames, changed, scratch)
@@ -128,4 +128,5 @@ class SalesTotals:
 
             negated = {name: -F.col(name) for name in _MEASURES.names}
             retracted = affected(before).withColumns(negated)
+            after = apply_upserts(SHOP, before, upserts)
             self.add(retracted.unionByName(affected(after)), batch_no)

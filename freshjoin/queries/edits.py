@@ -71,7 +71,7 @@ def merged_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order items after the log's inserts and updates were merged in by key."""
     inputs = ParquetFolder(spark, data_dir)
     shop = Warehouse.fresh(spark).copy_of(inputs.tables(SHOP), ["order_items"])
-    return edits.merge_writes(shop, "order_items", inputs.writes(SHOP).read())
+    return edits.merge_writes(shop, "order_items", inputs.writes(SHOP).read()).table
 
 
 CASCADED_ROWS_SQL = f"""

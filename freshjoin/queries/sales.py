@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import SHOP
-from freshjoin.operators.writes import apply_upserts, latest_upserts
 from freshjoin.plans.sales import revenue_by_day, sales, top_products_by_city
 from freshjoin.queries.shared_sql import SALES_TOTALS, lines_of, shop_after_writes
-from freshjoin.runtime import Scratch
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.streaming.runner import DRAIN
 from freshjoin.streaming.totals import total_sales
@@ -59,9 +57,7 @@ def updated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, totals = ParquetFolder(spark, data_dir), Warehouse.fresh(spark).sales_by_city()
     before = inputs.tables(SHOP).read()
     totals.add(sales(before), batch_no=0)
-    with Scratch(spark) as scratch:
-        upserts = scratch.keep(latest_upserts(SHOP, inputs.writes(SHOP).read()))
-        totals.apply_changes(before, apply_upserts(SHOP, before, upserts), upserts, batch_no=1)
+    totals.add_writes(before, inputs.writes(SHOP).read(), batch_no=1)
     return totals.read_with_change(batch_no=1)
 
 

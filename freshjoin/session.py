@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join by hashing instead of sorting when every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default, this type has statistics, so that filters on times can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

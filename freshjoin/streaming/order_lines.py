@@ -10,6 +10,7 @@ from freshjoin.functions.time import utc_now
 from freshjoin.models import SHOP
 from freshjoin.operators.flatten import joined_rows, narrow_to_leaves
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.lookup import rows_with_keys
 from freshjoin.operators.merge import upsert
 from freshjoin.operators.writes import stack
 from freshjoin.runtime import Scratch
@@ -47,10 +48,10 @@ def join_order_streams(
             ["id"],
         )
         frames = {"customers": customers.read(), "products": products.read(), "orders": seen.read()}
-        wanted = candidates.selectExpr("order_id AS id").distinct()
-        found = frames["orders"].join(wanted, "id", "left_semi")
-        known_orders = {"order_id": found.selectExpr("id AS order_id", "true AS is_ready")}
         with Scratch(spark) as scratch:
+            wanted = candidates.select("order_id").distinct()
+            found = rows_with_keys(frames["orders"].select("id"), "id", wanted, scratch)
+            known_orders = {"order_id": found.selectExpr("id AS order_id", "true AS is_ready")}
             matched = join_parents(candidates, known_orders, "left")
             checked = scratch.keep(matched.fillna({"is_ready": False}))
             ready = narrow_to_leaves(SHOP, frames, checked.where("is_ready"), scratch)
