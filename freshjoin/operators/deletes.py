@@ -9,7 +9,8 @@ from freshjoin.operators.joins import join_parents
 from freshjoin.operators.lookup import rows_with_any_key
 from freshjoin.operators.merge import union_all, union_labelled
 from freshjoin.operators.writes import for_table
-from freshjoin.runtime import Scratch, fits_broadcast
+from freshjoin.runtime import Scratch
+from freshjoin.sizes import fits_broadcast
 
 
 def cascade(model: Model, frames: Frames, deletes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
-from freshjoin.operators.lookup import rows_with_keys
-from freshjoin.runtime import Scratch, fits_broadcast
+from freshjoin.sizes import broadcast_limit, size_in_bytes
 
-
-def ancestors_fit_broadcast(model: Model, frames: Frames) -> bool:
-    """Whether `flatten` needs no more than one pass over the leaves."""
-    return all(fits_broadcast(frames[table.name]) for table in reversed(model.ancestors))
+_SINGLE_SPLIT_BYTES = range(1 << 19, 1 << 23)
+"""Spark reads a table of such a size in a task or two, though it holds work for many cores."""
 
 
 def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
@@ -21,26 +18,53 @@ def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
 
     `how="inner"` leaves out a leaf that lacks an ancestor; `how="left"` gives it nulls.
 
-    Ancestors of broadcast size are looked up without a shuffle. Larger ones are joined from the
-    top down, so that the leaves, the largest table, are shuffled only for their direct parents.
+    Large ancestors are joined from the top down, so that the leaves, the largest table, are
+    shuffled only for their direct parents. Those of broadcast size are looked up afterwards, so
+    that their columns pass through no shuffle.
     """
+    # Leaving out the columns that lookups have added gives the size of the table itself.
+    sizes = {t.name: size_in_bytes(frames[t.name].selectExpr(t.schema.names)) for t in model.tables}
     rows = {name: frames[name].alias(name) for name in model.table_names}
-    if ancestors_fit_broadcast(model, frames):
-        flat = rows[model.leaf.name]
-        for table in reversed(model.tables):
-            for key in table.foreign_keys:
-                linked = F.expr(f"{table.name}.{key.column} = {key.parent}.id")
-                flat = flat.join(F.broadcast(rows[key.parent]), linked, how)
-        return flat
+    leaf = model.leaf.name
+    small = _small_ancestors(model, sizes, broadcast_limit(rows[leaf].sparkSession))
 
     for table in model.tables:
-        parents = {
+        large_parents = {
             key.column: rows[key.parent].selectExpr("*", f"{key.parent}.id AS {key.column}")
             for key in table.foreign_keys
+            if key.parent not in small
         }
-        if parents:
-            rows[table.name] = join_parents(rows[table.name], parents, how)
-    return rows[model.leaf.name]
+        if large_parents:
+            rows[table.name] = join_parents(rows[table.name], large_parents, how)
+
+    flat = rows[leaf]
+    if len(small) == len(model.ancestors) and sizes[leaf] in _SINGLE_SPLIT_BYTES:
+        flat = flat.repartition(f"{leaf}.id")
+    for table in reversed(model.tables):
+        for key in table.foreign_keys:
+            if key.parent in small:
+                linked = F.expr(f"{table.name}.{key.column} = {key.parent}.id")
+                flat = flat.join(F.broadcast(rows[key.parent]), linked, how)
+    return flat
+
+
+def _small_ancestors(model: Model, sizes: dict[str, int], limit: int) -> set[str]:
+    """The ancestors that are within `limit`, as are all the tables above them."""
+    small: set[str] = set()
+    for table in model.ancestors:
+        if sizes[table.name] <= limit and all(key.parent in small for key in table.foreign_keys):
+            small.add(table.name)
+    return small
+
+
+def in_any_table(model: Model, flag: str) -> Column:
+    """Whether the boolean column `flag` is true in any of the rows behind a flattened row."""
+    return F.expr(" OR ".join(f"{name}.{flag}" for name in model.table_names))
+
+
+def last_changed_at(model: Model) -> Column:
+    """The newest `updated_at` of the rows behind a flattened row; null only if all are null."""
+    return F.greatest(*(f"{name}.updated_at" for name in model.table_names))
 
 
 def lacks_ancestor(model: Model) -> Column:
@@ -57,22 +81,3 @@ def project(model: Model, flat: DataFrame, run_at: datetime, *extra: Column) ->
 def joined_rows(model: Model, frames: Frames, run_at: datetime) -> DataFrame:
     """The model's whole wide table, computed from `frames`."""
     return project(model, flatten(model, frames), run_at)
-
-
-def narrow_to_leaves(model: Model, frames: Frames, leaves: DataFrame, scratch: Scratch) -> Frames:
-    """`frames` cut down to `leaves` and the ancestors that they need.
-
-    For a few leaves, each large ancestor table is scanned against a broadcast set of ids, and
-    what is left is small enough for `flatten` to broadcast in turn. No large table is shuffled.
-    """
-    narrowed = {**frames, model.leaf.name: leaves}
-    if ancestors_fit_broadcast(model, frames):
-        return narrowed
-    narrowed[model.leaf.name] = scratch.gather(leaves)
-    for table in reversed(model.tables):
-        for key in table.foreign_keys:
-            if not fits_broadcast(frames[key.parent]):
-                ids = narrowed[table.name].select(key.column).distinct()
-                needed = rows_with_keys(frames[key.parent], "id", ids, scratch)
-                narrowed[key.parent] = scratch.gather(needed)
-    return narrowed

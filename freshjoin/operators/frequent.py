@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.runtime import shuffle_partitions
+from freshjoin.sizes import parallelism
 
 # A frequent-items sketch that tracks 12 / share values miscounts by less than a quarter of the
 # share. Cutting at three quarters of it therefore separates the share from half of the share.
@@ -36,7 +36,7 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, Column], share: float
     ]
     # One task merges all sketches, so their number must not grow with the input.
     return (
-        rows.coalesce(shuffle_partitions(rows.sparkSession))
+        rows.coalesce(parallelism(rows.sparkSession))
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", "total_rows", F.inline("top").alias("value", "approx_rows"))

@@ -1,12 +1,19 @@
-"""Follow changed rows down the foreign keys to the leaves that they affect."""
+"""What changes to the source tables do to their join.
 
-from pyspark.sql import Column, DataFrame
+The tables are first narrowed to a small change. A large one is worked out in the join itself, so
+that even a change to every row costs little more than a rebuild.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freshjoin.models import Frames, Model
 from freshjoin.models.changes import ROW_KEY
-from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
-from freshjoin.operators.writes import for_table
-from freshjoin.runtime import Scratch, fits_broadcast
+from freshjoin.operators.flatten import flatten, in_any_table
+from freshjoin.operators.narrowing import is_small_change, narrow_to_changes
+from freshjoin.operators.writes import as_table_rows, for_table
+from freshjoin.runtime import Scratch
+from freshjoin.sizes import fits_broadcast, size_in_bytes
 
 
 def changed_ids(model: Model, changes: DataFrame) -> Frames:
@@ -20,28 +27,50 @@ def changed_ids(model: Model, changes: DataFrame) -> Frames:
     return {name: for_table(keys, name) for name in model.table_names}
 
 
-def impacted_leaves(
-    model: Model, frames: Frames, changed: Frames, scratch: Scratch, *also: Column
+def impacted_rows(
+    model: Model, frames: Frames, changes: DataFrame, scratch: Scratch, how: str = "inner"
 ) -> DataFrame:
-    """The leaf rows that are, or descend from, a changed row. Each is returned once.
+    """Those rows of `flatten` whose leaf or one of its ancestors is named by `changes`.
+
+    `changes` are events or writes, and are read once for each table.
+    """
+    changed = changed_ids(model, changes)
+    if _are_few(model, frames, changes):
+        return flatten(model, narrow_to_changes(model, frames, changed, scratch), how)
+    marked = _mark(frames, changed, "is_changed")
+    return flatten(model, marked, how).where(in_any_table(model, "is_changed"))
+
+
+def join_deltas(model: Model, before: Frames, upserts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows that `upserts` take out of `flatten`, with `weight` -1, and put in, with 1.
 
-    The walk reads every table once, however many rows changed. It goes by the children's foreign
-    keys, so a changed row need not exist any more, but the rows between it and the leaf must.
+    The stored and the written version of each row go into a single join. A combination that has a
+    replaced row in it existed only before, and one that has a written row exists only afterwards.
+    One with both never existed, and one with neither has not changed.
 
     Args:
-        changed: the changed ids of each table, as from `changed_ids`. The leaves' are optional.
-        also: conditions by which a leaf counts as changed too.
+        upserts: at most one write per row; see `latest_upserts`.
     """
-    reached: Frames = {}
-    for table in model.ancestors:
-        reached[table.name] = changed[table.name]
-        for key in table.foreign_keys:
-            links = frames[table.name].selectExpr("id", key.column)
-            inherited = rows_with_keys(links, key.column, reached[key.parent], scratch)
-            reached[table.name] = reached[table.name].union(inherited.select("id"))
-
-    causes = {key.column: reached[key.parent] for key in model.leaf.foreign_keys}
-    if model.leaf.name in changed:
-        causes["id"] = changed[model.leaf.name]
-    key_sets = {column: ids.distinct().toDF(column) for column, ids in causes.items()}
-    return rows_with_any_key(frames[model.leaf.name], key_sets, scratch, *also)
+    changed = changed_ids(model, upserts)
+    stored = _mark(before, changed, "is_replaced")
+    versions: Frames = {}
+    for table in model.tables:
+        written = as_table_rows(table, for_table(upserts, table.name))
+        versions[table.name] = (
+            stored[table.name]
+            .selectExpr("*", "false AS is_written")
+            .unionByName(written.selectExpr("*", "false AS is_replaced", "true AS is_written"))
+        )
+    if _are_few(model, before, upserts):
+        versions = narrow_to_changes(model, versions, changed, scratch)
+    comes, goes = (in_any_table(model, flag).cast("int") for flag in ("is_written", "is_replaced"))
+    return flatten(model, versions).withColumn("weight", comes - goes).where("weight != 0")
+
+
+def _are_few(model: Model, frames: Frames, changes: DataFrame) -> bool:
+    return is_small_change(size_in_bytes(changes.select("pk_id")), frames[model.leaf.name])
+
+
+def _mark(frames: Frames, ids: Frames, flag: str) -> Frames:
+    """`frames` with a column `flag` that tells whether the row is among its table's `ids`."""
+    return {name: frames[name].withColumn(flag, F.col("id").isin(ids[name])) for name in ids}

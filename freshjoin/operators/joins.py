@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.operators.frequent import frequent_values
-from freshjoin.runtime import fits_broadcast, shuffle_partitions
+from freshjoin.sizes import fits_broadcast, parallelism
 
 MIN_HOT_SHARE = 0.001
 """Keys with a smaller share of the rows are left to Spark's adaptive skew join."""
@@ -40,7 +40,7 @@ def join_parents(
         return children
 
     large = [key for key, rows in links.items() if not fits_broadcast(rows)]
-    tasks = shuffle_partitions(children.sparkSession)
+    tasks = parallelism(children.sparkSession)
     hot = _hot_hashes(children, [key for key in large if row_id not in key], tasks)
 
     # Several slots per task even out the collisions of hashing slots to tasks.

@@ -1,8 +1,8 @@
 """Pick rows out of a table by sets of keys, which are usually small but can be of any size.
 
 Spark cannot tell how many keys a filter or a join will yield, so it would shuffle the whole table.
-Here the keys for a large table are written out first. Then few keys are broadcast, and also become
-a condition that lets a scan skip files or a database use an index. Many keys get a salted join.
+Here keys that might be many are written out first. Then few keys are broadcast, and also become a
+condition that lets a scan skip files or a database use an index. Many keys get a salted join.
 """
 
 import operator
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.operators.joins import join_parents
-from freshjoin.runtime import Scratch, concurrently, fits_broadcast
+from freshjoin.runtime import Scratch, concurrently
+from freshjoin.sizes import fits_broadcast
 
 MAX_LISTED_KEYS = 1_000
 """Up to this many keys are spelled out for the scan. Of more, it is only told the range."""
@@ -47,10 +48,12 @@ def _restrict_scan(
     """`table` without rows that surely do not match, and the key sets with their sizes known."""
     if fits_broadcast(table):
         return table, key_sets
-    measured = concurrently(table.sparkSession, lambda c: scratch.gather(key_sets[c]), key_sets)
-    if all(map(fits_broadcast, measured.values())):
-        conditions = [_covering(column, keys) for column, keys in measured.items()]
-        table = table.where(reduce(operator.or_, [*conditions, *also]))
+    unsure = [column for column, keys in key_sets.items() if not fits_broadcast(keys)]
+    written = concurrently(table.sparkSession, lambda c: scratch.gather(key_sets[c]), unsure)
+    measured = {**key_sets, **written}
+    if all(map(fits_broadcast, written.values())):
+        conditions = concurrently(table.sparkSession, lambda c: _covering(c, measured[c]), measured)
+        table = table.where(reduce(operator.or_, [*conditions.values(), *also]))
     return table, measured
 
 

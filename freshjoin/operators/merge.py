@@ -59,20 +59,15 @@ def updated_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> D
 def differences(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key on which two tables disagree. Nulls equal nulls and text compares exactly.
 
-    `in_old` and `in_new` tell where the key is. If it is in both, `changed_columns` lists those of
-    `columns` that differ, joined by commas.
+    `old` and `new` are structs of the key's `columns`, or null where the key is absent. If it is in
+    both tables, `changed_columns` lists the columns that differ, joined by commas.
     """
     before = old.select(key, F.struct(*columns).alias("old"))
     after = new.select(key, F.struct(*columns).alias("new"))
-    in_old, in_new = F.col("old").isNotNull(), F.col("new").isNotNull()
-    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in columns}
+    differs = {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in columns}
+    is_in_both = F.expr("old IS NOT NULL AND new IS NOT NULL")
     return (
         before.join(after, key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            key,
-            in_old.alias("in_old"),
-            in_new.alias("in_new"),
-            F.when(in_old & in_new, all_that_hold(differs)).alias("changed_columns"),
-        )
+        .where("old IS DISTINCT FROM new")
+        .withColumn("changed_columns", F.when(is_in_both, all_that_hold(differs)))
     )

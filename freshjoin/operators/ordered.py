@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshjoin.operators.merge import union_labelled
-from freshjoin.runtime import shuffle_partitions
+from freshjoin.sizes import parallelism
 
 MAX_RANGES = 20_000
 MAX_TOP_ROWS = 10_000
@@ -70,7 +70,7 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
         numbered = number_rows(rows, order, "_position")
         return numbered.where(F.col("_position") <= count).drop("_position")
     # Every task hands its own first rows to the last one, so the tasks must not grow in number.
-    return rows.coalesce(shuffle_partitions(rows.sparkSession)).orderBy(*order).limit(count)
+    return rows.coalesce(parallelism(rows.sparkSession)).orderBy(*order).limit(count)
 
 
 def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
@@ -83,7 +83,7 @@ def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
 
 def _cut_into_ranges(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
     """`rows` with the number of their range, and how many ranges there are."""
-    wanted = min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    wanted = min(4 * parallelism(rows.sparkSession), MAX_RANGES)
     quantiles = rows.approxQuantile(column, [i / wanted for i in range(1, wanted)], 0.25 / wanted)
     splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE).transform(rows)

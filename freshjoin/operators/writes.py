@@ -56,16 +56,18 @@ def for_table(changes: DataFrame, table_name: str) -> DataFrame:
 
 def stack(model: Model, frames: Frames, *extra: str) -> DataFrame:
     """The rows of several tables as one: `source_table`, `id`, the log's columns, then `extra`."""
-    layouts = {name: model.table(name).log_columns for name in frames}
-    logged = {
-        name: frames[name].selectExpr("id", *(f"{c} AS {log}" for c, log in layout.items()), *extra)
-        for name, layout in layouts.items()
-    }
+    logged = {name: as_log_rows(model.table(name), rows, *extra) for name, rows in frames.items()}
     stacked = union_labelled(logged, "source_table")
     used = [name for name in model.log_columns if name in stacked.columns]
     return stacked.selectExpr("source_table", "id", *used, *extra)
 
 
+def as_log_rows(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
+    """Rows of `table`, with `id`, their other columns under the log's names, and then `extra`."""
+    renamed = (f"{name} AS {log}" for name, log in table.log_columns.items())
+    return rows.selectExpr("id", *renamed, *extra)
+
+
 def as_table_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Rows that have an `id` and the log's columns, under the names that `table` has for them."""
     return rows.selectExpr("id", *(f"{log} AS {name}" for name, log in table.log_columns.items()))

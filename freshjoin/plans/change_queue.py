@@ -1,5 +1,6 @@
 """The change queue: events, and the acknowledgements that mark them as processed."""
 
+from abc import ABC, abstractmethod
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from freshjoin.functions.time import instant
 from freshjoin.models.changes import QUEUE_SCHEMA
 from freshjoin.models.columns import INSTANT, LONG, TEXT, required, schema_of
 from freshjoin.operators.ordered import extents, first_rows
+from freshjoin.sources.database import DatabaseTable
 from freshjoin.sources.stored import StoredTable
 from freshjoin.sources.tables import Source
 
@@ -20,21 +22,55 @@ def pending(events: DataFrame) -> DataFrame:
     return events.where(F.col("processed_at").isNull())
 
 
-class ChangeQueue:
-    """The consumer's side of a queue. The events themselves are only read.
+class ChangeQueue(ABC):
+    """The consumer's side of a queue.
 
-    Acknowledging a batch appends its ids to a second table, so it costs as much as the batch and
-    not as much as the queue. Ids are kept one by one and not as a high-water mark, because an event
-    from a slow transaction can turn up after higher ids were processed.
+    Events are acknowledged one by one and not up to a high-water mark, because an event from a slow
+    transaction can turn up after higher ids were processed.
     """
 
-    def __init__(self, events: Source, acknowledgements: StoredTable):
+    def __init__(self, events: Source):
         self.events = events
+
+    def read(self) -> DataFrame:
+        """All events. One that was acknowledged has that time as `processed_at`, and no `error`."""
+        return self.events.read()
+
+    def pending(self) -> DataFrame:
+        """The events that are still to be processed."""
+        return pending(self.read())
+
+    def next_batch(self, size: int) -> DataFrame:
+        """The `size` pending events with the lowest ids, or all if there are fewer."""
+        if size < 1:
+            raise ValueError("a batch must have room for at least one event")
+        return first_rows(self.pending(), ["id"], size)
+
+    @abstractmethod
+    def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
+        """Mark pending events as processed at `run_at`, and return their number."""
+
+
+class DatabaseQueue(ChangeQueue):
+    """A queue table that a database fills, usually from triggers. It is updated in place."""
+
+    events: DatabaseTable
+
+    def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
+        values = {"processed_at": instant(run_at), "error": None}
+        return self.events.update(batch, values)
+
+
+class TrackedQueue(ChangeQueue):
+    """A queue whose events are only read. Acknowledging a batch appends its ids to a second table,
+    so it costs as much as the batch and not as much as the queue."""
+
+    def __init__(self, events: Source, acknowledgements: StoredTable):
+        super().__init__(events)
         self._acknowledgements = acknowledgements
 
     def read(self) -> DataFrame:
-        """All events. One that this consumer acknowledged has that time as `processed_at` and in
-        the further column `acknowledged_at`, and has no `error`."""
+        """All events, with a further column `acknowledged_at` for this consumer's own work."""
         acknowledged = self._acknowledgements.read()
         return (
             self.events.read()
@@ -44,24 +80,23 @@ class ChangeQueue:
             .select(*QUEUE_SCHEMA.names, "acknowledged_at")
         )
 
-    def pending(self, among: DataFrame | None = None) -> DataFrame:
-        """The events still to be processed: of the whole queue, or `among` those given."""
-        acknowledged = self._acknowledgements.read()
-        events = self.events.read() if among is None else among
-        return pending(events).join(acknowledged, "id", "left_anti")
+    def pending(self) -> DataFrame:
+        return pending(self.events.read()).join(self._acknowledgements.read(), "id", "left_anti")
 
-    def next_batch(self, size: int) -> DataFrame:
-        """The `size` pending events with the lowest ids, or all if there are fewer."""
-        if size < 1:
-            raise ValueError("a batch must have room for at least one event")
-        return first_rows(self.pending(), ["id"], size)
+    def pending_among(self, events: DataFrame) -> DataFrame:
+        """Those of some newly arrived events that are still to be processed."""
+        waiting = pending(events)
+        if not self._acknowledgements.exists():
+            return waiting
+        # Ids mostly rise, so this filter lets the scan skip nearly all earlier acknowledgements.
+        is_recent = F.col("id") >= waiting.agg(F.min("id")).scalar()
+        return waiting.join(self._acknowledgements.read().where(is_recent), "id", "left_anti")
 
     def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
-        """Mark pending events as processed at `run_at`, and return their number."""
         return self._acknowledgements.append(batch.withColumn("acknowledged_at", instant(run_at)))
 
 
-class StoredQueue(ChangeQueue):
+class StoredQueue(TrackedQueue):
     """A queue whose events this library keeps itself, so that jobs can also add to it."""
 
     events: StoredTable

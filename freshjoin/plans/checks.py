@@ -24,6 +24,28 @@ _NEEDED_FOR_ANALYTICS = {
 _UNSIGNED_IN_ANALYTICS = {"orders": "id", "order_items": "quantity"}
 
 
+def violations(model: Model, frames: Frames) -> DataFrame:
+    """Everything in the tables that a database with the model's constraints would have refused.
+
+    Returns `table_name`, `row_id`, `column_name`, and `duplicate`, `null` or `missing_parent` as
+    the `problem`.
+    """
+    found = {}
+    for table in model.tables:
+        rows = frames[table.name]
+        rules = {f.name: F.col(f.name).isNotNull() for f in table.schema if not f.nullable}
+        repeats = key_violations(rows, ["id"]).where("problem = 'duplicate'")
+        found[model.full_name(table.name)] = union_all(
+            [
+                repeats.selectExpr("id AS row_id", "'id' AS column_name", "problem"),
+                value_violations(rows, "id", rules).withColumn("problem", F.lit("null")),
+            ]
+        )
+    unlinked = missing_parents(model, frames).withColumn("problem", F.lit("missing_parent"))
+    everything = union_all([union_labelled(found, "table_name"), unlinked])
+    return everything.select("table_name", "row_id", "column_name", "problem")
+
+
 def primary_key_conflicts(model: Model, frames: Frames, writes: DataFrame) -> DataFrame:
     """The ids that would be repeated or null after all the inserts in `writes`."""
     stored = stack(model, frames).selectExpr("source_table", "id AS pk_id")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from freshjoin.functions.conditions import or_zero
 from freshjoin.models import CHAIN, Frames, Table
 from freshjoin.models.changes import ROW_KEY
+from freshjoin.operators.impact import changed_ids
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.narrowing import impacted_leaves
 from freshjoin.operators.ordered import number_rows
 from freshjoin.operators.rollup import roll_up
 from freshjoin.operators.writes import for_table
 from freshjoin.plans.view_maintenance import BATCH_SIZE
-from freshjoin.runtime import written_out
+from freshjoin.runtime import Scratch, written_out
 
 
 def _per_row(events: DataFrame, aggregate: Column) -> Frames:
@@ -26,6 +28,14 @@ def _per_row(events: DataFrame, aggregate: Column) -> Frames:
     return {name: for_table(coalesced, name) for name in CHAIN.table_names}
 
 
+def leaves_to_refresh(frames: Frames, events: DataFrame) -> DataFrame:
+    """The `e_id` of each leaf that `events` reach. For a few events, no large table is shuffled."""
+    with Scratch(events.sparkSession) as scratch:
+        changed = changed_ids(CHAIN, scratch.keep(events.select(*ROW_KEY)))
+        leaves = impacted_leaves(CHAIN, frames, changed, scratch)
+        return written_out(leaves.selectExpr(f"id AS {CHAIN.joined_key}"))
+
+
 def reached_leaves(frames: Frames, events: DataFrame) -> DataFrame:
     """Each leaf that `events` reach: through which tables (`via_a` and so on), and how many do."""
     root, *middle, leaf = CHAIN.tables

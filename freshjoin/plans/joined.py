@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
-from freshjoin.operators.flatten import (
-    flatten,
-    joined_rows,
-    lacks_ancestor,
-    narrow_to_leaves,
-    project,
-)
-from freshjoin.operators.impact import changed_ids, impacted_leaves
+from freshjoin.operators.flatten import flatten, joined_rows, lacks_ancestor, project
+from freshjoin.operators.impact import impacted_rows, join_deltas
 from freshjoin.operators.merge import differences, union_all
-from freshjoin.runtime import Scratch
-from freshjoin.sources.stored import KeyedTable
-from freshjoin.sources.tables import TableSet
+from freshjoin.operators.writes import latest_upserts
+from freshjoin.runtime import Scratch, written_out
+from freshjoin.sources.tables import KeyedSink, TableSet
 
 
-def rebuild(source: TableSet, target: KeyedTable, run_at: datetime) -> int:
+def rebuild(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
     """Recompute the whole wide table, and return its number of rows.
 
     Readers keep the old content until the new one is complete, also if the rebuild fails.
@@ -31,7 +25,7 @@ def rebuild(source: TableSet, target: KeyedTable, run_at: datetime) -> int:
 
 def refresh(
     source: TableSet,
-    target: KeyedTable,
+    target: KeyedSink,
     changes: DataFrame,
     run_at: datetime,
     prune: bool = False,
@@ -45,13 +39,11 @@ def refresh(
     Args:
         changes: events or writes; only `source_table` and `pk_id` are read.
         prune: remove the impacted rows that no longer join, instead of leaving them as they are.
-        removed_leaves: the `id`s of deleted leaves, whose rows are removed.
+        removed_leaves: the `id`s of further leaves whose rows are to be removed.
     """
     model, frames = source.model, source.read()
     with Scratch(source.spark) as scratch:
-        leaves = impacted_leaves(model, frames, changed_ids(model, changes), scratch)
-        narrowed = narrow_to_leaves(model, frames, leaves, scratch)
-        flat = flatten(model, narrowed, "left" if prune else "inner")
+        flat = impacted_rows(model, frames, changes, scratch, "left" if prune else "inner")
         is_gone = lacks_ancestor(model) if prune else F.lit(False)
         rows = project(model, flat, run_at, is_gone.alias("is_gone"))
         if removed_leaves is not None:
@@ -60,29 +52,46 @@ def refresh(
         return target.upsert(rows, delete_flag="is_gone")
 
 
+def change_feed(model: Model, before: Frames, writes: DataFrame) -> DataFrame:
+    """What inserts and updates do to the wide table, for consumers that keep totals or copies.
+
+    A row that goes has the `weight` -1 and a row that comes has 1, so one that changes appears
+    twice. A row that is rewritten to the values that it had does not appear.
+    """
+    with Scratch(writes.sparkSession) as scratch:
+        upserts = scratch.keep(latest_upserts(model, writes))
+        deltas = join_deltas(model, before, upserts, scratch)
+        net = deltas.groupBy(model.joined_columns()).agg(F.sum("weight").alias("weight"))
+        return written_out(net.where("weight != 0"))
+
+
 def drift(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:
     """The keys on which a stored wide table differs from a rebuild out of `frames`.
 
     `drift` is `missing` for a row that is not stored, `extra` for one that should not be, and
     `changed` for one that differs in `changed_columns`. `synced_at` is not compared.
     """
-    expected = flatten(model, frames).select(model.joined_columns())
-    found = differences(stored, expected, model.joined_key, expected.columns[1:])
-    kind = first_that_holds({"missing": ~F.col("in_old"), "extra": ~F.col("in_new")}, "changed")
-    return found.select(model.joined_key, kind.alias("drift"), "changed_columns")
+    absences = {"missing": F.col("old").isNull(), "extra": F.col("new").isNull()}
+    kind = first_that_holds(absences, "changed").alias("drift")
+    return _against_rebuild(model, frames, stored).select(model.joined_key, kind, "changed_columns")
 
 
-def repair(source: TableSet, target: KeyedTable, run_at: datetime) -> int:
+def repair(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
     """Undo all `drift`, in one commit, and return the number of rows written.
 
-    It reads as much as a rebuild, but writes only the rows that are wrong, so those downstream who
+    It reads more than a rebuild, but writes only the rows that are wrong, so those downstream who
     follow `synced_at` are not sent the whole table again.
     """
-    model, frames = source.model, source.read()
-    with Scratch(source.spark) as scratch:
-        wrong = scratch.keep(drift(model, frames, target.read()))
-        ids = wrong.selectExpr(f"{model.joined_key} AS id", "drift = 'extra' AS is_extra")
-        changes = ids.where("NOT is_extra").selectExpr(
-            f"'{model.leaf.name}' AS source_table", "id AS pk_id"
-        )
-        return refresh(source, target, changes, run_at, removed_leaves=ids.where("is_extra"))
+    model = source.model
+    corrections = _against_rebuild(model, source.read(), target.read()).select(
+        model.joined_key,
+        "new.*",
+        model.time_literal(run_at).alias("synced_at"),
+        F.col("new").isNull().alias("is_gone"),
+    )
+    return target.upsert(corrections, delete_flag="is_gone")
+
+
+def _against_rebuild(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:
+    expected = flatten(model, frames).select(model.joined_columns())
+    return differences(stored, expected, model.joined_key, expected.columns[1:])

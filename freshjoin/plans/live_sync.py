@@ -24,7 +24,7 @@ from freshjoin.plans.view_maintenance import follow_writes_and_deletes
 from freshjoin.runtime import Scratch
 from freshjoin.sources.database import Database
 from freshjoin.sources.journal import Journal
-from freshjoin.sources.stored import KeyedTable
+from freshjoin.sources.tables import KeyedSink
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class LiveRun:
 
 
 def sync_live(
-    database: Database, replica: Replica, target: KeyedTable, progress: Journal, run_at: datetime
+    database: Database, replica: Replica, target: KeyedSink, progress: Journal, run_at: datetime
 ) -> LiveRun:
     """Bring `replica` and `target` to one moment of the database, and save how far that is."""
     write_log = database.table(SHOP.write_log_name, SHOP.write_schema)

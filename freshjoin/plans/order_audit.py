@@ -10,7 +10,7 @@ from freshjoin.functions.conditions import or_zero
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP, Frames
-from freshjoin.operators.flatten import flatten, lacks_ancestor
+from freshjoin.operators.flatten import flatten, lacks_ancestor, last_changed_at
 from freshjoin.operators.merge import union_all, union_labelled
 from freshjoin.operators.writes import usable_writes
 
@@ -103,7 +103,7 @@ def lookback_tradeoff(
     `lines_resent` counts the lines that a sync from `cursor` would send only for the lookback.
     """
     upserts = usable_writes(SHOP, writes).select("write_id", "sent_at", "updated_at").distinct()
-    age = wall_clock(cursor) - F.greatest(*(f"{name}.updated_at" for name in SHOP.table_names))
+    age = wall_clock(cursor) - last_changed_at(SHOP)
     evidence = union_all(
         [
             upserts.selectExpr("write_id", "sent_at - updated_at AS delay"),

@@ -8,6 +8,7 @@ next one, and the analytics table's key absorbs the repeated lines.
 import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from freshjoin.functions.time import wall_clock, whole_second_text, without_zone
 from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import LONG, WALL_CLOCK, optional, schema_of
-from freshjoin.operators.flatten import ancestors_fit_broadcast, flatten, narrow_to_leaves, project
-from freshjoin.operators.impact import impacted_leaves
+from freshjoin.operators.flatten import flatten, last_changed_at, project
 from freshjoin.operators.merge import union_all
+from freshjoin.operators.narrowing import is_small_change, narrow_to_changes
 from freshjoin.runtime import Scratch
 from freshjoin.sources.journal import Journal
 from freshjoin.sources.tables import Sink, TableSet
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 FIRST_CURSOR = datetime(1970, 1, 1)
 NO_LOOKBACK = timedelta(0)
 
+_ID_BYTES = 8
 _RUN_SCHEMA = schema_of(
     optional("run_at", WALL_CLOCK),
     optional("cursor_before", WALL_CLOCK),
@@ -35,6 +37,14 @@ _RUN_SCHEMA = schema_of(
 )
 
 
+class Changes(NamedTuple):
+    """The source rows that changed after some time."""
+
+    rows: int
+    newest: datetime
+    """Their greatest `updated_at`, or that time itself if there is none."""
+
+
 @dataclass(frozen=True)
 class SyncRun:
     """What one run did."""
@@ -93,12 +103,13 @@ def sync_orders(
     cursor = state.cursor()
     since = cursor - lookback
     frames = source.read()
-    newest = newest_change(frames, since)
+    changed_rows, newest = changes_after(frames, since)
     fetched = 0
-    if newest > since:
+    if changed_rows:
         with Scratch(source.spark) as scratch:
-            if since > FIRST_CURSOR and not ancestors_fit_broadcast(SHOP, frames):
-                frames = _narrow_to_changes(frames, since, scratch)
+            change_bytes, items = changed_rows * _ID_BYTES, frames[SHOP.leaf.name]
+            if since > FIRST_CURSOR and is_small_change(change_bytes, items):
+                frames = _narrow_to_changes_after(frames, since, scratch)
             fetched = target.append(changed_lines(frames, cursor, run_at, lookback))
     run = SyncRun(without_zone(run_at), cursor, max(cursor, newest), fetched)
     state.record(run)
@@ -106,13 +117,14 @@ def sync_orders(
     return run
 
 
-def newest_change(frames: Frames, since: datetime = FIRST_CURSOR) -> datetime:
-    """The greatest `updated_at` in any table, but at least `since`.
+def changes_after(frames: Frames, since: datetime = FIRST_CURSOR) -> Changes:
+    """How many rows of any table changed after `since`, and when the last one did.
 
     The filter lets the scan skip files, or the database use an index, so an idle run is cheap.
     """
     times = union_all(rows.select("updated_at") for rows in frames.values())
-    return times.where(_changed_after(since)).agg(F.max("updated_at")).first()[0] or since
+    rows, newest = times.where(_changed_after(since)).agg(F.count("*"), F.max("updated_at")).first()
+    return Changes(rows, newest or since)
 
 
 def changed_lines(
@@ -122,7 +134,7 @@ def changed_lines(
 
     `by_lookback` marks those that would have been left out without the lookback.
     """
-    changed_at = F.greatest(*(f"{name}.updated_at" for name in SHOP.table_names))
+    changed_at = last_changed_at(SHOP)
     changed = flatten(SHOP, frames).where(changed_at > wall_clock(cursor - lookback))
     return project(SHOP, changed, run_at, (changed_at <= wall_clock(cursor)).alias("by_lookback"))
 
@@ -131,13 +143,9 @@ def _changed_after(since: datetime) -> Column:
     return F.col("updated_at") > wall_clock(since)
 
 
-def _narrow_to_changes(frames: Frames, since: datetime, scratch: Scratch) -> Frames:
-    """Only the rows that changed lines consist of.
-
-    A condition on four tables at once cannot be applied until they are joined. Asking each table
-    for its own changes first keeps the unchanged bulk out of every shuffle.
-    """
+def _narrow_to_changes_after(frames: Frames, since: datetime, scratch: Scratch) -> Frames:
+    """A condition on four tables at once cannot be applied until they are joined. Asking each table
+    for its own changes first keeps the unchanged bulk out of every shuffle."""
     is_changed = _changed_after(since)
     changed = {t.name: frames[t.name].where(is_changed).select("id") for t in SHOP.ancestors}
-    items = impacted_leaves(SHOP, frames, changed, scratch, is_changed)
-    return narrow_to_leaves(SHOP, frames, items, scratch)
+    return narrow_to_changes(SHOP, frames, changed, scratch, is_changed)

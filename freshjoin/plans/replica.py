@@ -10,15 +10,15 @@ from freshjoin.models.changes import DELETE, ROW_KEY
 from freshjoin.models.columns import BOOLEAN, LONG, TEXT, optional, required, schema_of
 from freshjoin.operators.deletes import cascade
 from freshjoin.operators.joins import join_parents
-from freshjoin.operators.writes import as_table_rows, latest_upserts, stack, usable_writes
+from freshjoin.operators.writes import as_log_rows, as_table_rows, latest_upserts, usable_writes
 from freshjoin.runtime import Scratch
-from freshjoin.sources.stored import KeyedTable
+from freshjoin.sources.stored import SectionedTable
 
 _KEY = ["source_table", "id"]
 
 
 class Replica:
-    """The source tables, as the partitions of one keyed table, so that they change together.
+    """The source tables, as the sections of one stored table, so that they change together.
 
     Each row remembers the write that it stems from, and a deleted row leaves its key behind. A
     write is ignored if its row has already had it or a later one, so writes may come late, twice,
@@ -40,7 +40,7 @@ class Replica:
             *details,
         )
         defaults = {"is_removed": False} | {field.name: None for field in details}
-        self._rows = KeyedTable(spark, path, schema, _KEY, defaults, partition_by="source_table")
+        self._rows = SectionedTable(spark, path, schema, _KEY, defaults)
 
     def exists(self) -> bool:
         """Whether the replica has been loaded or written to."""
@@ -48,11 +48,10 @@ class Replica:
 
     def read(self, names: Iterable[str] | None = None) -> Frames:
         """The tables in `names`, or else all, as of one moment."""
-        partitions = self._rows.read_partitions(names or self.model.table_names)
-        return {
-            name: as_table_rows(self.model.table(name), rows.where("NOT is_removed"))
-            for name, rows in partitions.items()
-        }
+        tables = [self.model.table(name) for name in names or self.model.table_names]
+        columns = {table.name: ["id", "is_removed", *table.log_columns.values()] for table in tables}
+        stored = self._rows.read_sections(columns)
+        return {t.name: as_table_rows(t, stored[t.name].where("NOT is_removed")) for t in tables}
 
     def removed_rows(self) -> DataFrame:
         """The rows that `apply_deletes` removed and no write brought back; see `cascade`.
@@ -65,7 +64,8 @@ class Replica:
 
     def load(self, frames: Frames) -> int:
         """Make `frames` the whole content, and return the number of rows."""
-        return self._rows.replace(stack(self.model, frames))
+        logged = {name: as_log_rows(self.model.table(name), rows) for name, rows in frames.items()}
+        return self._rows.replace_sections(logged)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or overwrite rows that are laid out as by `stack`, and return their number."""

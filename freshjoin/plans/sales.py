@@ -13,10 +13,10 @@ from pyspark.sql.types import StructField
 from freshjoin.functions.time import floor_to_hour
 from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import LONG, REVENUE, TEXT, WALL_CLOCK, optional, required, schema_of
-from freshjoin.operators.flatten import flatten, narrow_to_leaves
-from freshjoin.operators.impact import changed_ids, impacted_leaves
+from freshjoin.operators.flatten import flatten
+from freshjoin.operators.impact import join_deltas
 from freshjoin.operators.merge import union_all
-from freshjoin.operators.writes import apply_upserts, latest_upserts
+from freshjoin.operators.writes import latest_upserts
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
 
@@ -30,8 +30,14 @@ _MEASURES = schema_of(
 
 def sales(frames: Frames) -> DataFrame:
     """One row per line, with what it can be grouped by and what it adds to the totals."""
+    return _as_sales(flatten(SHOP, frames), weight=F.lit(1))
+
+
+def _as_sales(flat: DataFrame, weight: Column) -> DataFrame:
     placed_at = F.col("orders.created_at")
-    return flatten(SHOP, frames).select(
+    quantity = F.col("order_items.quantity")
+    revenue = quantity * F.col("order_items.price")
+    return flat.select(
         F.col("orders.id").alias("order_id"),
         F.col("customers.id").alias("customer_id"),
         F.col("products.id").alias("product_id"),
@@ -40,9 +46,9 @@ def sales(frames: Frames) -> DataFrame:
         "products.category",
         placed_at.cast("date").alias("order_date"),
         floor_to_hour(placed_at).alias("hour_start"),
-        F.lit(1).alias("line_count"),
-        F.col("order_items.quantity").cast(LONG).alias("units"),
-        (F.col("order_items.quantity") * F.col("order_items.price")).alias("revenue"),
+        weight.alias("line_count"),
+        (weight * quantity.cast(LONG)).alias("units"),
+        F.when(weight > 0, revenue).otherwise(-revenue).alias("revenue"),
     )
 
 
@@ -120,13 +126,5 @@ class SalesTotals:
         """
         with Scratch(self._table.spark) as scratch:
             upserts = scratch.keep(latest_upserts(SHOP, writes))
-            changed = changed_ids(SHOP, upserts)
-
-            def affected(frames: Frames) -> DataFrame:
-                items = impacted_leaves(SHOP, frames, changed, scratch)
-                return sales(narrow_to_leaves(SHOP, frames, items, scratch))
-
-            negated = {name: -F.col(name) for name in _MEASURES.names}
-            retracted = affected(before).withColumns(negated)
-            after = apply_upserts(SHOP, before, upserts)
-            self.add(retracted.unionByName(affected(after)), batch_no)
+            deltas = join_deltas(SHOP, before, upserts, scratch)
+            self.add(_as_sales(deltas, F.col("weight")), batch_no)

@@ -101,6 +101,17 @@ def acknowledged_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.drop("acknowledged_at")
 
 
+COMPACTED_QUEUE_SQL = f"SELECT * EXCLUDE (in_batch) FROM ({ACKNOWLEDGED_QUEUE_SQL})"
+
+
+def compacted_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of a stored queue after one batch's acknowledgements were folded into them."""
+    queue = _copy_of_queue(spark, data_dir)
+    queue.acknowledge(queue.next_batch(BATCH_SIZE), NEXT_DAY)
+    queue.compact()
+    return queue.events.read()
+
+
 CHANGED_ROWS_SQL = f"""
 SELECT event.source_table, pk_id, COUNT(*) AS event_count, MIN(event.id) AS first_event_id,
        MAX(event.id) AS last_event_id, BOOL_OR(op = 'INSERT') AS has_insert,

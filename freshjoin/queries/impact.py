@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from freshjoin.models import CHAIN, Frames
 from freshjoin.plans import impact_reports
 from freshjoin.plans.change_queue import pending
+from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.queries.shared_sql import DESCENT, PENDING, chain_rows_of, view_of
 from freshjoin.sources.parquet import ParquetFolder
+from freshjoin.warehouse import Warehouse
 
 _HITS = f"""{DESCENT},
 hits AS (
@@ -34,6 +36,19 @@ def reached_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact_reports.reached_leaves(*_chain_and_backlog(spark, data_dir))
 
 
+NEXT_BATCH_LEAVES_SQL = f"""
+WITH RECURSIVE {_HITS}
+SELECT DISTINCT e_id FROM hits WHERE id IN (SELECT id FROM {PENDING} ORDER BY id LIMIT 1000)
+"""
+
+
+def next_batch_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaves that the queue's next batch would have recomputed. Nothing is acknowledged."""
+    inputs = ParquetFolder(spark, data_dir)
+    batch = Warehouse.fresh(spark).consumer_of(inputs.events()).next_batch(BATCH_SIZE)
+    return impact_reports.leaves_to_refresh(inputs.tables(CHAIN).read(), batch)
+
+
 REACH_PER_EVENT_SQL = f"""
 WITH RECURSIVE {_HITS}
 SELECT event.id, event.source_table, event.pk_id,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import SHOP
 from freshjoin.plans import order_audit
-from freshjoin.plans.order_sync import newest_change
+from freshjoin.plans.order_sync import changes_after
 from freshjoin.queries.shared_sql import lines_of, newest_change_of
 from freshjoin.queries.timeline import LAST_SYNC_AT
 from freshjoin.sources.parquet import ParquetFolder
@@ -93,4 +93,5 @@ def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For lookbacks from an hour to a week: the writes made safe, and the lines sent again."""
     inputs = ParquetFolder(spark, data_dir)
     frames = inputs.tables(SHOP).read()
-    return order_audit.lookback_tradeoff(frames, inputs.writes(SHOP).read(), newest_change(frames))
+    cursor = changes_after(frames).newest
+    return order_audit.lookback_tradeoff(frames, inputs.writes(SHOP).read(), cursor)

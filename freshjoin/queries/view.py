@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN
-from freshjoin.plans.joined import rebuild
+from freshjoin.plans.joined import change_feed, rebuild
 from freshjoin.plans.view_maintenance import (
     follow_writes,
     follow_writes_and_deletes,
@@ -86,6 +86,19 @@ def view_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+VIEW_CHANGES_SQL = f"""
+WITH {chain_after_writes()}, earlier AS {view_of("chain")}, later AS {view_of("new")}
+SELECT *, 1::BIGINT AS weight FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, -1 FROM (FROM earlier EXCEPT FROM later)
+"""
+
+
+def view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view rows that the log's inserts and updates take out and put in."""
+    inputs = ParquetFolder(spark, data_dir)
+    return change_feed(CHAIN, inputs.tables(CHAIN).read(), inputs.writes(CHAIN).read())
+
+
 STREAMED_VIEW_SQL = f"WITH {chain_after_writes()} SELECT {VIEW_FIELDS} FROM {view_of('new')}"
 
 

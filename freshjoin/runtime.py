@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared folder, size checks and concurrent actions."""
+"""What jobs need from the cluster: a shared folder, tables in it, and concurrent actions."""
 
 import re
 import tempfile
@@ -86,21 +86,6 @@ class Scratch:
         return self.keep(frame.hint("rebalance"))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether `frame` is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job.
-
-    The size is Spark's own, derived from file sizes. Filters do not lower it, and a source of
-    unknown size, such as a database, never fits.
-    """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

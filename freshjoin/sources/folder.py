@@ -26,11 +26,11 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._root)
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The entries' names in ascending order; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+        if not self.has(subfolder):
             return []
-        listing = self._files.listStatus(self._root)
+        listing = self._files.listStatus(self._to_path(self.child(subfolder)))
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
         # One string crosses into Python much faster than thousands of separate objects.
         sequence = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
@@ -52,7 +52,7 @@ class Folder:
         final = self._to_path(self.child(name))
         if self._files.exists(final):
             raise FileExistsError(self.child(name))
-        draft = self._to_path(self.child(f".{name}.{uuid4().hex}"))
+        draft = self._to_path(final.getParent(), f".draft.{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

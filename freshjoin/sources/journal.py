@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from freshjoin.sources.folder import Folder
 
+RECORDS_PER_FOLDER = 1_000
+"""A job that runs twice a minute for years must not have to list all its records each time."""
+
 
 class Journal:
     """Numbered JSON records in a folder. Each appears whole or not at all, and is never changed."""
@@ -20,19 +23,26 @@ class Journal:
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, if there is one."""
-        names = self._names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        number = self._last_number()
+        return json.loads(self._folder.read_text(_file_name(number))) if number else None
 
     def add(self, record: Mapping[str, Any]) -> None:
         """Append a record. Times are stored as text."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.create_text(f"{number:010d}.json", json.dumps(record, default=str) + "\n")
+        text = json.dumps(record, default=str) + "\n"
+        self._folder.create_text(_file_name(self._last_number() + 1), text)
 
     def read(self, schema: StructType) -> DataFrame:
         """All records. Fields that a record lacks are null."""
-        paths = [self._folder.path] if self._names() else []
-        return self._spark.read.json(paths, schema=schema, mode="FAILFAST")
+        paths = [self._folder.path] if self._last_number() else []
+        return self._spark.read.json(paths, schema, mode="FAILFAST", recursiveFileLookup=True)
+
+    def _last_number(self) -> int:
+        for subfolder in reversed(self._folder.names()):
+            for name in reversed(self._folder.names(subfolder)):
+                if match := re.fullmatch(r"(\d{10})\.json", name):
+                    return int(match[1])
+        return 0
+
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"\d{10}\.json", name)]
+def _file_name(number: int) -> str:
+    return f"{number - number % RECORDS_PER_FOLDER:010d}/{number:010d}.json"

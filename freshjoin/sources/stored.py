@@ -1,93 +1,46 @@
-"""Parquet tables that jobs can change safely.
+"""Parquet tables that jobs can append to, upsert into and replace.
 
-Parquet files cannot be updated, and overwriting a folder destroys it for its readers. So each
-change is an ordinary Spark write to a new numbered subfolder, a *part*, which counts once its
-`.done` marker exists:
-
-    0000000000-0000000007/      replaces commits 0 to 6: a rebuild or a compaction
-    0000000000-0000000007.done
-    0000000008-0000000008/      adds commit 8: an append or an upsert
-    0000000008-0000000008.done
-    0000000009-0000000009/      still being written, or failed; readers ignore it
-
-A change costs as much as the rows that it changes, and readers see all of it or none of it. A
-table has one writer at a time. Finished parts are never removed; see `unused_folders`.
+Every change is one Spark write to a new part of the table's folder; see `parts`. It costs as much
+as the rows that it changes, and readers see all of it or none of it. A table has one writer at a
+time. Finished parts are never removed; see `unused_folders`.
 """
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from freshjoin.models.columns import BOOLEAN, LONG, required, schema_of
+from freshjoin.models.columns import BOOLEAN, LONG, optional, required, schema_of
 from freshjoin.operators.merge import latest_per_key, without_keys
-from freshjoin.runtime import NO_SUCCESS_FILE
-from freshjoin.sources.folder import Folder
+from freshjoin.runtime import NO_SUCCESS_FILE, concurrently
+from freshjoin.sources.parts import DONE, Part, PartFolder
 from freshjoin.sources.tables import conform, counted
 
 MAX_PARTS = 32
 """A table that has more parts packs its newest ones together, so that reads stay quick."""
 
+Defaults = Mapping[str, bool | int | None]
+
 _COMMIT = "_commit"
 _DELETED = "_deleted"
-_PARTITION = "section"
-_DONE = ".done"
-_HIDES = ".hides"
-
-
-class _Part(NamedTuple):
-    """The subfolder for commits `first` to `last`. `hides` is a condition on earlier rows."""
-
-    first: int
-    last: int
-    hides: str | None = None
-
-    @property
-    def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}"
-
-
-def _parts_named(names: Sequence[str], suffix: str) -> list[_Part]:
-    matches = (re.fullmatch(r"(\d{10})-(\d{10})" + suffix, name) for name in names)
-    return [_Part(int(match[1]), int(match[2])) for match in matches if match]
-
-
-def _hidden_by(parts: Sequence[_Part]) -> str | None:
-    return " OR ".join(f"({part.hides})" for part in parts if part.hides) or None
-
-
-def _constant(field: StructField, value: bool | int | None) -> str:
-    literal = "NULL" if value is None else value
-    return f"CAST({literal} AS {field.dataType.simpleString()}) AS {field.name}"
+_BOOKKEEPING = (required(_COMMIT, LONG), optional(_DELETED, BOOLEAN))
+_SECTION = "section"
 
 
 class StoredTable:
-    """A table that rows are appended to.
-
-    `defaults` fill the columns that written rows lack. `partition_by` is a column with a few plain
-    names as its values, each of which gets its own subfolder in every part.
-    """
+    """A table that rows are appended to. `defaults` stand in for columns that written rows lack."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        defaults: Mapping[str, bool | int | None] | None = None,
-        partition_by: str | None = None,
+        self, spark: SparkSession, path: str, schema: StructType, defaults: Defaults | None = None
     ):
         self.spark = spark
         self.schema = schema
-        self._folder = Folder(spark, path)
-        self._partition_by = partition_by
-        self._defaults = {**(defaults or {}), _DELETED: False}
-        self._file_schema = schema_of(*schema, required(_COMMIT, LONG), required(_DELETED, BOOLEAN))
+        self._folder = PartFolder(spark, path)
+        self._defaults = {**(defaults or {}), _DELETED: None}
 
     def exists(self) -> bool:
         """Whether anything was ever committed. A table that does not exist reads as empty."""
-        return bool(self._parts())
+        return bool(self._folder.current())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change what this DataFrame returns."""
@@ -95,8 +48,8 @@ class StoredTable:
 
     def history(self) -> DataFrame:
         """Every row that was added since the table was last replaced or compacted."""
-        parts = self._parts()
-        return self._visible(self._scan(parts, _hidden_by(parts)))
+        parts = self._folder.current()
+        return _without_deletions(_unhidden(self._scan(parts, self.schema), parts))
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number. An empty batch leaves nothing behind."""
@@ -113,7 +66,7 @@ class StoredTable:
         No other row is read or rewritten. Returns the number of rows added.
         """
         self._limit_parts()
-        hides = f"{_COMMIT} < {self._next_commit()} AND ({condition}) IS TRUE"
+        hides = f"{_COMMIT} < {self._folder.next_commit()} AND ({condition}) IS TRUE"
         return self._commit(rows.where(condition), hides=hides)
 
     def compact(self) -> int:
@@ -122,84 +75,50 @@ class StoredTable:
 
     def commit_stream(self) -> DataFrame:
         """A stream without rows that has a batch whenever there are new commits."""
-        return self.spark.readStream.text(self._folder.child(f"*{_DONE}"))
+        return self.spark.readStream.text(self._folder.child(f"*{DONE}"))
 
     def unused_folders(self) -> list[str]:
         """Parts that were superseded or never finished. Once no reader has them open, a retention
         job may remove them and their markers."""
-        parts = self._parts()
-        used = {part.name for part in parts}
-        newest = parts[-1].last if parts else 0
-        return [
-            self._folder.child(part.name)
-            for part in _parts_named(self._folder.names(), "")
-            if part.name not in used and part.last < newest
-        ]
-
-    def _parts(self) -> list[_Part]:
-        """The parts that make up the table, oldest first."""
-        names = self._folder.names()
-        finished = _parts_named(names, re.escape(_DONE))
-        parts: list[_Part] = []
-        for part in sorted(finished, key=lambda part: part.last, reverse=True):
-            if not parts or part.last < parts[-1].first:
-                note = part.name + _HIDES
-                hides = self._folder.read_text(note) if note in names else None
-                parts.append(part._replace(hides=hides))
-        return parts[::-1]
-
-    def _next_commit(self) -> int:
-        return 1 + max((part.last for part in _parts_named(self._folder.names(), ".*")), default=0)
-
-    def _scan(
-        self, parts: Sequence[_Part], hidden: str | None = None, subfolder: str = ""
-    ) -> DataFrame:
+        return self._folder.unused()
+
+    def _scan(self, parts: Sequence[Part], schema: StructType, subfolder: str = "") -> DataFrame:
+        schema = schema_of(*schema, *_BOOKKEEPING)
         if not parts:
-            nulls = ", ".join(_constant(field, None) for field in self._file_schema)
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+            return self.spark.sql(f"SELECT {', '.join(_constant(f, None) for f in schema)} LIMIT 0")
         paths = [self._folder.child(f"{part.name}/{subfolder}") for part in parts]
-        rows = self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
-        return rows.where(f"NOT ({hidden})") if hidden else rows
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_DELETED}").selectExpr(*self.schema.names)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, first: int | None = None, hides: str | None = None) -> int:
         """Write one part, which supersedes the commits from `first` on, if that is given."""
-        number = self._next_commit()
-        part = _Part(number if first is None else first, number)
-        defaults = {**self._defaults, _COMMIT: number}
-        fillers = (
-            _constant(self._file_schema[name], value)
-            for name, value in defaults.items()
-            if name not in rows.columns
-        )
-        written = self._write(rows.selectExpr("*", *fillers), part)
+        number = self._folder.next_commit()
+        part = Part(number if first is None else first, number, hides)
+        is_deletion = _DELETED if _DELETED in rows.columns else "false"
+        rows, observation = counted(self._as_stored(rows, part), f"count_if({is_deletion}) AS gone")
+        self._write(rows, self._folder.child(part.name))
+        written = observation.get
         if written["rows"] == 0 and first is None and hides is None:
             self._folder.discard(part.name)
-            return 0
-        if hides:
-            self._folder.create_text(part.name + _HIDES, hides)
-        self._folder.create_text(part.name + _DONE)
-        return written["rows"] - written["deletions"]
-
-    def _write(self, rows: DataFrame, part: _Part) -> dict[str, int]:
-        """Write a part's files. Returns the number of `rows`, and of `deletions` among them."""
-        rows = conform(rows, self._file_schema, self._folder.path)
-        rows, observation = counted(rows, f"count_if({_DELETED}) AS deletions")
-        if self._partition_by:
-            # A copy of the column names the folders, so that the files keep the column itself.
-            copy = f"{self._partition_by} AS {_PARTITION}"
-            writer = rows.selectExpr("*", copy).write.partitionBy(_PARTITION)
         else:
-            writer = rows.write
-        writer.options(**NO_SUCCESS_FILE).parquet(self._folder.child(part.name))
-        return observation.get
+            self._folder.publish(part)
+        return written["rows"] - written["gone"]
+
+    def _as_stored(self, rows: DataFrame, part: Part) -> DataFrame:
+        """`rows` with their defaults. A column of nulls is left out; it reads the same."""
+        defaults = {**self._defaults, _COMMIT: part.last}
+        lacking = {name: value for name, value in defaults.items() if name not in rows.columns}
+        nulls = {name for name, value in lacking.items() if value is None}
+        fields = [field for field in (*self.schema, *_BOOKKEEPING) if field.name not in nulls]
+        fillers = (_constant(f, lacking[f.name]) for f in fields if f.name in lacking)
+        return conform(rows.selectExpr("*", *fillers), schema_of(*fields), self._folder.path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**NO_SUCCESS_FILE).parquet(path)
 
     def _limit_parts(self) -> None:
         """Pack the newest parts. An older one joins only when the newer ones have reached its
         size, so that a large table is not rewritten for the sake of a few small changes."""
-        parts = self._parts()
+        parts = self._folder.current()
         if len(parts) < MAX_PARTS:
             return
         sizes = [self._folder.size(part.name) for part in parts]
@@ -209,13 +128,13 @@ class StoredTable:
             self.compact()
         else:
             packed = parts[start:]
-            self._commit(self._scan(packed), first=packed[0].first, hides=_hidden_by(packed))
+            self._commit(self._scan(packed, self.schema), packed[0].first, _hidden_by(packed))
 
 
 class KeyedTable(StoredTable):
     """A stored table in which a row replaces earlier rows with the same key.
 
-    The rows of any one write must have distinct keys. `partition_by` must be part of the key.
+    The rows of any one write must have distinct keys, except that a deletion may be repeated.
     """
 
     def __init__(
@@ -224,21 +143,14 @@ class KeyedTable(StoredTable):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        defaults: Mapping[str, bool | int | None] | None = None,
-        partition_by: str | None = None,
+        defaults: Defaults | None = None,
     ):
-        super().__init__(spark, path, schema, defaults, partition_by)
+        super().__init__(spark, path, schema, defaults)
         self.key = list(key)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._current(self._parts(), self.key)
-
-    def read_partitions(self, values: Iterable[str]) -> dict[str, DataFrame]:
-        """The current rows for some values of `partition_by`, all as of the same commit."""
-        parts = self._parts()
-        key = [name for name in self.key if name != self._partition_by]
-        return {value: self._current(parts, key, f"{_PARTITION}={value}") for value in values}
+        return self._current(self._folder.current(), self.schema)
 
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> int:
         """Insert or overwrite `rows`, and return how many were written.
@@ -247,22 +159,77 @@ class KeyedTable(StoredTable):
         """
         return self.append(rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows)
 
-    def _current(self, parts: list[_Part], key: list[str], subfolder: str = "") -> DataFrame:
+    def _current(self, parts: list[Part], schema: StructType, subfolder: str = "") -> DataFrame:
         """Only the changes are grouped by key. The oldest part, which is the bulk of the table, is
         merely filtered against them, and is not shuffled as long as their keys can be broadcast."""
-        hidden = _hidden_by(parts)
         oldest, later = (
-            [part for part in group if self._folder.has(f"{part.name}/{subfolder}")]
-            if subfolder
-            else group
+            [p for p in group if not subfolder or self._folder.has(f"{p.name}/{subfolder}")]
             for group in (parts[:1], parts[1:])
         )
-        rows = self._scan(oldest, hidden, subfolder)
+        rows = _unhidden(self._scan(oldest, schema, subfolder), parts)
         if later:
-            changes = self._scan(later, hidden, subfolder)
-            nulls_match = any(self.schema[name].nullable for name in key)
-            unchanged = without_keys(rows, changes, key, nulls_match)
+            key = [name for name in self.key if name in schema.names]
+            changes = _unhidden(self._scan(later, schema, subfolder), parts)
+            unchanged = without_keys(rows, changes, key, any(schema[k].nullable for k in key))
             if later[0].first < later[-1].last:
                 changes = latest_per_key(changes, key, [_COMMIT])
             rows = unchanged.unionByName(changes)
-        return self._visible(rows)
+        return _without_deletions(rows)
+
+
+class SectionedTable(KeyedTable):
+    """Several keyed tables that change together.
+
+    The first key column holds a few plain names, the *sections*. Each has its own subfolder in
+    every part, and may use only some of the columns.
+    """
+
+    def read_sections(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """The given columns of the current rows of some sections, all as of the same commit."""
+        parts = self._folder.current()
+        return {
+            name: self._current(parts, schema_of(*(self.schema[c] for c in used)), _subfolder(name))
+            for name, used in columns.items()
+        }
+
+    def replace_sections(self, sections: Mapping[str, DataFrame]) -> int:
+        """`replace` for rows that are apart already, and so need not be sorted into sections."""
+        part = Part(0, self._folder.next_commit())
+
+        def write(name: str) -> int:
+            named = sections[name].selectExpr(f"'{name}' AS {self.key[0]}", "*")
+            rows, observation = counted(self._as_stored(named, part))
+            path = self._folder.child(f"{part.name}/{_subfolder(name)}")
+            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+            return observation.get["rows"]
+
+        written = concurrently(self.spark, write, sections)
+        self._folder.publish(part)
+        return sum(written.values())
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # A copy of the column names the folders, so that the files keep the column itself.
+        named = rows.selectExpr("*", f"{self.key[0]} AS {_SECTION}")
+        named.write.partitionBy(_SECTION).options(**NO_SUCCESS_FILE).parquet(path)
+
+
+def _subfolder(section: str) -> str:
+    return f"{_SECTION}={section}"
+
+
+def _hidden_by(parts: Sequence[Part]) -> str | None:
+    return " OR ".join(f"({part.hides})" for part in parts if part.hides) or None
+
+
+def _unhidden(rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    hidden = _hidden_by(parts)
+    return rows.where(f"NOT ({hidden})") if hidden else rows
+
+
+def _without_deletions(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_DELETED} IS NOT TRUE").drop(_COMMIT, _DELETED)
+
+
+def _constant(field: StructField, value: bool | int | None) -> str:
+    literal = "NULL" if value is None else value
+    return f"CAST({literal} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -26,6 +26,22 @@ class Sink(Protocol):
         """Add `rows` to the table and return how many were written."""
 
 
+class KeyedSink(Source, Protocol):
+    """A table with one row per key. Readers see all of a change to it, or none."""
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make `rows` the table's whole content, and return their number."""
+
+    def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> int:
+        """Insert or overwrite `rows`, and return how many were written.
+
+        A row in which the boolean column `delete_flag` is true removes its key instead.
+        """
+
+
 class TableSet(Protocol):
     """The source tables of a model."""
 

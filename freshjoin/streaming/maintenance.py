@@ -7,22 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshjoin.functions.time import utc_now
 from freshjoin.operators.writes import usable_writes
-from freshjoin.plans.change_queue import ChangeQueue, StoredQueue
+from freshjoin.plans.change_queue import ChangeQueue, StoredQueue, TrackedQueue
 from freshjoin.plans.joined import refresh
 from freshjoin.plans.order_sync import NO_LOOKBACK, SyncState, sync_orders
 from freshjoin.plans.replica import Replica
 from freshjoin.plans.view_maintenance import drain, process_events, start_from
 from freshjoin.runtime import Scratch
-from freshjoin.sources.stored import KeyedTable
-from freshjoin.sources.tables import Sink, TableSet
-from freshjoin.streaming.runner import LISTEN_INTERVAL, SYNC_INTERVAL, start_batches
+from freshjoin.sources.tables import KeyedSink, Sink, TableSet
+from freshjoin.streaming.runner import LISTEN_INTERVAL, SYNC_INTERVAL, repeat, start_batches
 
 
 def listen(
     events: DataFrame,
     source: TableSet,
-    view: KeyedTable,
-    queue: ChangeQueue,
+    view: KeyedSink,
+    queue: TrackedQueue,
     checkpoint: str,
     interval: timedelta | None = LISTEN_INTERVAL,
 ) -> StreamingQuery:
@@ -33,14 +32,14 @@ def listen(
     """
 
     def handle(batch: DataFrame, _number: int) -> None:
-        process_events(source, view, queue, queue.pending(among=batch), utc_now())
+        process_events(source, view, queue, queue.pending_among(batch), utc_now())
 
     return start_batches(events, handle, checkpoint, interval)
 
 
 def watch_queue(
     source: TableSet,
-    view: KeyedTable,
+    view: KeyedSink,
     queue: StoredQueue,
     checkpoint: str,
     interval: timedelta | None = LISTEN_INTERVAL,
@@ -53,11 +52,22 @@ def watch_queue(
     return start_batches(queue.events.commit_stream(), handle, checkpoint, interval)
 
 
+def poll_queue(
+    source: TableSet,
+    view: KeyedSink,
+    queue: ChangeQueue,
+    checkpoint: str,
+    interval: timedelta = LISTEN_INTERVAL,
+) -> StreamingQuery:
+    """`listen` for a queue that cannot be streamed, as in a database: drain it every `interval`."""
+    return repeat(source.spark, lambda: drain(source, view, queue, utc_now()), checkpoint, interval)
+
+
 def follow_write_stream(
     writes: DataFrame,
     snapshot: TableSet,
     replica: Replica,
-    target: KeyedTable,
+    target: KeyedSink,
     checkpoint: str,
     interval: timedelta | None = SYNC_INTERVAL,
 ) -> StreamingQuery:
@@ -88,9 +98,8 @@ def poll_orders(
     interval: timedelta = SYNC_INTERVAL,
 ) -> StreamingQuery:
     """Run the order sync at once and then every `interval`, for a shop that has no write log."""
-    ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    def handle(_batch: DataFrame, _number: int) -> None:
+    def sync() -> None:
         sync_orders(source, target, state, utc_now(), lookback)
 
-    return start_batches(ticks, handle, checkpoint, interval)
+    return repeat(source.spark, sync, checkpoint, interval)

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freshjoin.functions.time import utc_now
 from freshjoin.models import SHOP
-from freshjoin.operators.flatten import joined_rows, narrow_to_leaves
+from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.joins import join_parents
-from freshjoin.operators.lookup import rows_with_keys
 from freshjoin.operators.merge import upsert
-from freshjoin.operators.writes import stack
+from freshjoin.operators.narrowing import narrow_ancestors
+from freshjoin.operators.writes import as_table_rows, stack
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
-from freshjoin.sources.tables import Source
+from freshjoin.sources.tables import KeyedSink, Source
 from freshjoin.streaming.runner import SYNC_INTERVAL, start_batches
 
 
@@ -24,7 +24,7 @@ def join_order_streams(
     items: DataFrame,
     customers: Source,
     products: Source,
-    target: KeyedTable,
+    target: KeyedSink,
     state_folder: str,
     interval: timedelta | None = SYNC_INTERVAL,
 ) -> StreamingQuery:
@@ -34,13 +34,13 @@ def join_order_streams(
     and all items of an order in one task. Here `state_folder` holds the checkpoint, the orders
     seen so far, and only those items that are still waiting for their order.
     """
-    spark = target.spark
+    spark = orders.sparkSession
     seen = KeyedTable(spark, f"{state_folder}/seen_orders", SHOP.table("orders").schema, ["id"])
     waiting = KeyedTable(spark, f"{state_folder}/waiting_items", SHOP.leaf.schema, ["id"])
 
     def handle(batch: DataFrame, _number: int) -> None:
-        seen.upsert(batch.where(F.col("source_table") == "orders"))
-        arrived = batch.where(F.col("source_table") == "order_items").select(waiting.schema.names)
+        seen.upsert(batch.where("source_table = 'orders'"))
+        arrived = as_table_rows(SHOP.leaf, batch.where("source_table = 'order_items'"))
         # When a batch is repeated, some of its items are among the waiting ones already.
         candidates = upsert(
             arrived.withColumn("has_waited", F.lit(False)),
@@ -49,15 +49,22 @@ def join_order_streams(
         )
         frames = {"customers": customers.read(), "products": products.read(), "orders": seen.read()}
         with Scratch(spark) as scratch:
-            wanted = candidates.select("order_id").distinct()
-            found = rows_with_keys(frames["orders"].select("id"), "id", wanted, scratch)
-            known_orders = {"order_id": found.selectExpr("id AS order_id", "true AS is_ready")}
-            matched = join_parents(candidates, known_orders, "left")
-            checked = scratch.keep(matched.fillna({"is_ready": False}))
-            ready = narrow_to_leaves(SHOP, frames, checked.where("is_ready"), scratch)
-            target.upsert(joined_rows(SHOP, ready, utc_now()))
+            frames = narrow_ancestors(SHOP, frames | {"order_items": candidates}, scratch)
+            target.upsert(joined_rows(SHOP, frames, utc_now()))
             # Items start or stop waiting only now that the lines are safe.
+            checked = _with_readiness(candidates, frames["orders"], scratch)
             waiting.upsert(checked.where("is_ready = has_waited"), delete_flag="is_ready")
 
     both = stack(SHOP, {"orders": orders, "order_items": items.where("order_id IS NOT NULL")})
     return start_batches(both, handle, f"{state_folder}/checkpoint", interval)
+
+
+def _with_readiness(items: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
+    """`items` with `is_ready`: whether their order is among `orders`.
+
+    They are matched against the orders that are missing, which are usually few enough to broadcast.
+    """
+    wanted = items.select("order_id").distinct()
+    missing = wanted.join(orders.selectExpr("id AS order_id"), "order_id", "left_anti")
+    unready = scratch.gather(missing).withColumn("is_ready", F.lit(False))
+    return join_parents(items, {"order_id": unready}, "left").fillna({"is_ready": True})

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 DRAIN = None
@@ -30,3 +30,11 @@ def start_batches(
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
     return writer.foreachBatch(handle).start()
+
+
+def repeat(
+    spark: SparkSession, job: Callable[[], object], checkpoint: str, interval: timedelta
+) -> StreamingQuery:
+    """Run a batch job at once and then every `interval`, to be watched and stopped like a stream."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, lambda _batch, _number: job(), checkpoint, interval)

@@ -10,7 +10,7 @@ from freshjoin.functions.time import hour_number, start_of_hour
 from freshjoin.models import SHOP
 from freshjoin.models.changes import INSERT, UPDATE
 from freshjoin.models.columns import INSTANT, LONG, TEXT, required, schema_of
-from freshjoin.operators.flatten import narrow_to_leaves
+from freshjoin.operators.narrowing import narrow_ancestors
 from freshjoin.plans.sales import SalesTotals, sales
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
@@ -65,8 +65,8 @@ def total_sales(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        frames = source.read([table.name for table in SHOP.ancestors])
+        frames = source.read([table.name for table in SHOP.ancestors]) | {SHOP.leaf.name: batch}
         with Scratch(source.spark) as scratch:
-            totals.add(sales(narrow_to_leaves(SHOP, frames, batch, scratch)), number)
+            totals.add(sales(narrow_ancestors(SHOP, frames, scratch)), number)
 
     return start_batches(items, handle, checkpoint, interval)

@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 from freshjoin.models import CHAIN, SHOP, Model
 from freshjoin.models.changes import QUEUE_NAME, QUEUE_SCHEMA
 from freshjoin.plans.analytics import AnalyticsTable
-from freshjoin.plans.change_queue import ACKNOWLEDGEMENT_SCHEMA, ChangeQueue, StoredQueue
+from freshjoin.plans.change_queue import ACKNOWLEDGEMENT_SCHEMA, StoredQueue, TrackedQueue
 from freshjoin.plans.checked_load import REFUSED_WRITE_SCHEMA
 from freshjoin.plans.order_sync import SyncState
 from freshjoin.plans.replica import Replica
 from freshjoin.plans.sales import BY_CITY_AND_CATEGORY, BY_HOUR_AND_CATEGORY, SalesTotals
 from freshjoin.plans.strict_target import REFUSED_LINE_SCHEMA
 from freshjoin.runtime import shared_folder, unique_name
+from freshjoin.sources.folder import Folder
 from freshjoin.sources.journal import Journal
+from freshjoin.sources.parts import PartFolder
 from freshjoin.sources.stored import KeyedTable, StoredTable
 from freshjoin.sources.tables import Source, TableSet
 from freshjoin.streaming.intake import Landing
@@ -77,9 +79,9 @@ class Warehouse:
         events = StoredTable(self.spark, self.path(QUEUE_NAME), QUEUE_SCHEMA)
         return StoredQueue(events, self._acknowledgements(QUEUE_NAME))
 
-    def consumer_of(self, events: Source, name: str = "source_queue") -> ChangeQueue:
+    def consumer_of(self, events: Source, name: str = "source_queue") -> TrackedQueue:
         """A queue that another system fills. Only the acknowledgements are kept here."""
-        return ChangeQueue(events, self._acknowledgements(name))
+        return TrackedQueue(events, self._acknowledgements(name))
 
     def refused_lines(self) -> KeyedTable:
         return KeyedTable(
@@ -100,6 +102,11 @@ class Warehouse:
     def event_rates(self) -> EventRates:
         return EventRates(self.spark, self.path("event_rates"))
 
+    def unused_folders(self) -> list[str]:
+        """The parts of the tables at the top of the warehouse that a retention job may remove."""
+        names = Folder(self.spark, self.root).names()
+        return [path for name in names for path in PartFolder(self.spark, self.path(name)).unused()]
+
     def _acknowledgements(self, queue_name: str) -> StoredTable:
         return StoredTable(
             self.spark, self.path(f"{queue_name}_acknowledgements"), ACKNOWLEDGEMENT_SCHEMA

@@ -1,7 +1,16 @@
+from argparse import Namespace
+from pathlib import Path
+
 import pytest
 
-from freshjoin.cli import Commands, build_parser, main
-from tests.small_tables import RUN_1, RUN_2, T1, event, small_inputs
+from freshjoin.cli import main
+from freshjoin.cli.places import Places
+from freshjoin.cli.reports import REPORTS
+from freshjoin.models import CHAIN, SHOP
+from freshjoin.runtime import concurrently
+from freshjoin.sources.database import Database
+from freshjoin.sources.parquet import ParquetFolder
+from tests.small_tables import CHAIN_ROWS, RUN_1, RUN_2, T0, T1, chain_write, event, small_inputs
 from tests.support import rows_of, values_of
 
 
@@ -10,11 +19,6 @@ def run(warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root])
 
 
-def test_every_command_is_offered():
-    commands = [name.replace("_", "-") for name in vars(Commands) if not name.startswith("_")]
-    assert set(commands) <= set(build_parser().format_help().split())
-
-
 def test_chain_from_seeding_to_status(warehouse, run, capsys):
     run("seed-chain", "--roots", 3)
     run("rebuild", "chain")
@@ -25,7 +29,7 @@ def test_chain_from_seeding_to_status(warehouse, run, capsys):
     assert all("_u" in name for name in values_of(warehouse.view().read(), "a_name"))
 
 
-def test_jobs_on_a_folder_of_tables(spark, warehouse, run, tmp_path):
+def test_jobs_on_a_folder_of_tables(spark, warehouse, run, tmp_path, capsys):
     inputs = small_inputs(spark, tmp_path / "inputs", change_queue=[event(1, "a", 2)])
     source = ("--source", inputs.path)
     run("sync", *source, "--cursor", T1, "--strict", "--run-at", RUN_1)
@@ -35,3 +39,67 @@ def test_jobs_on_a_folder_of_tables(spark, warehouse, run, tmp_path):
     lines = rows_of(warehouse.analytics().history(), "order_item_id", "synced_at")
     assert lines == [(2, RUN_1), (6, RUN_2), (7, RUN_1)]
     assert values_of(warehouse.view().read(), "e_id") == [43, 44]
+
+    capsys.readouterr()
+    run("list-unused")
+    unused = capsys.readouterr().out.split()
+    assert unused == warehouse.analytics().unused_folders() and Path(unused[0]).exists()
+
+
+def test_writes_from_checking_to_their_events(spark, warehouse, run, tmp_path):
+    log = [chain_write(1, "a", "UPDATE", 1), chain_write(2, "b", "INSERT", 15, parent_id=99)]
+    inputs = small_inputs(spark, tmp_path / "inputs", chain_writes=log)
+    run("copy", "chain", inputs.path)
+    run("load-checked", inputs.writes(CHAIN).path)
+    run("capture-snapshots", inputs.path)
+    assert rows_of(warehouse.queue().pending(), "source_table", "pk_id") == [("a", 1)]
+    assert values_of(warehouse.refused_writes().read(), "verdict") == ["missing_parent"]
+
+
+def test_sync_from_one_database_to_another(spark, run, tmp_path):
+    shop, analytics = Database.embedded(spark), Database.embedded(spark)
+    renaming = ("--table-name", "shop_orders=purchases")
+    run("load-database", "shop", shop.url, "--source", small_inputs(spark, tmp_path).path, *renaming)
+    run("sync", "--source", shop.url, "--target", analytics.url, *renaming)
+    assert shop.figures("SELECT COUNT(*) FROM purchases") == [(5,)]
+    assert analytics.figures(f"SELECT COUNT(*) FROM {SHOP.joined_name}") == [(6,)]
+
+
+def test_target_may_have_a_login_of_its_own(spark, monkeypatch):
+    # The addresses and the logins are made up for the test.
+    monkeypatch.setenv("FRESHJOIN_JDBC_USER", "reader")
+    monkeypatch.setenv("FRESHJOIN_TARGET_USER", "writer")
+    places = Places(spark, Namespace(target="jdbc:example:to", table_name=[]))
+    assert places.database("jdbc:example:from").properties == {"user": "reader"}
+    assert places.database("jdbc:example:to").properties == {"user": "writer"}
+
+
+def test_check_fails_on_violations_and_passes_on_a_sample(spark, run, tmp_path):
+    leaves = [*CHAIN_ROWS["chain_e"], (45, 99, "e", T0), (45, 99, None, T0)]
+    source = ("--source", small_inputs(spark, tmp_path / "inputs", chain_e=leaves).path)
+    with pytest.raises(SystemExit) as failure:
+        run("check", "chain", *source, "--output", tmp_path / "found")
+    assert failure.value.code.splitlines() == [
+        "chain_e.d_id: missing_parent (2)",
+        "chain_e.id: duplicate (1)",
+        "chain_e.value_e: null (1)",
+    ]
+    assert values_of(spark.read.parquet(str(tmp_path / "found")), "row_id") == [45] * 4
+
+    sample = ParquetFolder(spark, str(tmp_path / "sample"))
+    run("sample-chain", sample.path, *source, "--share", "1/2")
+    run("check", "chain", "--source", sample.path)
+    assert sample.tables(CHAIN).read()["e"].count() == 2
+
+
+def test_every_report_can_be_written(spark, run, tmp_path):
+    events = [event(1, "a", 2), event(2, "e", 41, processed_at=RUN_1)]
+    inputs = small_inputs(spark, tmp_path / "inputs", change_queue=events)
+    places = ("--source", inputs.path, "--events", inputs.events().path)
+
+    def rows_in(name):
+        run("report", name, *places, "--run-at", RUN_2, "--output", tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    counts = concurrently(spark, rows_in, REPORTS)
+    assert [name for name, count in counts.items() if count == 0] == ["sync-runs"]

@@ -3,9 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from freshjoin.models.columns import LONG, TEXT, optional, schema_of
-from freshjoin.sources import stored
-from freshjoin.sources.stored import KeyedTable, StoredTable
+from freshjoin.models.columns import LONG, TEXT, optional, required, schema_of
+from freshjoin.sources import journal, stored
+from freshjoin.sources.stored import KeyedTable, SectionedTable, StoredTable
 from freshjoin.sources.tables import SchemaMismatch
 from tests.support import files_in, frame, rows_of
 
@@ -102,10 +102,35 @@ def test_table_compacts_itself_once_changes_outweigh_it(table, rows, monkeypatch
     assert rows_of(table.history()) == [(1, "c"), (1, "d")]
 
 
-def test_partitions_are_read_separately(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["text", "id"], partition_by="text")
-    table.replace(rows((1, "x")))
-    table.upsert(rows((1, "y"), (2, "y")))
-    found = table.read_partitions(["x", "y", "z"])
-    assert [rows_of(part) for part in found.values()] == [[(1, "x")], [(1, "y"), (2, "y")], []]
-    assert len(found["x"].inputFiles()) == 1
+def test_sections_are_read_separately_and_may_lack_columns(spark, tmp_path):
+    schema = schema_of(required("kind", TEXT), *SCHEMA)
+    table = SectionedTable(spark, str(tmp_path), schema, ["kind", "id"], {"text": None})
+    assert table.replace_sections({"x": frame(spark, "id long", [(1,)]).coalesce(1)}) == 1
+    table.upsert(frame(spark, schema, [("y", 1, "a"), ("y", 2, "b")]))
+    for _ in range(2):
+        found = table.read_sections(dict.fromkeys("xyz", SCHEMA.names))
+        assert [rows_of(part) for part in found.values()] == [[(1, None)], [(1, "a"), (2, "b")], []]
+        assert len(found["x"].inputFiles()) == 1
+        table.compact()
+
+
+def test_no_section_is_replaced_if_one_fails(spark, rows, tmp_path):
+    schema = schema_of(required("kind", TEXT), *SCHEMA)
+    table = SectionedTable(spark, str(tmp_path), schema, ["kind", "id"])
+    table.replace_sections({"x": rows((1, "old"))})
+    with pytest.raises(SchemaMismatch):
+        table.replace_sections({"x": rows((1, "new")), "y": spark.range(1)})
+    assert rows_of(table.read()) == [("x", 1, "old")]
+
+
+def test_journal_spreads_its_records_over_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "RECORDS_PER_FOLDER", 2)
+    records = journal.Journal(spark, str(tmp_path))
+    assert records.last() is None
+    for number in range(5):
+        records.add({"id": number})
+    assert len(list(tmp_path.iterdir())) == 3
+    # A run that dies while adding a record can leave a folder without any.
+    (tmp_path / "0000000006").mkdir()
+    assert records.last() == {"id": 4}
+    assert rows_of(records.read(SCHEMA)) == [(number, None) for number in range(5)]
