@@ -16,7 +16,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser(COMMANDS).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("freshjoin").setLevel(logging.INFO)
-    outcome = args.run(Places(session_builder().getOrCreate(), args), args)
+    spark = session_builder().config(map=dict(args.conf)).getOrCreate()
+    outcome = args.run(Places(spark, args), args)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):

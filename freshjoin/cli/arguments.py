@@ -22,9 +22,9 @@ def argument(name: str, help_text: str | None = None, **settings: Any) -> Argume
     return Argument(name, {"help": help_text, **settings})
 
 
-def _renaming(text: str) -> tuple[str, str]:
-    usual, actual = text.split("=")
-    return usual, actual
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 MODEL = argument("model", choices=list(MODELS))
@@ -42,13 +42,14 @@ EVENTS = argument(
 TABLE_NAME = argument(
     "--table-name",
     "what a relational database calls a table, like shop_orders=orders; can be repeated",
-    type=_renaming,
+    type=_pair,
     action="append",
     default=[],
     metavar="USUAL=ACTUAL",
 )
 RUN_AT = argument("--run-at", "UTC time to stamp (default: now)", type=datetime.fromisoformat)
 ONCE = argument("--once", "process what has arrived, then stop", action="store_true")
+FILES_PER_BATCH = argument("--files-per-batch", "default: all files that have arrived", type=int)
 SEED = argument("--seed", type=int, default=42)
 OUTPUT = argument("--output", "new folder for the whole result, as Parquet")
 
@@ -56,6 +57,14 @@ OUTPUT = argument("--output", "new folder for the whole result, as Parquet")
 def build_parser(commands: Mapping[Command, Sequence[Argument]]) -> argparse.ArgumentParser:
     """A command is named after its function, whose docstring is its help."""
     parser = argparse.ArgumentParser("freshjoin", description="Keep joined tables current.")
+    parser.add_argument(
+        "--conf",
+        help="a Spark setting, which wins over the library's own; can be repeated",
+        type=_pair,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+    )
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for run, arguments in commands.items():
         name = run.__name__.replace("_", "-")

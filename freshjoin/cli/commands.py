@@ -8,6 +8,7 @@ from fractions import Fraction
 from freshjoin.cli.arguments import (
     CATALOG,
     EVENTS,
+    FILES_PER_BATCH,
     MODEL,
     ONCE,
     OUTPUT,
@@ -30,7 +31,6 @@ from freshjoin.plans import (
     analytics,
     capture,
     checked_load,
-    checks,
     joined,
     live_sync,
     order_sync,
@@ -40,6 +40,7 @@ from freshjoin.plans import (
 )
 from freshjoin.plans.change_queue import StoredQueue
 from freshjoin.plans.strict_target import StrictTarget
+from freshjoin.reports import checks
 from freshjoin.sources.catalog import CatalogDatabase
 from freshjoin.sources.database import ROWS_PER_BATCH
 from freshjoin.sources.parquet import ParquetFolder, ParquetTable
@@ -136,7 +137,7 @@ def drain(places: Places, args: Namespace) -> object:
     return view_maintenance.drain(*job, args.run_at, args.batch_size)
 
 
-@command(*_FROM_SOURCE, TARGET, EVENTS, ONCE)
+@command(*_FROM_SOURCE, TARGET, EVENTS, ONCE, FILES_PER_BATCH)
 def listen(places: Places, args: Namespace) -> object:
     """Process change events as they arrive."""
     queue, checkpoint = places.queue(), places.warehouse.checkpoint
@@ -145,18 +146,19 @@ def listen(places: Places, args: Namespace) -> object:
     if isinstance(queue, StoredQueue):
         return maintenance.watch_queue(*job, checkpoint("watch_queue"), interval)
     if isinstance(queue.events, ParquetTable):
-        return maintenance.listen(queue.events.stream(), *job, checkpoint("listen"), interval)
+        events = queue.events.stream(args.files_per_batch)
+        return maintenance.listen(events, *job, checkpoint("listen"), interval)
     if args.once:
         return view_maintenance.drain(*job, args.run_at)
     return maintenance.poll_queue(*job, checkpoint("poll_queue"))
 
 
-@command(MODEL, WRITES, *_FROM_SOURCE, TARGET, ONCE)
+@command(MODEL, WRITES, *_FROM_SOURCE, TARGET, ONCE, FILES_PER_BATCH)
 def follow(places: Places, args: Namespace) -> object:
     """Apply a growing write log to a model's tables and to its wide table."""
     model = places.model
     return maintenance.follow_write_stream(
-        places.writes(model).stream(),
+        places.writes(model).stream(args.files_per_batch),
         places.source(model),
         places.warehouse.replica(model),
         places.target(model),
@@ -165,12 +167,12 @@ def follow(places: Places, args: Namespace) -> object:
     )
 
 
-@command(MODEL, WRITES, WAREHOUSE, ONCE)
+@command(MODEL, WRITES, WAREHOUSE, ONCE, FILES_PER_BATCH)
 def land(places: Places, args: Namespace) -> object:
     """Land a growing write log, each write once, in a folder per table."""
     model, warehouse = places.model, places.warehouse
     return intake.land_writes(
-        places.writes(model).stream(),
+        places.writes(model).stream(args.files_per_batch),
         warehouse.landing(model),
         warehouse.checkpoint(f"land_{model.name}"),
         DRAIN if args.once else SYNC_INTERVAL,

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from freshjoin.cli.places import Places
 from freshjoin.models import CHAIN, SHOP, Frames
-from freshjoin.plans import checks, impact_reports, order_audit, queue_reports, sales
 from freshjoin.plans.analytics import missed_changes
 from freshjoin.plans.capture import uncaptured_rows
-from freshjoin.plans.forecast import HOURS_PER_WEEK, forecast_hourly_events
 from freshjoin.plans.joined import drift
 from freshjoin.plans.order_sync import changed_lines
+from freshjoin.reports import checks, impact, orders, queue, sales
+from freshjoin.reports.forecast import HOURS_PER_WEEK, forecast_hourly_events
 
 
 class Inputs:
@@ -50,27 +50,27 @@ class Inputs:
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "sync-runs": Inputs.runs,
     "sync-preview": lambda i: changed_lines(i.shop(), i.cursor(), i.now),
-    "sync-causes": lambda i: order_audit.change_causes(i.shop(), i.cursor()),
-    "sync-fanout": lambda i: order_audit.change_fanout(i.shop(), i.cursor()),
+    "sync-causes": lambda i: orders.change_causes(i.shop(), i.cursor()),
+    "sync-fanout": lambda i: orders.change_fanout(i.shop(), i.cursor()),
     "sync-misses": lambda i: missed_changes(i.shop(), i.lines()),
-    "join-losses": lambda i: order_audit.join_losses(i.shop()),
+    "join-losses": lambda i: orders.join_losses(i.shop()),
     "daily-revenue": lambda i: sales.revenue_by_day(i.shop()),
     "top-products": lambda i: sales.top_products_by_city(i.shop()),
     "shop-hot-keys": lambda i: checks.hot_parents(SHOP, i.shop()),
     "chain-hot-keys": lambda i: checks.hot_parents(CHAIN, i.chain()),
-    "subtree-sizes": lambda i: impact_reports.subtree_sizes(i.chain()),
+    "subtree-sizes": lambda i: impact.subtree_sizes(i.chain()),
     "view-drift": lambda i: drift(CHAIN, i.chain(), i.view()),
-    "view-staleness": lambda i: impact_reports.staleness_by_root(i.chain(), i.backlog()),
-    "refresh-size": lambda i: impact_reports.refresh_size(i.chain(), i.backlog()),
-    "impacted-leaves": lambda i: impact_reports.reached_leaves(i.chain(), i.backlog()),
-    "impact-per-event": lambda i: impact_reports.reach_per_event(i.chain(), i.backlog()),
-    "impact-per-batch": lambda i: impact_reports.work_per_batch(i.chain(), i.backlog()),
+    "view-staleness": lambda i: impact.staleness_by_root(i.chain(), i.backlog()),
+    "refresh-size": lambda i: impact.refresh_size(i.chain(), i.backlog()),
+    "impacted-leaves": lambda i: impact.reached_leaves(i.chain(), i.backlog()),
+    "impact-per-event": lambda i: impact.reach_per_event(i.chain(), i.backlog()),
+    "impact-per-batch": lambda i: impact.work_per_batch(i.chain(), i.backlog()),
     "capture-gaps": lambda i: uncaptured_rows(CHAIN, i.chain(), i.events()),
-    "changed-rows": lambda i: queue_reports.changed_rows(CHAIN, i.chain(), i.backlog()),
-    "backlog": lambda i: queue_reports.backlog(i.events()),
-    "backlog-by-hour": lambda i: queue_reports.backlog_by_hour(i.events()),
-    "overtaken-events": lambda i: queue_reports.overtaken_events(i.events()),
-    "rows-by-day": lambda i: queue_reports.distinct_rows_by_day(i.events()),
-    "delay-by-day": lambda i: queue_reports.delay_by_day(i.events()),
+    "changed-rows": lambda i: queue.changed_rows(CHAIN, i.chain(), i.backlog()),
+    "backlog": lambda i: queue.backlog(i.events()),
+    "backlog-by-hour": lambda i: queue.backlog_by_hour(i.events()),
+    "overtaken-events": lambda i: queue.overtaken_events(i.events()),
+    "rows-by-day": lambda i: queue.distinct_rows_by_day(i.events()),
+    "delay-by-day": lambda i: queue.delay_by_day(i.events()),
     "load-forecast": lambda i: forecast_hourly_events(i.events(), i.now, HOURS_PER_WEEK),
 }

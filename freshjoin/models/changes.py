@@ -25,6 +25,9 @@ WRITE_HEADER = (
     optional("pk_id", LONG),
 )
 
+BATCH_SIZE = 1_000
+"""How many events a consumer takes from the queue at a time, unless it is told otherwise."""
+
 QUEUE_NAME = "change_queue"
 QUEUE_SCHEMA = schema_of(
     required("id", LONG),

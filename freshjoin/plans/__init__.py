@@ -1 +1 @@
-"""Batch jobs and reports."""
+"""Batch jobs, and the stored state that they keep between runs."""

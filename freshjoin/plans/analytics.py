@@ -1,5 +1,6 @@
 """The analytics table: order lines as the sync appended them, and the jobs that look after it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from freshjoin.models.columns import BOOLEAN, LONG, required, schema_of
 from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.merge import latest_per_key
 from freshjoin.plans.joined import drift
+from freshjoin.sources.parts import Part
 from freshjoin.sources.stored import KeyedTable
 from freshjoin.sources.tables import TableSet
 
@@ -31,24 +33,24 @@ class AnalyticsTable(KeyedTable):
         defaults = {"by_lookback": False, "version_count": 1}
         super().__init__(spark, path, schema, [SHOP.joined_key], defaults)
 
-    def compact(self) -> int:
-        """Keep only each item's last line, sorted by order within and across files, so that
-        lookups by order can skip files. Returns the number of rows kept."""
+    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
+        """Each item's last line, sorted by order within and across files, so that lookups by order
+        can skip files."""
         repeated = (
-            self.history()
+            self._history(parts)
             .groupBy(*self.key)
             .agg(F.sum("version_count").alias("version_count"))
             .where(F.col("version_count") > 1)
         )
         current = (
-            self.read()
+            self._current(parts)
             .drop("version_count")
             .join(repeated, self.key, "left")
             .fillna({"version_count": 1})
         )
         # With the item as the last sort key, the lines of a huge order can span several files.
         order = [*ORDER_KEY, *self.key]
-        return self.replace(current.repartitionByRange(*order).sortWithinPartitions(*order))
+        return current.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def backfill(

@@ -32,7 +32,7 @@ def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> D
 
     Each table's ids follow `write_id` order without gaps. They start above all stored ids and all
     keys in `writes`, so that a keyed write applied later cannot collide with them. Missing times
-    become `run_at`.
+    become `run_at`. An insert that was stored before is not stored again, and keeps its id.
     """
     stored = shop.read()
     taken = extents({name: union_all([stored[name], for_table(writes, name)]) for name in stored})
@@ -41,16 +41,16 @@ def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> D
     inserts = distinct_writes(keyless.where(is_one_of("source_table", SHOP.table_names)))
     now = wall_clock(run_at)
     with Scratch(shop.spark) as scratch:
-        counters = {name: is_for[name].cast("int") for name in is_for}
-        counted = running_totals(scratch.keep(inserts), ["write_id"], counters)
+        new = scratch.keep(inserts.join(shop.written_since(keyless), "write_id", "left_anti"))
+        counted = running_totals(new, ["write_id"], {n: is_for[n].cast("int") for n in is_for})
         new_ids = [F.when(is_for[name], F.col(name) + taken[name].highest_id) for name in is_for]
         completed = {
             "id": F.coalesce(*new_ids),
             "created_at": F.when(is_for["orders"], F.coalesce("created_at", now)),
             "updated_at": F.coalesce("updated_at", now),
         }
-        assigned = written_out(counted.withColumns(completed).drop(*counters))
-    shop.upsert(assigned)
+        shop.upsert(counted.withColumns(completed))
+    assigned = shop.written_since(keyless).join(inserts, "write_id", "left_semi")
     return assigned.selectExpr(
         "write_id", "source_table", "id AS new_id", "created_at", "updated_at"
     )

@@ -49,7 +49,7 @@ class Replica:
     def read(self, names: Iterable[str] | None = None) -> Frames:
         """The tables in `names`, or else all, as of one moment."""
         tables = [self.model.table(name) for name in names or self.model.table_names]
-        columns = {table.name: ["id", "is_removed", *table.log_columns.values()] for table in tables}
+        columns = {t.name: ["id", "is_removed", *t.log_columns.values()] for t in tables}
         stored = self._rows.read_sections(columns)
         return {t.name: as_table_rows(t, stored[t.name].where("NOT is_removed")) for t in tables}
 
@@ -62,6 +62,14 @@ class Replica:
         removed = self._rows.read().where("first_write_id IS NOT NULL")
         return removed.selectExpr(*_KEY, "write_id IS NOT NULL AS is_direct", "first_write_id")
 
+    def written_since(self, writes: DataFrame) -> DataFrame:
+        """The stored versions of rows that stem from the earliest of `writes` or from a later one.
+
+        Write ids mostly rise, so the scan can skip nearly all stored files.
+        """
+        earliest = writes.agg(F.min("write_id")).scalar()
+        return self._rows.history().where(F.col("write_id") >= earliest)
+
     def load(self, frames: Frames) -> int:
         """Make `frames` the whole content, and return the number of rows."""
         logged = {name: as_log_rows(self.model.table(name), rows) for name, rows in frames.items()}
@@ -114,14 +122,6 @@ class Replica:
 
     def _not_superseded(self, candidates: DataFrame, writes: DataFrame) -> DataFrame:
         """Those of `candidates`, which stem from `writes`, that are newer than their row."""
-        # Write ids mostly rise, so this filter lets the scan skip nearly all stored files.
-        earliest = writes.agg(F.min("write_id")).scalar()
-        later = (
-            self._rows.history()
-            .where(F.col("write_id") >= earliest)
-            .groupBy(*_KEY)
-            .max("write_id")
-            .toDF(*ROW_KEY, "applied_id")
-        )
-        compared = candidates.join(later, list(ROW_KEY), "left")
+        applied = self.written_since(writes).groupBy(*_KEY).max("write_id")
+        compared = candidates.join(applied.toDF(*ROW_KEY, "applied_id"), list(ROW_KEY), "left")
         return compared.where("applied_id IS NULL OR applied_id < write_id").drop("applied_id")

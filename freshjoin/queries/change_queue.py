@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.labels import event_payload
 from freshjoin.models import CHAIN
-from freshjoin.models.changes import ROW_KEY
-from freshjoin.plans import queue_reports
+from freshjoin.models.changes import BATCH_SIZE, ROW_KEY
 from freshjoin.plans.capture import capture_gaps, capture_writes, uncaptured_rows
 from freshjoin.plans.change_queue import StoredQueue, pending
-from freshjoin.plans.forecast import HOURS_PER_WEEK, forecast_hourly_events
-from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.queries.shared_sql import PENDING, chain_rows_of, usable_chain_writes, utc_hour_of
 from freshjoin.queries.timeline import NEXT_DAY, SNAPSHOT_AT
+from freshjoin.reports import queue as queue_reports
+from freshjoin.reports.forecast import HOURS_PER_WEEK, forecast_hourly_events
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.streaming.runner import DRAIN
 from freshjoin.streaming.totals import count_events

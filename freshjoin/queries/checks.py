@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN, MODELS, SHOP
 from freshjoin.operators.merge import union_all
-from freshjoin.plans import checks
+from freshjoin.reports import checks
 from freshjoin.sources.parquet import ParquetFolder
 
 _POOLED_KEYS = " UNION ALL ".join(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN, Frames
-from freshjoin.plans import impact_reports
+from freshjoin.models.changes import BATCH_SIZE
 from freshjoin.plans.change_queue import pending
-from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.queries.shared_sql import DESCENT, PENDING, chain_rows_of, view_of
+from freshjoin.reports import impact
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ FROM hits GROUP BY e_id
 
 def reached_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves that the pending events reach, and through which tables."""
-    return impact_reports.reached_leaves(*_chain_and_backlog(spark, data_dir))
+    return impact.reached_leaves(*_chain_and_backlog(spark, data_dir))
 
 
 NEXT_BATCH_LEAVES_SQL = f"""
@@ -46,7 +46,7 @@ def next_batch_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves that the queue's next batch would have recomputed. Nothing is acknowledged."""
     inputs = ParquetFolder(spark, data_dir)
     batch = Warehouse.fresh(spark).consumer_of(inputs.events()).next_batch(BATCH_SIZE)
-    return impact_reports.leaves_to_refresh(inputs.tables(CHAIN).read(), batch)
+    return impact.leaves_to_refresh(inputs.tables(CHAIN).read(), batch)
 
 
 REACH_PER_EVENT_SQL = f"""
@@ -59,7 +59,7 @@ FROM {PENDING} event LEFT JOIN hits ON hits.id = event.id GROUP BY ALL
 
 def reach_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leaves each pending event reaches."""
-    return impact_reports.reach_per_event(*_chain_and_backlog(spark, data_dir))
+    return impact.reach_per_event(*_chain_and_backlog(spark, data_dir))
 
 
 WORK_PER_BATCH_SQL = f"""
@@ -75,7 +75,7 @@ FROM batched event LEFT JOIN hits ON hits.id = event.id GROUP BY batch_no
 
 def work_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work in each 1,000-event batch of a drain."""
-    return impact_reports.work_per_batch(*_chain_and_backlog(spark, data_dir))
+    return impact.work_per_batch(*_chain_and_backlog(spark, data_dir))
 
 
 STALENESS_BY_ROOT_SQL = f"""
@@ -91,7 +91,7 @@ GROUP BY root.id
 
 def staleness_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many view rows under each root wait for a refresh, and since when."""
-    return impact_reports.staleness_by_root(*_chain_and_backlog(spark, data_dir))
+    return impact.staleness_by_root(*_chain_and_backlog(spark, data_dir))
 
 
 REFRESH_SIZE_SQL = f"""
@@ -109,7 +109,7 @@ FROM scopes
 
 def refresh_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the view the backlog would rewrite."""
-    return impact_reports.refresh_size(*_chain_and_backlog(spark, data_dir))
+    return impact.refresh_size(*_chain_and_backlog(spark, data_dir))
 
 
 SUBTREE_SIZES_SQL = f"""
@@ -127,4 +127,4 @@ WHERE top.source_table <> 'e' GROUP BY 1, 2
 
 def subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lies below each row of the chain, and when any of it last changed."""
-    return impact_reports.subtree_sizes(ParquetFolder(spark, data_dir).tables(CHAIN).read())
+    return impact.subtree_sizes(ParquetFolder(spark, data_dir).tables(CHAIN).read())

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import SHOP
-from freshjoin.plans import order_audit
 from freshjoin.plans.order_sync import changes_after
 from freshjoin.queries.shared_sql import lines_of, newest_change_of
 from freshjoin.queries.timeline import LAST_SYNC_AT
+from freshjoin.reports import orders
 from freshjoin.sources.parquet import ParquetFolder
 
 _FLAGGED_LINES = f"""(
@@ -26,7 +26,7 @@ FROM {_FLAGGED_LINES} GROUP BY ALL
 def change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and orders, counted by which tables changed since the last sync."""
     frames = ParquetFolder(spark, data_dir).tables(SHOP).read()
-    return order_audit.change_causes(frames, LAST_SYNC_AT)
+    return orders.change_causes(frames, LAST_SYNC_AT)
 
 
 CHANGE_FANOUT_SQL = f"""
@@ -47,7 +47,7 @@ WHERE updated_at > TIMESTAMP '{LAST_SYNC_AT}' GROUP BY id
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each changed customer or product makes the sync send again."""
     frames = ParquetFolder(spark, data_dir).tables(SHOP).read()
-    return order_audit.change_fanout(frames, LAST_SYNC_AT)
+    return orders.change_fanout(frames, LAST_SYNC_AT)
 
 
 JOIN_LOSSES_SQL = """
@@ -69,7 +69,7 @@ FROM shop_orders o ANTI JOIN shop_order_items i ON i.order_id = o.id
 
 def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and orders that the four-table join drops, and why."""
-    return order_audit.join_losses(ParquetFolder(spark, data_dir).tables(SHOP).read())
+    return orders.join_losses(ParquetFolder(spark, data_dir).tables(SHOP).read())
 
 
 LOOKBACK_TRADEOFF_SQL = f"""
@@ -94,4 +94,4 @@ def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ParquetFolder(spark, data_dir)
     frames = inputs.tables(SHOP).read()
     cursor = changes_after(frames).newest
-    return order_audit.lookback_tradeoff(frames, inputs.writes(SHOP).read(), cursor)
+    return orders.lookback_tradeoff(frames, inputs.writes(SHOP).read(), cursor)

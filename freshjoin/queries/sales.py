@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import SHOP
-from freshjoin.plans.sales import revenue_by_day, sales, top_products_by_city
 from freshjoin.queries.shared_sql import SALES_TOTALS, lines_of, shop_after_writes
+from freshjoin.reports.sales import revenue_by_day, sales, top_products_by_city
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.streaming.runner import DRAIN
 from freshjoin.streaming.totals import total_sales

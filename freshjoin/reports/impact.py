@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.conditions import or_zero
 from freshjoin.models import CHAIN, Frames, Table
-from freshjoin.models.changes import ROW_KEY
+from freshjoin.models.changes import BATCH_SIZE, ROW_KEY
 from freshjoin.operators.impact import changed_ids
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all, union_labelled
@@ -18,7 +18,6 @@ from freshjoin.operators.narrowing import impacted_leaves
 from freshjoin.operators.ordered import number_rows
 from freshjoin.operators.rollup import roll_up
 from freshjoin.operators.writes import for_table
-from freshjoin.plans.view_maintenance import BATCH_SIZE
 from freshjoin.runtime import Scratch, written_out
 
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default, this type has statistics, so that filters on times can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Serve no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -1,14 +1,14 @@
 """The folder naming that lets a Parquet table change while others read it.
 
 Parquet files cannot be updated, and overwriting a folder destroys it for its readers. So each
-change is an ordinary Spark write to a new numbered subfolder, a *part*, which counts once its
-`.done` marker exists:
-
-    0000000000-0000000007/      replaces commits 0 to 6: a rebuild or a compaction
-    0000000000-0000000007.done
-    0000000008-0000000008/      adds commit 8: an append or an upsert
-    0000000008-0000000008.done
-    0000000009-0000000009/      still being written, or failed; readers ignore it
+change is an ordinary Spark write to a new subfolder, a *part*, which counts once its `.done` marker
+exists. A part is named for the commits that it stands for, and supersedes any other among them:
+
+    0000000000-0000000007-0/      a rebuild as commit 7, or a compaction of commits 0 to 7
+    0000000000-0000000007-0.done
+    0000000008-0000000008-0/      an append or an upsert as commit 8
+    0000000008-0000000008-0.done
+    0000000009-0000000009-0/      still being written, or failed; readers ignore it
 """
 
 import re
@@ -26,12 +26,13 @@ class Part(NamedTuple):
 
     first: int
     last: int
+    attempt: int = 0
     hides: str | None = None
     """A SQL condition for the earlier rows that no longer count."""
 
     @property
     def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}"
+        return f"{self.first:010d}-{self.last:010d}-{self.attempt}"
 
 
 class PartFolder(Folder):
@@ -40,17 +41,24 @@ class PartFolder(Folder):
     def current(self) -> list[Part]:
         """The parts that make up the table, oldest first."""
         names = self.names()
-        finished = _parts_named(names, re.escape(DONE))
-        parts: list[Part] = []
-        for part in sorted(finished, key=lambda part: part.last, reverse=True):
-            if not parts or part.last < parts[-1].first:
-                note = part.name + _HIDES
-                parts.append(part._replace(hides=self.read_text(note) if note in names else None))
-        return parts[::-1]
-
-    def next_commit(self) -> int:
-        """A number that no part has, not even a failed one."""
-        return 1 + max((part.last for part in _parts_named(self.names(), ".*")), default=0)
+        return [
+            part._replace(hides=self.read_text(part.name + _HIDES))
+            if part.name + _HIDES in names
+            else part
+            for part in _current(names)
+        ]
+
+    def new_commit(self, replaces_all: bool = False) -> Part:
+        """A part for a commit with a number that no part has, not even a failed one."""
+        number = 1 + max((part.last for part in _parts_named(self.names(), ".*")), default=0)
+        return Part(0 if replaces_all else number, number)
+
+    def stand_in_for(self, parts: Sequence[Part]) -> Part:
+        """A part for the rows of some consecutive `parts`. Commits that are made while it is being
+        written come after it, so they are not lost."""
+        span = (parts[0].first, parts[-1].last)
+        attempts = [p.attempt for p in _parts_named(self.names(), ".*") if p[:2] == span]
+        return Part(*span, 1 + max(attempts, default=-1))
 
     def publish(self, part: Part) -> None:
         """Make a part count, once all its files are written."""
@@ -59,17 +67,28 @@ class PartFolder(Folder):
         self.create_text(part.name + DONE)
 
     def unused(self) -> list[str]:
-        """The paths of the parts that were superseded or never finished."""
-        parts = self.current()
-        used = {part.name for part in parts}
-        newest = parts[-1].last if parts else 0
+        """The paths of the parts that are superseded, whether or not they were ever finished."""
+        names = self.names()
+        current = _current(names)
         return [
             self.child(part.name)
-            for part in _parts_named(self.names(), "")
-            if part.name not in used and part.last < newest
+            for part in _parts_named(names, "")
+            if any(used.first <= part.first and _rank(used) > _rank(part) for used in current)
         ]
 
 
+def _current(names: Sequence[str]) -> list[Part]:
+    parts: list[Part] = []
+    for part in sorted(_parts_named(names, re.escape(DONE)), key=_rank, reverse=True):
+        if not parts or part.last < parts[-1].first:
+            parts.append(part)
+    return parts[::-1]
+
+
+def _rank(part: Part) -> tuple[int, int, int]:
+    return part.last, -part.first, part.attempt
+
+
 def _parts_named(names: Sequence[str], suffix: str) -> list[Part]:
-    matches = (re.fullmatch(r"(\d{10})-(\d{10})" + suffix, name) for name in names)
-    return [Part(int(match[1]), int(match[2])) for match in matches if match]
+    matches = (re.fullmatch(r"(\d{10})-(\d{10})-(\d+)" + suffix, name) for name in names)
+    return [Part(*map(int, match.groups())) for match in matches if match]

@@ -2,7 +2,7 @@
 
 Every change is one Spark write to a new part of the table's folder; see `parts`. It costs as much
 as the rows that it changes, and readers see all of it or none of it. A table has one writer at a
-time. Finished parts are never removed; see `unused_folders`.
+time, but may be compacted meanwhile. Finished parts are never removed; see `unused_folders`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,21 +44,20 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not change what this DataFrame returns."""
-        return self.history()
+        return self._current(self._folder.current())
 
     def history(self) -> DataFrame:
         """Every row that was added since the table was last replaced or compacted."""
-        parts = self._folder.current()
-        return _without_deletions(_unhidden(self._scan(parts, self.schema), parts))
+        return self._history(self._folder.current())
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number. An empty batch leaves nothing behind."""
         self._limit_parts()
-        return self._commit(rows)
+        return self._commit(rows, self._folder.new_commit(), skip_empty=True)
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's whole content, and return their number."""
-        return self._commit(rows, first=0)
+        return self._commit(rows, self._folder.new_commit(replaces_all=True))
 
     def replace_where(self, condition: str, rows: DataFrame) -> int:
         """Swap the stored rows that meet a SQL condition for those of `rows` that meet it.
@@ -66,22 +65,36 @@ class StoredTable:
         No other row is read or rewritten. Returns the number of rows added.
         """
         self._limit_parts()
-        hides = f"{_COMMIT} < {self._folder.next_commit()} AND ({condition}) IS TRUE"
-        return self._commit(rows.where(condition), hides=hides)
+        part = self._folder.new_commit()
+        hides = f"{_COMMIT} < {part.last} AND ({condition}) IS TRUE"
+        return self._commit(rows.where(condition), part._replace(hides=hides))
 
     def compact(self) -> int:
         """Rewrite the table as a single part, and return its number of rows."""
-        return self.replace(self.read())
+        parts = self._folder.current()
+        if not parts:
+            return 0
+        return self._commit(self._compacted(parts), self._folder.stand_in_for(parts))
 
     def commit_stream(self) -> DataFrame:
         """A stream without rows that has a batch whenever there are new commits."""
         return self.spark.readStream.text(self._folder.child(f"*{DONE}"))
 
     def unused_folders(self) -> list[str]:
-        """Parts that were superseded or never finished. Once no reader has them open, a retention
-        job may remove them and their markers."""
+        """Superseded parts. Once no reader has them open, a retention job may remove them and
+        their markers."""
         return self._folder.unused()
 
+    def _history(self, parts: Sequence[Part]) -> DataFrame:
+        return _without_deletions(_unhidden(self._scan(parts, self.schema), parts))
+
+    def _current(self, parts: Sequence[Part]) -> DataFrame:
+        return self._history(parts)
+
+    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows that `compact` writes in place of `parts`."""
+        return self._current(parts)
+
     def _scan(self, parts: Sequence[Part], schema: StructType, subfolder: str = "") -> DataFrame:
         schema = schema_of(*schema, *_BOOKKEEPING)
         if not parts:
@@ -89,15 +102,12 @@ class StoredTable:
         paths = [self._folder.child(f"{part.name}/{subfolder}") for part in parts]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(self, rows: DataFrame, first: int | None = None, hides: str | None = None) -> int:
-        """Write one part, which supersedes the commits from `first` on, if that is given."""
-        number = self._folder.next_commit()
-        part = Part(number if first is None else first, number, hides)
+    def _commit(self, rows: DataFrame, part: Part, skip_empty: bool = False) -> int:
         is_deletion = _DELETED if _DELETED in rows.columns else "false"
         rows, observation = counted(self._as_stored(rows, part), f"count_if({is_deletion}) AS gone")
         self._write(rows, self._folder.child(part.name))
         written = observation.get
-        if written["rows"] == 0 and first is None and hides is None:
+        if skip_empty and written["rows"] == 0:
             self._folder.discard(part.name)
         else:
             self._folder.publish(part)
@@ -128,11 +138,12 @@ class StoredTable:
             self.compact()
         else:
             packed = parts[start:]
-            self._commit(self._scan(packed, self.schema), packed[0].first, _hidden_by(packed))
+            part = self._folder.stand_in_for(packed)._replace(hides=_hidden_by(packed))
+            self._commit(self._scan(packed, self.schema), part)
 
 
 class KeyedTable(StoredTable):
-    """A stored table in which a row replaces earlier rows with the same key.
+    """A stored table of which `read` gives only the last row of each key.
 
     The rows of any one write must have distinct keys, except that a deletion may be repeated.
     """
@@ -148,10 +159,6 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema, defaults)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._current(self._folder.current(), self.schema)
-
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> int:
         """Insert or overwrite `rows`, and return how many were written.
 
@@ -159,7 +166,10 @@ class KeyedTable(StoredTable):
         """
         return self.append(rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows)
 
-    def _current(self, parts: list[Part], schema: StructType, subfolder: str = "") -> DataFrame:
+    def _current(self, parts: Sequence[Part]) -> DataFrame:
+        return self._latest(parts, self.schema)
+
+    def _latest(self, parts: Sequence[Part], schema: StructType, subfolder: str = "") -> DataFrame:
         """Only the changes are grouped by key. The oldest part, which is the bulk of the table, is
         merely filtered against them, and is not shuffled as long as their keys can be broadcast."""
         oldest, later = (
@@ -188,13 +198,13 @@ class SectionedTable(KeyedTable):
         """The given columns of the current rows of some sections, all as of the same commit."""
         parts = self._folder.current()
         return {
-            name: self._current(parts, schema_of(*(self.schema[c] for c in used)), _subfolder(name))
+            name: self._latest(parts, schema_of(*(self.schema[c] for c in used)), _subfolder(name))
             for name, used in columns.items()
         }
 
     def replace_sections(self, sections: Mapping[str, DataFrame]) -> int:
         """`replace` for rows that are apart already, and so need not be sorted into sections."""
-        part = Part(0, self._folder.next_commit())
+        part = self._folder.new_commit(replaces_all=True)
 
         def write(name: str) -> int:
             named = sections[name].selectExpr(f"'{name}' AS {self.key[0]}", "*")

@@ -29,9 +29,6 @@ class Sink(Protocol):
 class KeyedSink(Source, Protocol):
     """A table with one row per key. Readers see all of a change to it, or none."""
 
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's whole content, and return their number."""
 

@@ -14,7 +14,13 @@ from freshjoin.plans.replica import Replica
 from freshjoin.plans.view_maintenance import drain, process_events, start_from
 from freshjoin.runtime import Scratch
 from freshjoin.sources.tables import KeyedSink, Sink, TableSet
-from freshjoin.streaming.runner import LISTEN_INTERVAL, SYNC_INTERVAL, repeat, start_batches
+from freshjoin.streaming.runner import (
+    LISTEN_INTERVAL,
+    SYNC_INTERVAL,
+    has_started,
+    repeat,
+    start_batches,
+)
 
 
 def listen(
@@ -77,7 +83,8 @@ def follow_write_stream(
     then on the target equals a rebuild after every batch: a row appears when its last missing
     ancestor arrives, and goes when it stops joining. Deletes in the stream are ignored.
     """
-    start_from(snapshot, replica, target, utc_now())
+    if not has_started(replica.spark, checkpoint):
+        start_from(snapshot, replica, target, utc_now())
 
     def handle(batch: DataFrame, _number: int) -> None:
         with Scratch(replica.spark) as scratch:

@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from freshjoin.sources.folder import Folder
+
 DRAIN = None
 """In place of an interval: process what has arrived so far, then stop."""
 
@@ -13,6 +15,11 @@ SYNC_INTERVAL = timedelta(seconds=30)
 LISTEN_INTERVAL = timedelta(seconds=10)
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream was ever started with this checkpoint."""
+    return bool(Folder(spark, checkpoint).names())
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -35,6 +42,6 @@ def start_batches(
 def repeat(
     spark: SparkSession, job: Callable[[], object], checkpoint: str, interval: timedelta
 ) -> StreamingQuery:
-    """Run a batch job at once and then every `interval`, to be watched and stopped like a stream."""
+    """Run a batch job at once and then every `interval`. It is watched and stopped as a stream."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_batches(ticks, lambda _batch, _number: job(), checkpoint, interval)

@@ -11,7 +11,8 @@ from freshjoin.models import SHOP
 from freshjoin.models.changes import INSERT, UPDATE
 from freshjoin.models.columns import INSTANT, LONG, TEXT, required, schema_of
 from freshjoin.operators.narrowing import narrow_ancestors
-from freshjoin.plans.sales import SalesTotals, sales
+from freshjoin.plans.sales_totals import SalesTotals
+from freshjoin.reports.sales import sales
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import KeyedTable
 from freshjoin.sources.tables import TableSet

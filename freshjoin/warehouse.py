@@ -13,7 +13,7 @@ from freshjoin.plans.change_queue import ACKNOWLEDGEMENT_SCHEMA, StoredQueue, Tr
 from freshjoin.plans.checked_load import REFUSED_WRITE_SCHEMA
 from freshjoin.plans.order_sync import SyncState
 from freshjoin.plans.replica import Replica
-from freshjoin.plans.sales import BY_CITY_AND_CATEGORY, BY_HOUR_AND_CATEGORY, SalesTotals
+from freshjoin.plans.sales_totals import BY_CITY_AND_CATEGORY, BY_HOUR_AND_CATEGORY, SalesTotals
 from freshjoin.plans.strict_target import REFUSED_LINE_SCHEMA
 from freshjoin.runtime import shared_folder, unique_name
 from freshjoin.sources.folder import Folder
@@ -60,13 +60,14 @@ class Warehouse:
         return AnalyticsTable(self.spark, self.path(SHOP.joined_name))
 
     def view(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark, self.path(CHAIN.joined_name), CHAIN.joined_schema, [CHAIN.joined_key]
-        )
+        return self.joined(CHAIN)
 
     def joined(self, model: Model) -> KeyedTable:
-        """The model's wide table: the analytics table or the view."""
-        return self.analytics() if model is SHOP else self.view()
+        """The model's wide table."""
+        if model is SHOP:
+            return self.analytics()
+        path = self.path(model.joined_name)
+        return KeyedTable(self.spark, path, model.joined_schema, [model.joined_key])
 
     def sync_state(self) -> SyncState:
         return SyncState(self.spark, self.path("order_sync_runs"))

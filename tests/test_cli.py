@@ -58,8 +58,8 @@ def test_writes_from_checking_to_their_events(spark, warehouse, run, tmp_path):
 
 def test_sync_from_one_database_to_another(spark, run, tmp_path):
     shop, analytics = Database.embedded(spark), Database.embedded(spark)
-    renaming = ("--table-name", "shop_orders=purchases")
-    run("load-database", "shop", shop.url, "--source", small_inputs(spark, tmp_path).path, *renaming)
+    inputs, renaming = small_inputs(spark, tmp_path), ("--table-name", "shop_orders=purchases")
+    run("load-database", "shop", shop.url, "--source", inputs.path, *renaming)
     run("sync", "--source", shop.url, "--target", analytics.url, *renaming)
     assert shop.figures("SELECT COUNT(*) FROM purchases") == [(5,)]
     assert analytics.figures(f"SELECT COUNT(*) FROM {SHOP.joined_name}") == [(6,)]

@@ -6,9 +6,9 @@ from freshjoin.models import CHAIN, SHOP
 from freshjoin.operators.writes import stack
 from freshjoin.plans import edits, seed
 from freshjoin.plans.checked_load import load_checked
-from freshjoin.plans.checks import missing_parents
 from freshjoin.plans.joined import rebuild
 from freshjoin.plans.view_maintenance import follow_writes_and_deletes
+from freshjoin.reports.checks import missing_parents
 from freshjoin.warehouse import Warehouse
 from tests.small_tables import RUN_1, RUN_2, T0, chain_write, shop_write, small_inputs
 from tests.support import Crash, crash, frame, rows_of, values_of
@@ -82,16 +82,18 @@ def test_checked_load_applies_accepted_writes_and_quarantines_whole_ones(warehou
     assert quarantined == [(*write[:-1], "missing_parent") for write in refused]
 
 
-def test_keyless_inserts_are_stored_whole_above_all_known_ids(shop):
+def test_keyless_inserts_are_stored_whole_and_once_above_all_known_ids(shop):
     writes = log_for(
         shop,
         shop_write(7, "customers", "INSERT", None, name="Di", city="Bern", updated_at=T0),
         shop_write(3, "customers", "INSERT", None, name="Cy"),
         shop_write(9, "customers", "DELETE", 10),
     )
-    edits.insert_with_new_ids(shop, writes, RUN_1)
-    added = shop.read()["customers"].where("id > 2")
-    assert rows_of(added) == [(11, "Cy", None, RUN_1), (12, "Di", "Bern", T0)]
+    for run_at in (RUN_1, RUN_2):
+        assigned = edits.insert_with_new_ids(shop, writes, run_at)
+        assert rows_of(assigned, "write_id", "new_id") == [(3, 11), (7, 12)]
+        added = shop.read()["customers"].where("id > 2")
+        assert rows_of(added) == [(11, "Cy", None, RUN_1), (12, "Di", "Bern", T0)]
 
 
 def test_delete_goes_through_only_once_nothing_refers_to_the_row(shop):

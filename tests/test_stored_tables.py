@@ -47,7 +47,27 @@ def test_changes_leave_existing_files_and_open_readers_alone(table, rows, tmp_pa
     assert rows_of(earlier) == [(1, "a")]
     assert rows_of(table.history()) == [(1, "b")]
     unused = [Path(folder).name for folder in table.unused_folders()]
-    assert unused == ["0000000000-0000000001", "0000000002-0000000002"]
+    assert unused == ["0000000000-0000000001-0", "0000000002-0000000002-0"]
+
+
+@pytest.mark.parametrize("slower", ["append", "compaction"])
+def test_compaction_beside_a_writer_loses_and_doubles_nothing(spark, rows, tmp_path, slower):
+    writer, janitor = (StoredTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for number in (1, 2):
+        writer.append(rows((number, "early")))
+    jobs = [(writer, lambda: writer.append(rows((3, "late")))), (janitor, janitor.compact)]
+    (slow_table, slow_job), (_, quick_job) = jobs if slower == "append" else jobs[::-1]
+    write = slow_table._write
+
+    def write_and_be_overtaken(batch, path):
+        write(batch, path)
+        quick_job()
+        assert path not in janitor.unused_folders()
+
+    slow_table._write = write_and_be_overtaken
+    slow_job()
+    assert rows_of(writer.read()) == [(1, "early"), (2, "early"), (3, "late")]
+    assert len(janitor.unused_folders()) == 2
 
 
 def test_failed_write_is_invisible_and_does_not_block_the_next(table, rows):
