@@ -24,27 +24,24 @@ def cascade(model: Model, frames: Frames, deletes: DataFrame, scratch: Scratch)
         lowest `first_write_id` of the deletes that reach it.
     """
     removed: Frames = {}
-    as_parents: Frames = {}
+    # A part of a small table is small; a part of a large one has to be written out and measured.
+    are_small = all(map(fits_broadcast, frames.values()))
     for table in model.tables:
-        keys = table.foreign_keys if model.deletes_cascade else ()
         causes = {"id": for_table(deletes, table.name)}
-        causes |= {key.column: as_parents[key.parent] for key in keys}
+        for key in table.foreign_keys if model.deletes_cascade else ():
+            parents = removed[key.parent]
+            causes[key.column] = F.broadcast(parents) if are_small else parents
         marks = {
             column: rows.selectExpr(f"id AS {column}", f"first_write_id AS by_{column}")
             for column, rows in causes.items()
         }
-        rows = frames[table.name].selectExpr(*marks)
         earliest = F.array_min(F.array(*(f"by_{column}" for column in marks)))
         reached = (
-            rows_with_any_key(rows, marks, scratch)
+            rows_with_any_key(frames[table.name].selectExpr(*marks), marks, scratch)
             .withColumn("first_write_id", earliest)
             .selectExpr("id", "by_id IS NOT NULL AS is_direct", "first_write_id")
         )
-        # A part of a small table is small; a part of a large one has to be measured.
-        if fits_broadcast(rows):
-            removed[table.name], as_parents[table.name] = reached, F.broadcast(reached)
-        else:
-            removed[table.name] = as_parents[table.name] = scratch.gather(reached)
+        removed[table.name] = reached if are_small else scratch.gather(reached)
     return union_labelled(removed, "source_table")
 
 

@@ -1,5 +1,6 @@
 """Many-to-one joins that hold up when one parent has a large share of all children."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,14 @@ from freshjoin.sizes import fits_broadcast, parallelism
 MIN_HOT_SHARE = 0.001
 """Keys with a smaller share of the rows are left to Spark's adaptive skew join."""
 
+PIECES_PER_TASK = 16
+"""Hot keys are cut this much finer than a task's load, because pieces go to tasks at random."""
+
 _Key = tuple[str, ...]
-_SLOT = "_slot"
+_HotKeys = dict[int, list[int]]
+"""The hashes of hot key values, by the number of pieces that their children are cut into."""
+
+_ROW_HASH = "_row_hash"
 _SALT = "_salt"
 
 
@@ -25,7 +32,7 @@ def join_parents(
     """Join `children` to one or more parent tables.
 
     A parent table of broadcast size is broadcast. Any other is joined by a shuffle, in which the
-    children of hot keys, null included, are spread over all tasks. Finding those keys takes one
+    children of hot keys, null included, are spread over many tasks. Finding those keys takes one
     extra pass over the key columns of `children`, which should therefore be cheap to read.
 
     Args:
@@ -40,40 +47,39 @@ def join_parents(
         return children
 
     large = [key for key, rows in links.items() if not fits_broadcast(rows)]
-    tasks = parallelism(children.sparkSession)
-    hot = _hot_hashes(children, [key for key in large if row_id not in key], tasks)
-
-    # Several slots per task even out the collisions of hashing slots to tasks.
-    slots = 4 * tasks
-    joined = children.withColumn(_SLOT, F.pmod(F.hash(row_id), F.lit(slots)))
+    hot = _hot_keys(children, [key for key in large if row_id not in key])
+    joined = children.withColumn(_ROW_HASH, F.xxhash64(row_id))
     # Broadcast joins come last, so that their columns are not dragged through the shuffles.
     for key, rows in sorted(links.items(), key=lambda link: link[0] not in large):
         if key in hot:
-            joined = _salted_join(joined, rows, key, how, hot[key], slots)
+            joined = _salted_join(joined, rows, key, how, hot[key])
         else:
             joined = joined.join(rows if key in large else F.broadcast(rows), list(key), how)
-    return joined.drop(_SLOT)
+    return joined.drop(_ROW_HASH)
 
 
-def _hot_hashes(children: DataFrame, keys: Sequence[_Key], tasks: int) -> dict[_Key, list[int]]:
-    """Hashes of the key values that alone would fill half a task; at most 2,000 for each key."""
-    hot: dict[_Key, list[int]] = {}
+def _hot_keys(children: DataFrame, keys: Sequence[_Key]) -> dict[_Key, _HotKeys]:
+    """The values that alone would fill half a task; at most 2,000 for each key."""
+    hot: dict[_Key, _HotKeys] = {}
     if keys:
+        tasks = parallelism(children.sparkSession)
         named = {",".join(key): key for key in keys}
         hashes = {name: F.xxhash64(*key) for name, key in named.items()}
         for row in frequent_values(children, hashes, max(MIN_HOT_SHARE, 0.5 / tasks)).collect():
-            hot.setdefault(named[row.column_name], []).append(row.value)
+            needed = PIECES_PER_TASK * tasks * row.approx_rows / row.total_rows
+            # Powers of two leave only a few sets that each row must be looked up in.
+            pieces = 2 ** math.ceil(math.log2(needed))
+            hot.setdefault(named[row.column_name], {}).setdefault(pieces, []).append(row.value)
     return hot
 
 
 def _salted_join(
-    children: DataFrame, parents: DataFrame, key: _Key, how: str, hot: list[int], slots: int
+    children: DataFrame, parents: DataFrame, key: _Key, how: str, hot: _HotKeys
 ) -> DataFrame:
-    """Copy each hot parent to every slot, and send each of its children to one of the copies."""
+    """Copy each hot parent once per piece, and send each of its children to one of the copies."""
     # Equal values hash equally only if they have the same type.
-    typed_key = [F.col(name).try_cast(children.schema[name].dataType) for name in key]
-    is_hot = F.xxhash64(*typed_key).isin(hot)
-    salted = children.withColumn(_SALT, F.when(is_hot, F.col(_SLOT)).otherwise(0))
-    last_copy = F.when(is_hot, slots - 1).otherwise(0)
-    copies = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_copy)))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(children.schema[name].dataType) for name in key))
+    pieces = F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hot.items()), F.lit(1))
+    salted = children.withColumn(_SALT, F.pmod(_ROW_HASH, pieces).cast("int"))
+    copies = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*key, _SALT], how).drop(_SALT)

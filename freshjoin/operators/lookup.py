@@ -1,8 +1,8 @@
 """Pick rows out of a table by sets of keys, which are usually small but can be of any size.
 
 Spark cannot tell how many keys a filter or a join will yield, so it would shuffle the whole table.
-Here keys that might be many are written out first. Then few keys are broadcast, and also become a
-condition that lets a scan skip files or a database use an index. Many keys get a salted join.
+Here the keys for a large table are written out first. Then few keys are broadcast, and also become
+a condition that lets a scan skip files or a database use an index. Many keys get a salted join.
 """
 
 import operator
@@ -48,12 +48,14 @@ def _restrict_scan(
     """`table` without rows that surely do not match, and the key sets with their sizes known."""
     if fits_broadcast(table):
         return table, key_sets
-    unsure = [column for column, keys in key_sets.items() if not fits_broadcast(keys)]
-    written = concurrently(table.sparkSession, lambda c: scratch.gather(key_sets[c]), unsure)
-    measured = {**key_sets, **written}
-    if all(map(fits_broadcast, written.values())):
-        conditions = concurrently(table.sparkSession, lambda c: _covering(c, measured[c]), measured)
-        table = table.where(reduce(operator.or_, [*conditions.values(), *also]))
+    spark = table.sparkSession
+    measured = concurrently(spark, lambda column: scratch.gather(key_sets[column]), key_sets)
+    if all(map(fits_broadcast, measured.values())):
+        rough = concurrently(spark, lambda column: _covering(column, measured[column]), measured)
+        # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
+        exact = [F.col(column).isin(keys.select(column)) for column, keys in measured.items()]
+        for conditions in (rough.values(), exact):
+            table = table.where(reduce(operator.or_, [*conditions, *also]))
     return table, measured
 
 

@@ -40,6 +40,10 @@ class ChangeQueue(ABC):
         """The events that are still to be processed."""
         return pending(self.read())
 
+    def is_drained(self) -> bool:
+        """Whether no event is pending."""
+        return self.pending().isEmpty()
+
     def next_batch(self, size: int) -> DataFrame:
         """The `size` pending events with the lowest ids, or all if there are fewer."""
         if size < 1:
@@ -97,17 +101,35 @@ class TrackedQueue(ChangeQueue):
 
 
 class StoredQueue(TrackedQueue):
-    """A queue whose events this library keeps itself, so that jobs can also add to it."""
+    """A queue whose events this library keeps itself, so that jobs can also add to it.
+
+    Here no event turns up below the highest id. So once the queue was seen drained, its history can
+    be skipped, and a job that keeps running pays only for the events since.
+    """
 
     events: StoredTable
 
+    def __init__(self, events: StoredTable, acknowledgements: StoredTable):
+        super().__init__(events, acknowledgements)
+        self._drained_through: int | None = None
+
+    def pending(self) -> DataFrame:
+        return self.pending_among(self._recent_events())
+
+    def is_drained(self) -> bool:
+        events = self._recent_events()
+        if not self.pending_among(events).isEmpty():
+            return False
+        (self._drained_through,) = events.agg(F.max("id")).first()
+        return True
+
     def publish(self, changes: DataFrame) -> range:
         """Append pending events after the highest id, and return the ids that they got.
 
         `changes` has `source_table`, `pk_id`, `op`, `created_at`, and a `position` that counts
         from 1 without gaps.
         """
-        highest = extents({"events": self.events.read()})["events"].highest_id
+        highest = extents({"events": self._recent_events()})["events"].highest_id
         numbered = changes.withColumns(
             {
                 "id": F.col("position") + highest,
@@ -123,3 +145,7 @@ class StoredQueue(TrackedQueue):
         kept = self.events.replace(self.read())
         self._acknowledgements.replace(self._acknowledgements.read().limit(0))
         return kept
+
+    def _recent_events(self) -> DataFrame:
+        events, start = self.events.read(), self._drained_through
+        return events if start is None else events.where(F.col("id") >= start)

@@ -7,6 +7,7 @@ and the row's id, so the rows are the same however the work is split.
 from datetime import datetime
 from decimal import Decimal
 from itertools import accumulate
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ PRICES = (Decimal("10.00"), Decimal("500.00"))
 # Words that invented names are put together from.
 _GIVEN_NAMES = """Ada Amir Bea Bruno Chen Clara Dara Diego Elif Emil Farah Finn Greta Hana Ines Ivo
     Jonas Kai Lena Malik Mira Nico Noor Olga Pavel Priya Rosa Sami Tariq Una Vera Yusuf""".split()
+_INITIALS = [f"{letter}." for letter in ascii_uppercase]
 _NAME_STARTS = """Alder Ash Birch Black Bram Cole Crane Dun Elm Fair Fen Glen Haw Hazel Kings Lark
     Lind Marsh Moor North Oak Pen Raven Red Rook Sand Stone Thorn Vale West Whit Wren""".split()
 _FAMILY_ENDS = "by croft dale field hart land ley man more ridge smith son well wick wood".split()
@@ -65,10 +67,10 @@ def seed_dimensions(
     def compound(name: str, endings: list[str]) -> Column:
         return F.concat(draw.choice(name, _NAME_STARTS), draw.choice(f"{name} ending", endings))
 
-    given_name = draw.choice("given name", _GIVEN_NAMES)
+    given_names = (draw.choice("given name", _GIVEN_NAMES), draw.choice("initial", _INITIALS))
     values = {
         "customers": {
-            "name": F.concat_ws(" ", given_name, compound("family name", _FAMILY_ENDS)),
+            "name": F.concat_ws(" ", *given_names, compound("family name", _FAMILY_ENDS)),
             "city": compound("city", _CITY_ENDS),
         },
         "products": {
