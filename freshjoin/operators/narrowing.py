@@ -11,7 +11,7 @@ from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
 from freshjoin.runtime import Scratch
 from freshjoin.sizes import broadcast_limit, parallelism, size_in_bytes
 
-SMALL_CHANGE_SHARE = 0.01
+SMALL_CHANGE_SHARE = 0.001
 """A larger change, against the size of the leaf table, reaches too many rows to be followed."""
 
 FEW_CHILDREN_SHARE = 0.25
