@@ -24,7 +24,7 @@ MAX_RANGES = 20_000
 MAX_TOP_ROWS = 10_000
 """Up to this many first rows are found by a top-k, which ends in a single task."""
 
-_RANGE = "_range"
+RANGE = "_range"
 
 
 class Extent(NamedTuple):
@@ -37,14 +37,14 @@ def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add a column for each of the integer `amounts`: its sum up to and including the row."""
-    ranged, count = _cut_into_ranges(rows, order[0])
+    ranged, count = cut_into_ranges(rows, order[0])
     sums = _per_range(ranged, count, {name: F.sum(amount) for name, amount in amounts.items()})
-    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {}
     for name, amount in amounts.items():
         before = accumulate((total or 0 for total in sums[name][:-1]), initial=0)
         totals[name] = _by_range(list(before)) + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-    return ranged.withColumns(totals).drop(_RANGE)
+    return ranged.withColumns(totals).drop(RANGE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -54,14 +54,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
 
 def min_of_later_rows(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
     """Add the column `name`: the lowest integer `value` after the row, null if there is none."""
-    ranged, count = _cut_into_ranges(rows, order)
+    ranged, count = cut_into_ranges(rows, order)
     lowest = _per_range(ranged, count, {name: F.min(value)})[name]
     beyond = list(accumulate([None, *reversed(lowest[1:])], _lower))[::-1]
     later = (
-        Window.partitionBy(_RANGE).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(RANGE).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
     )
     in_and_beyond_range = F.least(F.min(value).over(later), _by_range(beyond))
-    return ranged.withColumn(name, in_and_beyond_range).drop(_RANGE)
+    return ranged.withColumn(name, in_and_beyond_range).drop(RANGE)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -81,13 +81,15 @@ def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
     return {name: found.get(name, Extent(0, 0)) for name in tables}
 
 
-def _cut_into_ranges(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """`rows` with the number of their range, and how many ranges there are."""
-    wanted = min(4 * parallelism(rows.sparkSession), MAX_RANGES)
+def cut_into_ranges(
+    rows: DataFrame, column: str, wanted: int | None = None
+) -> tuple[DataFrame, int]:
+    """`rows` with the number of their range in the column `RANGE`, and how many ranges there are."""
+    wanted = wanted or min(4 * parallelism(rows.sparkSession), MAX_RANGES)
     quantiles = rows.approxQuantile(column, [i / wanted for i in range(1, wanted)], 0.25 / wanted)
     splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE).transform(rows)
-    return ranged.withColumn(_RANGE, F.col(_RANGE).cast("int")), len(splits) - 1
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(rows)
+    return ranged.withColumn(RANGE, F.col(RANGE).cast("int")), len(splits) - 1
 
 
 def _per_range(
@@ -96,16 +98,16 @@ def _per_range(
     """Each aggregate's value for every range; `None` for an empty one."""
     values: dict[str, list[int | None]] = {name: [None] * count for name in aggregates}
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    for row in ranged.groupBy(_RANGE).agg(*named).collect():
+    for row in ranged.groupBy(RANGE).agg(*named).collect():
         for name in aggregates:
-            values[name][row[_RANGE]] = row[name]
+            values[name][row[RANGE]] = row[name]
     return values
 
 
 def _by_range(values: Sequence[int | None]) -> Column:
     """The entry of `values` for the row's range."""
     entries = ", ".join("bigint(NULL)" if value is None else f"{value:d}L" for value in values)
-    return F.expr(f"array({entries})[{_RANGE}]")
+    return F.expr(f"array({entries})[{RANGE}]")
 
 
 def _lower(left: int | None, right: int | None) -> int | None:

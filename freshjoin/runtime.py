@@ -44,13 +44,18 @@ def unique_name(label: str) -> str:
     return f"freshjoin_{label}_{uuid4().hex}"
 
 
+def result_path(spark: SparkSession) -> str:
+    """A new place in the shared folder, for files that a result that is handed out builds on."""
+    return f"{Folder(spark, shared_folder(spark)).uri()}/{unique_name('result')}"
+
+
 def written_out(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into a table in the shared folder, and return the written rows.
 
     Unlike a table in a `Scratch`, it stays, so that a result that is handed out can build on it.
     """
     spark = frame.sparkSession
-    return _write_and_read(spark, frame, f"{shared_folder(spark)}/{unique_name('result')}")
+    return _write_and_read(spark, frame, result_path(spark))
 
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
@@ -76,10 +81,13 @@ class Scratch:
     def __exit__(self, *_error) -> None:
         self._shared.discard(self._name)
 
+    def new_path(self) -> str:
+        """A place for a table that the job writes itself."""
+        return f"{self._shared.uri()}/{self._name}/{uuid4().hex}"
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write `frame` and return the written rows."""
-        path = self._shared.child(f"{self._name}/{uuid4().hex}")
-        return _write_and_read(self._spark, frame, path)
+        return _write_and_read(self._spark, frame, self.new_path())
 
     def gather(self, frame: DataFrame) -> DataFrame:
         """`keep` for rows picked from a large table, which would leave a tiny file per task."""

@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path in full, with its file system, so that it means the same to every reader."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
@@ -48,6 +52,9 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str = "") -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         final = self._to_path(self.child(name))
         if self._files.exists(final):
@@ -55,7 +62,7 @@ class Folder:
         draft = self._to_path(final.getParent(), f".draft.{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, final):
