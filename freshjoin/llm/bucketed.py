@@ -1,0 +1,50 @@
+"""Parquet folders that are bucketed by one column, so that joins on it do not shuffle them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from freshjoin.runtime import unique_name
+
+
+@dataclass(frozen=True)
+class BucketedFolder:
+    """A folder of files that each hold one bucket of `column`, sorted by it.
+
+    Spark knows about buckets only through its catalog. The folder is entered there for the moment
+    of each call, so it needs no lasting metastore and leaves nothing in one.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    column: str
+    buckets: int
+
+    def append(self, rows: DataFrame, **options: str) -> None:
+        """Add `rows`. Each task writes a file for every bucket that it has rows of."""
+        with self._in_catalog() as table:
+            writer = rows.write.format("parquet").mode("append").options(**options)
+            writer.bucketBy(self.buckets, self.column).sortBy(self.column).saveAsTable(table)
+
+    def read(self) -> DataFrame:
+        """The rows that are there now."""
+        with self._in_catalog() as table:
+            return self.spark.table(table)
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        table = unique_name("bucketed")
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"""CREATE TABLE {table} ({self.schema}) USING parquet
+            CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.buckets} BUCKETS
+            LOCATION '{location}'"""
+        )
+        try:
+            yield table
+        finally:
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {table}")
