@@ -1,12 +1,9 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from freshjoin.session import session_builder
 from freshjoin.warehouse import Warehouse
 from tests import awkward_tables
-from tests.support import Dataset, write_tables
+from tests.support import Dataset, shared_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +46,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def given(spark):
     """The smallest set of the shared test tables."""
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Dataset(spark, shared_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
