@@ -1,12 +1,12 @@
 """Forecast the hourly load on the change queue.
 
 The model is `level(hour) * factor(hour of the day) * factor(day of the week)`. It has few enough
-parameters to be learnt from a quiet queue, and each of them is a plain average.
+parameters to be learnt from a quiet queue, and is fitted on every hour since the first event.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.conditions import or_zero
@@ -14,11 +14,9 @@ from freshjoin.functions.time import SECONDS_PER_HOUR, hour_number, start_of_hou
 from freshjoin.runtime import written_out
 
 HOURS_PER_WEEK = 7 * 24
-HISTORY_WEEKS = 12
-"""Older traffic says little about the weeks ahead."""
 
-MIN_TREND_WEEKS = 4
-"""With less history, growth cannot be told from the weekly rhythm and the level stays flat."""
+GROWTH_DAMPING = 0.5
+"""Draws the growth towards none: by half with two weeks of history, and by 3% with six."""
 
 BURST_QUANTILE = 0.99
 """Hours count as at most this busy, so that a bulk load is not mistaken for a rhythm."""
@@ -46,27 +44,33 @@ def forecast_hourly_events(events: DataFrame, start: datetime, hours: int) -> Da
         .agg(F.coalesce(F.min("hour"), F.lit(first)), F.percentile("events", BURST_QUANTILE))
         .first()
     )
-    span = min(first - earliest, HISTORY_WEEKS * HOURS_PER_WEEK)
-    if span >= HOURS_PER_WEEK:
-        # Whole weeks weigh every hour of the day and every day of the week equally.
-        span -= span % HOURS_PER_WEEK
-    history = series(first - span, first).withColumn("events", F.least("events", F.lit(ceiling)))
-    # Growth is measured from week to week; by the hour, a quiet weekend would look like a decline.
-    week = F.floor((F.col("hour") - first) / HOURS_PER_WEEK)
-    mean, per_week = history.agg(F.avg("events"), F.regr_slope("events", week)).first()
+    history = series(earliest, first).withColumn("events", F.least("events", F.lit(ceiling)))
+    # Each hour of the week is compared only with itself. Otherwise a quiet weekend at the end of
+    # the history would look like a decline.
+    week = history.groupBy(*_SEASONS).agg(
+        F.avg("events").alias("events"),
+        F.regr_sxy("events", "hour").alias("covariation"),
+        F.regr_sxx("events", "hour").alias("variation"),
+    )
+    slope = F.sum("covariation") / (F.sum("variation") + GROWTH_DAMPING * HOURS_PER_WEEK**3)
+    mean, growth = week.agg(F.avg("events"), slope).first()
 
     forecast = series(first, first + hours)
     predicted = F.lit(0.0)
     if mean:
-        growth = per_week / HOURS_PER_WEEK if span >= MIN_TREND_WEEKS * HOURS_PER_WEEK else 0.0
-        middle = first - (span + 1) / 2
-        predicted = F.greatest(mean + growth * (F.col("hour") - middle), predicted)
+        predicted = mean * _grown(growth / mean * (F.col("hour") - (earliest + first - 1) / 2))
         for season in _SEASONS:
             factor = (F.avg("events") / mean).alias(f"{season}_factor")
-            forecast = forecast.join(history.groupBy(season).agg(factor), season, "left")
+            forecast = forecast.join(week.groupBy(season).agg(factor), season, "left")
             predicted *= F.coalesce(f"{season}_factor", F.lit(1.0))
     return forecast.select(
         start_of_hour(F.col("hour")).alias("hour_start"),
-        predicted.alias("predicted_events"),
+        # Sums of doubles depend on the order in which tasks end; their last digits must not show.
+        F.round(predicted, 6).alias("predicted_events"),
         F.col("events").alias("actual_events"),
     )
+
+
+def _grown(change: Column) -> Column:
+    """The factor for a relative change: growth goes on in a straight line, and decline fades out."""
+    return F.when(change > 0, 1 + change).otherwise(F.exp(change))

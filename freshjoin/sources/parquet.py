@@ -11,6 +11,9 @@ from freshjoin.runtime import concurrently
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.tables import SeparateTables, conform
 
+_ANY_AGE = "3650000d"
+"""By default a stream silently skips a file that is a week older than the newest one it has seen."""
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -29,7 +32,7 @@ class ParquetTable:
         location = Folder(self.spark, self.path)
         if any(not name.startswith((".", "_")) for name in location.names()):
             self.read()
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not location.is_file():
