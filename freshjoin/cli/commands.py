@@ -31,18 +31,23 @@ from freshjoin.plans import (
     analytics,
     capture,
     checked_load,
+    edits,
     joined,
     live_sync,
     order_sync,
     samples,
     seed,
+    subtrees,
     view_maintenance,
 )
 from freshjoin.plans.change_queue import StoredQueue
+from freshjoin.plans.in_catalog import CHAIN_TABLES, CatalogChain
 from freshjoin.plans.strict_target import StrictTarget
 from freshjoin.reports import checks
+from freshjoin.runtime import leftovers
 from freshjoin.sources.catalog import CatalogDatabase
 from freshjoin.sources.database import ROWS_PER_BATCH
+from freshjoin.sources.database_schema import DatabaseSchema
 from freshjoin.sources.parquet import ParquetFolder, ParquetTable
 from freshjoin.streaming import intake, maintenance
 from freshjoin.streaming.runner import DRAIN, LISTEN_INTERVAL, SYNC_INTERVAL
@@ -129,7 +134,7 @@ def repair(places: Places, args: Namespace) -> object:
     TARGET,
     EVENTS,
     RUN_AT,
-    argument("--batch-size", "default: the whole backlog at once", type=int),
+    argument("--batch-size", type=int, default=view_maintenance.DRAIN_BATCH_SIZE),
 )
 def drain(places: Places, args: Namespace) -> object:
     """Process the pending change events, and stop."""
@@ -187,12 +192,38 @@ def copy(places: Places, _args: Namespace) -> object:
 
 @command(WRITES, WAREHOUSE)
 def load_checked(places: Places, _args: Namespace) -> object:
-    """Apply writes to the warehouse's chain, and quarantine those that break a constraint."""
-    chain, quarantine = places.warehouse.replica(CHAIN), places.warehouse.refused_writes()
-    judged = checked_load.load_checked(chain, places.writes(CHAIN).read(), quarantine)
+    """Apply writes to the warehouse's chain and queue their events; quarantine invalid ones."""
+    warehouse, writes = places.warehouse, places.writes(CHAIN).read()
+    outputs = (warehouse.refused_writes(), warehouse.queue())
+    judged = checked_load.load_checked(warehouse.replica(CHAIN), writes, *outputs)
     return judged.groupBy("verdict").count()
 
 
+@command(WRITES, WAREHOUSE, TARGET, TABLE_NAME, RUN_AT)
+def ingest(places: Places, args: Namespace) -> object:
+    """Take unchecked chain writes to the view: validate, apply, queue their events and drain."""
+    warehouse = places.warehouse
+    job = (warehouse.replica(CHAIN), places.target(CHAIN), warehouse.queue())
+    writes = places.writes(CHAIN).read()
+    return view_maintenance.ingest(*job, warehouse.refused_writes(), writes, args.run_at)
+
+
+@command(WRITES, WAREHOUSE, RUN_AT)
+def insert_subtrees(places: Places, args: Namespace) -> object:
+    """Add the inserts of a log to the warehouse's chain under new ids, and queue their events."""
+    chain, queue = places.warehouse.replica(CHAIN), places.warehouse.queue()
+    return subtrees.insert_subtrees(chain, places.writes(CHAIN).read(), queue, args.run_at)
+
+
+@command(WRITES, WAREHOUSE, RUN_AT, argument("--catalog", "edit this database's chain instead"))
+def update_texts(places: Places, args: Namespace) -> object:
+    """Set the texts of stored chain rows from the updates of a log, and queue their events."""
+    warehouse, writes = places.warehouse, places.writes(CHAIN).read()
+    if args.catalog:
+        return CatalogChain(places.spark, args.catalog).update_texts(writes, args.run_at)
+    return edits.update_texts(warehouse.replica(CHAIN), writes, args.run_at, warehouse.queue())
+
+
 @command(WRITES, WAREHOUSE)
 def capture_writes(places: Places, _args: Namespace) -> object:
     """Queue an event for each insert and update in a chain write log."""
@@ -243,10 +274,11 @@ def compact(places: Places, args: Namespace) -> object:
     return _STORED_TABLES[args.table](places.warehouse).compact()
 
 
-@command(WAREHOUSE)
-def list_unused(places: Places, _args: Namespace) -> object:
-    """List the folders that no table needs any more, for a retention job. Removes nothing."""
-    return "\n".join(places.warehouse.unused_folders())
+@command(WAREHOUSE, argument("--days", "longer than any run lasts", type=float, default=30))
+def list_unused(places: Places, args: Namespace) -> object:
+    """List superseded parts, and what runs left in the shared folder DAYS ago. Removes nothing."""
+    left = leftovers(places.spark, timedelta(days=args.days))
+    return "\n".join(places.warehouse.unused_folders() + left)
 
 
 @command(WAREHOUSE, RUN_AT, SEED, argument("--rows", type=int, default=seed.SHOP_ROWS))
@@ -269,13 +301,6 @@ def seed_chain(places: Places, args: Namespace) -> object:
     return seed.seed_chain(*tables, args.run_at, args.roots, args.children_per_root)
 
 
-@command(WAREHOUSE, RUN_AT, SEED, argument("--rows", type=int, default=seed.UPDATED_ROWS))
-def seed_updates(places: Places, args: Namespace) -> object:
-    """Relabel random rows of the warehouse's chain, and queue their events."""
-    tables = (places.warehouse.replica(CHAIN), places.warehouse.queue())
-    return seed.seed_updates(*tables, args.run_at, args.seed, args.rows)
-
-
 @command(
     argument("folder", "new folder for the five tables"),
     *_FROM_SOURCE,
@@ -289,11 +314,16 @@ def sample_chain(places: Places, args: Namespace) -> None:
     ParquetFolder(places.spark, args.folder).create(CHAIN, sample)
 
 
-@command(CATALOG, argument("location", "folder for the database's tables"))
+@command(
+    CATALOG,
+    argument("location", "folder for the database's tables"),
+    argument("--editable-chain", "let jobs change the chain and its queue", action="store_true"),
+)
 def create_tables(places: Places, args: Namespace) -> object:
-    """Create a catalog database with all tables, leaving existing ones alone."""
+    """Create a catalog database with all tables and views, leaving existing ones alone."""
     database = CatalogDatabase(places.spark, args.database)
-    database.create_tables(args.location)
+    database.create_tables(args.location, editable=CHAIN_TABLES if args.editable_chain else ())
+    database.create_current_lines()
     return database.describe()
 
 
@@ -310,3 +340,17 @@ def load_database(places: Places, args: Namespace) -> object:
     """Bulk-load the rows of a model's tables that a relational database does not have yet."""
     frames = places.source(places.model).read()
     return places.database(args.url).load(places.model, frames, args.batch_size)
+
+
+@command(MODEL, URL, TABLE_NAME)
+def create_in_database(places: Places, args: Namespace) -> object:
+    """Create a model's absent tables in a relational database, with keys and defaults."""
+    schema = DatabaseSchema(places.database(args.url), places.model)
+    schema.create()
+    return schema.describe()
+
+
+@command(MODEL, URL, TABLE_NAME)
+def drop_in_database(places: Places, args: Namespace) -> None:
+    """Drop a model's tables from a relational database, children first."""
+    DatabaseSchema(places.database(args.url), places.model).drop()

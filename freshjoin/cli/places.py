@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from freshjoin.models import MODELS, SHOP, Model
 from freshjoin.models.changes import QUEUE_NAME, QUEUE_SCHEMA
-from freshjoin.plans.change_queue import ChangeQueue, DatabaseQueue
-from freshjoin.sources.catalog import CatalogDatabase
+from freshjoin.plans.change_queue import ChangeQueue, DatabaseQueue, InPlaceQueue
+from freshjoin.sources.catalog import CatalogDatabase, VersionedTable
 from freshjoin.sources.database import Database
 from freshjoin.sources.parquet import ParquetFolder, ParquetTable
 from freshjoin.sources.tables import KeyedSink, Sink, TableSet
@@ -47,6 +47,8 @@ class Places:
         """The model's wide table, for jobs that overwrite its rows."""
         if self.args.target is None:
             return self.warehouse.joined(model)
+        if self.args.target.startswith(_CATALOG):
+            return self._catalog(self.args.target).editable(model.joined_name)
         return self.database(self.args.target).table(model.joined_name, model.joined_schema)
 
     def appended_lines(self) -> Sink:
@@ -65,7 +67,9 @@ class Places:
         if place.startswith(_JDBC):
             return DatabaseQueue(self.database(place).table(QUEUE_NAME, QUEUE_SCHEMA))
         if place.startswith(_CATALOG):
-            return self.warehouse.consumer_of(self._catalog(place).table(QUEUE_NAME))
+            events = self._catalog(place).table(QUEUE_NAME)
+            is_editable = isinstance(events, VersionedTable)
+            return InPlaceQueue(events) if is_editable else self.warehouse.consumer_of(events)
         return self.warehouse.consumer_of(ParquetTable(self.spark, place, QUEUE_SCHEMA))
 
     def writes(self, model: Model) -> ParquetTable:

@@ -10,7 +10,7 @@ from freshjoin.models import CHAIN, SHOP, Frames
 from freshjoin.plans.analytics import missed_changes
 from freshjoin.plans.capture import uncaptured_rows
 from freshjoin.plans.joined import drift
-from freshjoin.plans.order_sync import changed_lines
+from freshjoin.plans.order_sync import preview_sync
 from freshjoin.reports import checks, impact, orders, queue, sales
 from freshjoin.reports.forecast import HOURS_PER_WEEK, forecast_hourly_events
 
@@ -43,13 +43,16 @@ class Inputs:
     def cursor(self) -> datetime:
         return self._places.warehouse.sync_state().cursor()
 
+    def next_sync(self) -> DataFrame:
+        return preview_sync(self._places.source(SHOP), self._places.warehouse.sync_state(), self.now)
+
     def runs(self) -> DataFrame:
         return self._places.warehouse.sync_state().runs()
 
 
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "sync-runs": Inputs.runs,
-    "sync-preview": lambda i: changed_lines(i.shop(), i.cursor(), i.now),
+    "sync-preview": Inputs.next_sync,
     "sync-causes": lambda i: orders.change_causes(i.shop(), i.cursor()),
     "sync-fanout": lambda i: orders.change_fanout(i.shop(), i.cursor()),
     "sync-misses": lambda i: missed_changes(i.shop(), i.lines()),

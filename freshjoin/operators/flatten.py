@@ -9,9 +9,6 @@ from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
 from freshjoin.sizes import broadcast_limit, size_in_bytes
 
-_SINGLE_SPLIT_BYTES = range(1 << 19, 1 << 23)
-"""Spark reads a table of such a size in a task or two, though it holds work for many cores."""
-
 
 def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
     """One row per leaf, with the columns of all tables, to be addressed as `table.column`.
@@ -38,8 +35,6 @@ def flatten(model: Model, frames: Frames, how: str = "inner") -> DataFrame:
             rows[table.name] = join_parents(rows[table.name], large_parents, how)
 
     flat = rows[leaf]
-    if len(small) == len(model.ancestors) and sizes[leaf] in _SINGLE_SPLIT_BYTES:
-        flat = flat.repartition(f"{leaf}.id")
     for table in reversed(model.tables):
         for key in table.foreign_keys:
             if key.parent in small:

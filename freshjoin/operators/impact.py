@@ -1,7 +1,7 @@
 """What changes to the source tables do to their join.
 
-The tables are first narrowed to a small change. A large one is worked out in the join itself, so
-that even a change to every row costs little more than a rebuild.
+Large tables are first narrowed to the change, however large that is. Where all ancestors can be
+broadcast, the changed rows are simply marked on their way through the join.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from freshjoin.models import Frames, Model
 from freshjoin.models.changes import ROW_KEY
 from freshjoin.operators.flatten import flatten, in_any_table
-from freshjoin.operators.narrowing import is_small_change, narrow_to_changes
+from freshjoin.operators.narrowing import join_would_shuffle, narrow_to_changes
 from freshjoin.operators.writes import as_table_rows, for_table
 from freshjoin.runtime import Scratch
-from freshjoin.sizes import fits_broadcast, size_in_bytes
+from freshjoin.sizes import fits_broadcast
 
 
 def changed_ids(model: Model, changes: DataFrame) -> Frames:
@@ -35,7 +35,7 @@ def impacted_rows(
     `changes` are events or writes, and are read once for each table.
     """
     changed = changed_ids(model, changes)
-    if _are_few(model, frames, changes):
+    if _needs_narrowing(model, frames, changes):
         return flatten(model, narrow_to_changes(model, frames, changed, scratch), how)
     marked = _mark(frames, changed, "is_changed")
     return flatten(model, marked, how).where(in_any_table(model, "is_changed"))
@@ -52,23 +52,24 @@ def join_deltas(model: Model, before: Frames, upserts: DataFrame, scratch: Scrat
         upserts: at most one write per row; see `latest_upserts`.
     """
     changed = changed_ids(model, upserts)
-    stored = _mark(before, changed, "is_replaced")
-    versions: Frames = {}
-    for table in model.tables:
-        written = as_table_rows(table, for_table(upserts, table.name))
-        versions[table.name] = (
-            stored[table.name]
-            .selectExpr("*", "false AS is_written")
-            .unionByName(written.selectExpr("*", "false AS is_replaced", "true AS is_written"))
-        )
-    if _are_few(model, before, upserts):
+    written = {t.name: as_table_rows(t, for_table(upserts, t.name)) for t in model.tables}
+    versions = {
+        name: before[name]
+        .withColumn("is_written", F.lit(False))
+        .unionByName(rows.withColumn("is_written", F.lit(True)))
+        for name, rows in written.items()
+    }
+    if _needs_narrowing(model, before, upserts):
         versions = narrow_to_changes(model, versions, changed, scratch)
+    is_replaced = F.expr("is_changed AND NOT is_written")
+    marked = _mark(versions, changed, "is_changed")
+    versions = {name: rows.withColumn("is_replaced", is_replaced) for name, rows in marked.items()}
     comes, goes = (in_any_table(model, flag).cast("int") for flag in ("is_written", "is_replaced"))
     return flatten(model, versions).withColumn("weight", comes - goes).where("weight != 0")
 
 
-def _are_few(model: Model, frames: Frames, changes: DataFrame) -> bool:
-    return is_small_change(size_in_bytes(changes.select("pk_id")), frames[model.leaf.name])
+def _needs_narrowing(model: Model, frames: Frames, changes: DataFrame) -> bool:
+    return join_would_shuffle(model, frames) or not fits_broadcast(changes.selectExpr(*ROW_KEY))
 
 
 def _mark(frames: Frames, ids: Frames, flag: str) -> Frames:

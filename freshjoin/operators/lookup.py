@@ -1,29 +1,66 @@
 """Pick rows out of a table by sets of keys, which are usually small but can be of any size.
 
 Spark cannot tell how many keys a filter or a join will yield, so it would shuffle the whole table.
-Here the keys for a large table are written out first. Then few keys are broadcast, and also become
-a condition that lets a scan skip files or a database use an index. Many keys get a salted join.
+Here the keys for a large table are written out and measured first. Few keys are broadcast, and also
+become a condition that lets a scan skip files or a database use an index. Of many keys a Bloom
+filter is broadcast, so that little more than the matching rows reach the salted join that follows.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshjoin.operators import bloom
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.merge import union_all
 from freshjoin.runtime import Scratch, concurrently
-from freshjoin.sizes import fits_broadcast
+from freshjoin.sizes import broadcast_limit, fits_broadcast, is_in_database
 
 MAX_LISTED_KEYS = 1_000
-"""Up to this many keys are spelled out for the scan. Of more, it is only told the range."""
+"""Up to this many keys are spelled out in one condition."""
+
+MAX_ASKED_KEYS = 50 * MAX_LISTED_KEYS
+"""A database is asked for up to this many keys, list by list. Of more, it is only told the range."""
+
+
+class _Keys(NamedTuple):
+    """A key set that has been written out."""
+
+    column: str
+    rows: DataFrame
+    count: int
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def measure(cls, column: str, keys: DataFrame, scratch: Scratch) -> "_Keys":
+        extent = f"min({column}) AS lowest", f"max({column}) AS highest"
+        rows, figures = scratch.measure(keys.dropna(subset=column).hint("rebalance"), *extent)
+        return cls(column, rows, figures["rows"], figures["lowest"], figures["highest"])
+
+    def lists(self) -> list[Column]:
+        """Conditions that between them spell out all keys."""
+        found = self.rows.select(self.column).collect() if self.count else []
+        lists = batched(map(str, sorted({value for (value,) in found})), MAX_LISTED_KEYS)
+        return [F.expr(f"{self.column} IN ({', '.join(values)})") for values in lists]
+
+    def covering(self) -> Column:
+        """A simple condition that all keys meet."""
+        if self.count > MAX_LISTED_KEYS:
+            return F.col(self.column).between(self.lowest, self.highest)
+        return _any_of(self.lists())
 
 
 def rows_with_keys(table: DataFrame, column: str, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows whose `column` is among `keys`, a single column of integers that may repeat."""
-    table, key_sets = _restrict_scan(table, {column: keys.toDF(column)}, scratch)
-    return join_parents(table, key_sets, "left_semi")
+    table, key_sets, is_exact = _restrict_scan(table, {column: keys.toDF(column)}, scratch)
+    row_id = "id" if "id" in table.columns else column
+    return table if is_exact else join_parents(table, key_sets, "left_semi", row_id)
 
 
 def rows_with_any_key(
@@ -35,34 +72,47 @@ def rows_with_any_key(
         key_sets: for some columns of `table`, distinct values in a column of the same name. Any
             other columns of a key set are added to the rows, and are null where it does not match.
     """
-    table, key_sets = _restrict_scan(table, key_sets, scratch, *also)
+    table, key_sets, is_exact = _restrict_scan(table, key_sets, scratch, *also)
+    if is_exact and all(len(keys.columns) == 1 for keys in key_sets.values()):
+        return table
     flags = {column: f"_matches_{column}" for column in key_sets}
     marks = {c: keys.selectExpr("*", f"true AS {flags[c]}") for c, keys in key_sets.items()}
-    matches = reduce(operator.or_, also, F.expr(" OR ".join(flags.values())))
+    matches = _any_of([*map(F.col, flags.values()), *also])
     return join_parents(table, marks, "left").where(matches).drop(*flags.values())
 
 
 def _restrict_scan(
     table: DataFrame, key_sets: Mapping[str, DataFrame], scratch: Scratch, *also: Column
-) -> tuple[DataFrame, Mapping[str, DataFrame]]:
-    """`table` without rows that surely do not match, and the key sets with their sizes known."""
+) -> tuple[DataFrame, Mapping[str, DataFrame], bool]:
+    """`table` without rows that surely do not match, the key sets with their sizes known, and
+    whether all rows that are left do match."""
     if fits_broadcast(table):
-        return table, key_sets
+        return table, key_sets, False
     spark = table.sparkSession
-    measured = concurrently(spark, lambda column: scratch.gather(key_sets[column]), key_sets)
-    if all(map(fits_broadcast, measured.values())):
-        rough = concurrently(spark, lambda column: _covering(column, measured[column]), measured)
-        # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
-        exact = [F.col(column).isin(keys.select(column)) for column, keys in measured.items()]
-        for conditions in (rough.values(), exact):
-            table = table.where(reduce(operator.or_, [*conditions, *also]))
-    return table, measured
-
-
-def _covering(column: str, keys: DataFrame) -> Column:
-    """A simple condition on `column` that all of `keys` meet."""
-    values = keys.select(column).dropna()
-    listed = [str(value) for (value,) in values.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) > MAX_LISTED_KEYS:
-        return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
-    return F.expr(f"{column} IN ({', '.join(listed)})") if listed else F.lit(False)
+    measured = concurrently(spark, lambda c: _Keys.measure(c, key_sets[c], scratch), key_sets)
+    key_sets = {column: keys.rows for column, keys in measured.items()}
+
+    if is_in_database(table) and sum(keys.count for keys in measured.values()) <= MAX_ASKED_KEYS:
+        lists = [condition for keys in measured.values() for condition in keys.lists()]
+        answers = union_all(table.where(condition) for condition in [_any_of(also), *lists])
+        return scratch.keep(answers.distinct()), key_sets, True
+
+    table = table.where(_any_of([*(keys.covering() for keys in measured.values()), *also]))
+    if is_in_database(table):
+        table = scratch.keep(table)
+    large = [column for column, keys in key_sets.items() if not fits_broadcast(keys)]
+    if broadcast_limit(spark) < 0 or any(measured[c].count > bloom.MAX_KEYS for c in large):
+        return table, key_sets, False
+
+    flags = {column: f"_may_match_{column}" for column in large}
+    for column, flag in flags.items():
+        keys = measured[column]
+        table = bloom.with_possible_match(table, column, keys.rows, keys.count, flag)
+    # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
+    small = (F.col(c).isin(keys.select(c)) for c, keys in key_sets.items() if c not in large)
+    matches = _any_of([*small, *map(F.col, flags.values()), *also])
+    return table.where(matches).drop(*flags.values()), key_sets, not large
+
+
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))

@@ -1,7 +1,8 @@
-"""Cut large tables down to the rows that a small change involves, before they are joined.
+"""Cut large tables down to the rows that a change involves, before they are joined.
 
-Changed ids are followed down the foreign keys to the leaves, and the leaves' keys back up. At each
-step a table is scanned against a broadcast set of ids, so no large table is shuffled.
+Changed ids are followed down the foreign keys to the leaves, on key columns alone. If the leaves
+that they reach are few, their keys are followed back up, so that only the needed ancestors' other
+columns are joined. At each step a table is filtered where it lies; see `lookup`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,25 +10,15 @@ from pyspark.sql import Column, DataFrame
 from freshjoin.models import Frames, Model
 from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
 from freshjoin.runtime import Scratch
-from freshjoin.sizes import broadcast_limit, parallelism, size_in_bytes
-
-SMALL_CHANGE_SHARE = 0.001
-"""A larger change, against the size of the leaf table, reaches too many rows to be followed."""
+from freshjoin.sizes import broadcast_limit, fits_broadcast, size_in_bytes
 
 FEW_CHILDREN_SHARE = 0.25
 """Children that are larger than this share of their parent table need too much of it."""
 
 
-def is_small_change(change_bytes: int, leaves: DataFrame) -> bool:
-    """Whether narrowing, which takes a few jobs per table, beats joining the whole tables.
-
-    It never does for tables so small that each task gets less than a broadcast's worth of them.
-    """
-    spark, leaf_bytes = leaves.sparkSession, size_in_bytes(leaves)
-    return (
-        change_bytes <= broadcast_limit(spark) < leaf_bytes / parallelism(spark)
-        and change_bytes <= SMALL_CHANGE_SHARE * leaf_bytes
-    )
+def join_would_shuffle(model: Model, frames: Frames) -> bool:
+    """Whether narrowing pays. If all ancestors can be broadcast, their join is a single scan."""
+    return not all(fits_broadcast(frames[table.name]) for table in model.ancestors)
 
 
 def narrow_to_changes(

@@ -4,11 +4,12 @@ A window without partitions runs in a single task. Here the rows are cut at the
 order column into ranges of about equal size. Windows run inside the ranges, and one number per
 range carries over what lies outside it. The number of ranges depends on the session alone.
 
-The input is read three times, so it should be cheap to read and the same each time. The first
-order column must be a number that is never null and seldom repeats.
+An input beyond broadcast size is read three times, so it should be cheap to read and the same each
+time. The first order column must be a number that is never null and seldom repeats.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshjoin.operators.merge import union_labelled
-from freshjoin.sizes import parallelism
+from freshjoin.sizes import fits_broadcast, merge_groups, parallelism
 
 MAX_RANGES = 20_000
 MAX_TOP_ROWS = 10_000
@@ -37,8 +38,11 @@ def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add a column for each of the integer `amounts`: its sum up to and including the row."""
-    ranged, count = cut_into_ranges(rows, order[0])
-    sums = _per_range(ranged, count, {name: F.sum(amount) for name, amount in amounts.items()})
+    if fits_broadcast(rows):
+        ranged, sums = rows.coalesce(1).withColumn(RANGE, F.spark_partition_id()), defaultdict(list)
+    else:
+        ranged, count = cut_into_ranges(rows, order[0])
+        sums = _per_range(ranged, count, {name: F.sum(amount) for name, amount in amounts.items()})
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {}
     for name, amount in amounts.items():
@@ -69,8 +73,13 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     if count > MAX_TOP_ROWS:
         numbered = number_rows(rows, order, "_position")
         return numbered.where(F.col("_position") <= count).drop("_position")
-    # Every task hands its own first rows to the last one, so the tasks must not grow in number.
-    return rows.coalesce(parallelism(rows.sparkSession)).orderBy(*order).limit(count)
+    # Every task hands on its own first rows, so the tasks must not grow in number.
+    rows = rows.coalesce(parallelism(rows.sparkSession))
+    if (groups := merge_groups(rows.sparkSession)) > 1:
+        place_in_task = F.monotonically_increasing_id() % (1 << 33)
+        rows = rows.sortWithinPartitions(*order).where(place_in_task < count)
+        rows = rows.repartition(groups, *order)
+    return rows.orderBy(*order).limit(count)
 
 
 def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:

@@ -68,6 +68,7 @@ def as_log_rows(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
     return rows.selectExpr("id", *renamed, *extra)
 
 
-def as_table_rows(table: Table, rows: DataFrame) -> DataFrame:
+def as_table_rows(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
     """Rows that have an `id` and the log's columns, under the names that `table` has for them."""
-    return rows.selectExpr("id", *(f"{log} AS {name}" for name, log in table.log_columns.items()))
+    renamed = (f"{log} AS {name}" for name, log in table.log_columns.items())
+    return rows.selectExpr("id", *renamed, *extra)

@@ -12,20 +12,24 @@ from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.merge import latest_per_key
 from freshjoin.plans.joined import drift
 from freshjoin.sources.parts import Part
-from freshjoin.sources.stored import KeyedTable
+from freshjoin.sources.stored import PartitionedTable
 from freshjoin.sources.tables import TableSet
 
 LINE_COLUMNS = SHOP.joined_schema.names
 ORDER_KEY = ("order_id", "created_at")
 
 
-class AnalyticsTable(KeyedTable):
+class AnalyticsTable(PartitionedTable):
     """Order lines. `history()` has every appended line and `read()` the last one of each item.
 
     Two columns follow the line's own: `by_lookback`, set if only a sync's lookback found the line,
     and `version_count`, the number of appended lines that the row stands for.
+
+    The files are partitioned by the month in which the order was placed.
     """
 
+    section = "coalesce(left(string(date(created_at)), 7), 'undated')"
+
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(
             *SHOP.joined_schema, required("by_lookback", BOOLEAN), required("version_count", LONG)
@@ -33,9 +37,9 @@ class AnalyticsTable(KeyedTable):
         defaults = {"by_lookback": False, "version_count": 1}
         super().__init__(spark, path, schema, [SHOP.joined_key], defaults)
 
-    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
-        """Each item's last line, sorted by order within and across files, so that lookups by order
-        can skip files."""
+    def _fold(self, parts: Sequence[Part], into: Part) -> int:
+        """Keep each item's last line, sorted by order within and across files, so that lookups by
+        order can skip files. That order cuts across months and buckets, so the part has neither."""
         repeated = (
             self._history(parts)
             .groupBy(*self.key)
@@ -50,7 +54,10 @@ class AnalyticsTable(KeyedTable):
         )
         # With the item as the last sort key, the lines of a huge order can span several files.
         order = [*ORDER_KEY, *self.key]
-        return current.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order = current.repartitionByRange(*order).sortWithinPartitions(*order)
+        written = self._write(self._as_stored(in_order, into), into.name)
+        self._folder.publish(into)
+        return written["rows"]
 
 
 def backfill(
@@ -58,14 +65,17 @@ def backfill(
 ) -> int:
     """Reload the orders placed from `start` up to, not including, `end`; returns the lines loaded.
 
-    All stored lines of those days go, whether or not the sources still have them. Lines of other
-    days are neither read nor rewritten, and the sync's cursor is not involved.
+    All stored lines of those days go, whether or not the sources still have them. Only their
+    months are rewritten, unless the table is compacted and must be cut into months first. The
+    sync's cursor is not involved.
     """
     low, high = (f"TIMESTAMP_NTZ '{day:%Y-%m-%d}'" for day in (start, end))
     in_range = f"created_at >= {low} AND created_at < {high}"
     frames = source.read()
     frames["orders"] = frames["orders"].where(in_range)
-    return table.replace_where(in_range, joined_rows(SHOP, frames, run_at))
+    days = map(date.fromordinal, range(start.toordinal(), end.toordinal()))
+    months = {day.isoformat()[:7] for day in days}
+    return table.replace_partitions(months, joined_rows(SHOP, frames, run_at), ~F.expr(in_range))
 
 
 def latest_per_order(lines: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from freshjoin.models.changes import INSERT, ROW_KEY, UPDATE
 from freshjoin.operators.merge import union_labelled
 from freshjoin.operators.ordered import number_rows
 from freshjoin.operators.writes import stack, usable_writes
-from freshjoin.plans.change_queue import StoredQueue
+from freshjoin.plans.change_queue import ChangeQueue
 from freshjoin.runtime import Scratch
 
 
-def capture_writes(model: Model, writes: DataFrame, queue: StoredQueue) -> range:
+def capture_writes(model: Model, writes: DataFrame, queue: ChangeQueue) -> range:
     """Queue one event per usable insert or update, in `write_id` order. Returns the event ids.
 
     A write that changes nothing, or that a later one supersedes, still gets its event.
@@ -24,12 +24,12 @@ def capture_writes(model: Model, writes: DataFrame, queue: StoredQueue) -> range
     return publish_changes(queue, changes.distinct(), ["write_id"])
 
 
-def capture_snapshots(model: Model, old: Frames, new: Frames, queue: StoredQueue) -> range:
+def capture_snapshots(model: Model, old: Frames, new: Frames, queue: ChangeQueue) -> range:
     """Queue one event per row that is new or different in `new`. Returns the event ids."""
     return publish_changes(queue, snapshot_changes(model, old, new))
 
 
-def capture_gaps(model: Model, frames: Frames, queue: StoredQueue) -> range:
+def capture_gaps(model: Model, frames: Frames, queue: ChangeQueue) -> range:
     """Queue the events that `uncaptured_rows` finds to be lost. Returns the event ids."""
     op = F.when(F.col("problem") == "no_event", INSERT).otherwise(UPDATE)
     lost = uncaptured_rows(model, frames, queue.events.read()).withColumn("op", op)
@@ -37,7 +37,7 @@ def capture_gaps(model: Model, frames: Frames, queue: StoredQueue) -> range:
 
 
 def publish_changes(
-    queue: StoredQueue, changes: DataFrame, order: Sequence[str] = ("pk_id", "source_table")
+    queue: ChangeQueue, changes: DataFrame, order: Sequence[str] = ("pk_id", "source_table")
 ) -> range:
     """Queue `changes` in `order`, each as of its `updated_at`. Returns the event ids."""
     with Scratch(changes.sparkSession) as scratch:

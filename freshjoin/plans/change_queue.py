@@ -1,22 +1,31 @@
 """The change queue: events, and the acknowledgements that mark them as processed."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.functions.time import instant
 from freshjoin.models.changes import QUEUE_SCHEMA
 from freshjoin.models.columns import INSTANT, LONG, TEXT, required, schema_of
-from freshjoin.operators.ordered import extents, first_rows
+from freshjoin.operators.ordered import first_rows
+from freshjoin.plans.joined import IS_GONE
+from freshjoin.sources.catalog import VersionedTable
 from freshjoin.sources.database import DatabaseTable
 from freshjoin.sources.stored import StoredTable
-from freshjoin.sources.tables import Source
+from freshjoin.sources.tables import KeyedSink, Source
 
 ACKNOWLEDGEMENT_SCHEMA = schema_of(required("id", LONG), required("acknowledged_at", INSTANT))
 
 
+@dataclass(frozen=True)
+class BatchReport:
+    events_processed: int
+    rows_upserted: int
+
+
 def pending(events: DataFrame) -> DataFrame:
     """The events that have no `processed_at`, whatever their `error`."""
     return events.where(F.col("processed_at").isNull())
@@ -54,15 +63,64 @@ class ChangeQueue(ABC):
     def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
         """Mark pending events as processed at `run_at`, and return their number."""
 
+    def complete(
+        self, batch: DataFrame, view: KeyedSink, rows: DataFrame, run_at: datetime
+    ) -> BatchReport:
+        """Upsert a batch's `refreshed_rows`, and then acknowledge its events. A failure in between
+        only makes the next run repeat the batch."""
+        upserted = view.upsert(rows, delete_flag=IS_GONE)
+        return BatchReport(self.acknowledge(batch, run_at), upserted)
 
-class DatabaseQueue(ChangeQueue):
-    """A queue table that a database fills, usually from triggers. It is updated in place."""
+    def note_drained(self, highest_id: int) -> None:
+        """Learn that all events that were pending at one moment, up to this id, are processed."""
 
-    events: DatabaseTable
+    def publish(self, changes: DataFrame) -> range:
+        """Append pending events after the highest id, and return the ids that they got.
+
+        `changes` has `source_table`, `pk_id`, `op`, `created_at`, and a `position` that counts
+        from 1 without gaps. Nothing else may be adding events meanwhile.
+        """
+        highest = self._highest_id()
+        numbered = changes.withColumns(
+            {
+                "id": F.col("position") + highest,
+                "processed_at": F.lit(None).cast(INSTANT),
+                "error": F.lit(None).cast(TEXT),
+            }
+        )
+        return range(highest + 1, highest + 1 + self.events.append(numbered))
+
+    def _highest_id(self) -> int:
+        return self.events.read().agg(F.max("id")).first()[0] or 0
+
+
+class InPlaceQueue(ChangeQueue):
+    """A queue whose table can be updated, so that everyone who reads it sees what is processed."""
+
+    events: DatabaseTable | VersionedTable
 
     def acknowledge(self, batch: DataFrame, run_at: datetime) -> int:
-        values = {"processed_at": instant(run_at), "error": None}
-        return self.events.update(batch, values)
+        return self.events.update(batch, _processed(run_at))
+
+
+class DatabaseQueue(InPlaceQueue):
+    """A queue table that a database fills, usually from triggers."""
+
+    events: DatabaseTable
+
+    def complete(
+        self, batch: DataFrame, view: KeyedSink, rows: DataFrame, run_at: datetime
+    ) -> BatchReport:
+        """With the view in the same database, both steps are one transaction."""
+        database = self.events.database
+        if not (isinstance(view, DatabaseTable) and view.database == database):
+            return super().complete(batch, view, rows, run_at)
+        with (
+            view.staged_upsert(rows, IS_GONE) as upsert,
+            self.events.staged_update(batch, _processed(run_at)) as update,
+        ):
+            database.execute(*upsert.statements, *update.statements)
+        return BatchReport(update.rows, upsert.rows)
 
 
 class TrackedQueue(ChangeQueue):
@@ -123,21 +181,8 @@ class StoredQueue(TrackedQueue):
         (self._drained_through,) = events.agg(F.max("id")).first()
         return True
 
-    def publish(self, changes: DataFrame) -> range:
-        """Append pending events after the highest id, and return the ids that they got.
-
-        `changes` has `source_table`, `pk_id`, `op`, `created_at`, and a `position` that counts
-        from 1 without gaps.
-        """
-        highest = extents({"events": self._recent_events()})["events"].highest_id
-        numbered = changes.withColumns(
-            {
-                "id": F.col("position") + highest,
-                "processed_at": F.lit(None).cast(INSTANT),
-                "error": F.lit(None).cast(TEXT),
-            }
-        )
-        return range(highest + 1, highest + 1 + self.events.append(numbered))
+    def note_drained(self, highest_id: int) -> None:
+        self._drained_through = highest_id
 
     def compact(self) -> int:
         """Fold the acknowledgements into the events, so that finding the pending ones is a plain
@@ -149,3 +194,12 @@ class StoredQueue(TrackedQueue):
     def _recent_events(self) -> DataFrame:
         events, start = self.events.read(), self._drained_through
         return events if start is None else events.where(F.col("id") >= start)
+
+    def _highest_id(self) -> int:
+        if not self.events.exists():
+            return 0
+        return self._recent_events().agg(F.max("id")).first()[0] or 0
+
+
+def _processed(run_at: datetime) -> dict[str, Column | None]:
+    return {"processed_at": instant(run_at), "error": None}

@@ -16,6 +16,8 @@ from freshjoin.operators.writes import (
     stack,
     usable_writes,
 )
+from freshjoin.plans.capture import capture_writes
+from freshjoin.plans.change_queue import ChangeQueue
 from freshjoin.plans.replica import Replica
 from freshjoin.runtime import Scratch, written_out
 from freshjoin.sources.tables import Sink
@@ -26,10 +28,13 @@ REFUSED_WRITE_SCHEMA = schema_of(*CHAIN.write_schema, required("verdict", TEXT))
 _PARENT_KEY = ("parent_table", "parent_id")
 
 
-def load_checked(chain: Replica, writes: DataFrame, quarantine: Sink) -> DataFrame:
+def load_checked(
+    chain: Replica, writes: DataFrame, quarantine: Sink, queue: ChangeQueue
+) -> DataFrame:
     """Judge all writes, then quarantine the refused ones and apply the others, deletes cascading.
 
-    Returns each write once, with its `verdict`; see `judge_writes`.
+    Each accepted insert and update then gets an event in `queue`, even if a later write supersedes
+    it. Returns each write once, with its `verdict`; see `judge_writes`.
     """
     with Scratch(chain.spark) as scratch:
         judged = written_out(judge_writes(chain.read(), writes, scratch))
@@ -37,6 +42,7 @@ def load_checked(chain: Replica, writes: DataFrame, quarantine: Sink) -> DataFra
     quarantine.append(judged.where(~is_accepted))
     chain.apply_upserts(judged.where(is_accepted))
     chain.apply_deletes(judged.where(is_accepted))
+    capture_writes(CHAIN, judged.where(is_accepted), queue)
     return judged
 
 

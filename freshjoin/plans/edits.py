@@ -1,4 +1,8 @@
-"""Bulk forms of `INSERT`, `UPDATE`, `MERGE` and `DELETE` on a replica. Each is a single commit."""
+"""Bulk forms of `INSERT`, `UPDATE`, `MERGE` and `DELETE` on a replica.
+
+Each is a single commit, and can be repeated: a write that its row has had, or that is older than one
+it has had, changes nothing. Events are queued after their rows are stored.
+"""
 
 import logging
 from datetime import datetime
@@ -9,12 +13,14 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.conditions import is_one_of
 from freshjoin.functions.time import instant, wall_clock
-from freshjoin.models import CHAIN, SHOP
+from freshjoin.models import CHAIN, SHOP, Frames
 from freshjoin.models.changes import DELETE, INSERT, ROW_KEY, UPDATE
 from freshjoin.operators.deletes import restrict
 from freshjoin.operators.merge import latest_per_key, union_all, updated_rows
 from freshjoin.operators.ordered import extents, running_totals
 from freshjoin.operators.writes import distinct_writes, for_table, stack, usable_writes
+from freshjoin.plans.capture import capture_writes, publish_changes
+from freshjoin.plans.change_queue import ChangeQueue
 from freshjoin.plans.replica import Replica
 from freshjoin.runtime import Scratch, written_out
 
@@ -34,45 +40,67 @@ def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> D
     keys in `writes`, so that a keyed write applied later cannot collide with them. Missing times
     become `run_at`. An insert that was stored before is not stored again, and keeps its id.
     """
-    stored = shop.read()
-    taken = extents({name: union_all([stored[name], for_table(writes, name)]) for name in stored})
-    is_for = {name: is_one_of("source_table", [name]) for name in SHOP.table_names}
     keyless = writes.where(f"op = '{INSERT}' AND pk_id IS NULL")
     inserts = distinct_writes(keyless.where(is_one_of("source_table", SHOP.table_names)))
-    now = wall_clock(run_at)
+    assigned, now = shop.assigned_ids(), wall_clock(run_at)
+    taken = {name: union_all([rows, for_table(writes, name)]) for name, rows in shop.ids().items()}
+    is_order = F.col("source_table") == "orders"
+    completed = {
+        "created_at": F.when(is_order, F.coalesce("created_at", now)),
+        "updated_at": F.coalesce("updated_at", now),
+    }
     with Scratch(shop.spark) as scratch:
-        new = scratch.keep(inserts.join(shop.written_since(keyless), "write_id", "left_anti"))
-        counted = running_totals(new, ["write_id"], {n: is_for[n].cast("int") for n in is_for})
-        new_ids = [F.when(is_for[name], F.col(name) + taken[name].highest_id) for name in is_for]
-        completed = {
-            "id": F.coalesce(*new_ids),
-            "created_at": F.when(is_for["orders"], F.coalesce("created_at", now)),
-            "updated_at": F.coalesce("updated_at", now),
-        }
-        shop.upsert(counted.withColumns(completed))
-    assigned = shop.written_since(keyless).join(inserts, "write_id", "left_semi")
-    return assigned.selectExpr(
-        "write_id", "source_table", "id AS new_id", "created_at", "updated_at"
-    )
-
-
-def update_texts(chain: Replica, writes: DataFrame, run_at: datetime) -> int:
+        new = scratch.keep(inserts.join(assigned, "write_id", "left_anti").withColumns(completed))
+        shop.insert_new(with_new_ids(new, taken))
+    stored = shop.assigned_ids().join(inserts.select("write_id", "source_table"), "write_id")
+    return stored.select("write_id", "source_table", "new_id", "created_at", "updated_at")
+
+
+def with_new_ids(inserts: DataFrame, taken: Frames) -> DataFrame:
+    """Add `new_id`, which for each table counts on from the highest `id` in `taken`, by `write_id`."""
+    highest = extents(taken)
+    is_for = {name: F.col("source_table") == name for name in taken}
+    counters = {f"_nth_{name}": is_own.cast("int") for name, is_own in is_for.items()}
+    ids = (F.when(is_for[name], F.col(f"_nth_{name}") + highest[name].highest_id) for name in taken)
+    counted = running_totals(inserts, ["write_id"], counters)
+    return counted.withColumn("new_id", F.coalesce(*ids)).drop(*counters)
+
+
+def update_texts(chain: Replica, writes: DataFrame, run_at: datetime, queue: ChangeQueue) -> int:
     """Give stored chain rows the text of their last update, and `run_at` as their `updated_at`.
 
     Parents do not change, and an update of an absent row does nothing. Returns the rows updated.
+    Every stored row that is named gets an event, also in a repeat, which so makes up for a run that
+    died before queueing.
     """
+    with Scratch(chain.spark) as scratch:
+        updates = scratch.keep(text_updates(chain.read(), writes, run_at))
+        newer = chain.not_superseded(updates, updates)
+        updated = chain.upsert(newer.withColumnRenamed("pk_id", "id"))
+        publish_changes(queue, updates, ["write_id"])
+    return updated
+
+
+def text_updates(frames: Frames, writes: DataFrame, run_at: datetime) -> DataFrame:
+    """For each stored chain row, its last update that has a text, as a write of the whole row."""
     updates = writes.where(f"op = '{UPDATE}' AND row_value IS NOT NULL")
-    texts = updates.selectExpr("source_table", "pk_id AS id", "write_id", "row_value")
-    key = ["source_table", "id"]
-    values = latest_per_key(texts, key, ["write_id"]).withColumn("updated_at", instant(run_at))
-    return chain.upsert(updated_rows(stack(CHAIN, chain.read()), values, key))
+    texts = latest_per_key(updates.drop("parent_id", "updated_at"), ROW_KEY, ["write_id"])
+    stored = stack(CHAIN, frames).withColumnRenamed("id", "pk_id")
+    return updated_rows(stored, texts.withColumn("updated_at", instant(run_at)), ROW_KEY)
 
 
-def merge_writes(replica: Replica, table_name: str, writes: DataFrame) -> Merge:
-    """Merge the last insert or update of each row into one table, without checking parents."""
+def merge_writes(
+    replica: Replica, table_name: str, writes: DataFrame, queue: ChangeQueue | None = None
+) -> Merge:
+    """Merge the last insert or update of each row into one table, without checking parents.
+
+    If the model has a `queue`, each of these writes gets an event in it.
+    """
     own = usable_writes(replica.model, writes).where(is_one_of("source_table", [table_name]))
     existing = replica.read([table_name])[table_name].selectExpr("id", "'updated' AS merge_action")
     rows_written = replica.apply_upserts(own)
+    if queue is not None:
+        capture_writes(replica.model, own, queue)
     log.info("merged %d rows into %s", rows_written, table_name)
     written = for_table(own, table_name).select("id").distinct()
     actions = written.join(existing, "id", "left").fillna({"merge_action": "inserted"})
@@ -84,10 +112,14 @@ def delete_unless_in_use(replica: Replica, writes: DataFrame) -> DataFrame:
     """Apply the deletes in `writes`, but refuse those that would leave a row without its parent.
 
     Returns `source_table` and `pk_id` of each row to be deleted, with the `outcome` and
-    `blocking_rows` described in `restrict`.
+    `blocking_rows` described in `restrict`. The delete of an absent row is remembered too, in case
+    the row's insert is late. One that is older than its row is ignored.
     """
-    deletes = usable_writes(replica.model, writes, [DELETE]).selectExpr(*ROW_KEY).distinct()
+    deletes = usable_writes(replica.model, writes, [DELETE])
+    per_row = deletes.groupBy(*ROW_KEY).agg(F.max("write_id").alias("write_id"))
     with Scratch(replica.spark) as scratch:
-        outcomes = written_out(restrict(replica.model, replica.read(), scratch.keep(deletes)))
-    replica.delete(outcomes.where("outcome = 'deleted'"))
+        wanted = scratch.keep(replica.not_superseded(per_row, deletes, or_repeated=True))
+        outcomes = written_out(restrict(replica.model, replica.read(), wanted))
+        causes = wanted.withColumnRenamed("pk_id", "id")
+        replica.delete(outcomes.where("outcome != 'refused'").join(causes, ["source_table", "id"]))
     return outcomes.withColumnRenamed("id", "pk_id")

@@ -14,6 +14,8 @@ from freshjoin.operators.writes import latest_upserts
 from freshjoin.runtime import Scratch, written_out
 from freshjoin.sources.tables import KeyedSink, TableSet
 
+IS_GONE = "is_gone"
+
 
 def rebuild(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
     """Recompute the whole wide table, and return its number of rows.
@@ -41,15 +43,27 @@ def refresh(
         prune: remove the impacted rows that no longer join, instead of leaving them as they are.
         removed_leaves: the `id`s of further leaves whose rows are to be removed.
     """
-    model, frames = source.model, source.read()
     with Scratch(source.spark) as scratch:
-        flat = impacted_rows(model, frames, changes, scratch, "left" if prune else "inner")
-        is_gone = lacks_ancestor(model) if prune else F.lit(False)
-        rows = project(model, flat, run_at, is_gone.alias("is_gone"))
+        rows = refreshed_rows(source, changes, run_at, scratch, prune)
         if removed_leaves is not None:
-            gone = removed_leaves.selectExpr(f"id AS {model.joined_key}", "true AS is_gone")
-            rows = union_all([rows, gone])
-        return target.upsert(rows, delete_flag="is_gone")
+            rows = union_all([rows, removals(source.model, removed_leaves)])
+        return target.upsert(rows, delete_flag=IS_GONE)
+
+
+def refreshed_rows(
+    source: TableSet, changes: DataFrame, run_at: datetime, scratch: Scratch, prune: bool = False
+) -> DataFrame:
+    """The rows that `refresh` upserts. `IS_GONE` marks those that it removes instead."""
+    model = source.model
+    flat = impacted_rows(model, source.read(), changes, scratch, "left" if prune else "inner")
+    is_gone = lacks_ancestor(model) if prune else F.lit(False)
+    return project(model, flat, run_at, is_gone.alias(IS_GONE))
+
+
+def removals(model: Model, leaves: DataFrame) -> DataFrame:
+    """Rows whose upsert takes the `id`s of `leaves` out of the wide table."""
+    blanks = (F.lit(None).cast(f.dataType).alias(f.name) for f in model.joined_schema.fields[1:])
+    return leaves.select(F.col("id").alias(model.joined_key), *blanks, F.lit(True).alias(IS_GONE))
 
 
 def change_feed(model: Model, before: Frames, writes: DataFrame) -> DataFrame:
@@ -87,9 +101,9 @@ def repair(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
         model.joined_key,
         "new.*",
         model.time_literal(run_at).alias("synced_at"),
-        F.col("new").isNull().alias("is_gone"),
+        F.col("new").isNull().alias(IS_GONE),
     )
-    return target.upsert(corrections, delete_flag="is_gone")
+    return target.upsert(corrections, delete_flag=IS_GONE)
 
 
 def _against_rebuild(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:

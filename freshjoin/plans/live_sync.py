@@ -6,62 +6,105 @@ would be consistent, but would send every line through a single connection.
 
 Instead the copy is allowed to be blurred, and is repaired from the database's write log. A row that
 was written during the copy is overwritten with its logged image, and any other row was the same
-throughout. The result is the exact state at the log position noted after the copy. Later runs read
-nothing but the log.
+throughout. The result is the exact state of one moment after the copy. Later runs read nothing but
+the log.
 
 For this, applications must add each write to the table `shop_writes` in the transaction that makes
-it, and `write_id`s must rise in commit order.
+it. Transactions may commit in any order; only the writes to one row need rising `write_id`s.
 """
 
 import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from freshjoin.models import SHOP
+from freshjoin.models.columns import LONG, required, schema_of
+from freshjoin.operators.lookup import rows_with_keys
 from freshjoin.plans.joined import rebuild
 from freshjoin.plans.replica import Replica
 from freshjoin.plans.view_maintenance import follow_writes_and_deletes
 from freshjoin.runtime import Scratch
-from freshjoin.sources.database import Database
+from freshjoin.sources.database import Database, DatabaseTable
 from freshjoin.sources.journal import Journal
+from freshjoin.sources.stored import StoredTable
 from freshjoin.sources.tables import KeyedSink
 
 log = logging.getLogger(__name__)
 
+READ_ATTEMPTS = 10
+
 
 @dataclass(frozen=True)
 class LiveRun:
-    """After this run, the target shows the database as it was right after the write `position`."""
+    """After this run, the target shows a moment at which `position` was the highest write."""
 
     run_at: datetime
     position: int | None
     rows_written: int
 
 
+class LiveProgress:
+    """The runs so far, and the id of every write that they have applied."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.runs = Journal(spark, path)
+        self.applied = StoredTable(spark, f"{path}_writes", schema_of(required("write_id", LONG)))
+
+
 def sync_live(
-    database: Database, replica: Replica, target: KeyedSink, progress: Journal, run_at: datetime
+    database: Database,
+    replica: Replica,
+    target: KeyedSink,
+    progress: LiveProgress,
+    run_at: datetime,
 ) -> LiveRun:
     """Bring `replica` and `target` to one moment of the database, and save how far that is."""
     write_log = database.table(SHOP.write_log_name, SHOP.write_schema)
-    last_run = progress.last()
-    if last_run is None:
-        start = write_log.highest_key()
-        replica.load(database.tables(SHOP).read())
-    else:
-        start = last_run["position"]
-    end = write_log.highest_key()
-
+    last_run = progress.runs.last()
     written = 0
     with Scratch(database.spark) as scratch:
-        writes = None if end == start else scratch.keep(write_log.read(after=start, through=end))
         if last_run is None:
-            if writes is not None:
-                replica.apply_upserts(writes)
-                replica.apply_deletes(writes)
+            copied, position = _unapplied(write_log, progress, None, scratch)
+            progress.applied.append(copied)
+            replica.load(database.tables(SHOP).read())
+        else:
+            position = last_run["position"]
+        ids, position = _unapplied(write_log, progress, position, scratch)
+        writes = scratch.keep(rows_with_keys(write_log.read(), "write_id", ids, scratch))
+        if last_run is None:
+            replica.apply_upserts(writes)
+            replica.apply_deletes(writes)
             written = rebuild(replica, target, run_at)
-        elif writes is not None:
+        elif not ids.isEmpty():
             written = follow_writes_and_deletes(replica, target, writes, run_at)
-    run = LiveRun(run_at, end, written)
-    progress.add(asdict(run))
-    log.info("wrote %d lines; the target is as of write %s", written, end)
+        progress.applied.append(ids)
+    run = LiveRun(run_at, position, written)
+    progress.runs.add(asdict(run))
+    log.info("wrote %d lines; the target is as of write %s", written, position)
     return run
+
+
+def _unapplied(
+    write_log: DatabaseTable, progress: LiveProgress, position: int | None, scratch: Scratch
+) -> tuple[DataFrame, int | None]:
+    """The ids that the log held at one moment and that were not applied, and its highest then.
+
+    A single statement counts the log. Ids that were read in parallel are those of that moment if,
+    together with the applied ones, they make up this count. Ids below `position` are read only when
+    some are missing, which means that a transaction has committed late.
+    """
+    for _ in range(READ_ATTEMPTS):
+        logged = write_log.span()
+        applied = progress.applied.read().where(F.col("write_id") >= logged.lowest)
+        recent = applied if position is None else applied.where(F.col("write_id") > position)
+        ids = write_log.read(after=position, through=logged.highest).select("write_id")
+        ids, found = scratch.measure(ids.join(recent, "write_id", "left_anti"))
+        known = applied.count() + found["rows"]
+        if known == logged.rows:
+            return ids, logged.highest
+        if known < logged.rows:
+            position = None
+    raise RuntimeError("transactions kept committing amid each read of the write log; run again")

@@ -17,9 +17,11 @@ from freshjoin.functions.time import wall_clock, whole_second_text, without_zone
 from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import LONG, WALL_CLOCK, optional, schema_of
 from freshjoin.operators.flatten import flatten, last_changed_at, project
+from freshjoin.operators.lookup import MAX_LISTED_KEYS
 from freshjoin.operators.merge import union_all
-from freshjoin.operators.narrowing import is_small_change, narrow_to_changes
-from freshjoin.runtime import Scratch
+from freshjoin.operators.narrowing import join_would_shuffle, narrow_to_changes
+from freshjoin.runtime import Scratch, written_out
+from freshjoin.sizes import is_in_database
 from freshjoin.sources.journal import Journal
 from freshjoin.sources.tables import Sink, TableSet
 
@@ -28,7 +30,6 @@ log = logging.getLogger(__name__)
 FIRST_CURSOR = datetime(1970, 1, 1)
 NO_LOOKBACK = timedelta(0)
 
-_ID_BYTES = 8
 _RUN_SCHEMA = schema_of(
     optional("run_at", WALL_CLOCK),
     optional("cursor_before", WALL_CLOCK),
@@ -98,25 +99,30 @@ def sync_orders(
         lookback: how far to reach behind the cursor, for changes that were committed some time
             after they were stamped. The cursor itself never moves back.
     """
-    if lookback < NO_LOOKBACK:
-        raise ValueError("lookback must not be negative")
-    cursor = state.cursor()
-    since = cursor - lookback
-    frames = source.read()
-    changed_rows, newest = changes_after(frames, since)
+    cursor, frames = state.cursor(), source.read()
+    changes = changes_after(frames, _start_of_run(cursor, lookback))
     fetched = 0
-    if changed_rows:
+    if changes.rows:
         with Scratch(source.spark) as scratch:
-            change_bytes, items = changed_rows * _ID_BYTES, frames[SHOP.leaf.name]
-            if since > FIRST_CURSOR and is_small_change(change_bytes, items):
-                frames = _narrow_to_changes_after(frames, since, scratch)
+            frames = _involved_rows(frames, cursor - lookback, changes, scratch)
             fetched = target.append(changed_lines(frames, cursor, run_at, lookback))
-    run = SyncRun(without_zone(run_at), cursor, max(cursor, newest), fetched)
+    run = SyncRun(without_zone(run_at), cursor, max(cursor, changes.newest), fetched)
     state.record(run)
     log.info("synced %d lines; the cursor is at %s", fetched, run.cursor_after)
     return run
 
 
+def preview_sync(
+    source: TableSet, state: SyncState, run_at: datetime, lookback: timedelta = NO_LOOKBACK
+) -> DataFrame:
+    """A dry run: the lines that `sync_orders` would append. The saved cursor stays where it is."""
+    cursor, frames = state.cursor(), source.read()
+    since = _start_of_run(cursor, lookback)
+    with Scratch(source.spark) as scratch:
+        frames = _involved_rows(frames, since, changes_after(frames, since), scratch)
+        return written_out(changed_lines(frames, cursor, run_at, lookback))
+
+
 def changes_after(frames: Frames, since: datetime = FIRST_CURSOR) -> Changes:
     """How many rows of any table changed after `since`, and when the last one did.
 
@@ -143,9 +149,26 @@ def _changed_after(since: datetime) -> Column:
     return F.col("updated_at") > wall_clock(since)
 
 
-def _narrow_to_changes_after(frames: Frames, since: datetime, scratch: Scratch) -> Frames:
-    """A condition on four tables at once cannot be applied until they are joined. Asking each table
-    for its own changes first keeps the unchanged bulk out of every shuffle."""
+def _start_of_run(cursor: datetime, lookback: timedelta) -> datetime:
+    if lookback < NO_LOOKBACK:
+        raise ValueError("lookback must not be negative")
+    return cursor - lookback
+
+
+def _involved_rows(frames: Frames, since: datetime, changes: Changes, scratch: Scratch) -> Frames:
+    """At least the rows of the lines that changed after `since`.
+
+    A condition on four tables at once cannot be applied until they are joined. Asking each table
+    for its own changes first keeps the unchanged bulk out of every shuffle. A database is asked for
+    a few changes by key; for many, each of its tables is read once.
+    """
+    is_first_load = since <= FIRST_CURSOR
+    if is_first_load or changes.rows > MAX_LISTED_KEYS:
+        remote = [name for name in reversed(frames) if is_in_database(frames[name])]
+        # Children are read before their parents, so that a new child is not seen without them.
+        frames = frames | {name: scratch.keep(frames[name]) for name in remote}
+    if is_first_load or not join_would_shuffle(SHOP, frames):
+        return frames
     is_changed = _changed_after(since)
     changed = {t.name: frames[t.name].where(is_changed).select("id") for t in SHOP.ancestors}
     return narrow_to_changes(SHOP, frames, changed, scratch, is_changed)

@@ -10,11 +10,14 @@ from freshjoin.models.changes import DELETE, ROW_KEY
 from freshjoin.models.columns import BOOLEAN, LONG, TEXT, optional, required, schema_of
 from freshjoin.operators.deletes import cascade
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.merge import union_all
 from freshjoin.operators.writes import as_log_rows, as_table_rows, latest_upserts, usable_writes
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import SectionedTable
 
 _KEY = ["source_table", "id"]
+_ASSIGNED_IDS = "assigned_ids"
+"""A further section, keyed by `write_id`, with the id that each keyless insert was given."""
 
 
 class Replica:
@@ -32,6 +35,7 @@ class Replica:
             *(optional(name, model.write_schema[name].dataType) for name in model.log_columns),
             optional("write_id", LONG),
             optional("first_write_id", LONG),
+            optional("new_id", LONG),
         ]
         schema = schema_of(
             required("source_table", TEXT),
@@ -53,6 +57,10 @@ class Replica:
         stored = self._rows.read_sections(columns)
         return {t.name: as_table_rows(t, stored[t.name].where("NOT is_removed")) for t in tables}
 
+    def ids(self) -> Frames:
+        """Each table's `id`s, with those of removed rows, which must not be given out again."""
+        return self._rows.read_sections(dict.fromkeys(self.model.table_names, ["id"]))
+
     def removed_rows(self) -> DataFrame:
         """The rows that `apply_deletes` removed and no write brought back; see `cascade`.
 
@@ -62,13 +70,29 @@ class Replica:
         removed = self._rows.read().where("first_write_id IS NOT NULL")
         return removed.selectExpr(*_KEY, "write_id IS NOT NULL AS is_direct", "first_write_id")
 
-    def written_since(self, writes: DataFrame) -> DataFrame:
-        """The stored versions of rows that stem from the earliest of `writes` or from a later one.
+    def removed_by(self, writes: DataFrame) -> DataFrame:
+        """The `removed_rows` that are due to the deletes among `writes`."""
+        deletes = usable_writes(self.model, writes, [DELETE])
+        causes = {"first_write_id": deletes.selectExpr("write_id AS first_write_id").distinct()}
+        removed = self.removed_rows()
+        return join_parents(removed, causes, "left_semi").select(removed.columns)
+
+    def assigned_ids(self) -> DataFrame:
+        """Every insert that `insert_new` ever stored: `write_id`, `new_id`, and the log's columns
+        as they were stored then. Nothing that later happens to the row changes this record."""
+        columns = ["new_id", *self.model.log_columns]
+        (assigned,) = self._rows.read_sections({_ASSIGNED_IDS: ["id", *columns]}).values()
+        return assigned.selectExpr("id AS write_id", *columns)
 
-        Write ids mostly rise, so the scan can skip nearly all stored files.
+    def insert_new(self, rows: DataFrame) -> int:
+        """Store inserts under their `new_id`, and in the same commit the record of that id.
+
+        `rows` is read twice. Returns their number.
         """
-        earliest = writes.agg(F.min("write_id")).scalar()
-        return self._rows.history().where(F.col("write_id") >= earliest)
+        stored = rows.withColumnRenamed("new_id", "id")
+        records = rows.withColumnRenamed("write_id", "id")
+        records = records.withColumn("source_table", F.lit(_ASSIGNED_IDS))
+        return self._rows.upsert(union_all([stored, records])) // 2
 
     def load(self, frames: Frames) -> int:
         """Make `frames` the whole content, and return the number of rows."""
@@ -80,8 +104,8 @@ class Replica:
         return self._rows.upsert(rows)
 
     def delete(self, keys: DataFrame) -> int:
-        """Remove rows by `source_table` and `id`, without regard to foreign keys."""
-        return self._rows.upsert(keys.selectExpr(*_KEY, "true AS is_removed"))
+        """Remove rows by `source_table` and `id`, as of `write_id`, whatever refers to them."""
+        return self._rows.upsert(keys.selectExpr(*_KEY, "write_id", "true AS is_removed"))
 
     def compact(self) -> int:
         """Fold all changes into the tables, so that reading them is a plain scan again."""
@@ -92,7 +116,7 @@ class Replica:
 
         Of those for one row, the highest `write_id` replaces or adds the whole row.
         """
-        winners = self._not_superseded(latest_upserts(self.model, writes), writes)
+        winners = self.not_superseded(latest_upserts(self.model, writes), writes)
         return self.upsert(winners.withColumnRenamed("pk_id", "id"))
 
     def apply_deletes(self, writes: DataFrame) -> DataFrame:
@@ -105,12 +129,10 @@ class Replica:
             F.min("write_id").alias("first_write_id"), F.max("write_id").alias("write_id")
         )
         with Scratch(self.spark) as scratch:
-            wanted = scratch.keep(self._not_superseded(per_row, deletes))
+            wanted = scratch.keep(self.not_superseded(per_row, deletes))
             if not wanted.isEmpty():
                 self._remove(wanted, scratch)
-        causes = {"first_write_id": per_row.select("first_write_id")}
-        removed = self.removed_rows()
-        return join_parents(removed, causes, "left_semi").select(removed.columns)
+        return self.removed_by(deletes)
 
     def _remove(self, deletes: DataFrame, scratch: Scratch) -> None:
         named = deletes.selectExpr("source_table", "pk_id AS id", "write_id")
@@ -120,8 +142,16 @@ class Replica:
         gone = found.unionByName(gone_before).join(named, _KEY, "full")
         self._rows.upsert(gone.withColumn("is_removed", F.lit(True)))
 
-    def _not_superseded(self, candidates: DataFrame, writes: DataFrame) -> DataFrame:
-        """Those of `candidates`, which stem from `writes`, that are newer than their row."""
-        applied = self.written_since(writes).groupBy(*_KEY).max("write_id")
+    def not_superseded(
+        self, candidates: DataFrame, writes: DataFrame, or_repeated: bool = False
+    ) -> DataFrame:
+        """Those of `candidates`, which stem from `writes`, that are newer than their row, or with
+        `or_repeated` are the very write that it has had last.
+
+        Write ids mostly rise, so the scan for later ones can skip nearly all stored files.
+        """
+        is_recent = F.col("write_id") >= writes.agg(F.min("write_id")).scalar()
+        applied = self._rows.history().where(is_recent).groupBy(*_KEY).max("write_id")
         compared = candidates.join(applied.toDF(*ROW_KEY, "applied_id"), list(ROW_KEY), "left")
-        return compared.where("applied_id IS NULL OR applied_id < write_id").drop("applied_id")
+        is_due = f"applied_id IS NULL OR applied_id {'<=' if or_repeated else '<'} write_id"
+        return compared.where(is_due).drop("applied_id")

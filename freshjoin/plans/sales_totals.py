@@ -18,18 +18,24 @@ from freshjoin.sources.stored import KeyedTable
 BY_CITY_AND_CATEGORY = (optional("city", TEXT), optional("category", TEXT))
 BY_HOUR_AND_CATEGORY = (optional("hour_start", WALL_CLOCK), optional("category", TEXT))
 
+_FINGERPRINT = "concat_ws(':', count(*), sum(hash(to_json(struct(*))))) AS fingerprint"
+
+
+class BatchConflict(ValueError):
+    """Adding a batch would double sales, and skipping it would lose some."""
+
 
 class SalesTotals:
     """Stored totals per group, kept current by adding numbered batches of differences.
 
-    A batch's number is stored in the same commit as its sums, so none can be added twice.
+    A batch's number and a fingerprint of its input are stored in the same commit as its sums. So
+    none can be added twice, and none is mistaken for another that had its number.
     """
 
     def __init__(self, spark: SparkSession, path: str, groups: Sequence[StructField]):
         self._groups = [group.name for group in groups]
-        schema = schema_of(
-            *groups, *MEASURES, required("revenue_change", REVENUE), required("batch_no", LONG)
-        )
+        last_batch = (required("batch_no", LONG), required("batch_input", TEXT))
+        schema = schema_of(*groups, *MEASURES, required("revenue_change", REVENUE), *last_batch)
         self._table = KeyedTable(spark, path, schema, self._groups)
 
     def read(self) -> DataFrame:
@@ -39,24 +45,31 @@ class SalesTotals:
     def read_with_change(self, batch_no: int) -> DataFrame:
         """The totals, with the `revenue_change` that the last batch, `batch_no`, made to them."""
         change = F.when(F.col("batch_no") == batch_no, F.col("revenue_change")).otherwise(0)
-        return self._table.read().withColumn("revenue_change", change).drop("batch_no")
+        changed = self._table.read().withColumn("revenue_change", change)
+        return changed.drop("batch_no", "batch_input")
+
+    def add(self, rows: DataFrame, batch_no: int, made_from: DataFrame | None = None) -> None:
+        """Add rows of `sales`, unless they repeat the last batch. Only their groups are written.
 
-    def add(self, rows: DataFrame, batch_no: int) -> None:
-        """Add rows of `sales`, unless this batch or a later one was added already.
+        Args:
+            made_from: the input by which a repeat is recognised; by default the batch's own sums.
 
-        Only the groups that the rows fall into are written.
+        Raises:
+            BatchConflict: if the number is below the last one, or was used for another input.
         """
         stored = self._table.read()
-        if not stored.where(F.col("batch_no") >= batch_no).isEmpty():
-            return
-        added = rows.select(*self._groups, *MEASURES.names, F.lit(True).alias("is_added"))
-        change = F.sum(F.when(F.col("is_added"), F.coalesce("revenue", F.lit(0))))
-        merged = (
-            union_all([stored, added])
-            .groupBy(self._groups)
-            .agg(*totals(), change.alias("revenue_change"), F.lit(batch_no).alias("batch_no"))
-        )
-        self._table.upsert(merged.where(F.col("revenue_change").isNotNull()))
+        with Scratch(self._table.spark) as scratch:
+            sums, found = scratch.measure(rows.groupBy(self._groups).agg(*totals()), _FINGERPRINT)
+            if made_from is not None:
+                found = made_from.selectExpr(_FINGERPRINT).first()
+            batch = {"batch_no": batch_no, "batch_input": found["fingerprint"]}
+            if self._table.exists() and _is_repeat(stored, batch):
+                return
+            change = F.sum(F.when(F.col("batch_no").isNull(), F.coalesce("revenue", F.lit(0))))
+            merged = union_all([stored, sums]).groupBy(self._groups)
+            merged = merged.agg(*totals(), change.alias("revenue_change"))
+            stamps = {name: F.lit(value) for name, value in batch.items()}
+            self._table.upsert(merged.where("revenue_change IS NOT NULL").withColumns(stamps))
 
     def add_writes(self, before: Frames, writes: DataFrame, batch_no: int) -> None:
         """Bring the totals of the shop as it was `before` up to date with inserts and updates.
@@ -67,4 +80,14 @@ class SalesTotals:
         with Scratch(self._table.spark) as scratch:
             upserts = scratch.keep(latest_upserts(SHOP, writes))
             deltas = join_deltas(SHOP, before, upserts, scratch)
-            self.add(as_sales(deltas, F.col("weight")), batch_no)
+            self.add(as_sales(deltas, F.col("weight")), batch_no, made_from=upserts)
+
+
+def _is_repeat(stored: DataFrame, batch: dict[str, int | str]) -> bool:
+    (last,) = stored.agg(F.max(F.struct(*batch))).first()
+    if last.batch_no >= batch["batch_no"] and last.asDict() != batch:
+        raise BatchConflict(
+            f"batch {batch['batch_no']} is no repeat of batch {last.batch_no}, the last one that was"
+            " added; a stream with a new checkpoint needs new totals"
+        )
+    return last.asDict() == batch

@@ -1,4 +1,4 @@
-"""Add any number of invented, fully linked rows to a replica, or edit random ones.
+"""Add any number of invented, fully linked rows to a replica.
 
 New ids continue from each table's highest id without gaps. Every value is a function of the seed
 and the row's id, so the rows are the same however the work is split.
@@ -16,18 +16,16 @@ from freshjoin.functions.draws import Draws
 from freshjoin.functions.labels import row_label
 from freshjoin.functions.time import instant, wall_clock
 from freshjoin.models import CHAIN, SHOP, Frames
-from freshjoin.models.changes import INSERT, UPDATE
+from freshjoin.models.changes import INSERT
 from freshjoin.operators.merge import union_labelled
-from freshjoin.operators.ordered import Extent, extents, first_rows, number_rows, running_totals
+from freshjoin.operators.ordered import Extent, extents, number_rows, running_totals
 from freshjoin.operators.writes import stack
 from freshjoin.plans.change_queue import StoredQueue
 from freshjoin.plans.replica import Replica
-from freshjoin.runtime import Scratch
 
 SHOP_ROWS = 100_000
 CHAIN_ROOTS = 1_000
 CHILDREN_PER_ROOT = 2
-UPDATED_ROWS = 20
 
 # The values that seeded products and order items are drawn from; ranges include both ends.
 CATEGORIES = ("tech", "fashion", "food", "sports")
@@ -159,28 +157,13 @@ def seed_chain(
             row_label(F.lit(table.name), *label).alias("row_value"),
             (index + earlier_rows + 1).alias("position"),
         )
-    _store_and_queue(chain, queue, union_labelled(levels, "source_table"), INSERT, run_at)
+    rows = union_labelled(levels, "source_table").withColumn("updated_at", instant(run_at))
+    chain.upsert(rows)
+    events = rows.withColumnsRenamed({"id": "pk_id", "updated_at": "created_at"})
+    queue.publish(events.withColumn("op", F.lit(INSERT)))
     return ids
 
 
-def seed_updates(
-    chain: Replica, queue: StoredQueue, run_at: datetime, seed: int, rows: int = UPDATED_ROWS
-) -> range:
-    """Relabel `rows` distinct rows, drawn uniformly from the whole chain, and queue their events.
-
-    The texts become `{table}_{id}_u{i}`, where `i` counts from 0. Returns the event ids.
-    """
-    draw = Draws(seed)
-    shuffled = {name: t.withColumn("draw", draw.number(name)) for name, t in chain.read().items()}
-    order = ["draw", "source_table", "id"]
-    with Scratch(chain.spark) as scratch:
-        drawn = scratch.keep(first_rows(stack(CHAIN, shuffled, "draw"), order, rows))
-        suffix = F.expr("concat('u', position - 1)")
-        label = row_label(F.col("source_table"), F.col("id"), suffix)
-        relabelled = number_rows(drawn, order).withColumn("row_value", label)
-        return _store_and_queue(chain, queue, relabelled, UPDATE, run_at)
-
-
 def rows_with_ids(frames: Frames, ids: NewIds) -> Frames:
     """The rows that a seed job added."""
     return {
@@ -189,15 +172,6 @@ def rows_with_ids(frames: Frames, ids: NewIds) -> Frames:
     }
 
 
-def _store_and_queue(
-    chain: Replica, queue: StoredQueue, rows: DataFrame, op: str, run_at: datetime
-) -> range:
-    stamped = rows.withColumn("updated_at", instant(run_at))
-    chain.upsert(stamped)
-    events = stamped.withColumnsRenamed({"id": "pk_id", "updated_at": "created_at"})
-    return queue.publish(events.withColumn("op", F.lit(op)))
-
-
 def _next_ids(stored: dict[str, Extent], counts: dict[str, int]) -> NewIds:
     if min(counts.values()) < 0:
         raise ValueError("the number of rows to add must not be negative")

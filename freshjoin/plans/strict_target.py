@@ -12,8 +12,9 @@ from freshjoin.functions.labels import all_that_hold
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP
 from freshjoin.models.columns import TEXT, required, schema_of
+from freshjoin.plans.joined import IS_GONE
 from freshjoin.runtime import Scratch
-from freshjoin.sources.tables import Sink
+from freshjoin.sources.tables import KeyedSink, Sink
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +43,28 @@ class StrictTarget:
     """A sink for the order sync that passes on the lines that fit and quarantines the others."""
 
     target: Sink
-    quarantine: Sink
+    quarantine: KeyedSink
 
     def append(self, rows: DataFrame) -> int:
-        """Write each line to exactly one of the two tables, and return the number of all lines."""
+        """Write each line to exactly one of the two tables, and return the number of all lines.
+
+        An item's earlier line is removed from the other table. Only a target that can do nothing
+        but append keeps it, as the item's last good line.
+        """
         with Scratch(rows.sparkSession) as scratch:
             # Both outputs must come from one reading of the sources, which may be changing.
             checked = scratch.keep(rows.withColumn("bad_columns", bad_columns()))
-            loaded = self.target.append(checked.where("bad_columns = ''"))
-            refused = self.quarantine.append(checked.where("bad_columns != ''"))
+            good, bad = checked.where("bad_columns = ''"), checked.where("bad_columns != ''")
+            if isinstance(self.target, KeyedSink):
+                loaded = self.target.upsert(_flagged(good, bad), delete_flag=IS_GONE)
+            else:
+                loaded = self.target.append(good)
+            mended = good.join(self.quarantine.read(), SHOP.joined_key, "left_semi")
+            refused = self.quarantine.upsert(_flagged(bad, mended), delete_flag=IS_GONE)
         log.info("loaded %d lines and quarantined %d", loaded, refused)
         return loaded + refused
+
+
+def _flagged(coming: DataFrame, going: DataFrame) -> DataFrame:
+    going = going.withColumn(IS_GONE, F.lit(True))
+    return coming.withColumn(IS_GONE, F.lit(False)).unionByName(going)

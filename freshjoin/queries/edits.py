@@ -6,6 +6,7 @@ from freshjoin.models import CHAIN, SHOP
 from freshjoin.operators.writes import stack
 from freshjoin.plans import edits
 from freshjoin.plans.checked_load import load_checked
+from freshjoin.plans.subtrees import insert_subtrees
 from freshjoin.queries.shared_sql import DESCENT, chain_rows_of
 from freshjoin.queries.timeline import AFTER_WRITES
 from freshjoin.sources.parquet import ParquetFolder
@@ -49,9 +50,9 @@ FROM {chain_rows_of("chain")} LEFT JOIN updates USING (source_table, id)
 
 def updated_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chain rows after the log's updates have set their texts."""
-    inputs = ParquetFolder(spark, data_dir)
-    chain = Warehouse.fresh(spark).copy_of(inputs.tables(CHAIN))
-    edits.update_texts(chain, inputs.writes(CHAIN).read(), AFTER_WRITES)
+    warehouse, inputs = Warehouse.fresh(spark), ParquetFolder(spark, data_dir)
+    chain = warehouse.copy_of(inputs.tables(CHAIN))
+    edits.update_texts(chain, inputs.writes(CHAIN).read(), AFTER_WRITES, warehouse.queue())
     return stack(CHAIN, chain.read())
 
 
@@ -162,6 +163,37 @@ WHERE source_table NOT IN ('a', 'b', 'c', 'd', 'e')
 def write_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each chain write was applied, or else the constraint that it was quarantined for."""
     warehouse, inputs = Warehouse.fresh(spark), ParquetFolder(spark, data_dir)
-    chain = warehouse.copy_of(inputs.tables(CHAIN))
-    judged = load_checked(chain, inputs.writes(CHAIN).read(), warehouse.refused_writes())
+    chain, writes = warehouse.copy_of(inputs.tables(CHAIN)), inputs.writes(CHAIN).read()
+    judged = load_checked(chain, writes, warehouse.refused_writes(), warehouse.queue())
     return judged.select("write_id", "source_table", "op", "pk_id", "verdict")
+
+
+def _new_rows_of(table: str, parent: str | None) -> str:
+    parent_id = f"""COALESCE((SELECT id FROM chain_{parent} WHERE id = sent.parent_id),
+        (SELECT MIN(new_id) FROM new_{parent} above WHERE above.pk_id = sent.parent_id))"""
+    return f"""
+    new_{table} AS (
+        SELECT write_id, pk_id, {parent_id if parent else "NULL::BIGINT"} AS linked_to,
+               (SELECT COALESCE(MAX(id), 0) FROM chain_{table})
+                   + ROW_NUMBER() OVER (ORDER BY write_id) AS new_id,
+               row_value, TIMESTAMPTZ '{AFTER_WRITES}+00' AS updated_at
+        FROM sent WHERE source_table = '{table}' AND row_value IS NOT NULL
+          AND {f"{parent_id} IS NOT NULL" if parent else "true"})"""
+
+
+INSERTED_SUBTREES_SQL = f"""
+WITH sent AS (
+    SELECT DISTINCT * FROM chain_writes
+    WHERE op = 'INSERT' AND source_table IN ('a', 'b', 'c', 'd', 'e')),
+{",".join(map(_new_rows_of, CHAIN.table_names, [None, *CHAIN.table_names]))}
+SELECT write_id, source_table, new_id, linked_to AS parent_id, added.row_value, added.updated_at
+FROM sent LEFT JOIN ({" UNION ALL ".join(f"FROM new_{name}" for name in CHAIN.table_names)}) added
+USING (write_id)
+"""
+
+
+def inserted_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and parents that the log's inserts got when the chain tables assigned their keys."""
+    warehouse, inputs = Warehouse.fresh(spark), ParquetFolder(spark, data_dir)
+    chain = warehouse.copy_of(inputs.tables(CHAIN))
+    return insert_subtrees(chain, inputs.writes(CHAIN).read(), warehouse.queue(), AFTER_WRITES)

@@ -8,7 +8,7 @@ from freshjoin.models import SHOP
 from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.merge import union_labelled
 from freshjoin.plans.analytics import LINE_COLUMNS
-from freshjoin.plans.order_sync import changed_lines, sync_orders
+from freshjoin.plans.order_sync import preview_sync, sync_orders
 from freshjoin.plans.strict_target import StrictTarget
 from freshjoin.queries.shared_sql import LINE_FIELDS, lines_of, shop_after_writes
 from freshjoin.queries.timeline import LAST_SYNC_AT, SNAPSHOT_AT
@@ -40,9 +40,10 @@ FROM {lines_of("shop")} WHERE changed_at > TIMESTAMP '{LAST_SYNC_AT}'
 
 
 def sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the next sync would append. Nothing is written."""
-    frames = ParquetFolder(spark, data_dir).tables(SHOP).read()
-    return changed_lines(frames, LAST_SYNC_AT, SNAPSHOT_AT).select(LINE_COLUMNS)
+    """The lines that the next sync from a saved cursor would append. No line is stored."""
+    source, state = ParquetFolder(spark, data_dir).tables(SHOP), Warehouse.fresh(spark).sync_state()
+    state.set_cursor(str(LAST_SYNC_AT))
+    return preview_sync(source, state, SNAPSHOT_AT).select(LINE_COLUMNS)
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,20 +88,20 @@ def chain_rows_of(prefix: str) -> str:
     UNION ALL SELECT 'd', * FROM {prefix}_d UNION ALL SELECT 'e', * FROM {prefix}_e)"""
 
 
-def usable_chain_writes(deletes: bool = False) -> str:
+def usable_chain_writes(deletes: bool = False, writes: str = "chain_writes") -> str:
     """The distinct usable inserts and updates, and the usable deletes if asked for."""
     return f"""(
-    SELECT DISTINCT * FROM chain_writes
+    SELECT DISTINCT * FROM {writes}
     WHERE source_table IN ('a', 'b', 'c', 'd', 'e') AND pk_id IS NOT NULL
       AND (op = 'DELETE' AND {deletes}
            OR op IN ('INSERT', 'UPDATE') AND row_value IS NOT NULL
               AND (source_table = 'a' OR parent_id IS NOT NULL)))"""
 
 
-def chain_after_writes(deletes: bool = False) -> str:
+def chain_after_writes(deletes: bool = False, writes: str = "chain_writes") -> str:
     """Defines the `usable` writes, and `new_a` to `new_e` with them applied, but not cascaded."""
     definitions = [
-        f"usable AS {usable_chain_writes(deletes)}",
+        f"usable AS {usable_chain_writes(deletes, writes)}",
         """winners AS (
         SELECT * FROM usable
         QUALIFY ROW_NUMBER() OVER (PARTITION BY source_table, pk_id ORDER BY write_id DESC) = 1)""",

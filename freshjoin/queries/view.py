@@ -1,15 +1,20 @@
 """Build the chain's joined view and keep it current."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freshjoin.models import CHAIN
+from freshjoin.plans.in_catalog import CatalogChain
 from freshjoin.plans.joined import change_feed, rebuild
 from freshjoin.plans.view_maintenance import (
     follow_writes,
     follow_writes_and_deletes,
+    ingest,
     start_from,
     status,
 )
+from freshjoin.queries.edits import UPDATED_CHAIN_SQL, WRITE_VERDICTS_SQL
 from freshjoin.queries.shared_sql import (
     PENDING,
     VIEW_FIELDS,
@@ -18,6 +23,9 @@ from freshjoin.queries.shared_sql import (
     view_of,
 )
 from freshjoin.queries.timeline import AFTER_WRITES, NEXT_DAY, SNAPSHOT_AT
+from freshjoin.reports.impact import events_per_view_row
+from freshjoin.runtime import shared_folder, unique_name
+from freshjoin.sizes import bucket_count
 from freshjoin.sources.parquet import ParquetFolder
 from freshjoin.streaming.maintenance import follow_write_stream, listen
 from freshjoin.streaming.runner import DRAIN
@@ -133,3 +141,61 @@ def view_after_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         DRAIN,
     ).awaitTermination()
     return warehouse.view().read()
+
+
+_EVENTS_PER_ROW = " + ".join(
+    f"(SELECT COUNT(*) FROM events WHERE source_table = '{name}' AND pk_id = {name}_id)"
+    for name in CHAIN.table_names
+)
+_ACCEPTED_WRITES = f"""(FROM chain_writes WHERE write_id IN (
+    SELECT write_id FROM ({WRITE_VERDICTS_SQL}) WHERE verdict = 'accepted'))"""
+
+INGESTED_VIEW_SQL = f"""
+WITH {chain_after_writes(deletes=True, writes=_ACCEPTED_WRITES)},
+events AS (FROM usable WHERE op <> 'DELETE')
+SELECT {VIEW_FIELDS},
+       CASE WHEN event_count > 0 THEN TIMESTAMPTZ '{AFTER_WRITES}+00'
+            ELSE TIMESTAMPTZ '{SNAPSHOT_AT}+00' END AS synced_at, event_count
+FROM (SELECT *, {_EVENTS_PER_ROW} AS event_count FROM {view_of("new")})
+"""
+
+
+def ingested_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view after the log was checked, applied, queued and drained, with each row's events."""
+    warehouse, inputs = Warehouse.fresh(spark), ParquetFolder(spark, data_dir)
+    chain, view, queue = warehouse.replica(CHAIN), warehouse.view(), warehouse.queue()
+    start_from(inputs.tables(CHAIN), chain, view, SNAPSHOT_AT)
+    ingest(chain, view, queue, warehouse.refused_writes(), inputs.writes(CHAIN).read(), AFTER_WRITES)
+    return events_per_view_row(view.read(), queue.events.read())
+
+
+_DRAINED_AT = AFTER_WRITES + timedelta(days=1)
+_UPDATED_TABLES = ",".join(
+    f"""new_{table.name}({", ".join(table.schema.names)}) AS (
+    SELECT id, {", ".join(table.log_columns.values())} FROM updated
+    WHERE source_table = '{table.name}')"""
+    for table in CHAIN.tables
+)
+
+CATALOG_VIEW_SQL = f"""
+WITH updated AS ({UPDATED_CHAIN_SQL}), {_UPDATED_TABLES},
+events AS (
+    SELECT source_table, pk_id FROM {PENDING}
+    UNION ALL SELECT source_table, pk_id FROM chain_writes
+    WHERE op = 'UPDATE' AND row_value IS NOT NULL)
+SELECT *, CASE WHEN {impacted_by("events")} THEN TIMESTAMPTZ '{_DRAINED_AT}+00'
+               ELSE TIMESTAMPTZ '{SNAPSHOT_AT}+00' END AS synced_at
+FROM {view_of("new")}
+"""
+
+
+def view_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users read from `joined_view` after a load, a rebuild, updates and a drain."""
+    inputs, database = ParquetFolder(spark, data_dir), unique_name("catalog")
+    chain, frames = CatalogChain(spark, database), inputs.tables(CHAIN).read()
+    chain.set_up(f"{shared_folder(spark)}/{database}", bucket_count(frames[CHAIN.leaf.name]))
+    chain.load(frames, inputs.events().read())
+    chain.rebuild(SNAPSHOT_AT)
+    chain.update_texts(inputs.writes(CHAIN).read(), AFTER_WRITES)
+    chain.drain(_DRAINED_AT)
+    return spark.table(f"{database}.{CHAIN.joined_name}")

@@ -5,10 +5,12 @@ not exist any more, but the rows between it and the leaf must. No report pairs e
 a root can have a third of all events and a third of all leaves.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.functions.conditions import or_zero
+from freshjoin.functions.conditions import is_one_of, or_zero
 from freshjoin.models import CHAIN, Frames, Table
 from freshjoin.models.changes import BATCH_SIZE, ROW_KEY
 from freshjoin.operators.impact import changed_ids
@@ -195,41 +197,55 @@ def staleness_by_root(frames: Frames, events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_size(frames: Frames, events: DataFrame) -> DataFrame:
-    """How many view rows the `events` of each table, and of `all` together, would rewrite.
+def refresh_size(frames: Frames, events: DataFrame, error: float = 0.02) -> DataFrame:
+    """About how many view rows the `events` of each table, and of `all` together, would rewrite.
 
-    Compare it with `leaf_total` to choose between a refresh and a rebuild. Only ids are read and
-    only counts are passed up the chain, so it costs far less than either.
+    Compare it with `leaf_total` to choose between a refresh and a rebuild. A sample of the leaves,
+    drawn by hash, is walked up the chain, so nothing large is shuffled. Its size depends on `error`
+    alone: an estimate is off by more than that share of all leaves once in a billion times.
     """
-    sources = [*CHAIN.table_names, "all"]
-    counters = [f"by_{name}" for name in sources]
-    changes = _per_row(events, F.count("*").alias("events"))
-
-    def visit(table: Table, rows: DataFrame) -> DataFrame:
-        if table is CHAIN.leaf:
-            rows = rows.selectExpr("*", "1L AS view_rows", *(f"0L AS {name}" for name in counters))
-        own_counters = (f"by_{table.name}", "by_all")
-        impacted = {name: F.nvl2("events", "view_rows", name) for name in own_counters}
-        return rows.join(changes[table.name], "id", "left").withColumns(impacted)
-
-    rollup = roll_up(CHAIN, frames, visit, dict.fromkeys(["view_rows", *counters], F.sum))
-    evidence = union_all(
-        [
-            rollup.rows["a"].select(counters),
-            frames[CHAIN.leaf.name].selectExpr("1 AS leaves"),
-            *(
-                rows.selectExpr(f"events AS on_{name}", "events AS on_all")
-                for name, rows in changes.items()
-            ),
-        ]
-    )
-    report = [
-        F.struct(
+    leaves = frames[CHAIN.leaf.name]
+    leaf_total = leaves.count()
+    # Hoeffding's bound.
+    share = min(1.0, math.log(2e9) / (2 * error**2) / max(leaf_total, 1))
+    is_drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) < share * (1 << 52)
+    paths = written_out(_paths_to_root(frames, leaves.where(is_drawn)))
+
+    events = events.where(is_one_of("source_table", CHAIN.table_names)).select(*ROW_KEY)
+    named = events.join(F.broadcast(paths), list(ROW_KEY), "left_semi").distinct()
+    hits = paths.join(F.broadcast(named), list(ROW_KEY)).groupBy("leaf")
+    hits = hits.agg(F.collect_set("source_table").alias("hit_by"))
+
+    def report(name: str, tables: list[str]) -> Column:
+        estimate = F.count_if(F.arrays_overlap("hit_by", F.lit(tables))) / share
+        return F.struct(
             F.lit(name).alias("event_source"),
-            F.expr(f"coalesce(sum(on_{name}), 0)").alias("pending_events"),
-            F.count("leaves").alias("leaf_total"),
-            F.expr(f"coalesce(sum(by_{name}), 0)").alias("approx_view_rows"),
+            F.count_if(F.col("source_table").isin(tables)).alias("pending_events"),
+            F.lit(leaf_total).cast("bigint").alias("leaf_total"),
+            F.least(F.round(estimate), F.lit(leaf_total)).cast("bigint").alias("approx_view_rows"),
         )
-        for name in sources
-    ]
-    return evidence.agg(F.array(*report).alias("report")).select(F.inline("report"))
+
+    scopes = {name: [name] for name in CHAIN.table_names} | {"all": CHAIN.table_names}
+    reports = F.array(*(report(name, tables) for name, tables in scopes.items()))
+    return union_all([hits, events]).agg(reports.alias("reports")).select(F.inline("reports"))
+
+
+def events_per_view_row(view: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `event_count` to view rows: how many `events` name the leaf or one of its ancestors."""
+    counts = {
+        f"{name}_id": rows.toDF(f"{name}_id", f"events_on_{name}")
+        for name, rows in _per_row(events, F.count("*").alias("events")).items()
+    }
+    total = " + ".join(f"coalesce(events_on_{name}, 0)" for name in CHAIN.table_names)
+    counted = join_parents(view, counts, "left", row_id=CHAIN.joined_key)
+    return counted.selectExpr(*view.columns, f"{total} AS event_count")
+
+
+def _paths_to_root(frames: Frames, sample: DataFrame) -> DataFrame:
+    """For each `leaf` of a bounded sample that has all its ancestors, their keys and its own."""
+    paths = sample.selectExpr(f"id AS {CHAIN.joined_key}", CHAIN.leaf.parent_key.column)
+    for table in reversed(CHAIN.ancestors):
+        links = [f"id AS {table.name}_id", *(key.column for key in table.foreign_keys)]
+        paths = frames[table.name].selectExpr(*links).join(F.broadcast(paths), f"{table.name}_id")
+    steps = ", ".join(f"('{name}' source_table, {name}_id pk_id)" for name in CHAIN.table_names)
+    return paths.selectExpr(f"{CHAIN.joined_key} AS leaf", f"inline(array({steps}))")

@@ -1,14 +1,19 @@
 """What jobs need from the cluster: a shared folder, tables in it, and concurrent actions."""
 
+import atexit
 import re
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Self, TypeVar
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
+from typing import Any, Self, TypeVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from freshjoin.sources.folder import Folder
 
@@ -45,19 +50,43 @@ def unique_name(label: str) -> str:
 
 
 def result_path(spark: SparkSession) -> str:
-    """A new place in the shared folder, for files that a result that is handed out builds on."""
-    return f"{Folder(spark, shared_folder(spark)).uri()}/{unique_name('result')}"
+    """A new place in the shared folder, for files that a result that is handed out builds on.
+
+    They are removed when this process ends, as no DataFrame can outlive it.
+    """
+    shared, name = Folder(spark, shared_folder(spark)), unique_name("result")
+    atexit.register(_discard_if_possible, shared, name)
+    return f"{shared.uri()}/{name}"
+
+
+def leftovers(spark: SparkSession, min_age: timedelta) -> list[str]:
+    """What runs have left in the shared folder, for example by being killed, that long ago."""
+    shared, latest = Folder(spark, shared_folder(spark)), datetime.now(UTC) - min_age
+    names = filter(re.compile(r"freshjoin_[a-z]+_[0-9a-f]{32}").match, shared.names())
+    return [shared.child(name) for name in names if shared.changed_at(name) <= latest]
 
 
 def written_out(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into a table in the shared folder, and return the written rows.
 
-    Unlike a table in a `Scratch`, it stays, so that a result that is handed out can build on it.
+    Unlike a table in a `Scratch`, it outlasts the job; see `result_path`.
     """
     spark = frame.sparkSession
     return _write_and_read(spark, frame, result_path(spark))
 
 
+def counted(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that has their number, as `rows`, once they are written."""
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, ("count(*) AS rows", *metrics))), observation
+
+
+def _discard_if_possible(folder: Folder, name: str) -> None:
+    # The JVM may have ended first; `leftovers` then lists the folder.
+    with suppress(Py4JError, OSError):
+        folder.discard(name)
+
+
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     frame.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -89,6 +118,11 @@ class Scratch:
         """Write `frame` and return the written rows."""
         return _write_and_read(self._spark, frame, self.new_path())
 
+    def measure(self, frame: DataFrame, *metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """`keep`, which also gives the number of `rows` and further aggregates, in the same job."""
+        observed, observation = counted(frame, *metrics)
+        return self.keep(observed), observation.get
+
     def gather(self, frame: DataFrame) -> DataFrame:
         """`keep` for rows picked from a large table, which would leave a tiny file per task."""
         return self.keep(frame.hint("rebalance"))

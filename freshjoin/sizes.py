@@ -1,7 +1,14 @@
 """How large a table is and how wide the cluster is, for choosing between plans. Runs no job."""
 
+import math
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+BUCKET_BYTES = 64 << 20
+MAX_MERGED_RESULTS = 64
+"""One task merges the partial results of up to this many others."""
+
 
 def size_in_bytes(frame: DataFrame) -> int:
     """Spark's own estimate, which it derives from the sizes of the files.
@@ -12,6 +19,21 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that `frame` reads. Unlike `size_in_bytes`, joins do not inflate it."""
+    return sum(source.stats().sizeInBytes() for source in _sources(frame))
+
+
+def is_in_database(frame: DataFrame) -> bool:
+    """Whether every action on `frame` would query a relational database again."""
+    return any("JDBCRelation" in source.simpleString(0) for source in _sources(frame))
+
+
+def _sources(frame: DataFrame) -> list[Any]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
     return spark._jconf.autoBroadcastJoinThreshold()
@@ -26,3 +48,16 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def merge_groups(spark: SparkSession) -> int:
+    """In how many groups the partial results of all tasks are merged before their last merge."""
+    tasks = parallelism(spark)
+    return 1 if tasks <= MAX_MERGED_RESULTS else math.isqrt(tasks)
+
+
+def bucket_count(frame: DataFrame) -> int:
+    """How many buckets suit a table that is made from `frame`."""
+    spark = frame.sparkSession
+    wanted = max(input_bytes(frame) // BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, parallelism(spark))

@@ -1,5 +1,6 @@
 """Listings and small files on any file system that Spark can reach."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,9 +41,9 @@ class Folder:
         sequence = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         return sorted(path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines())
 
-    def size(self, name: str) -> int:
-        """The bytes in and below an entry."""
-        return self._files.getContentSummary(self._to_path(self.child(name))).getLength()
+    def changed_at(self, name: str) -> datetime:
+        status = self._files.getFileStatus(self._to_path(self.child(name)))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self.child(name)))

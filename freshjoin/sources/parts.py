@@ -9,16 +9,21 @@ exists. A part is named for the commits that it stands for, and supersedes any o
     0000000008-0000000008-0/      an append or an upsert as commit 8
     0000000008-0000000008-0.done
     0000000009-0000000009-0/      still being written, or failed; readers ignore it
+
+A partitioned table has a subfolder like `section=2025-06` in each part. A marker like
+`0000000008-0000000008-0.replaces.2025-06` says that earlier parts' subfolders of that name are void.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from freshjoin.sources.folder import Folder
 
 DONE = ".done"
-_HIDES = ".hides"
+SECTION = "section"
+_REPLACES = ".replaces."
 
 
 class Part(NamedTuple):
@@ -27,8 +32,8 @@ class Part(NamedTuple):
     first: int
     last: int
     attempt: int = 0
-    hides: str | None = None
-    """A SQL condition for the earlier rows that no longer count."""
+    replaces: frozenset[str] = frozenset()
+    """The sections that this part holds in full."""
 
     @property
     def name(self) -> str:
@@ -41,12 +46,29 @@ class PartFolder(Folder):
     def current(self) -> list[Part]:
         """The parts that make up the table, oldest first."""
         names = self.names()
-        return [
-            part._replace(hides=self.read_text(part.name + _HIDES))
-            if part.name + _HIDES in names
-            else part
-            for part in _current(names)
-        ]
+        replaced = defaultdict(set)
+        for part, _, section in (name.partition(_REPLACES) for name in names if _REPLACES in name):
+            replaced[part].add(section)
+        return [part._replace(replaces=frozenset(replaced[part.name])) for part in _current(names)]
+
+    def sections(self, part: Part) -> list[str]:
+        """The sections that a part has rows of."""
+        prefix = f"{SECTION}="
+        return [name[len(prefix) :] for name in self.names(part.name) if name.startswith(prefix)]
+
+    def paths(self, parts: Sequence[Part], section: str | None = None) -> dict[Part, str]:
+        """Where in this folder each of `parts` has rows that count, of one `section` or of all."""
+        paths, void = {}, set()
+        for part in reversed(parts):
+            if section is not None:
+                if section not in void and self.has(path := f"{part.name}/{SECTION}={section}"):
+                    paths[part] = path
+            elif not void:
+                paths[part] = part.name
+            elif valid := [name for name in self.sections(part) if name not in void]:
+                paths[part] = f"{part.name}/{SECTION}={{{','.join(valid)}}}"
+            void |= part.replaces
+        return paths
 
     def new_commit(self, replaces_all: bool = False) -> Part:
         """A part for a commit with a number that no part has, not even a failed one."""
@@ -62,8 +84,8 @@ class PartFolder(Folder):
 
     def publish(self, part: Part) -> None:
         """Make a part count, once all its files are written."""
-        if part.hides:
-            self.create_text(part.name + _HIDES, part.hides)
+        for section in part.replaces:
+            self.create_text(part.name + _REPLACES + section)
         self.create_text(part.name + DONE)
 
     def unused(self) -> list[str]:

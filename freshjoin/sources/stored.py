@@ -2,34 +2,37 @@
 
 Every change is one Spark write to a new part of the table's folder; see `parts`. It costs as much
 as the rows that it changes, and readers see all of it or none of it. A table has one writer at a
-time, but may be compacted meanwhile. Finished parts are never removed; see `unused_folders`.
+time, but may be compacted meanwhile. Nothing but `compact` ever folds parts together, and finished
+parts are never removed; see `unused_folders`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from freshjoin.models.columns import BOOLEAN, LONG, optional, required, schema_of
-from freshjoin.operators.merge import latest_per_key, without_keys
-from freshjoin.runtime import NO_SUCCESS_FILE, concurrently
-from freshjoin.sources.parts import DONE, Part, PartFolder
-from freshjoin.sources.tables import conform, counted
-
-MAX_PARTS = 32
-"""A table that has more parts packs its newest ones together, so that reads stay quick."""
+from freshjoin.operators.merge import latest_per_key, union_all, without_keys
+from freshjoin.runtime import NO_SUCCESS_FILE, concurrently, counted
+from freshjoin.sizes import broadcast_limit, bucket_count, input_bytes
+from freshjoin.sources.bucketed import BucketedFolder
+from freshjoin.sources.parts import DONE, SECTION, Part, PartFolder
+from freshjoin.sources.tables import conform
 
 Defaults = Mapping[str, bool | int | None]
 
 _COMMIT = "_commit"
 _DELETED = "_deleted"
 _BOOKKEEPING = (required(_COMMIT, LONG), optional(_DELETED, BOOLEAN))
-_SECTION = "section"
 
 
 class StoredTable:
     """A table that rows are appended to. `defaults` stand in for columns that written rows lack."""
 
+    section: str | None = None
+    """A SQL expression that names each row's subfolder, if the table is partitioned."""
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, defaults: Defaults | None = None
     ):
@@ -52,29 +55,16 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` and return their number. An empty batch leaves nothing behind."""
-        self._limit_parts()
-        return self._commit(rows, self._folder.new_commit(), skip_empty=True)
+        return self._commit(rows, self._folder.new_commit(), not self.exists(), skip_empty=True)
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's whole content, and return their number."""
-        return self._commit(rows, self._folder.new_commit(replaces_all=True))
-
-    def replace_where(self, condition: str, rows: DataFrame) -> int:
-        """Swap the stored rows that meet a SQL condition for those of `rows` that meet it.
-
-        No other row is read or rewritten. Returns the number of rows added.
-        """
-        self._limit_parts()
-        part = self._folder.new_commit()
-        hides = f"{_COMMIT} < {part.last} AND ({condition}) IS TRUE"
-        return self._commit(rows.where(condition), part._replace(hides=hides))
+        return self._commit(rows, self._folder.new_commit(replaces_all=True), is_base=True)
 
     def compact(self) -> int:
         """Rewrite the table as a single part, and return its number of rows."""
         parts = self._folder.current()
-        if not parts:
-            return 0
-        return self._commit(self._compacted(parts), self._folder.stand_in_for(parts))
+        return self._fold(parts, self._folder.stand_in_for(parts)) if parts else 0
 
     def commit_stream(self) -> DataFrame:
         """A stream without rows that has a batch whenever there are new commits."""
@@ -86,27 +76,28 @@ class StoredTable:
         return self._folder.unused()
 
     def _history(self, parts: Sequence[Part]) -> DataFrame:
-        return _without_deletions(_unhidden(self._scan(parts, self.schema), parts))
+        return _without_deletions(self._scan(self._folder.paths(parts).values(), self.schema))
 
     def _current(self, parts: Sequence[Part]) -> DataFrame:
         return self._history(parts)
 
-    def _compacted(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows that `compact` writes in place of `parts`."""
-        return self._current(parts)
+    def _fold(self, parts: Sequence[Part], into: Part) -> int:
+        return self._commit(self._current(parts), into, is_base=True)
+
+    def _bucket_key(self) -> list[str]:
+        """The columns by which the oldest part, the bulk of the table, is bucketed."""
+        return []
 
-    def _scan(self, parts: Sequence[Part], schema: StructType, subfolder: str = "") -> DataFrame:
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         schema = schema_of(*schema, *_BOOKKEEPING)
-        if not parts:
+        if not paths:
             return self.spark.sql(f"SELECT {', '.join(_constant(f, None) for f in schema)} LIMIT 0")
-        paths = [self._folder.child(f"{part.name}/{subfolder}") for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(self._folder.child, paths), recursiveFileLookup=True)
 
-    def _commit(self, rows: DataFrame, part: Part, skip_empty: bool = False) -> int:
-        is_deletion = _DELETED if _DELETED in rows.columns else "false"
-        rows, observation = counted(self._as_stored(rows, part), f"count_if({is_deletion}) AS gone")
-        self._write(rows, self._folder.child(part.name))
-        written = observation.get
+    def _commit(self, rows: DataFrame, part: Part, is_base: bool, skip_empty: bool = False) -> int:
+        key = self._bucket_key() if is_base else []
+        written = self._write(self._as_stored(rows, part), part.name, self.section, key)
         if skip_empty and written["rows"] == 0:
             self._folder.discard(part.name)
         else:
@@ -122,24 +113,30 @@ class StoredTable:
         fillers = (_constant(f, lacking[f.name]) for f in fields if f.name in lacking)
         return conform(rows.selectExpr("*", *fillers), schema_of(*fields), self._folder.path)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+    def _write(
+        self, rows: DataFrame, name: str, section: str | None = None, key: Sequence[str] = ()
+    ) -> dict[str, int]:
+        """Write a new subfolder, bucketed by `key` unless it is small enough to be broadcast.
 
-    def _limit_parts(self) -> None:
-        """Pack the newest parts. An older one joins only when the newer ones have reached its
-        size, so that a large table is not rewritten for the sake of a few small changes."""
-        parts = self._folder.current()
-        if len(parts) < MAX_PARTS:
-            return
-        sizes = [self._folder.size(part.name) for part in parts]
-        outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
-        start = next(outgrown, len(parts) - 2)
-        if start == 0:
-            self.compact()
+        Returns its number of `rows`, and of deletions among them as `gone`.
+        """
+        path = self._folder.child(name)
+        is_bucketed = key and input_bytes(rows) > broadcast_limit(self.spark)
+        buckets = bucket_count(rows) if is_bucketed else None
+        if buckets:
+            rows = rows.repartition(buckets, *key)
+        is_deletion = _DELETED if _DELETED in rows.columns else "false"
+        rows, observation = counted(rows, f"count_if({is_deletion}) AS gone")
+        if section:
+            rows = rows.withColumn(SECTION, F.expr(section))
+        subfolders = SECTION if section else None
+        if buckets:
+            folder = BucketedFolder(self.spark, path, key)
+            folder.create(buckets)
+            folder.append(rows, subfolders, **NO_SUCCESS_FILE)
         else:
-            packed = parts[start:]
-            part = self._folder.stand_in_for(packed)._replace(hides=_hidden_by(packed))
-            self._commit(self._scan(packed, self.schema), part)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=subfolders)
+        return observation.get
 
 
 class KeyedTable(StoredTable):
@@ -158,6 +155,7 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path, schema, defaults)
         self.key = list(key)
+        self._has_null_keys = any(schema[name].nullable for name in key)
 
     def upsert(self, rows: DataFrame, delete_flag: str | None = None) -> int:
         """Insert or overwrite `rows`, and return how many were written.
@@ -166,74 +164,102 @@ class KeyedTable(StoredTable):
         """
         return self.append(rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows)
 
+    def _bucket_key(self) -> list[str]:
+        # A join in which nulls match cannot use buckets.
+        return [] if self._has_null_keys else self.key
+
     def _current(self, parts: Sequence[Part]) -> DataFrame:
-        return self._latest(parts, self.schema)
-
-    def _latest(self, parts: Sequence[Part], schema: StructType, subfolder: str = "") -> DataFrame:
-        """Only the changes are grouped by key. The oldest part, which is the bulk of the table, is
-        merely filtered against them, and is not shuffled as long as their keys can be broadcast."""
-        oldest, later = (
-            [p for p in group if not subfolder or self._folder.has(f"{p.name}/{subfolder}")]
-            for group in (parts[:1], parts[1:])
-        )
-        rows = _unhidden(self._scan(oldest, schema, subfolder), parts)
-        if later:
-            key = [name for name in self.key if name in schema.names]
-            changes = _unhidden(self._scan(later, schema, subfolder), parts)
-            unchanged = without_keys(rows, changes, key, any(schema[k].nullable for k in key))
-            if later[0].first < later[-1].last:
+        return self._latest(parts, self.schema, self.key)
+
+    def _latest(
+        self, parts: Sequence[Part], schema: StructType, key: list[str], section: str | None = None
+    ) -> DataFrame:
+        """Only the changes are shuffled. The oldest part is filtered against them where it lies."""
+        paths = self._folder.paths(parts, section)
+        base = paths.pop(parts[0], None) if parts else None
+        rows = self._scan_base(base, schema, key, is_section=section is not None)
+        if paths:
+            changes = self._scan(paths.values(), schema)
+            unchanged = without_keys(rows, changes, key, self._has_null_keys)
+            if len(paths) > 1 or any(part.replaces for part in paths):
                 changes = latest_per_key(changes, key, [_COMMIT])
             rows = unchanged.unionByName(changes)
         return _without_deletions(rows)
 
+    def _scan_base(
+        self, path: str | None, schema: StructType, key: list[str], is_section: bool
+    ) -> DataFrame:
+        if path is None:
+            return self._scan([], schema)
+        name, _, pattern = (path, "", "") if is_section else path.partition("/")
+        folder = BucketedFolder(self.spark, self._folder.child(name), key)
+        if folder.buckets() is None:
+            return self._scan([path], schema)
+        return folder.read(schema_of(*schema, *_BOOKKEEPING).toNullable().toDDL(), pattern)
+
+
+class PartitionedTable(KeyedTable):
+    """A keyed table whose partitions, as named by `section`, can be replaced one by one."""
+
+    def replace_partitions(self, names: Collection[str], rows: DataFrame, keep: Column) -> int:
+        """Make `rows` the content of some partitions, also of those that get none, in one commit.
+
+        Of the rows that were stored there, only those that meet `keep` stay. No other partition is
+        read or written. Returns the number of `rows`.
+        """
+        parts = self._folder.current()
+        if parts and not self._folder.sections(parts[0]):
+            self._commit(self._history(parts[:1]), self._folder.stand_in_for(parts[:1]), True)
+            parts = self._folder.current()
+        stored = {name for part in parts for name in self._folder.sections(part)}.intersection(names)
+        paths = [path for name in stored for path in self._folder.paths(parts, name).values()]
+        staying = self._scan(paths, self.schema).where(keep | F.col(_DELETED))
+
+        part = self._folder.new_commit()._replace(replaces=frozenset(stored))
+        self._commit(union_all([staying, self._as_stored(rows, part)]), part, is_base=not parts)
+        return self._scan([part.name], self.schema).where(F.col(_COMMIT) == part.last).count()
+
 
 class SectionedTable(KeyedTable):
     """Several keyed tables that change together.
 
     The first key column holds a few plain names, the *sections*. Each has its own subfolder in
-    every part, and may use only some of the columns.
+    every part, with its own number of buckets, and may use only some of the columns.
     """
 
+    @property
+    def section(self) -> str:
+        return self.key[0]
+
     def read_sections(self, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """The given columns of the current rows of some sections, all as of the same commit."""
         parts = self._folder.current()
-        return {
-            name: self._latest(parts, schema_of(*(self.schema[c] for c in used)), _subfolder(name))
-            for name, used in columns.items()
-        }
+        return {name: self._read_section(parts, name, used) for name, used in columns.items()}
 
     def replace_sections(self, sections: Mapping[str, DataFrame]) -> int:
         """`replace` for rows that are apart already, and so need not be sorted into sections."""
-        part = self._folder.new_commit(replaces_all=True)
+        return self._commit_sections(sections, self._folder.new_commit(replaces_all=True))
 
-        def write(name: str) -> int:
-            named = sections[name].selectExpr(f"'{name}' AS {self.key[0]}", "*")
-            rows, observation = counted(self._as_stored(named, part))
-            path = self._folder.child(f"{part.name}/{_subfolder(name)}")
-            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
-            return observation.get["rows"]
-
-        written = concurrently(self.spark, write, sections)
-        self._folder.publish(part)
-        return sum(written.values())
+    def _bucket_key(self) -> list[str]:
+        return []
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        # A copy of the column names the folders, so that the files keep the column itself.
-        named = rows.selectExpr("*", f"{self.key[0]} AS {_SECTION}")
-        named.write.partitionBy(_SECTION).options(**NO_SUCCESS_FILE).parquet(path)
+    def _read_section(self, parts: Sequence[Part], name: str, columns: Sequence[str]) -> DataFrame:
+        return self._latest(parts, schema_of(*(self.schema[c] for c in columns)), self.key[1:], name)
 
+    def _fold(self, parts: Sequence[Part], into: Part) -> int:
+        names = {name for part in parts for name in self._folder.sections(part)}
+        columns = [name for name in self.schema.names if name != self.section]
+        return self._commit_sections({n: self._read_section(parts, n, columns) for n in names}, into)
 
-def _subfolder(section: str) -> str:
-    return f"{_SECTION}={section}"
-
-
-def _hidden_by(parts: Sequence[Part]) -> str | None:
-    return " OR ".join(f"({part.hides})" for part in parts if part.hides) or None
-
+    def _commit_sections(self, sections: Mapping[str, DataFrame], part: Part) -> int:
+        def write(name: str) -> int:
+            rows = self._as_stored(sections[name].withColumn(self.section, F.lit(name)), part)
+            return self._write(rows, f"{part.name}/{SECTION}={name}", key=self.key[1:])["rows"]
 
-def _unhidden(rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    hidden = _hidden_by(parts)
-    return rows.where(f"NOT ({hidden})") if hidden else rows
+        written = concurrently(self.spark, write, sections)
+        if written:
+            self._folder.publish(part)
+        return sum(written.values())
 
 
 def _without_deletions(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """What jobs expect of a table, wherever it is kept."""
 
 from collections.abc import Iterable, Mapping
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from freshjoin.models import Frames, Model
@@ -26,6 +25,7 @@ class Sink(Protocol):
         """Add `rows` to the table and return how many were written."""
 
 
+@runtime_checkable
 class KeyedSink(Source, Protocol):
     """A table with one row per key. Readers see all of a change to it, or none."""
 
@@ -88,9 +88,3 @@ def _is_accepted(found: DataType | None, declared: DataType) -> bool:
 
 def _describe(kind: DataType | None) -> str:
     return kind.simpleString() if kind else "missing"
-
-
-def counted(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
-    """`rows`, and an observation that has their number, as `rows`, once they are written."""
-    observation = Observation()
-    return rows.observe(observation, *map(F.expr, ("count(*) AS rows", *metrics))), observation

@@ -88,8 +88,8 @@ def follow_write_stream(
 
     def handle(batch: DataFrame, _number: int) -> None:
         with Scratch(replica.spark) as scratch:
-            usable = scratch.keep(batch)
-            if not usable.isEmpty():
+            usable, found = scratch.measure(batch)
+            if found["rows"]:
                 replica.apply_upserts(usable)
                 refresh(replica, target, usable, utc_now(), prune=True)
 

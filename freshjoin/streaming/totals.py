@@ -62,12 +62,12 @@ def total_sales(
     """Add a stream of new order items to `totals`, joining each batch to the other shop tables.
 
     Batches are told apart by their numbers, so `totals` and `checkpoint` belong together: to start
-    over, give both a new place.
+    over, give both a new place. A new checkpoint on old totals fails with `BatchConflict`.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         frames = source.read([table.name for table in SHOP.ancestors]) | {SHOP.leaf.name: batch}
         with Scratch(source.spark) as scratch:
-            totals.add(sales(narrow_ancestors(SHOP, frames, scratch)), number)
+            totals.add(sales(narrow_ancestors(SHOP, frames, scratch)), number, made_from=batch)
 
     return start_batches(items, handle, checkpoint, interval)

@@ -11,13 +11,13 @@ from freshjoin.models.changes import QUEUE_NAME, QUEUE_SCHEMA
 from freshjoin.plans.analytics import AnalyticsTable
 from freshjoin.plans.change_queue import ACKNOWLEDGEMENT_SCHEMA, StoredQueue, TrackedQueue
 from freshjoin.plans.checked_load import REFUSED_WRITE_SCHEMA
+from freshjoin.plans.live_sync import LiveProgress
 from freshjoin.plans.order_sync import SyncState
 from freshjoin.plans.replica import Replica
 from freshjoin.plans.sales_totals import BY_CITY_AND_CATEGORY, BY_HOUR_AND_CATEGORY, SalesTotals
 from freshjoin.plans.strict_target import REFUSED_LINE_SCHEMA
 from freshjoin.runtime import shared_folder, unique_name
 from freshjoin.sources.folder import Folder
-from freshjoin.sources.journal import Journal
 from freshjoin.sources.parts import PartFolder
 from freshjoin.sources.stored import KeyedTable, StoredTable
 from freshjoin.sources.tables import Source, TableSet
@@ -72,8 +72,8 @@ class Warehouse:
     def sync_state(self) -> SyncState:
         return SyncState(self.spark, self.path("order_sync_runs"))
 
-    def live_sync_progress(self) -> Journal:
-        return Journal(self.spark, self.path("live_sync_runs"))
+    def live_sync_progress(self) -> LiveProgress:
+        return LiveProgress(self.spark, self.path("live_sync_runs"))
 
     def queue(self) -> StoredQueue:
         """The warehouse's own queue."""

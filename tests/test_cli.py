@@ -19,14 +19,15 @@ def run(warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root])
 
 
-def test_chain_from_seeding_to_status(warehouse, run, capsys):
-    run("seed-chain", "--roots", 3)
+def test_chain_from_seeding_to_status(spark, warehouse, run, tmp_path, capsys):
+    log = small_inputs(spark, tmp_path / "inputs", chain_writes=[chain_write(1, "a", "UPDATE", 2)])
+    run("seed-chain", "--roots", 2)
     run("rebuild", "chain")
-    run("seed-updates", "--rows", 27)
+    run("update-texts", log.writes(CHAIN).path)
     run("listen", "--once")
     run("status")
     assert "|queue_pending|0 " in capsys.readouterr().out
-    assert all("_u" in name for name in values_of(warehouse.view().read(), "a_name"))
+    assert values_of(warehouse.view().read(), "a_name") == ["a_0", "a_0", "new", "new"]
 
 
 def test_jobs_on_a_folder_of_tables(spark, warehouse, run, tmp_path, capsys):
@@ -51,8 +52,9 @@ def test_writes_from_checking_to_their_events(spark, warehouse, run, tmp_path):
     inputs = small_inputs(spark, tmp_path / "inputs", chain_writes=log)
     run("copy", "chain", inputs.path)
     run("load-checked", inputs.writes(CHAIN).path)
-    run("capture-snapshots", inputs.path)
     assert rows_of(warehouse.queue().pending(), "source_table", "pk_id") == [("a", 1)]
+    run("capture-snapshots", inputs.path)
+    assert rows_of(warehouse.queue().pending(), "source_table", "pk_id") == [("a", 1)] * 2
     assert values_of(warehouse.refused_writes().read(), "verdict") == ["missing_parent"]
 
 

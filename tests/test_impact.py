@@ -1,15 +1,28 @@
-"""Small changes narrow the tables and large ones do not. Both ways must give the same rows."""
+"""Large tables are narrowed to a change. That must give the same rows, and shuffle far less."""
+
+from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshjoin.models import CHAIN, SHOP
 from freshjoin.operators.flatten import flatten
 from freshjoin.operators.impact import changed_ids, impacted_rows
-from freshjoin.operators.narrowing import impacted_leaves, narrow_ancestors
+from freshjoin.operators.lookup import rows_with_keys
+from freshjoin.operators.merge import union_labelled
+from freshjoin.operators.narrowing import impacted_leaves, join_would_shuffle, narrow_ancestors
+from freshjoin.plans.joined import rebuild, refresh
+from freshjoin.plans.order_sync import sync_orders
 from freshjoin.queries import order_sync, sales, view
+from freshjoin.reports.sales import sales as all_sales
 from freshjoin.runtime import Scratch
 from freshjoin.sizes import fits_broadcast, parallelism
-from tests.support import Dataset, frame, plan_of, values_of
+from freshjoin.sources.parquet import ParquetFolder
+from freshjoin.sources.tables import SeparateTables
+from freshjoin.warehouse import Warehouse
+from tests.small_tables import RUN_1, RUN_2, shop_write
+from tests.support import Dataset, frame, plan_of, shuffled_bytes, values_of
 from tests.test_queries import SQL_OF
 
 INCREMENTAL_QUERIES = [
@@ -35,12 +48,10 @@ VALUES = {
 def always_narrowed(spark, awkward):
     """The awkward tables, of which the larger ones exceed the session's broadcast threshold."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
-    dataset = Dataset(session, awkward.folder)
-    with pytest.MonkeyPatch.context() as patch:
-        for module in ("operators.impact", "plans.order_sync"):
-            patch.setattr(f"freshjoin.{module}.is_small_change", lambda _size, _leaves: True)
-        dataset.prepare(INCREMENTAL_QUERIES)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    dataset, inputs = Dataset(session, awkward.folder), ParquetFolder(session, awkward.folder)
+    assert all(join_would_shuffle(model, inputs.tables(model).read()) for model in (SHOP, CHAIN))
+    dataset.prepare(INCREMENTAL_QUERIES)
     return dataset
 
 
@@ -89,14 +100,57 @@ def test_small_batch_shuffles_no_large_table(session, scratch, chain, capsys):
     assert values_of(flat, "a.name") == ["5", "6", "7"]
 
 
-def test_large_batch_reads_each_table_once_and_broadcasts_nothing(scratch, chain, capsys):
+def test_batch_beyond_broadcast_size_reaches_the_same_leaves(scratch, chain):
     changes = scratch.keep(chain["c"].selectExpr("'c' AS source_table", "2 * id AS pk_id"))
+    assert not fits_broadcast(changes.select("pk_id"))
     flat = impacted_rows(CHAIN, chain, changes, scratch)
-    plan = plan_of(flat, capsys)
-    assert plan.count("FileScan parquet [id#") == len(chain) and "Broadcast" not in plan
     assert values_of(flat, "e.id") == list(range(0, chain["e"].count(), 2))
 
 
+def as_source(model, frames):
+    tables = {name: SimpleNamespace(read=lambda rows=rows: rows) for name, rows in frames.items()}
+    return SeparateTables(frames[model.leaf.name].sparkSession, model, tables)
+
+
+def test_refreshing_a_hundredth_shuffles_far_less_than_a_rebuild(session, scratch, chain, tmp_path):
+    source, target = as_source(CHAIN, chain), Warehouse(session, str(tmp_path)).view()
+    named = (rows.where(f"id % 500 = {n}") for n, rows in enumerate(chain.values()))
+    changes = scratch.keep(union_labelled(dict(zip(chain, named)), "source_table"))
+    full = shuffled_bytes(session, lambda: rebuild(source, target, RUN_1))
+    changes = changes.withColumnRenamed("id", "pk_id")
+    assert shuffled_bytes(session, lambda: refresh(source, target, changes, RUN_2)) < full / 8
+    assert target.read().where(f"synced_at = '{RUN_2}'").count() == target.read().count() / 100
+
+
+def test_syncing_and_totalling_a_hundredth_shuffle_far_less_than_all(session, scratch, tmp_path):
+    frames, warehouse = large_tables(session, scratch, SHOP), Warehouse(session, str(tmp_path))
+    size, state = frames["orders"].count(), warehouse.sync_state()
+
+    def sync():
+        sync_orders(as_source(SHOP, frames), warehouse.analytics(), state, RUN_1)
+
+    full = shuffled_bytes(session, sync)
+    state.set_cursor(str(state.cursor() - timedelta(seconds=size / 100)))
+    assert shuffled_bytes(session, sync) < full / 8
+    assert values_of(state.runs(), "rows_fetched")[0] == size / 100
+
+    totals = warehouse.sales_by_city()
+    moves = (shop_write(n, "customers", "UPDATE", n, city="Oslo") for n in range(0, size, 100))
+    writes = frame(session, SHOP.write_schema, moves)
+    lines = all_sales(frames).withColumns(dict.fromkeys(["city", "category"], F.lit("any")))
+    full = shuffled_bytes(session, lambda: totals.add(lines, batch_no=0))
+    assert shuffled_bytes(session, lambda: totals.add_writes(frames, writes, batch_no=1)) < full / 4
+
+
+def test_keys_beyond_broadcast_size_bring_few_other_rows_to_the_join(session, scratch, chain):
+    leaves, keys = chain["e"], scratch.keep(session.range(0, 1_000_000, 50))
+    assert not fits_broadcast(keys)
+    whole = shuffled_bytes(session, lambda: scratch.keep(leaves.join(keys, "id", "left_semi")))
+    found = rows_with_keys(leaves, "id", keys, scratch)
+    assert shuffled_bytes(session, lambda: scratch.keep(found)) < whole / 4
+    assert values_of(found, "id") == list(range(0, leaves.count(), 50))
+
+
 def test_small_ancestors_are_looked_up_after_the_last_shuffle(session, scratch, capsys):
     frames = large_tables(session, scratch, SHOP)
     frames |= {name: scratch.keep(frames[name].limit(9)) for name in ("customers", "products")}

@@ -7,6 +7,7 @@ from freshjoin.operators.writes import stack
 from freshjoin.plans import edits, seed
 from freshjoin.plans.checked_load import load_checked
 from freshjoin.plans.joined import rebuild
+from freshjoin.plans.subtrees import insert_subtrees
 from freshjoin.plans.view_maintenance import follow_writes_and_deletes
 from freshjoin.reports.checks import missing_parents
 from freshjoin.warehouse import Warehouse
@@ -76,7 +77,9 @@ def test_checked_load_applies_accepted_writes_and_quarantines_whole_ones(warehou
         chain_write(2, "b", "INSERT", 15, 1),
         chain_write(5, "a", "DELETE", 2),
     ]
-    load_checked(chain, log_for(chain, *accepted, *refused, *refused), warehouse.refused_writes())
+    writes = log_for(chain, *accepted, *refused, *refused)
+    load_checked(chain, writes, warehouse.refused_writes(), warehouse.queue())
+    assert rows_of(warehouse.queue().pending(), "id", "pk_id") == [(1, 25), (2, 15)]
     assert values_of(all_rows(chain), "id") == [1, 11, 12, 15, 21, 22, 25, 31, 32, 41, 42]
     quarantined = rows_of(warehouse.refused_writes().read().drop("updated_at"))
     assert quarantined == [(*write[:-1], "missing_parent") for write in refused]
@@ -96,6 +99,50 @@ def test_keyless_inserts_are_stored_whole_and_once_above_all_known_ids(shop):
         assert rows_of(added) == [(11, "Cy", None, RUN_1), (12, "Di", "Bern", T0)]
 
 
+def test_insert_keeps_its_id_after_the_row_was_updated_and_compacted(shop):
+    insert = log_for(shop, shop_write(1, "customers", "INSERT", None, name="Cy"))
+    edits.insert_with_new_ids(shop, insert, RUN_1)
+    shop.apply_upserts(log_for(shop, shop_write(2, "customers", "UPDATE", 3, name="Cyd")))
+    shop.compact()
+    assert values_of(edits.insert_with_new_ids(shop, insert, RUN_2), "new_id") == [3]
+    assert rows_of(shop.read()["customers"], "id", "name")[2:] == [(3, "Cyd")]
+
+
+def test_subtree_is_stored_and_queued_once_also_after_a_crash(warehouse, chain):
+    first = [chain_write(2, "a", "INSERT", 70), chain_write(1, "b", "INSERT", 71, 70)]
+    broken_queue = warehouse.queue()
+    broken_queue.publish = crash
+    with pytest.raises(Crash):
+        insert_subtrees(chain, log_for(chain, *first), broken_queue, RUN_1)
+    later = [chain_write(3, "c", "INSERT", None, 71), chain_write(4, "d", "INSERT", 72, 99)]
+    for _ in range(2):
+        stored = insert_subtrees(chain, log_for(chain, *first, *later), warehouse.queue(), RUN_2)
+        assigned = [(1, 15, 3), (2, 3, None), (3, 25, 15), (4, None, None)]
+        assert rows_of(stored, "write_id", "new_id", "parent_id") == assigned
+    assert values_of(all_rows(chain).where("row_value = 'new'"), "id") == [3, 15, 25]
+    assert values_of(warehouse.queue().pending(), "pk_id") == [3, 15, 25]
+
+
+def test_redelivered_old_update_does_not_put_its_text_back(warehouse, chain):
+    for write_id, updated in ((5, 1), (1, 0)):
+        update = log_for(chain, chain_write(write_id, "a", "UPDATE", 1, text=f"text {write_id}"))
+        assert edits.update_texts(chain, update, RUN_1, warehouse.queue()) == updated
+    assert values_of(chain.read()["a"], "name") == ["second", "text 5"]
+    assert set(rows_of(warehouse.queue().pending(), "source_table", "pk_id")) == {("a", 1)}
+
+
+def test_merge_queues_the_writes_of_its_table(warehouse, chain):
+    writes = log_for(chain, chain_write(1, "e", "INSERT", 45, 31), chain_write(2, "a", "UPDATE", 1))
+    assert edits.merge_writes(chain, "e", writes, warehouse.queue()).rows_written == 1
+    assert values_of(warehouse.queue().pending(), "pk_id") == [45]
+
+
+def test_late_write_does_not_bring_back_a_row_that_a_later_one_deleted(shop):
+    edits.delete_unless_in_use(shop, log_for(shop, shop_write(9, "orders", "DELETE", 4)))
+    assert shop.apply_upserts(log_for(shop, shop_write(4, "orders", "UPDATE", 4))) == 0
+    assert values_of(shop.read()["orders"], "id") == [1, 2, 3, 5]
+
+
 def test_delete_goes_through_only_once_nothing_refers_to_the_row(shop):
     rows = [("customers", 2), ("orders", 2), ("order_items", 4), ("customers", 1), ("orders", 9)]
     writes = (shop_write(i, table, "DELETE", row_id) for i, (table, row_id) in enumerate(rows))

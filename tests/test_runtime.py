@@ -1,10 +1,18 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from freshjoin.runtime import CHECKPOINT_SETTING, Scratch, concurrently, shared_folder
+from freshjoin.runtime import (
+    CHECKPOINT_SETTING,
+    Scratch,
+    concurrently,
+    leftovers,
+    shared_folder,
+    written_out,
+)
 from tests.support import Crash
 
 
@@ -55,3 +63,9 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(Crash):
         concurrently(spark, action, [0, 1, 2])
     assert sorted(counts) == [1, 2]
+
+
+def test_results_are_listed_as_left_over_once_they_are_old(spark):
+    folder = Path(written_out(spark.range(1)).inputFiles()[0]).parent.name
+    assert folder in [Path(path).name for path in leftovers(spark, timedelta(0))]
+    assert leftovers(spark, timedelta(days=1)) == []

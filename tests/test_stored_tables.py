@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshjoin.models.columns import LONG, TEXT, optional, required, schema_of
-from freshjoin.sources import journal, stored
-from freshjoin.sources.stored import KeyedTable, SectionedTable, StoredTable
+from freshjoin.sources import journal
+from freshjoin.sources.stored import KeyedTable, PartitionedTable, SectionedTable, StoredTable
 from freshjoin.sources.tables import SchemaMismatch
-from tests.support import files_in, frame, rows_of
+from tests.support import files_in, frame, plan_of, rows_of
 
 SCHEMA = schema_of(optional("id", LONG), optional("text", TEXT))
+KEYED = schema_of(required("id", LONG), optional("text", TEXT))
 FLAGGED = "id long, text string, gone boolean"
 
 
@@ -59,10 +60,11 @@ def test_compaction_beside_a_writer_loses_and_doubles_nothing(spark, rows, tmp_p
     (slow_table, slow_job), (_, quick_job) = jobs if slower == "append" else jobs[::-1]
     write = slow_table._write
 
-    def write_and_be_overtaken(batch, path):
-        write(batch, path)
+    def write_and_be_overtaken(batch, name, *layout):
+        written = write(batch, name, *layout)
         quick_job()
-        assert path not in janitor.unused_folders()
+        assert str(tmp_path / name) not in janitor.unused_folders()
+        return written
 
     slow_table._write = write_and_be_overtaken
     slow_job()
@@ -94,32 +96,41 @@ def test_rows_of_another_shape_are_refused(spark, table):
         table.append(frame(spark, "id string", [("1",)]))
 
 
-def test_replace_where_swaps_only_matching_rows(spark, rows, tmp_path):
-    log = StoredTable(spark, str(tmp_path), SCHEMA)
-    log.append(rows((1, "old"), (5, "old"), (6, "old"), (None, "old")))
-    assert log.replace_where("id >= 5", rows((2, "outside"), (5, "new"))) == 1
-    log.append(rows((7, "later")))
-    assert rows_of(log.read()) == [(None, "old"), (1, "old"), (5, "new"), (7, "later")]
-
-
-def test_many_small_changes_are_packed_without_rewriting_the_bulk(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PARTS", 3)
-    table.replace(spark.range(5_000, numPartitions=1).selectExpr("id", "sha(string(id)) AS text"))
-    bulk = set(table.history().inputFiles())
-    table.replace_where("id > 3", rows((4, "range")))
-    table.upsert(frame(spark, FLAGGED, [(0, None, True)]), delete_flag="gone")
-    for change in ((1, "v1"), (2, "v2"), (1, "v3"), (3, "v4")):
-        table.upsert(rows(change))
-    files = set(table.history().inputFiles())
-    assert bulk < files and len({Path(file).parent for file in files}) <= 3
-    assert rows_of(table.read()) == [(1, "v3"), (2, "v2"), (3, "v4"), (4, "range")]
-
-
-def test_table_compacts_itself_once_changes_outweigh_it(table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PARTS", 3)
-    for version in "abcd":
-        table.upsert(rows((1, version)))
-    assert rows_of(table.history()) == [(1, "c"), (1, "d")]
+class ByTens(PartitionedTable):
+    section = "concat('from', id - id % 10)"
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_only_the_named_partitions_are_replaced_also_by_nothing(request, session, tmp_path):
+    table = ByTens(request.getfixturevalue(session), str(tmp_path), KEYED, ["id"])
+    table.replace(frame(table.spark, KEYED, [(n, "old") for n in (1, 10, 11, 12, 20)]))
+    table.upsert(frame(table.spark, FLAGGED, [(10, "newer", False), (12, None, True)]), "gone")
+    untouched = {file for file in table.history().inputFiles() if "from0" in file}
+
+    new_rows = frame(table.spark, KEYED, [(15, "new")])
+    assert table.replace_partitions(["from10", "from20"], new_rows, keep=F.expr("id = 10")) == 1
+    assert rows_of(table.read()) == [(1, "old"), (10, "newer"), (15, "new")]
+    files = table.history().inputFiles()
+    assert untouched <= set(files) and not any("from20" in file for file in files)
+
+
+def test_no_number_of_appends_drops_a_row(table, rows):
+    for version in range(40):
+        table.append(rows((1, f"{version:02}")))
+    assert table.history().count() == 40
+    assert rows_of(table.read()) == [(1, "39")]
+
+
+def test_reading_shuffles_the_changes_but_not_the_bulk(shuffling_spark, tmp_path, capsys):
+    table = KeyedTable(shuffling_spark, str(tmp_path), KEYED, ["id"])
+    for _ in range(2):
+        table.upsert(shuffling_spark.range(1_000).selectExpr("id", "'old' AS text"))
+        table.compact()
+    table.upsert(frame(shuffling_spark, KEYED, [(5, "new")]))
+    plan = plan_of(table.read(), capsys)
+    assert "Broadcast" not in plan and plan.count("Exchange") == 1
+    assert plan.index("Bucketed: true") < plan.index("Exchange")
+    assert rows_of(table.read()) == [(n, "new" if n == 5 else "old") for n in range(1_000)]
 
 
 def test_sections_are_read_separately_and_may_lack_columns(spark, tmp_path):
