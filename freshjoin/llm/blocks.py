@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshjoin.llm.arrays import bounds_of, pack, pack_sorted, unpack, unpack_sorted
-from freshjoin.llm.bucketed import BucketedFolder
 from freshjoin.llm.tasks import Columns, map_large_rows
 from freshjoin.sizes import parallelism
+from freshjoin.sources.bucketed import BucketedFolder
 
 KEYS_PER_SHARD = 1_000_000
 """How many keys a task adds up at a time."""
@@ -40,10 +40,10 @@ def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
     spark = blocks.sparkSession
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     numbered = numbered.withColumn("block_file", _file_of("block"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in numbered.dtypes)
-    folder = BucketedFolder(spark, path, schema, "block_file", parallelism(spark))
+    folder = BucketedFolder(spark, path, ["block_file"])
+    folder.create(parallelism(spark))
     folder.append(numbered, **LARGE_ROW_OPTIONS)
-    return folder.read()
+    return folder.read(numbered.schema.toNullable().toDDL())
 
 
 def attach(blocks: DataFrame, additions: DataFrame) -> DataFrame:

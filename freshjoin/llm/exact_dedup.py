@@ -5,15 +5,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshjoin.llm.bucketed import BucketedFolder
 from freshjoin.llm.documents import DOC_KEY_TYPE, keyed_texts
 from freshjoin.operators.joins import join_parents
 from freshjoin.runtime import Scratch, written_out
 from freshjoin.sizes import parallelism
-from freshjoin.sources.folder import Folder
+from freshjoin.sources.bucketed import BucketedFolder
 
 _ENTRY = f"digest binary, keeper {DOC_KEY_TYPE}"
-_BUCKETS_FILE = "_buckets"
 
 
 def text_digest(text: Column) -> Column:
@@ -37,16 +35,15 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        folder = Folder(spark, path)
-        if not folder.has(_BUCKETS_FILE):
-            folder.create_text(_BUCKETS_FILE, str(buckets or parallelism(spark)))
-        self.buckets = int(folder.read_text(_BUCKETS_FILE))
         self._spark = spark
-        self._table = BucketedFolder(spark, folder.uri(), _ENTRY, "digest", self.buckets)
+        self._table = BucketedFolder(spark, path, ["digest"])
+        if self._table.buckets() is None:
+            self._table.create(buckets or parallelism(spark))
+        self.buckets = self._table.buckets()
 
     def entries(self) -> DataFrame:
         """Each `digest` once, with the key of its `keeper`."""
-        return self._table.read()
+        return self._table.read(_ENTRY)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose `digest` is not in the index, found by a sort-merge anti-join."""
