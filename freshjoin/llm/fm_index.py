@@ -34,11 +34,12 @@ class WaveletTree:
 
     def __init__(self, sequence: np.ndarray):
         before = bounds_of(np.bincount(sequence))
+        centres = (before[:-1] + before[1:]) / 2
         lows, highs = np.array([0]), np.array([len(before) - 1])
         bits, splits, sizes, children = [], [], [], []
         nodes = 1
         while len(lows):
-            middles = np.searchsorted(before, (before[lows] + before[highs]) // 2)
+            middles = np.searchsorted(centres, (before[lows] + before[highs]) / 2)
             splits.append(np.clip(middles, lows + 1, highs - 1))
             sizes.append(before[highs] - before[lows])
             bits.append(sequence >= np.repeat(splits[-1], sizes[-1]))
