@@ -35,7 +35,7 @@ WAREHOUSE = argument("--warehouse", "folder for stored tables and progress", req
 SOURCE = argument(
     "--source", "folder of Parquet tables, JDBC URL or catalog:NAME (default: the warehouse)"
 )
-TARGET = argument("--target", "JDBC URL or catalog:NAME with the wide table (default: the warehouse)")
+TARGET = argument("--target", "JDBC URL or catalog:NAME of the wide table (default: the warehouse)")
 EVENTS = argument(
     "--events", "Parquet file or folder, JDBC URL or catalog:NAME (default: the warehouse's queue)"
 )

@@ -44,7 +44,8 @@ class Inputs:
         return self._places.warehouse.sync_state().cursor()
 
     def next_sync(self) -> DataFrame:
-        return preview_sync(self._places.source(SHOP), self._places.warehouse.sync_state(), self.now)
+        state = self._places.warehouse.sync_state()
+        return preview_sync(self._places.source(SHOP), state, self.now)
 
     def runs(self) -> DataFrame:
         return self._places.warehouse.sync_state().runs()

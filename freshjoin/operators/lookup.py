@@ -25,7 +25,7 @@ MAX_LISTED_KEYS = 1_000
 """Up to this many keys are spelled out in one condition."""
 
 MAX_ASKED_KEYS = 50 * MAX_LISTED_KEYS
-"""A database is asked for up to this many keys, list by list. Of more, it is only told the range."""
+"""A database is asked for up to this many keys, list by list. Of more, it is told the range."""
 
 
 class _Keys(NamedTuple):
@@ -111,7 +111,11 @@ def _restrict_scan(
     # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
     small = (F.col(c).isin(keys.select(c)) for c, keys in key_sets.items() if c not in large)
     matches = _any_of([*small, *map(F.col, flags.values()), *also])
-    return table.where(matches).drop(*flags.values()), key_sets, not large
+    table = table.where(matches)
+    if len(large) == len(key_sets) == 1:
+        # Unless its key depends on the filter, Spark would move the caller's semi join before it.
+        table = table.withColumn(large[0], F.when(matches, F.col(large[0])))
+    return table.drop(*flags.values()), key_sets, not large
 
 
 def _any_of(conditions: Iterable[Column]) -> Column:

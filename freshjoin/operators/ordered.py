@@ -93,7 +93,7 @@ def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
 def cut_into_ranges(
     rows: DataFrame, column: str, wanted: int | None = None
 ) -> tuple[DataFrame, int]:
-    """`rows` with the number of their range in the column `RANGE`, and how many ranges there are."""
+    """`rows` with the number of their range as `RANGE`, and how many ranges there are."""
     wanted = wanted or min(4 * parallelism(rows.sparkSession), MAX_RANGES)
     quantiles = rows.approxQuantile(column, [i / wanted for i in range(1, wanted)], 0.25 / wanted)
     splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]

@@ -1,7 +1,7 @@
 """Bulk forms of `INSERT`, `UPDATE`, `MERGE` and `DELETE` on a replica.
 
-Each is a single commit, and can be repeated: a write that its row has had, or that is older than one
-it has had, changes nothing. Events are queued after their rows are stored.
+Each is a single commit, and can be repeated: a write that its row has had, or that is older than
+one it has had, changes nothing. Events are queued after their rows are stored.
 """
 
 import logging
@@ -57,7 +57,7 @@ def insert_with_new_ids(shop: Replica, writes: DataFrame, run_at: datetime) -> D
 
 
 def with_new_ids(inserts: DataFrame, taken: Frames) -> DataFrame:
-    """Add `new_id`, which for each table counts on from the highest `id` in `taken`, by `write_id`."""
+    """Add `new_id`, which by `write_id` counts on from its table's highest `id` in `taken`."""
     highest = extents(taken)
     is_for = {name: F.col("source_table") == name for name in taken}
     counters = {f"_nth_{name}": is_own.cast("int") for name, is_own in is_for.items()}

@@ -34,7 +34,8 @@ class CatalogChain:
     def load(self, frames: Frames, events: DataFrame) -> dict[str, int]:
         """Replace the content of the chain tables and of the queue. Returns the rows of each."""
         rows = {CHAIN.full_name(name): own for name, own in frames.items()} | {QUEUE_NAME: events}
-        return concurrently(self._spark, lambda n: self._database.editable(n).replace(rows[n]), rows)
+        tables = {name: self._database.editable(name) for name in rows}
+        return concurrently(self._spark, lambda name: tables[name].replace(rows[name]), rows)
 
     def rebuild(self, run_at: datetime) -> int:
         """Recompute the whole view, and return its number of rows."""
@@ -43,9 +44,10 @@ class CatalogChain:
 
     def update_texts(self, writes: DataFrame, run_at: datetime) -> int:
         """As `edits.update_texts`: change the rows, then queue their events."""
+        frames = self._database.tables(CHAIN).read()
         with Scratch(self._spark) as scratch:
-            updates = scratch.keep(text_updates(self._database.tables(CHAIN).read(), writes, run_at))
-            updated = concurrently(self._spark, lambda n: self._apply(n, updates), CHAIN.table_names)
+            updates = scratch.keep(text_updates(frames, writes, run_at))
+            updated = concurrently(self._spark, lambda name: self._apply(name, updates), frames)
             publish_changes(self._queue(), updates, ["write_id"])
         return sum(updated.values())
 
@@ -76,7 +78,9 @@ class CatalogAnalytics:
         self._database.create_tables(location, [SHOP.joined_name])
         self._database.create_current_lines()
 
-    def sync(self, source: TableSet, run_at: datetime, lookback: timedelta = NO_LOOKBACK) -> SyncRun:
+    def sync(
+        self, source: TableSet, run_at: datetime, lookback: timedelta = NO_LOOKBACK
+    ) -> SyncRun:
         """One run of the order sync. Its cursor is kept in the database's folder."""
         folder = self._spark.catalog.getDatabase(self._database.name).locationUri
         state = SyncState(self._spark, f"{folder}/_order_sync_runs")

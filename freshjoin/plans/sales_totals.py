@@ -87,7 +87,7 @@ def _is_repeat(stored: DataFrame, batch: dict[str, int | str]) -> bool:
     (last,) = stored.agg(F.max(F.struct(*batch))).first()
     if last.batch_no >= batch["batch_no"] and last.asDict() != batch:
         raise BatchConflict(
-            f"batch {batch['batch_no']} is no repeat of batch {last.batch_no}, the last one that was"
-            " added; a stream with a new checkpoint needs new totals"
+            f"batch {batch['batch_no']} is no repeat of batch {last.batch_no}, the last one"
+            " that was added; a stream with a new checkpoint needs new totals"
         )
     return last.asDict() == batch

@@ -165,7 +165,8 @@ def ingested_view(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inputs = Warehouse.fresh(spark), ParquetFolder(spark, data_dir)
     chain, view, queue = warehouse.replica(CHAIN), warehouse.view(), warehouse.queue()
     start_from(inputs.tables(CHAIN), chain, view, SNAPSHOT_AT)
-    ingest(chain, view, queue, warehouse.refused_writes(), inputs.writes(CHAIN).read(), AFTER_WRITES)
+    writes = inputs.writes(CHAIN).read()
+    ingest(chain, view, queue, warehouse.refused_writes(), writes, AFTER_WRITES)
     return events_per_view_row(view.read(), queue.events.read())
 
 

@@ -72,5 +72,5 @@ def forecast_hourly_events(events: DataFrame, start: datetime, hours: int) -> Da
 
 
 def _grown(change: Column) -> Column:
-    """The factor for a relative change: growth goes on in a straight line, and decline fades out."""
+    """The factor for a relative change: growth goes on in a straight line; decline fades out."""
     return F.when(change > 0, 1 + change).otherwise(F.exp(change))

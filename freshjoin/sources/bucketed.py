@@ -61,7 +61,8 @@ class BucketedFolder:
     ) -> Iterator[str]:
         table, key = unique_name("bucketed"), ", ".join(self.key)
         location = f"{Folder(self.spark, self.path).uri()}/{pattern}"
-        settings = (" = ".join(map(sql_text, pair)) for pair in {**options, "path": location}.items())
+        pairs = [*options.items(), ("path", location)]
+        settings = (f"{sql_text(name)} = {sql_text(value)}" for name, value in pairs)
         self.spark.sql(
             f"""CREATE TABLE {table} ({schema}) USING parquet OPTIONS ({", ".join(settings)})
             {layout} CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets()} BUCKETS"""

@@ -12,7 +12,7 @@ from freshjoin.sources.folder import Folder
 from freshjoin.sources.tables import SeparateTables, conform
 
 _ANY_AGE = "3650000d"
-"""By default a stream silently skips a file that is a week older than the newest one it has seen."""
+"""By default a stream silently skips a file that is a week older than the newest it has seen."""
 
 
 @dataclass(frozen=True)

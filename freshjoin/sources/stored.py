@@ -211,7 +211,7 @@ class PartitionedTable(KeyedTable):
         if parts and not self._folder.sections(parts[0]):
             self._commit(self._history(parts[:1]), self._folder.stand_in_for(parts[:1]), True)
             parts = self._folder.current()
-        stored = {name for part in parts for name in self._folder.sections(part)}.intersection(names)
+        stored = {name for part in parts for name in self._folder.sections(part) if name in names}
         paths = [path for name in stored for path in self._folder.paths(parts, name).values()]
         staying = self._scan(paths, self.schema).where(keep | F.col(_DELETED))
 
@@ -244,12 +244,14 @@ class SectionedTable(KeyedTable):
         return []
 
     def _read_section(self, parts: Sequence[Part], name: str, columns: Sequence[str]) -> DataFrame:
-        return self._latest(parts, schema_of(*(self.schema[c] for c in columns)), self.key[1:], name)
+        schema = schema_of(*(self.schema[column] for column in columns))
+        return self._latest(parts, schema, self.key[1:], name)
 
     def _fold(self, parts: Sequence[Part], into: Part) -> int:
         names = {name for part in parts for name in self._folder.sections(part)}
         columns = [name for name in self.schema.names if name != self.section]
-        return self._commit_sections({n: self._read_section(parts, n, columns) for n in names}, into)
+        sections = {name: self._read_section(parts, name, columns) for name in names}
+        return self._commit_sections(sections, into)
 
     def _commit_sections(self, sections: Mapping[str, DataFrame], part: Part) -> int:
         def write(name: str) -> int:
