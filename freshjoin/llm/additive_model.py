@@ -1,9 +1,10 @@
 """A generalised additive model with pairwise interactions, for two classes.
 
 The log-odds are a sum of lookups: one table over the bins of each feature, and one over the bins of
-each of a few pairs of features. The tables are learned by cyclic boosting. Term after term, a shallow
-tree that sees only that term's features is fitted to the residuals and added to its table. See Lou,
-Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions", 2013.
+each of a few pairs of features. The tables are learned by cyclic boosting. Term after term, a
+shallow tree that sees only that term's features is fitted to the residuals and added to its table.
+See Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions",
+2013.
 """
 
 from dataclasses import dataclass

@@ -79,11 +79,11 @@ def cross_entropy_difference(
     """Score every row of `docs`. The lower its score, the more it is like the target.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and an end mark. A null
-    or empty text is just that mark. The background model counts all rows, and the target model those
-    whose `doc_id` is in `target`; a null id never is. A row's own counts are left out of both while
-    it is scored, so being in the target earns it nothing. Repeated rows all count, and get equal
-    scores. Other columns are ignored. An empty target leaves every word unknown, and empty `docs`
-    give no rows.
+    or empty text is just that mark. The background model counts all rows, and the target model
+    those whose `doc_id` is in `target`; a null id never is. A row's own counts are left out of both
+    while it is scored, so being in the target earns it nothing. Repeated rows all count, and get
+    equal scores. Other columns are ignored. An empty target leaves every word unknown, and empty
+    `docs` give no rows.
 
     Returns:
         For each row: `doc_id`, `n_tokens`, the two cross-entropies `target_bits` and

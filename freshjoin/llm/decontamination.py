@@ -32,9 +32,10 @@ def contamination(
     """How much of each indexed document is covered by windows of the benchmark's items.
 
     The index is built once and serves any number of benchmarks. Null and empty texts have no words,
-    on either side. Rows that share an `item_id` are one item; an item with a null id hits words, but
-    is not listed. Repeated documents each get the same result, and ids may be null. Other columns
-    are ignored. An empty benchmark leaves all documents clean, and an empty index gives no rows.
+    on either side. Rows that share an `item_id` are one item; an item with a null id hits words,
+    but is not listed. Repeated documents each get the same result, and ids may be null. Other
+    columns are ignored. An empty benchmark leaves all documents clean, and an empty index gives no
+    rows.
 
     Args:
         benchmark: `item_id` and `text`.

@@ -63,7 +63,7 @@ class DigestIndex:
             (the batch's rows with that text), `kept`, `digest` and `doc_key`.
         """
         with Scratch(self._spark) as scratch:
-            digests = keyed_texts(docs).select("doc_key", text_digest(F.col("text")).alias("digest"))
+            digests = keyed_texts(docs).withColumn("digest", text_digest(F.col("text")))
             members = scratch.keep(digests.groupBy("doc_key", "digest").count())
             groups = scratch.keep(
                 members.groupBy("digest").agg(

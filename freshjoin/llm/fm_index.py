@@ -28,8 +28,8 @@ class BitVector:
 class WaveletTree:
     """A sequence in which every symbol from 0 to the highest, 1 at least, occurs.
 
-    A node has a range of symbols, and a bit for each of their occurrences that tells to which of its
-    two children it goes. Ranges are halved by occurrences, so frequent symbols take few bits.
+    A node has a range of symbols, and a bit for each of their occurrences that tells to which of
+    its two children it goes. Ranges are halved by occurrences, so frequent symbols take few bits.
     """
 
     def __init__(self, sequence: np.ndarray):
@@ -60,7 +60,8 @@ class WaveletTree:
         # For each edge: where the child's bits begin, less the edge's bits before the node's own.
         targets = np.append(starts, before[::-1])[self._children]
         self._shifts = targets - np.column_stack([starts - ones, ones]).ravel()
-        self.nbytes = sum(p.nbytes for p in (self._bits, self._splits, self._children, self._shifts))
+        parts = (self._bits, self._splits, self._children, self._shifts)
+        self.nbytes = sum(part.nbytes for part in parts)
 
     def sorted_places(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The number of smaller symbols in the sequence, plus that of equal ones before a place.

@@ -1,8 +1,8 @@
 """Cumulative-link ordinal regression on sparse features.
 
 One weight vector gives each example a latent score. Grades are stretches of that scale between
-ordered thresholds: P(grade > k) = logistic(score - thresholds[k]). See McCullagh, "Regression Models
-for Ordinal Data", 1980. An L1 penalty leaves nearly all weights at zero.
+ordered thresholds: P(grade > k) = logistic(score - thresholds[k]). See McCullagh, "Regression
+Models for Ordinal Data", 1980. An L1 penalty leaves nearly all weights at zero.
 """
 
 from dataclasses import dataclass

@@ -32,7 +32,7 @@ class Passages(NamedTuple):
 
 
 class PassageCutter:
-    """The words of a block, whose documents must stand in the order that decides what is earlier."""
+    """The words of a block, whose documents must be in order, the earliest first."""
 
     def __init__(self, words: Words, window: int):
         self._words, self._window = words, window
@@ -58,7 +58,7 @@ class PassageCutter:
         return Passages(scramble(lowest[windows[firsts]]), windows[firsts], lengths)
 
     def single_windows(self, passages: Passages) -> Passages:
-        """Each window of `passages` as a passage of its own, anchored by all its words, in order."""
+        """Each window of `passages` on its own, anchored by all its words, in order."""
         starts = np.sort(ranges(passages.starts, passages.lengths - self._window + 1))
         lengths = np.full(len(starts), self._window)
         return Passages(self._hashes(starts, lengths), starts, lengths)

@@ -25,7 +25,6 @@ from freshjoin.llm.arrays import (
     even_slices,
     list_array,
     list_parts,
-    owners_of,
     pack,
     ranges,
     unpack,
@@ -229,7 +228,8 @@ class _Segment:
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from `positions` on; far beyond the segment if it has none."""
-        return self._entries[np.searchsorted(self._entries, terms << 32 | positions)] - (terms << 32)
+        lists = terms << 32
+        return self._entries[np.searchsorted(self._entries, lists | positions)] - lists
 
     def _doc_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._doc_bounds, positions, side="right") - 1

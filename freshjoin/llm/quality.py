@@ -1,4 +1,4 @@
-"""A quality classifier: an additive model, with pairwise interactions, over statistics of a text."""
+"""A quality classifier: an additive model, with pairwise interactions, over text statistics."""
 
 import string
 from dataclasses import dataclass

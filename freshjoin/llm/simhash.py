@@ -35,10 +35,10 @@ def near_duplicates(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked, directly or through others.
 
-    Fingerprints link if they differ in `max_distance` bits at most. Null, empty and blank texts have
-    the fingerprint zero, which links like any other. The smallest id of a group stays; a null id
-    ranks last, and the hash of the text breaks a tie. Repeated rows are one document. Other columns
-    are ignored, and an empty table gives no rows.
+    Fingerprints link if they differ in `max_distance` bits at most. Null, empty and blank texts
+    have the fingerprint zero, which links like any other. The smallest id of a group stays; a null
+    id ranks last, and the hash of the text breaks a tie. Repeated rows are one document. Other
+    columns are ignored, and an empty table gives no rows.
 
     Returns:
         For each document: `doc_id`, `fingerprint`, `component_id` (the smallest id of its group),
@@ -72,8 +72,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     """Add the 64-bit `fingerprint` of `text`, as a `bigint`.
 
     A to Z are lower-cased and words end at ASCII white space. Each run of `shingle_words` words,
-    or all words if there are fewer, is joined by spaces and hashed with XXH64. A bit is set if it is
-    in more than half of those hashes.
+    or all words if there are fewer, is joined by spaces and hashed with XXH64. A bit is set if it
+    is in more than half of those hashes.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

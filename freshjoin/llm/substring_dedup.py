@@ -5,10 +5,10 @@ shards are cut by content, in such a way that all copies of a window fall into t
 
 1. Blocks of documents are cut into anchored passages (`passages.py`). A block sends each distinct
    passage on only once, so a text with millions of copies makes no hot key.
-2. Anchors are counted over the corpus. A passage whose anchor is alone can match nothing, and stays.
+2. Anchors are counted over the corpus. A passage whose anchor is alone can match nothing.
 3. The others are shuffled by anchor. A task builds an FM-index of one shard of them at a time, and
-   streams them through it. Backward search gives their matching statistics against earlier text, and
-   matches of a window or more are reported as intervals.
+   streams them through it. Backward search gives their matching statistics against earlier text,
+   and matches of a window or more are reported as intervals.
 4. The intervals return to their blocks, which cut them out.
 
 Hashes only decide where a passage goes. Matches are made on the words themselves, and are exact.
@@ -83,8 +83,9 @@ def remove_repeats(
     are ignored, and an empty table gives no rows. The last three arguments never change the result.
 
     Returns:
-        For each row: `doc_id`, `n_words`, `n_removed`, the `removed` runs of words (each from `start`
-        up to `stop`), the `text` without those runs and the white space after them, and `doc_key`.
+        For each row: `doc_id`, `n_words`, `n_removed`, the `removed` runs of words (each from
+        `start` up to `stop`), the `text` without those runs and the white space after them, and
+        `doc_key`.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -157,13 +158,13 @@ def _repeated_intervals(passages: pa.Array, window: int) -> tuple[np.ndarray, ..
     """Intervals that cover all windows which an earlier passage has too.
 
     Returns:
-        The passage, start and stop of each interval, and for each passage whether all of it matched.
+        The passage, start and stop of each interval, and which passages matched in full.
     """
     _, codes, bounds = split_words(passages, AS_WRITTEN)
     index = FMIndex(codes, bounds)
     rows, firsts, stops = np.arange(len(passages)), bounds[:-1], bounds[1:]
     lengths = index.matching_statistics(codes, firsts, stops, rows, window)
-    # One search from the end settles most passages. Each window that it has not covered gets its own.
+    # One search from the end settles most passages. Each window that it leaves open gets its own.
     unsettled = stops - firsts - np.maximum(lengths, window)
     is_whole = lengths == stops - firsts
     again, their_stops = np.repeat(rows, unsettled), ranges(firsts + window, unsettled)

@@ -94,11 +94,11 @@ class TokenRecords:
     def write(
         self, docs: DataFrame, tokenizer: TextEncoder, end_id: int, shards: int | None = None
     ) -> None:
-        """Encode every row's whole `text`, append `end_id`, and store the ids by ascending `doc_id`.
+        """Encode each whole `text`, append `end_id`, and store the ids by ascending `doc_id`.
 
-        A null or empty text is just the end id. Null ids come first, rows with equal ids are ordered
-        by text, and repeated rows each get a record. Other columns are ignored. An empty table gives
-        a set without shards. A folder that already has an index is not written to.
+        A null or empty text is just the end id. Null ids come first, rows with equal ids are
+        ordered by text, and repeated rows each get a record. Other columns are ignored. An empty
+        table gives a set without shards. A folder that already has an index is not written to.
 
         Args:
             shards: how many files to aim at; by default the session's parallelism. A file appears
@@ -155,7 +155,8 @@ class TokenRecords:
         starts = {shard.number: shard.start for shard in self._shards()}
         seek = partial(_seek_records, root=Folder(self.spark, self.path).uri(), starts=starts)
         wanted = entries.select("shard", "offset", "size", "first_token")
-        return map_partitions(wanted, lambda rows: _as_rows(seek(rows), packed), _row_schema(packed))
+        schema = _row_schema(packed)
+        return map_partitions(wanted, lambda rows: _as_rows(seek(rows), packed), schema)
 
     def read_shuffled(self, seed: int, packed: bool = False) -> DataFrame:
         """All records in an order that only `seed` decides. Just the index is shuffled."""

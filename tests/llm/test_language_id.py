@@ -32,13 +32,15 @@ def test_forward_and_backward_sums_equal_those_over_all_segmentations():
     for row, found in zip(log_probabilities, lattice.log_likelihoods(log_probabilities)):
         probability, expected = dict(zip(trie.pieces, np.exp(row))), Counter()
         for word, count, log_likelihood in zip(words, uses, found):
-            paths = [(math.prod(map(probability.get, s)), s) for s in segmentations(word, probability)]
+            cuts = segmentations(word, probability)
+            paths = [(math.prod(map(probability.get, path)), path) for path in cuts]
             total = sum(weight for weight, _ in paths)
             assert log_likelihood == pytest.approx(math.log(total))
             for weight, path in paths:
                 for piece in path:
                     expected[piece] += count * weight / total
-        assert lattice.expected_counts(row, uses) == pytest.approx([expected[p] for p in trie.pieces])
+        counts = lattice.expected_counts(row, uses)
+        assert counts == pytest.approx([expected[piece] for piece in trie.pieces])
 
 
 def test_a_very_long_word_does_not_underflow():
@@ -74,7 +76,8 @@ def test_tie_goes_to_the_first_language(session, identifier):
     twins = LanguageIdentifier(
         identifier.vocabulary, ["one", "two"], np.zeros(2), identifier.log_probabilities[[0, 0]]
     )
-    assert rows_of(twins.predict(docs_of(session, [(1, "a")])), "lang_pred", "score") == [("one", 0.5)]
+    predicted = twins.predict(docs_of(session, [(1, "a")]))
+    assert rows_of(predicted, "lang_pred", "score") == [("one", 0.5)]
 
 
 def test_without_training_rows_everything_is_undetermined(session):

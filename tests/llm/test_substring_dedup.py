@@ -26,7 +26,8 @@ def test_matching_statistics_equal_those_of_scanning(texts, threshold):
     codes = np.unique(list("".join(texts)), return_inverse=True)[1]
     bounds = bounds_of(list(map(len, texts)))
     owners, stops = owners_of(bounds), np.arange(1, len(codes) + 1)
-    found = FMIndex(codes, bounds).matching_statistics(codes, bounds[owners], stops, owners, threshold)
+    index = FMIndex(codes, bounds)
+    found = index.matching_statistics(codes, bounds[owners], stops, owners, threshold)
 
     def longest(pattern, earlier):
         sizes = range(threshold, len(pattern) + 1)

@@ -32,7 +32,8 @@ def byte_library():
 @settings(deadline=None, max_examples=300)
 @given(texts=TEXTS)
 def test_pieces_equal_the_librarys(pieces, piece_library, texts):
-    assert pieces.encode_texts(texts_of(*texts)).to_pylist() == list(map(piece_library.encode, texts))
+    encoded = pieces.encode_texts(texts_of(*texts))
+    assert encoded.to_pylist() == list(map(piece_library.encode, texts))
 
 
 @settings(deadline=None, max_examples=300)

@@ -5,7 +5,15 @@ import pytest
 
 from freshjoin.llm.ordinal import SparseRows, fit_ordinal_model
 from freshjoin.llm.toxicity import ToxicityGrader
-from tests.llm.corpora import LABELS, ODD_TEXTS, babble, by_id, docs_of, prose, with_clashing_columns
+from tests.llm.corpora import (
+    LABELS,
+    ODD_TEXTS,
+    babble,
+    by_id,
+    docs_of,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 HARMLESS = prose(0, 60).split()
@@ -13,8 +21,8 @@ HARMLESS = prose(0, 60).split()
 
 def text_with(insults, seed, words=40):
     """The insults are made up: any word that begins with `zorblat`."""
-    endings = prose(seed, insults).split()
-    return " ".join([babble(random.Random(seed), words, HARMLESS), *(f"Zorblat{e}!" for e in endings)])
+    abuse = (f"Zorblat{ending}!" for ending in prose(seed, insults).split())
+    return " ".join([babble(random.Random(seed), words, HARMLESS), *abuse])
 
 
 def test_weights_and_thresholds_of_a_known_model_are_recovered():
