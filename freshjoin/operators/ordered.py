@@ -4,7 +4,7 @@ A window without partitions runs in a single task. Here the rows are cut at the
 order column into ranges of about equal size. Windows run inside the ranges, and one number per
 range carries over what lies outside it. The number of ranges depends on the session alone.
 
-An input beyond broadcast size is read three times, so it should be cheap to read and the same each
+All but a tiny input is read three times, so it should be cheap to read and the same each
 time. The first order column must be a number that is never null and seldom repeats.
 """
 
@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshjoin.operators.merge import union_labelled
-from freshjoin.sizes import fits_broadcast, merge_groups, parallelism
+from freshjoin.sizes import broadcast_limit, merge_groups, parallelism, size_in_bytes
 
 MAX_RANGES = 20_000
+MAX_SINGLE_TASK_BYTES = 1 << 19
+"""Cutting a smaller input into ranges would take longer than one task needs for all of it."""
+
 MAX_TOP_ROWS = 10_000
 """Up to this many first rows are found by a top-k, which ends in a single task."""
 
@@ -38,7 +41,7 @@ def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add a column for each of the integer `amounts`: its sum up to and including the row."""
-    if fits_broadcast(rows):
+    if size_in_bytes(rows) <= min(MAX_SINGLE_TASK_BYTES, broadcast_limit(rows.sparkSession)):
         ranged, sums = rows.coalesce(1).withColumn(RANGE, F.spark_partition_id()), defaultdict(list)
     else:
         ranged, count = cut_into_ranges(rows, order[0])
