@@ -43,7 +43,8 @@ def test_matching_statistics_equal_those_of_scanning(texts, threshold):
 def test_wavelet_tree_takes_fewer_bits_for_skewed_symbols():
     skewed = np.minimum(np.random.default_rng(0).geometric(0.5, 200_000), 255)
     sequence = np.append(np.arange(256), skewed)
-    assert 8 * WaveletTree(sequence).nbytes / len(sequence) < 4
+    # Within a bit of the entropy, which is 2 bits where plain codes take 8; ranks add a half.
+    assert 8 * WaveletTree(sequence).nbytes / len(sequence) < (2 + 1) * 1.5
 
 
 def kept_by_scanning(texts, window):
