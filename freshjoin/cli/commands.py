@@ -309,9 +309,8 @@ def seed_chain(places: Places, args: Namespace) -> object:
 )
 def sample_chain(places: Places, args: Namespace) -> None:
     """Write a smaller copy of the chain: random roots with everything below them."""
-    frames = places.source(CHAIN).read()
-    sample = samples.sample_whole_subtrees(CHAIN, frames, args.share, args.seed)
-    ParquetFolder(places.spark, args.folder).create(CHAIN, sample)
+    frames, target = places.source(CHAIN).read(), ParquetFolder(places.spark, args.folder)
+    samples.sample_whole_subtrees(CHAIN, frames, args.share, args.seed, target)
 
 
 @command(

@@ -1,9 +1,9 @@
 """Pick rows out of a table by sets of keys, which are usually small but can be of any size.
 
 Spark cannot tell how many keys a filter or a join will yield, so it would shuffle the whole table.
-Here the keys for a large table are written out and measured first. Few keys are broadcast, and also
-become a condition that lets a scan skip files or a database use an index. Of many keys a Bloom
-filter is broadcast, so that little more than the matching rows reach the salted join that follows.
+Here the keys for a large table are measured first. A few become a condition that lets a scan skip
+files or a database use an index. More are broadcast. Of too many for that, a Bloom filter is, so
+that little more than the matching rows reach the salted join that follows.
 """
 
 import operator
@@ -19,7 +19,7 @@ from freshjoin.operators import bloom
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.merge import union_all
 from freshjoin.runtime import Scratch, concurrently
-from freshjoin.sizes import broadcast_limit, fits_broadcast, is_in_database
+from freshjoin.sizes import broadcast_limit, fits_broadcast, is_in_database, reads_one_table
 
 MAX_LISTED_KEYS = 1_000
 """Up to this many keys are spelled out in one condition."""
@@ -29,32 +29,35 @@ MAX_ASKED_KEYS = 50 * MAX_LISTED_KEYS
 
 
 class _Keys(NamedTuple):
-    """A key set that has been written out."""
+    """A key set whose size is known."""
 
     column: str
     rows: DataFrame
     count: int
     lowest: int | None
     highest: int | None
+    values: list[int] | None
+    """The keys themselves, if they are few enough to be spelled out."""
 
     @classmethod
-    def measure(cls, column: str, keys: DataFrame, scratch: Scratch) -> "_Keys":
-        extent = f"min({column}) AS lowest", f"max({column}) AS highest"
-        rows, figures = scratch.measure(keys.dropna(subset=column).hint("rebalance"), *extent)
-        return cls(column, rows, figures["rows"], figures["lowest"], figures["highest"])
-
-    def lists(self) -> list[Column]:
-        """Conditions that between them spell out all keys."""
-        found = self.rows.select(self.column).collect() if self.count else []
-        lists = batched(map(str, sorted({value for (value,) in found})), MAX_LISTED_KEYS)
+    def measure(cls, column: str, keys: DataFrame, most_listed: int, scratch: Scratch) -> "_Keys":
+        if not (reads_one_table(keys) and fits_broadcast(keys)):
+            extent = f"min({column}) AS lowest", f"max({column}) AS highest"
+            keys, found = scratch.measure(keys.distinct(), *extent)
+            if found["rows"] > most_listed:
+                return cls(column, keys, found["rows"], found["lowest"], found["highest"], None)
+        values = keys.coalesce(1).agg(F.collect_set(column).alias("v"))
+        listed = f"if(size(v) <= {most_listed}, sort_array(v), NULL)"
+        (figures,) = values.selectExpr("size(v)", "array_min(v)", "array_max(v)", listed).collect()
+        return cls(column, keys, *figures)
+
+    def conditions(self) -> list[Column]:
+        """Simple conditions that between them cover the keys: lists, or else their range."""
+        if self.values is None:
+            return [F.col(self.column).between(self.lowest, self.highest)]
+        lists = batched(map(str, self.values), MAX_LISTED_KEYS)
         return [F.expr(f"{self.column} IN ({', '.join(values)})") for values in lists]
 
-    def covering(self) -> Column:
-        """A simple condition that all keys meet."""
-        if self.count > MAX_LISTED_KEYS:
-            return F.col(self.column).between(self.lowest, self.highest)
-        return _any_of(self.lists())
-
 
 def rows_with_keys(table: DataFrame, column: str, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows whose `column` is among `keys`, a single column of integers that may repeat."""
@@ -89,28 +92,31 @@ def _restrict_scan(
     if fits_broadcast(table):
         return table, key_sets, False
     spark = table.sparkSession
-    measured = concurrently(spark, lambda c: _Keys.measure(c, key_sets[c], scratch), key_sets)
+    most_listed = MAX_ASKED_KEYS if (is_remote := is_in_database(table)) else MAX_LISTED_KEYS
+    measured = concurrently(
+        spark, lambda name: _Keys.measure(name, key_sets[name], most_listed, scratch), key_sets
+    )
     key_sets = {column: keys.rows for column, keys in measured.items()}
-
-    if is_in_database(table) and sum(keys.count for keys in measured.values()) <= MAX_ASKED_KEYS:
-        lists = [condition for keys in measured.values() for condition in keys.lists()]
-        answers = union_all(table.where(condition) for condition in [_any_of(also), *lists])
-        return scratch.keep(answers.distinct()), key_sets, True
-
-    table = table.where(_any_of([*(keys.covering() for keys in measured.values()), *also]))
-    if is_in_database(table):
-        table = scratch.keep(table)
-    large = [column for column, keys in key_sets.items() if not fits_broadcast(keys)]
-    if broadcast_limit(spark) < 0 or any(measured[c].count > bloom.MAX_KEYS for c in large):
-        return table, key_sets, False
+    rough = [*(condition for keys in measured.values() for condition in keys.conditions()), *also]
+    unlisted = [column for column, keys in measured.items() if keys.values is None]
+    if is_remote:
+        answers = union_all(table.where(condition) for condition in rough or [F.lit(False)])
+        table = scratch.keep(answers.distinct() if len(rough) > 1 else answers)
+    else:
+        table = table.where(_any_of(rough))
+    large = [column for column in unlisted if not fits_broadcast(key_sets[column])]
+    has_too_many = any(measured[column].count > bloom.MAX_KEYS for column in large)
+    if not unlisted or has_too_many or broadcast_limit(spark) < 0:
+        return table, key_sets, not unlisted
 
     flags = {column: f"_may_match_{column}" for column in large}
     for column, flag in flags.items():
         keys = measured[column]
         table = bloom.with_possible_match(table, column, keys.rows, keys.count, flag)
     # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
-    small = (F.col(c).isin(keys.select(c)) for c, keys in key_sets.items() if c not in large)
-    matches = _any_of([*small, *map(F.col, flags.values()), *also])
+    small = (F.col(c).isin(key_sets[c].select(c)) for c in unlisted if c not in large)
+    listed = (_any_of(keys.conditions()) for c, keys in measured.items() if c not in unlisted)
+    matches = _any_of([*listed, *small, *map(F.col, flags.values()), *also])
     table = table.where(matches)
     if len(large) == len(key_sets) == 1:
         # Unless its key depends on the filter, Spark would move the caller's semi join before it.

@@ -68,6 +68,6 @@ def narrow_ancestors(model: Model, frames: Frames, scratch: Scratch) -> Frames:
             parent_bytes = size_in_bytes(parents)
             is_large = parent_bytes > broadcast_limit(parents.sparkSession)
             if is_large and size_in_bytes(children) <= FEW_CHILDREN_SHARE * parent_bytes:
-                ids = children.select(key.column).distinct()
+                ids = children.select(key.column)
                 narrowed[key.parent] = scratch.gather(rows_with_keys(parents, "id", ids, scratch))
     return narrowed

@@ -10,8 +10,8 @@ from freshjoin.models.changes import DELETE, ROW_KEY
 from freshjoin.models.columns import BOOLEAN, LONG, TEXT, optional, required, schema_of
 from freshjoin.operators.deletes import cascade
 from freshjoin.operators.joins import join_parents
-from freshjoin.operators.merge import union_all
-from freshjoin.operators.writes import as_log_rows, as_table_rows, latest_upserts, usable_writes
+from freshjoin.operators.merge import latest_per_key, union_all
+from freshjoin.operators.writes import as_log_rows, as_table_rows, usable_writes
 from freshjoin.runtime import Scratch
 from freshjoin.sources.stored import SectionedTable
 
@@ -116,8 +116,10 @@ class Replica:
 
         Of those for one row, the highest `write_id` replaces or adds the whole row.
         """
-        winners = self.not_superseded(latest_upserts(self.model, writes), writes)
-        return self.upsert(winners.withColumnRenamed("pk_id", "id"))
+        usable = usable_writes(self.model, writes).withColumnRenamed("pk_id", "id")
+        applied = self._written_since(writes).withColumn("is_applied", F.lit(True))
+        winners = latest_per_key(union_all([usable, applied]), _KEY, ["write_id", "is_applied"])
+        return self.upsert(winners.where("is_applied IS NULL"))
 
     def apply_deletes(self, writes: DataFrame) -> DataFrame:
         """Apply the usable deletes, with their cascades if the model has any.
@@ -146,12 +148,16 @@ class Replica:
         self, candidates: DataFrame, writes: DataFrame, or_repeated: bool = False
     ) -> DataFrame:
         """Those of `candidates`, which stem from `writes`, that are newer than their row, or with
-        `or_repeated` are the very write that it has had last.
-
-        Write ids mostly rise, so the scan for later ones can skip nearly all stored files.
-        """
-        is_recent = F.col("write_id") >= writes.agg(F.min("write_id")).scalar()
-        applied = self._rows.history().where(is_recent).groupBy(*_KEY).max("write_id")
+        `or_repeated` are the very write that it has had last."""
+        applied = self._written_since(writes).groupBy(*_KEY).max("write_id")
         compared = candidates.join(applied.toDF(*ROW_KEY, "applied_id"), list(ROW_KEY), "left")
         is_due = f"applied_id IS NULL OR applied_id {'<=' if or_repeated else '<'} write_id"
         return compared.where(is_due).drop("applied_id")
+
+    def _written_since(self, writes: DataFrame) -> DataFrame:
+        """The keys and `write_id`s of versions that are no older than the earliest of `writes`.
+
+        Write ids mostly rise, so the scan can skip nearly all stored files.
+        """
+        is_recent = F.col("write_id") >= writes.agg(F.min("write_id")).scalar()
+        return self._rows.history().where(is_recent).select(*_KEY, "write_id")

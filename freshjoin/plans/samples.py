@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshjoin.models import Frames, Model
 from freshjoin.operators.joins import join_parents
 from freshjoin.operators.sampling import sample_exactly
-from freshjoin.runtime import written_out
+from freshjoin.sources.parquet import ParquetFolder
 
 
 def sample_each_table(frames: Frames, count: int, seed: int) -> Frames:
@@ -16,15 +16,23 @@ def sample_each_table(frames: Frames, count: int, seed: int) -> Frames:
     return {name: sample_exactly(rows, count, seed, name) for name, rows in frames.items()}
 
 
-def sample_whole_subtrees(model: Model, frames: Frames, share: Fraction, seed: int) -> Frames:
-    """A `share` of the roots, at least that many, with everything below them, so that foreign keys
-    hold. Every row also gets its `root_id`. Tables must have at most one foreign key."""
+def sample_whole_subtrees(
+    model: Model, frames: Frames, share: Fraction, seed: int, target: ParquetFolder
+) -> Frames:
+    """Write a `share` of the roots, at least that many, with everything below them, to `target`,
+    and return the written tables.
+
+    Foreign keys hold in them, and every row also gets its `root_id`. Tables must have at most one
+    foreign key.
+    """
     root, *descendants = model.tables
     count = math.ceil(share * frames[root.name].count())
     roots = sample_exactly(frames[root.name], count, seed).withColumn("root_id", F.col("id"))
-    kept = {root.name: written_out(roots)}
+    kept = {root.name: target.create(model.full_name(root.name), roots)}
     for table in descendants:
         key = table.parent_key
         parents = kept[key.parent].select(F.col("id").alias(key.column), "root_id")
-        kept[table.name] = written_out(join_parents(frames[table.name], {key.column: parents}))
+        rows = join_parents(frames[table.name], {key.column: parents})
+        rows = rows.select(*table.schema.names, "root_id")
+        kept[table.name] = target.create(model.full_name(table.name), rows)
     return kept

@@ -73,6 +73,6 @@ def sampled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_subtrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the roots with all below them, which is also stored as a chain of its own."""
     frames = ParquetFolder(spark, data_dir).tables(CHAIN).read()
-    sample = sample_whole_subtrees(CHAIN, frames, SAMPLE_SHARE, SEED)
-    ParquetFolder(spark, Warehouse.fresh(spark).path("sample")).create(CHAIN, sample)
+    target = ParquetFolder(spark, Warehouse.fresh(spark).path("sample"))
+    sample = sample_whole_subtrees(CHAIN, frames, SAMPLE_SHARE, SEED, target)
     return stack(CHAIN, sample, "root_id").withColumnRenamed("root_id", "a_id")

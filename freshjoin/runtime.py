@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from freshjoin.sizes import BUCKET_BYTES, input_bytes
 from freshjoin.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -125,7 +126,8 @@ class Scratch:
 
     def gather(self, frame: DataFrame) -> DataFrame:
         """`keep` for rows picked from a large table, which would leave a tiny file per task."""
-        return self.keep(frame.hint("rebalance"))
+        has_many_tasks = input_bytes(frame) > BUCKET_BYTES
+        return self.keep(frame.hint("rebalance") if has_many_tasks else frame)
 
 
 def concurrently(

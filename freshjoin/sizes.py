@@ -24,6 +24,10 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(source.stats().sizeInBytes() for source in _sources(frame))
 
 
+def reads_one_table(frame: DataFrame) -> bool:
+    return len(_sources(frame)) == 1
+
+
 def is_in_database(frame: DataFrame) -> bool:
     """Whether every action on `frame` would query a relational database again."""
     return any("JDBCRelation" in source.simpleString(0) for source in _sources(frame))

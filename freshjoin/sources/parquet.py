@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freshjoin.models import Frames, Model
+from freshjoin.models import Model
 from freshjoin.models.changes import QUEUE_NAME, QUEUE_SCHEMA
-from freshjoin.runtime import concurrently
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.tables import SeparateTables, conform
 
@@ -60,14 +59,11 @@ class ParquetFolder:
         }
         return SeparateTables(self.spark, model, tables)
 
-    def create(self, model: Model, frames: Frames) -> None:
-        """Write `frames` as the model's source tables. Fails if one of them exists."""
-        tables = self.tables(model).tables
-
-        def write(name: str) -> None:
-            conform(frames[name], tables[name].schema, name).write.parquet(tables[name].path)
-
-        concurrently(self.spark, write, tables)
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` as a new table, and return the written rows. Fails if it exists."""
+        path = self.table(name, rows.schema).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def writes(self, model: Model) -> ParquetTable:
         """The model's write log."""

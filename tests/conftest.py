@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.ui.liveUpdate.period", "0")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "4g")
