@@ -23,36 +23,27 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, Column], share: float
     Returns:
         `column_name`, `value`, its estimated `approx_rows`, and the exact `total_rows`.
     """
-    # Null can take one of the sketch's places.
-    places = F.lit(math.ceil(2 / share) + 1)
-    tracked = F.lit(math.ceil(_TRACKED_PER_SHARE / share))
-    # Every task hands on a sketch, so the tasks must not grow in number.
-    spark, names = rows.sparkSession, [f"column_{place}" for place in range(len(columns))]
-    rows = rows.select(*columns.values()).toDF(*names).coalesce(parallelism(spark))
-    counts = list(map(F.count, names))
-    tops = [F.call_function("approx_top_k", name, places, tracked) for name in names]
-    if (groups := merge_groups(spark)) > 1:
-        sketches = [F.call_function("approx_top_k_accumulate", name, tracked) for name in names]
-        # Spark fails on combining no sketch at all, so a row of nulls is added.
-        rows = rows.unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
-        rows = rows.withColumn("group", F.spark_partition_id() % groups).groupBy("group")
-        rows = rows.agg(F.array(*counts).alias("counts"), F.array(*sketches).alias("sketches"))
-        counts = [F.sum(F.col("counts")[place]) for place in range(len(names))]
-        tops = [_merged_top(F.col("sketches")[n], places, tracked) for n in range(len(names))]
+    spark, tracked = rows.sparkSession, F.lit(math.ceil(_TRACKED_PER_SHARE / share))
     summaries = [
-        F.struct(F.lit(name).alias("column_name"), count.alias("total_rows"), top.alias("top"))
-        for name, count, top in zip(columns, counts, tops)
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(column).alias("total_rows"),
+            F.call_function("approx_top_k", column, tracked, tracked).alias("top"),
+        )
+        for name, column in columns.items()
     ]
+    # Every task hands on a sketch, so the tasks must not grow in number. Where they are many, their
+    # sketches are merged in groups, and the groups' counts are then added up.
+    groups = merge_groups(spark)
+    rows = rows.coalesce(parallelism(spark)).withColumn("_group", F.spark_partition_id() % groups)
+    merged = rows.groupBy("_group").agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+    found = merged.selectExpr("column_name", "total_rows", "inline(top) AS (value, approx_rows)")
+    if groups > 1:
+        totals = merged.groupBy("column_name").agg(F.sum("total_rows").alias("total_rows"))
+        found = found.groupBy("column_name", "value").agg(F.sum("approx_rows").alias("approx_rows"))
+        found = found.join(F.broadcast(totals), "column_name")
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", "total_rows", F.inline("top").alias("value", "approx_rows"))
-        .where("value IS NOT NULL")
+        found.where("value IS NOT NULL")
         .where(F.col("approx_rows") >= F.col("total_rows") * (_CUT * share))
         .select("column_name", "value", "approx_rows", "total_rows")
     )
-
-
-def _merged_top(sketch: Column, places: Column, tracked: Column) -> Column:
-    merged = F.call_function("approx_top_k_combine", sketch, tracked)
-    return F.call_function("approx_top_k_estimate", merged, places)
