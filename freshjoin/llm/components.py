@@ -48,8 +48,9 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     both_ways = F.expr("inline(array(struct(node, neighbour), (neighbour node, node neighbour)))")
     # A rebalance splits the links of a hub over several tasks, which only costs a further link.
     neighbourhoods = links.select(both_ways).distinct().hint("rebalance", "node")
+    # The order is total, so that a task that is run again picks the same roots.
     placed = map_partitions(
-        neighbourhoods.sortWithinPartitions("node"),
+        neighbourhoods.sortWithinPartitions("node", "neighbour"),
         partial(_local_roots, seed=seed),
         "node bigint, root bigint, has_its_links boolean",
     )
