@@ -28,7 +28,7 @@ class AnalyticsTable(PartitionedTable):
     The files are partitioned by the month in which the order was placed.
     """
 
-    section = "coalesce(left(string(date(created_at)), 7), 'undated')"
+    section = "coalesce(100 * year(created_at) + month(created_at), 0)"
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of(
@@ -74,7 +74,7 @@ def backfill(
     frames = source.read()
     frames["orders"] = frames["orders"].where(in_range)
     days = map(date.fromordinal, range(start.toordinal(), end.toordinal()))
-    months = {day.isoformat()[:7] for day in days}
+    months = {str(100 * day.year + day.month) for day in days}
     return table.replace_partitions(months, joined_rows(SHOP, frames, run_at), ~F.expr(in_range))
 
 

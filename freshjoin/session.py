@@ -4,10 +4,13 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     # The jobs run many short plans, over and over. Keep their generated code, and do not pay for
-    # per-session class loaders or for recording the Python call site of every expression.
+    # per-session class loaders, the Python call site of every expression, or long plan texts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Let small tables, too, be read by several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Join by hashing instead of sorting when every partition of one side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default, this type has statistics, so that filters on times can skip files.

@@ -10,9 +10,8 @@ exists. A part is named for the commits that it stands for, and supersedes any o
     0000000008-0000000008-0.done
     0000000009-0000000009-0/      still being written, or failed; readers ignore it
 
-A partitioned table has a subfolder like `section=2025-06` in each part. A marker like
-`0000000008-0000000008-0.replaces.2025-06` says that earlier parts' subfolders of that name are
-void.
+A partitioned table has a subfolder like `section=202506` in each part. A marker like
+`0000000008-0000000008-0.replaces.202506` voids the earlier parts' subfolders of that name.
 """
 
 import re
