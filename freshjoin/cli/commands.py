@@ -62,6 +62,15 @@ _STORED_TABLES = {
     "queue": Warehouse.queue,
     "shop": lambda warehouse: warehouse.replica(SHOP),
     "chain": lambda warehouse: warehouse.replica(CHAIN),
+    "shop-landing": lambda warehouse: warehouse.landing(SHOP),
+    "chain-landing": lambda warehouse: warehouse.landing(CHAIN),
+    "acknowledgements": Warehouse.acknowledgements,
+    "applied-writes": lambda warehouse: warehouse.live_sync_progress().applied,
+    "refused-lines": Warehouse.refused_lines,
+    "refused-writes": Warehouse.refused_writes,
+    "sales-by-city": Warehouse.sales_by_city,
+    "sales-by-hour": Warehouse.sales_by_hour,
+    "event-rates": Warehouse.event_rates,
 }
 
 

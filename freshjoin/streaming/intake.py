@@ -53,6 +53,10 @@ class Landing:
 
             return concurrently(self._spark, append_new, self.tables)
 
+    def compact(self) -> int:
+        """Fold each table's batches into one, and return the number of all landed writes."""
+        return sum(table.compact() for table in self.tables.values())
+
     def _destination(self) -> Column:
         """A write's table, if table and operation are known and it has a key or is to get one."""
         is_known = is_one_of("source_table", self._model.table_names) & is_one_of("op", OPERATIONS)

@@ -27,18 +27,20 @@ def join_order_streams(
     target: KeyedSink,
     state_folder: str,
     interval: timedelta | None = SYNC_INTERVAL,
+    compact_every: int = 200,
 ) -> StreamingQuery:
     """Append a line to `target` once both its item and its order have arrived, however far apart.
 
     With no bound on that gap, Spark's stream-stream join would have to keep every item for ever,
     and all items of an order in one task. Here `state_folder` holds the checkpoint, the orders
-    seen so far, and only those items that are still waiting for their order.
+    seen so far, and only those items that are still waiting for their order. Those two tables are
+    compacted once in `compact_every` batches.
     """
     spark = orders.sparkSession
     seen = KeyedTable(spark, f"{state_folder}/seen_orders", SHOP.table("orders").schema, ["id"])
     waiting = KeyedTable(spark, f"{state_folder}/waiting_items", SHOP.leaf.schema, ["id"])
 
-    def handle(batch: DataFrame, _number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         seen.upsert(batch.where("source_table = 'orders'"))
         arrived = as_table_rows(SHOP.leaf, batch.where("source_table = 'order_items'"))
         # When a batch is repeated, some of its items are among the waiting ones already.
@@ -54,6 +56,9 @@ def join_order_streams(
             # Items start or stop waiting only now that the lines are safe.
             checked = _with_readiness(candidates, frames["orders"], scratch)
             waiting.upsert(checked.where("is_ready = has_waited"), delete_flag="is_ready")
+        if (number + 1) % compact_every == 0:
+            seen.compact()
+            waiting.compact()
 
     both = stack(SHOP, {"orders": orders, "order_items": items.where("order_id IS NOT NULL")})
     return start_batches(both, handle, f"{state_folder}/checkpoint", interval)

@@ -24,6 +24,8 @@ from freshjoin.sources.tables import Source, TableSet
 from freshjoin.streaming.intake import Landing
 from freshjoin.streaming.totals import EventRates
 
+SOURCE_QUEUE = "source_queue"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -78,11 +80,11 @@ class Warehouse:
     def queue(self) -> StoredQueue:
         """The warehouse's own queue."""
         events = StoredTable(self.spark, self.path(QUEUE_NAME), QUEUE_SCHEMA)
-        return StoredQueue(events, self._acknowledgements(QUEUE_NAME))
+        return StoredQueue(events, self.acknowledgements(QUEUE_NAME))
 
-    def consumer_of(self, events: Source, name: str = "source_queue") -> TrackedQueue:
+    def consumer_of(self, events: Source, name: str = SOURCE_QUEUE) -> TrackedQueue:
         """A queue that another system fills. Only the acknowledgements are kept here."""
-        return TrackedQueue(events, self._acknowledgements(name))
+        return TrackedQueue(events, self.acknowledgements(name))
 
     def refused_lines(self) -> KeyedTable:
         return KeyedTable(
@@ -108,7 +110,7 @@ class Warehouse:
         names = Folder(self.spark, self.root).names()
         return [path for name in names for path in PartFolder(self.spark, self.path(name)).unused()]
 
-    def _acknowledgements(self, queue_name: str) -> StoredTable:
+    def acknowledgements(self, queue_name: str = SOURCE_QUEUE) -> StoredTable:
         return StoredTable(
             self.spark, self.path(f"{queue_name}_acknowledgements"), ACKNOWLEDGEMENT_SCHEMA
         )
