@@ -5,6 +5,7 @@ ordered thresholds: P(grade > k) = logistic(score - thresholds[k]). See McCullag
 Models for Ordinal Data", 1980. An L1 penalty leaves nearly all weights at zero.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ import numpy as np
 
 from freshjoin.llm.additive_model import logistic
 
+_ENTRIES_AT_ONCE = 1 << 18
 _SELECTIONS = 6
 _FEATURES_PER_SELECTION = 150
 _STEPS = 120
@@ -27,16 +29,29 @@ class SparseRows(NamedTuple):
     count: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.count)
-
-    def transposed_times(self, amounts: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, amounts[self.rows] * self.values, width)
+        sums = np.zeros(self.count)
+        for rows, columns, values in self.parts():
+            np.add.at(sums, rows, weights[columns] * values)
+        return sums
+
+    def transposed_times(self, amounts: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        """For each column, the sum of `amounts` times its values to the given `power`."""
+        sums = np.zeros(width)
+        for rows, columns, values in self.parts():
+            np.add.at(sums, columns, amounts[rows] * values**power)
+        return sums
 
     def only(self, columns: np.ndarray) -> "SparseRows":
         """The matrix of these ascending columns."""
-        wanted = np.flatnonzero(np.isin(self.columns, columns, kind="table"))
-        renumbered = np.searchsorted(columns, self.columns[wanted])
-        return SparseRows(self.rows[wanted], renumbered, self.values[wanted], self.count)
+        flags = [np.isin(own, columns, kind="table") for _, own, _ in self.parts()]
+        is_wanted = np.concatenate(flags)
+        renumbered = np.searchsorted(columns, self.columns[is_wanted])
+        return SparseRows(self.rows[is_wanted], renumbered, self.values[is_wanted], self.count)
+
+    def parts(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The entries, a few at a time, so that no temporary array is as large as the matrix."""
+        count = len(self.rows) // _ENTRIES_AT_ONCE + 1
+        return zip(*(np.array_split(own, count) for own in (self.rows, self.columns, self.values)))
 
 
 @dataclass(frozen=True)
@@ -64,7 +79,7 @@ def fit_ordinal_model(
     likelihood = _Likelihood(grades, importance / importance.mean())
     spacing = np.zeros(grades.max())
     working = np.empty(0, np.int64)
-    spreads = np.sqrt(np.bincount(features.columns, features.values**2, width) + 1)
+    spreads = np.sqrt(features.transposed_times(np.ones(features.count), width, power=2) + 1)
     for _ in range(_SELECTIONS + 1):
         weights[working], spacing = _descend(
             likelihood, features.only(working), weights[working], spacing, penalty

@@ -9,14 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshjoin.llm.arrays import (
-    bounds_of,
-    list_array,
-    list_parts,
-    owners_of,
-    scramble,
-    string_parts,
-)
+from freshjoin.llm.arrays import bounds_of, list_array, owners_of, scramble, string_parts
 from freshjoin.llm.documents import whole_text
 from freshjoin.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal_model
 from freshjoin.llm.tasks import Columns, with_computed
@@ -40,6 +33,8 @@ _TELLING_RATIO = 20
 class ToxicityGrader:
     """Grade 0 is clean. Any higher grade is toxic, and more severe the higher it is."""
 
+    features: np.ndarray
+    """The hashed features that have a weight, in ascending order."""
     model: OrdinalModel
 
     @classmethod
@@ -61,20 +56,14 @@ class ToxicityGrader:
                 ranked by how many marks of abuse they hold, and cut into this many grades.
         """
         sample = labelled_sample(docs, labels, rows_per_grade)
-        schema = "features array<int>, values array<float>"
-        sample = with_computed(sample, F.make_valid_utf8("text"), _feature_lists, schema)
-        examples = sample.drop("text").toArrow().sort_by("doc_id")
-
-        columns, bounds = list_parts(examples["features"].combine_chunks())
-        values = examples["values"].combine_chunks().flatten().to_numpy()
-        features = SparseRows(owners_of(bounds), columns.to_numpy(), values, len(examples))
-        grades = examples["label"].to_numpy().astype(np.int64)
+        seen, features, grades, importance = _examples(sample)
         if (grades < 0).any():
             raise ValueError("grades must not be negative")
         if toxic_grades and grades.any():
-            grades = _graded_by_abuse(features, grades > 0, toxic_grades)
-        importance = examples["weight"].to_numpy()
-        return cls(fit_ordinal_model(features, 1 << FEATURE_BITS, grades, importance, penalty))
+            grades = _graded_by_abuse(features, len(seen), grades > 0, toxic_grades)
+        model = fit_ordinal_model(features, len(seen), grades, importance, penalty)
+        weighted = np.flatnonzero(model.weights)
+        return cls(seen[weighted], OrdinalModel(model.weights[weighted], model.thresholds))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the `expected_severity` of the whole `text`, its `toxic_probability` (of any grade
@@ -94,8 +83,10 @@ class ToxicityGrader:
         return scored.withColumn("toxic", F.col("toxic_probability") >= threshold)
 
     def _grade(self, texts: pa.Array) -> Columns:
-        features, has_words = _sparse_features(texts, wanted=self.model.weights != 0)
-        exceedance = self.model.exceedance(features) * has_words[:, None]
+        wanted = np.zeros(1 << FEATURE_BITS, bool)
+        wanted[self.features] = True
+        features, has_words = _sparse_features(texts, wanted)
+        exceedance = self.model.exceedance(features.only(self.features)) * has_words[:, None]
         return {
             "expected_severity": exceedance.sum(axis=1),
             "toxic_probability": exceedance.max(axis=1, initial=0.0),
@@ -141,13 +132,40 @@ def _feature_lists(texts: pa.Array) -> Columns:
     }
 
 
-def _graded_by_abuse(features: SparseRows, is_toxic: np.ndarray, grades: int) -> np.ndarray:
+def _examples(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray, np.ndarray]:
+    """The features that occur in the sample, a matrix with a column for each and a row for each
+    document in id order, and those rows' labels and weights."""
+    schema = "features array<int>, values array<float>"
+    found = with_computed(sample, F.make_valid_utf8("text"), _feature_lists, schema)
+    examples = found.drop("text").toArrow()
+    order = np.argsort(examples["doc_id"].to_numpy())
+
+    def joined(name: str, kind: type) -> np.ndarray:
+        lists = (examples[name][row].values.to_numpy() for row in order)
+        return np.concatenate([np.empty(0, kind), *lists])
+
+    sizes = pc.list_value_length(examples["features"]).to_numpy()[order]
+    rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), sizes)
+    entries = joined("features", np.int32), joined("values", np.float32)
+    matrix = SparseRows(rows, *entries, len(order))
+    is_seen = np.zeros(1 << FEATURE_BITS, bool)
+    is_seen[matrix.columns] = True
+    numbers = np.cumsum(is_seen, dtype=np.int32)
+    for _, columns, _ in matrix.parts():
+        columns[:] = numbers[columns] - 1
+    labels, weights = (examples[name].to_numpy()[order] for name in ("label", "weight"))
+    return np.flatnonzero(is_seen), matrix, labels.astype(np.int64), weights
+
+
+def _graded_by_abuse(
+    features: SparseRows, width: int, is_toxic: np.ndarray, grades: int
+) -> np.ndarray:
     """0 for the clean examples. The toxic ones get 1 to `grades`, in about equal numbers."""
     in_toxic, in_clean = (
-        np.bincount(features.columns[side[features.rows]], minlength=1 << FEATURE_BITS)
+        features.transposed_times(side.astype(float), width, power=0)
         for side in (is_toxic, ~is_toxic)
     )
     expected = (in_clean + 1) * (is_toxic.sum() / ((~is_toxic).sum() + 1))
-    marks = features.times(in_toxic >= _TELLING_RATIO * expected)
+    marks = features.times((in_toxic >= _TELLING_RATIO * expected).astype(float))
     cuts = np.unique(np.quantile(marks[is_toxic], np.arange(1, grades) / grades, method="lower"))
     return is_toxic * (1 + np.searchsorted(cuts, marks))
