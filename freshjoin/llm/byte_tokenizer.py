@@ -1,16 +1,18 @@
 """Byte-level BPE through the `tokenizers` library, which is shown each distinct word only once."""
 
 import json
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from freshjoin.llm.arrays import binary_array, bounds_of, list_array, string_parts
 from freshjoin.llm.vocabularies import BYTE_MODEL, read_vocabulary
 from freshjoin.llm.words import SPACE, TokenMemo, cut_texts
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_TEXT = 200
 
 _MAY_END_WHITE_SPACE = np.zeros(256, bool)
 _MAY_END_WHITE_SPACE[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = True
@@ -26,6 +28,11 @@ class ByteTokenizer:
         self._model_file = model_file
         self._tokenizer = Tokenizer.from_buffer(model_file)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        # In the vocabulary a character stands for a byte; added tokens are plain text.
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._token_bytes = np.array(list(map(len, tokens)))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
         self._memo = TokenMemo(self._encode_words)
 
     def __reduce__(self):
@@ -55,14 +62,15 @@ class ByteTokenizer:
         return self._memo.encode(cut_texts(texts, _safe_cuts))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            texts = words[start : start + _WORDS_PER_CALL].view(pa.string())
-            encodings = self._tokenizer.encode_batch_fast(
-                texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
+        """A call per word would cost more than the merging, so words are joined wherever the
+        library will cut them apart again. The tokens' lengths then tell whose they are."""
+        content, bounds = string_parts(words)
+        must_part = ~np.isin(bounds, _safe_cuts(content))
+        must_part[::_WORDS_PER_TEXT] = True
+        texts = binary_array(content, bounds[must_part]).view(pa.string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.concatenate([np.array(encode([text])[0].ids, np.int32) for text in texts])
+        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
