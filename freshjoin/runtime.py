@@ -63,8 +63,8 @@ def result_path(spark: SparkSession) -> str:
 def leftovers(spark: SparkSession, min_age: timedelta) -> list[str]:
     """What runs have left in the shared folder, for example by being killed, that long ago."""
     shared, latest = Folder(spark, shared_folder(spark)), datetime.now(UTC) - min_age
-    names = filter(re.compile(r"freshjoin_[a-z]+_[0-9a-f]{32}").match, shared.names())
-    return [shared.child(name) for name in names if shared.changed_at(name) <= latest]
+    is_own = re.compile(r"freshjoin_[a-z]+_[0-9a-f]{32}").match
+    return sorted(map(shared.child, filter(is_own, shared.unchanged_since(latest))))
 
 
 def written_out(frame: DataFrame) -> DataFrame:

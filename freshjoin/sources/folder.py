@@ -1,6 +1,6 @@
 """Listings and small files on any file system that Spark can reach."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,9 +41,11 @@ class Folder:
         sequence = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         return sorted(path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines())
 
-    def changed_at(self, name: str) -> datetime:
-        status = self._files.getFileStatus(self._to_path(self.child(name)))
-        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+    def unchanged_since(self, moment: datetime) -> list[str]:
+        """The names of the entries that were last changed at `moment` or before."""
+        listing = self._files.listStatus(self._root) if self.has("") else []
+        limit = moment.timestamp() * 1000
+        return [each.getPath().getName() for each in listing if each.getModificationTime() <= limit]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self.child(name)))
