@@ -19,47 +19,61 @@ from freshjoin.llm.tasks import Columns, map_partitions
 from freshjoin.operators.joins import join_parents
 from freshjoin.runtime import Scratch
 
+LINKS_PER_TASK = 250_000
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """For each linked `node`, its `component`: one of the nodes that it can reach.
 
     Args:
         links: `node` and `neighbour`, two different non-null `bigint`s, in either or both orders.
         scratch: takes each pass as a table, so that a lost executor costs only its own tasks.
+        links_per_task: about how many links a task holds at a time. As the graph shrinks, so does
+            the number of tasks.
     """
+    links, found = scratch.measure(links, "count(*) AS links")
     passes: list[DataFrame] = []
-    while not passes or not links.isEmpty():
-        placed = scratch.keep(_contract(links, seed=len(passes)))
-        passes.append(placed.select("node", "component").distinct())
-        is_split = F.col("root") != F.col("component")
-        links = placed.where(is_split).selectExpr("root AS node", "component AS neighbour")
+    while not passes or found["links"]:
+        tasks = found["links"] // links_per_task + 1
+        placed = _place_nodes(links, tasks, links_per_task, seed=len(passes))
+        placed, found = scratch.measure(placed, "count_if(root != component) AS links")
+        passes.append(placed.where("is_first").select("node", "component"))
+        links = placed.where("root != component").select("root", "component").distinct()
+        links = links.toDF("node", "neighbour")
 
     components = passes.pop()
     for earlier in reversed(passes):
-        merged = scratch.keep(components).selectExpr("node AS component", "component AS merged")
-        components = join_parents(earlier, {"component": merged}, "left", row_id="node").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    return scratch.keep(components)
+        merged = {"component": components.toDF("component", "merged")}
+        joined = join_parents(earlier, merged, "left", row_id="node")
+        components = scratch.keep(joined.selectExpr("node", "nvl(merged, component) AS component"))
+    return components
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
+def _place_nodes(links: DataFrame, tasks: int, links_per_task: int, seed: int) -> DataFrame:
     """Each `root` that a task has given a `node`, and the one, its `component`, that it takes."""
     both_ways = F.expr("inline(array(struct(node, neighbour), (neighbour node, node neighbour)))")
     # A rebalance splits the links of a hub over several tasks, which only costs a further link.
-    neighbourhoods = links.select(both_ways).distinct().hint("rebalance", "node")
+    neighbourhoods = links.select(both_ways).hint("rebalance", "node").coalesce(tasks)
     # The order is total, so that a task that is run again picks the same roots.
     placed = map_partitions(
         neighbourhoods.sortWithinPartitions("node", "neighbour"),
-        partial(_local_roots, seed=seed),
+        partial(_local_roots, rows_at_once=2 * links_per_task, seed=seed),
         "node bigint, root bigint, has_its_links boolean",
     )
-    own_root = F.min(F.when(F.col("has_its_links"), F.col("root")))
-    return placed.withColumn("component", own_root.over(Window.partitionBy("node")))
+    own_root_first = Window.partitionBy("node").orderBy(F.desc("has_its_links"), "root")
+    chosen = {
+        "component": F.first("root").over(own_root_first),
+        "is_first": F.row_number().over(own_root_first) == 1,
+    }
+    return placed.withColumns(chosen).coalesce(tasks)
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Columns]:
-    for links in batches:
+def _local_roots(
+    batches: Iterator[pa.RecordBatch], rows_at_once: int, seed: int
+) -> Iterator[Columns]:
+    for links in _joined(batches, rows_at_once):
         ends = np.concatenate([links["node"].to_numpy(), links["neighbour"].to_numpy()])
         priorities = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed))
         _, first, numbers = np.unique(priorities, return_index=True, return_inverse=True)
@@ -68,6 +82,18 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Colum
         yield {"node": nodes, "root": nodes[roots], "has_its_links": first < len(links)}
 
 
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches, put together until they have `size` rows."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= size:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     roots = np.arange(nodes)
     while (is_open := left != right).any():

@@ -20,6 +20,7 @@ from freshjoin.llm.documents import keyed_texts, whole_text
 from freshjoin.llm.tasks import Columns, with_computed
 from freshjoin.operators.joins import join_parents
 from freshjoin.runtime import Scratch, written_out
+from freshjoin.sizes import fits_broadcast
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -54,6 +55,9 @@ def near_duplicates(
         components = components.withColumnRenamed("node", "fingerprint")
         keepers = components.join(classes, "fingerprint").groupBy("component")
         keepers = keepers.agg(F.min("first").alias("first_linked"))
+        if fits_broadcast(components):
+            # Else Spark broadcasts the members, and one task puts out all those of a large group.
+            keepers = F.broadcast(keepers)
         linked = join_parents(components, {"component": keepers}, row_id="fingerprint")
         keeper = F.coalesce("first_linked", "first")["doc_key"].alias("keeper")
         classes = classes.join(linked, "fingerprint", "left").select("fingerprint", keeper)
