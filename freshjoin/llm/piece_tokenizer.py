@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from freshjoin.llm.arrays import bounds_of, list_array, list_parts
+from freshjoin.llm.arrays import list_array, list_parts
 from freshjoin.llm.documents import whole_text
 from freshjoin.llm.tasks import Columns, with_computed
 from freshjoin.llm.vocabularies import PIECE_MODEL, read_vocabulary
@@ -32,7 +32,12 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 """Stands for a space in pieces."""
 
 _REMEMBERED_PAIRS = 1 << 18
-_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
+
+# A control id shows nothing, but parts the bytes around it. So it is decoded as 0xFF, which UTF-8
+# never has, and that is dropped when the other stray bytes are replaced.
+_CONTROL_BYTE = 0xFF
+_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\N{REPLACEMENT CHARACTER}")
+_REPLACE_STRAY_BYTES[0xDC00 + _CONTROL_BYTE] = ""
 
 
 def encode(docs: DataFrame, tokenizer: "PieceTokenizer", round_trip: bool = False) -> DataFrame:
@@ -103,12 +108,12 @@ class PieceTokenizer:
 
     def decode_ids(self, sequences: pa.ListArray) -> pa.StringArray:
         elements, bounds = list_parts(sequences)
-        ids = elements.to_numpy()
+        ids = elements.to_numpy().copy()
         if ((ids < 0) | (ids >= self.vocabulary_size)).any():
             raise ValueError("an id is outside the vocabulary")
-        is_shown = ~self._is_control[ids]
-        ids, bounds = ids[is_shown], bounds_of(is_shown)[bounds]
-        ids[bounds[:-1][np.diff(bounds) > 0]] += self.vocabulary_size
+        shown = np.flatnonzero(~self._is_control[ids])
+        shown_before = np.searchsorted(shown, bounds)
+        ids[shown[shown_before[:-1][np.diff(shown_before) > 0]]] += self.vocabulary_size
         joined = pc.binary_join(list_array(self._surfaces.take(ids), bounds), b"")
         try:
             return joined.cast(pa.string())
@@ -129,10 +134,10 @@ class PieceTokenizer:
 
     def _surface_table(self) -> pa.BinaryArray:
         """What each id decodes to, and then what it decodes to at the start of a text."""
-        inside = [b""] * self.vocabulary_size
+        inside = [bytes([_CONTROL_BYTE])] * self.vocabulary_size
         inside[self._model.unk_id()] = self._model.decode([self._model.unk_id()]).encode()
         for byte, number in enumerate(self._byte_ids):
-            inside[number] = bytes([byte])
+            inside[number] = bytes([min(byte, _CONTROL_BYTE - 1)])
         at_start = inside.copy()
         added_prefix = self._model.normalize("a").removesuffix("a")
         for piece, number in self._ids.items():

@@ -4,7 +4,7 @@ import json
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -38,6 +38,7 @@ def test_pieces_equal_the_librarys(pieces, piece_library, texts):
 
 @settings(deadline=None, max_examples=300)
 @given(sequences=st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8)))
+@example(sequences=[[197, 1, 131], [197, 131], [1, 258, 2], [1], [2, 28705, 264]])
 def test_any_ids_decode_as_in_the_library(pieces, piece_library, sequences):
     decoded = pieces.decode_ids(pa.array(sequences, pa.list_(pa.int32())))
     assert decoded.to_pylist() == list(map(piece_library.decode, sequences))
