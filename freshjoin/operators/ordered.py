@@ -59,6 +59,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
     return running_totals(rows, order, {name: F.lit(1)})
 
 
+def number_in_place(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Count the rows as they lie, from `first`, in two passes and without moving or sorting them.
+
+    Only for rows that each task generates in the same order every time, as from `spark.range`.
+    """
+    placed = rows.withColumn(RANGE, F.spark_partition_id())
+    sizes = dict(placed.groupBy(RANGE).count().collect())
+    earlier_tasks = range(max(sizes, default=0))
+    starts = accumulate((sizes.get(task, 0) for task in earlier_tasks), initial=first)
+    return placed.withColumn(name, _by_range(list(starts)) + _place_in_task()).drop(RANGE)
+
+
 def min_of_later_rows(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
     """Add the column `name`: the lowest integer `value` after the row, null if there is none."""
     ranged, count = cut_into_ranges(rows, order)
@@ -79,8 +91,7 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     # Every task hands on its own first rows, so the tasks must not grow in number.
     rows = rows.coalesce(parallelism(rows.sparkSession))
     if (groups := merge_groups(rows.sparkSession)) > 1:
-        place_in_task = F.monotonically_increasing_id() % (1 << 33)
-        rows = rows.sortWithinPartitions(*order).where(place_in_task < count)
+        rows = rows.sortWithinPartitions(*order).where(_place_in_task() < count)
         rows = rows.repartition(groups, *order)
     return rows.orderBy(*order).limit(count)
 
@@ -122,5 +133,9 @@ def _by_range(values: Sequence[int | None]) -> Column:
     return F.expr(f"array({entries})[{RANGE}]")
 
 
+def _place_in_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def _lower(left: int | None, right: int | None) -> int | None:
     return min((value for value in (left, right) if value is not None), default=None)

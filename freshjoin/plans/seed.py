@@ -18,14 +18,16 @@ from freshjoin.functions.time import instant, wall_clock
 from freshjoin.models import CHAIN, SHOP, Frames
 from freshjoin.models.changes import INSERT
 from freshjoin.operators.merge import union_labelled
-from freshjoin.operators.ordered import Extent, extents, number_rows, running_totals
+from freshjoin.operators.ordered import Extent, extents, number_in_place, number_rows
 from freshjoin.operators.writes import stack
 from freshjoin.plans.change_queue import StoredQueue
 from freshjoin.plans.replica import Replica
+from freshjoin.sizes import parallelism
 
 SHOP_ROWS = 100_000
 CHAIN_ROOTS = 1_000
 CHILDREN_PER_ROOT = 2
+MIN_ROWS_PER_TASK = 20_000
 
 # The values that seeded products and order items are drawn from; ranges include both ends.
 CATEGORIES = ("tech", "fashion", "food", "sports")
@@ -106,18 +108,13 @@ def seed_orders(shop: Replica, run_at: datetime, seed: int, orders: int = SHOP_R
 
     first_item = ids["order_items"].start
     item_count = draw.integer("item count", *ITEMS_PER_ORDER)
-    last_item = F.col("items_so_far") + (first_item - 1)
     details = {
         "quantity": draw.integer("quantity", *QUANTITIES).cast("int"),
         "price": draw.amount("price", *PRICES),
         "updated_at": now,
     }
-    items = (
-        running_totals(new_orders, ["id"], {"items_so_far": item_count})
-        .withColumn("item_id", F.explode(F.sequence(last_item - item_count + 1, last_item)))
-        .selectExpr("item_id AS id", "id AS order_id")
-        .withColumns(details)
-    )
+    once_per_item = F.explode(F.array_repeat("id", item_count.cast("int"))).alias("order_id")
+    items = number_in_place(new_orders.select(once_per_item), "id", first_item).withColumns(details)
     items = with_random(items, "product_id", "products")
     written = shop.upsert(stack(SHOP, {"order_items": items}))
     return ids | {"order_items": range(first_item, first_item + written)}
@@ -180,4 +177,5 @@ def _next_ids(stored: dict[str, Extent], counts: dict[str, int]) -> NewIds:
 
 
 def _rows(spark: SparkSession, ids: range) -> DataFrame:
-    return spark.range(ids.start, ids.stop)
+    tasks = min(max(len(ids) // MIN_ROWS_PER_TASK, 1), parallelism(spark))
+    return spark.range(ids.start, ids.stop, numPartitions=tasks)
