@@ -9,6 +9,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshjoin.operators import bloom
+from freshjoin.runtime import written_out
+from freshjoin.sizes import fits_broadcast
+
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -28,30 +32,55 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """`docs`, with all their columns, less the rows whose `doc_key` is in `unwanted`."""
+    """`docs`, with all their columns, less the rows whose `doc_key` is in `unwanted`.
+
+    Both may be read twice, so that little more than the unwanted texts is ever shuffled.
+    """
     key = _unused_name()
-    return docs.join(unwanted.select(F.col("doc_key").alias(key)), doc_key() == F.col(key), "anti")
+    keys, is_named = unwanted.select(F.col("doc_key").alias(key)), doc_key() == F.col(key)
+    if fits_broadcast(keys):
+        return docs.join(F.broadcast(keys), is_named, "anti")
+    cleared, suspects = _sifted(docs, unwanted.select("doc_key.doc_id"))
+    return cleared.union(suspects.join(keys, is_named, "anti"))
 
 
 def without_duplicates(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs` for each document that the `verdicts` of a deduplication mark as `kept`.
 
     Of rows that repeat an id and its text, the one whose other columns sort first as JSON stays.
+    `docs` is read more than once, so that little more than its duplicates is ever shuffled.
     """
+    dropped = verdicts.where(~F.col("kept"))
+    repeated_ids = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    cleared, suspects = _sifted(docs, dropped.select("doc_key.doc_id").union(repeated_ids))
+
     key, rank = _unused_name(), _unused_name()
     columns = [_exact_column(name) for name in docs.columns]
     others = [_exact_column(name) for name in docs.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_key").alias(key))
-    return (
-        docs.withColumn(key, doc_key())
+    return cleared.union(
+        suspects.withColumn(key, doc_key())
         .withColumn(rank, F.row_number().over(repeats))
         .where(F.col(rank) == 1)
-        .join(dropped, key, "anti")
+        .join(dropped.select(F.col("doc_key").alias(key)), key, "anti")
         .select(*columns)
     )
 
 
+def _sifted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`docs` in two parts, without a shuffle: rows whose `doc_id` is surely not among `ids`, and
+    the rest. With more ids than a Bloom filter of bounded size can hold, all rows are the rest."""
+    # Unlike the id, its hash is never null.
+    id_hash = F.xxhash64(F.col("doc_id").cast("bigint")).alias("id_hash")
+    hashes = written_out(ids.select(id_hash))
+    if (count := hashes.count()) > bloom.MAX_KEYS:
+        return docs.where(F.lit(False)), docs
+    rows = docs.select(F.struct("*").alias("row"), id_hash)
+    rows = bloom.with_possible_match(rows, "id_hash", hashes, count, "may_match")
+    is_suspect = F.col("may_match").eqNullSafe(True)
+    return rows.where(~is_suspect).select("row.*"), rows.where(is_suspect).select("row.*")
+
+
 def _unused_name() -> str:
     return f"_{uuid4().hex}"
 
