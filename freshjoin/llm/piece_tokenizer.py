@@ -8,8 +8,8 @@ Where none is, it marks the place in a bitfield and steps back. No place fails t
 linear even in a word of megabytes.
 """
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from typing import Self
@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from freshjoin.llm.arrays import list_array, list_parts
 from freshjoin.llm.documents import whole_text
-from freshjoin.llm.tasks import Columns, with_computed
+from freshjoin.llm.tasks import SMALL_CHUNK_BYTES, Columns, with_computed
 from freshjoin.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from freshjoin.llm.words import TokenMemo, cut_texts
 
@@ -54,7 +54,7 @@ def encode(docs: DataFrame, tokenizer: "PieceTokenizer", round_trip: bool = Fals
         return {"ids": ids, "decoded": shared.value.decode_ids(ids)} if round_trip else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(docs, whole_text(), compute, schema)
+    return with_computed(docs, whole_text(), compute, schema, SMALL_CHUNK_BYTES)
 
 
 def decode(sequences: DataFrame, tokenizer: "PieceTokenizer") -> DataFrame:
@@ -63,10 +63,12 @@ def decode(sequences: DataFrame, tokenizer: "PieceTokenizer") -> DataFrame:
     A null list gives an empty text, and null ids are skipped. An id outside the vocabulary raises.
     """
     shared = sequences.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def compute(ids: pa.ListArray) -> Columns:
+        return {"decoded": shared.value.decode_ids(ids)}
+
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
-    return with_computed(
-        sequences, ids, lambda ids: {"decoded": shared.value.decode_ids(ids)}, "decoded string"
-    )
+    return with_computed(sequences, ids, compute, "decoded string", SMALL_CHUNK_BYTES)
 
 
 def text_pieces(model: SentencePieceProcessor) -> dict[str, int]:
@@ -88,8 +90,9 @@ class PieceTokenizer:
         self.vocabulary_size = len(model)
         self._ids = text_pieces(model)
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._splitter = Backtracker({p: model.get_score(n) for p, n in self._ids.items()})
-        self._memo = TokenMemo(self._encode_words)
+        splitter = Backtracker({piece: model.get_score(n) for piece, n in self._ids.items()})
+        # No cache refers back to its owner, so a worker frees them all as soon as its job is over.
+        self._memo = TokenMemo(partial(_encode_words, splitter, self._ids, self._byte_ids))
         self._is_control = np.array([model.is_control(number) for number in range(len(model))])
         self._surfaces = self._surface_table()
 
@@ -121,17 +124,6 @@ class PieceTokenizer:
             texts = (raw.decode(errors="surrogateescape") for raw in joined.to_pylist())
             return pa.array([text.translate(_REPLACE_STRAY_BYTES) for text in texts])
 
-    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        ids, bounds = [], [0]
-        for word in words.view(pa.string()).to_numpy(zero_copy_only=False):
-            for piece in self._splitter.split(word):
-                if (number := self._ids.get(piece)) is not None:
-                    ids.append(number)
-                else:
-                    ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            bounds.append(len(ids))
-        return list_array(np.array(ids, np.int32), np.array(bounds))
-
     def _surface_table(self) -> pa.BinaryArray:
         """What each id decodes to, and then what it decodes to at the start of a text."""
         inside = [bytes([_CONTROL_BYTE])] * self.vocabulary_size
@@ -159,9 +151,8 @@ class Backtracker:
     """Cuts a word into the pieces that merging by `scores` would give, highest score first."""
 
     def __init__(self, scores: Mapping[str, float]):
-        self._scores = scores
         # A single character always stands, if need be as bytes, so only longer pieces are matched.
-        pieces = {piece for piece in scores if len(piece) > 1 and self.merged(piece) == [piece]}
+        pieces = {piece for piece in scores if len(piece) > 1 and merged(scores, piece) == [piece]}
         self._matcher = ahocorasick.Automaton()
         self._next_shorter = {}
         for piece in pieces:
@@ -170,7 +161,7 @@ class Backtracker:
             self._next_shorter[piece] = next(filter(pieces.__contains__, prefixes), piece[0])
         self._matcher.make_automaton()
         self._are_compatible = lru_cache(_REMEMBERED_PAIRS)(
-            lambda left, right: self.merged(left + right) == [left, right]
+            lambda left, right: merged(scores, left + right) == [left, right]
         )
 
     def split(self, word: str) -> list[str]:
@@ -197,16 +188,31 @@ class Backtracker:
                 piece = pieces.pop()
                 place -= len(piece)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text: the best pair each time, the leftmost on a tie."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -inf:
-                break
-            place = scores.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts
+
+def merged(scores: Mapping[str, float], text: str) -> list[str]:
+    """Merge the characters of a short text: the best pair each time, the leftmost on a tie."""
+    parts = list(text)
+    while len(parts) > 1:
+        gains = [scores.get(left + right, -inf) for left, right in pairwise(parts)]
+        if (best := max(gains)) == -inf:
+            break
+        place = gains.index(best)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
+
+
+def _encode_words(
+    splitter: Backtracker, piece_ids: Mapping[str, int], byte_ids: Sequence[int], words: pa.Array
+) -> pa.ListArray:
+    ids, bounds = [], [0]
+    for word in words.view(pa.string()).to_numpy(zero_copy_only=False):
+        for piece in splitter.split(word):
+            if (number := piece_ids.get(piece)) is not None:
+                ids.append(number)
+            else:
+                ids.extend(byte_ids[byte] for byte in piece.encode())
+        bounds.append(len(ids))
+    return list_array(np.array(ids, np.int32), np.array(bounds))
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freshjoin.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from freshjoin.llm.arrays import bounds_of, owners_of, scramble, string_parts
 from freshjoin.llm.documents import whole_text
-from freshjoin.llm.tasks import Columns, with_computed
+from freshjoin.llm.tasks import SMALL_CHUNK_BYTES, Columns, with_computed
 from freshjoin.llm.training import labelled_sample
 from freshjoin.llm.words import AS_WRITTEN, Words, count_words, split_words
 
@@ -81,7 +81,7 @@ class QualityClassifier:
         stays empty. All features of a null or empty text are zero. A score equal to `threshold` is
         accepted. The two columns replace any of the same names, and all others pass through.
         """
-        scored = with_computed(docs, whole_text(), self._scores, "score double")
+        scored = with_computed(docs, whole_text(), self._scores, "score double", SMALL_CHUNK_BYTES)
         return scored.withColumn("accepted", F.col("score") >= threshold)
 
     def accepted(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -103,7 +103,7 @@ class QualityClassifier:
 def with_features(docs: DataFrame) -> DataFrame:
     """Add a column for each of the `FEATURES`."""
     schema = ", ".join(f"{name} double" for name in FEATURES)
-    return with_computed(docs, whole_text(), text_features, schema)
+    return with_computed(docs, whole_text(), text_features, schema, SMALL_CHUNK_BYTES)
 
 
 def text_features(texts: pa.Array) -> Columns:

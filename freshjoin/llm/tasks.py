@@ -21,6 +21,9 @@ from freshjoin.sources.folder import Folder
 CHUNK_BYTES = 8 << 20
 """How much text a task works on at a time. A longer text is taken whole."""
 
+SMALL_CHUNK_BYTES = 2 << 20
+"""For work whose arrays are many times the size of the text, and that gains little from more."""
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 """Some rows, as an array for each column."""
 
@@ -36,19 +39,25 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def with_computed(
-    rows: DataFrame, values: Column, compute: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame,
+    values: Column,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives row for row from non-null `values`.
 
-    They replace columns of the same names. No other column is sent to Python.
+    They replace columns of the same names. No other column is sent to Python, and `compute` gets
+    about `size` bytes at a time.
     """
     supply_library(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, size):
                 yield _as_batch(compute(batch[chunk]), fields).to_struct_array()
+        _release_memory()
 
     computed = F.arrow_udf(run, schema)(values)
     return rows.withColumns({name: computed[name] for name in fields.names})
@@ -64,6 +73,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield _as_batch(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -107,6 +117,11 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would else keep the task's largest buffers."""
+    pa.default_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

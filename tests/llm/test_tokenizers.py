@@ -1,6 +1,7 @@
 """Both tokenizers must give exactly what their libraries give."""
 
 import json
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from freshjoin.llm.byte_tokenizer import ByteTokenizer
-from freshjoin.llm.piece_tokenizer import Backtracker, decode, encode
+from freshjoin.llm.piece_tokenizer import Backtracker, PieceTokenizer, decode, encode, merged
 from freshjoin.llm.vocabularies import BYTE_MODEL, PIECE_MODEL, read_vocabulary
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, texts_of, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
@@ -50,8 +51,13 @@ def test_any_ids_decode_as_in_the_library(pieces, piece_library, sequences):
     st.text("abcd", min_size=1, max_size=40),
 )
 def test_backtracking_equals_merging_for_any_vocabulary_with_ties(scores, word):
-    splitter = Backtracker({"ab": 1, **scores})
-    assert splitter.split(word) == splitter.merged(word)
+    scores = {"ab": 1, **scores}
+    assert Backtracker(scores).split(word) == merged(scores, word)
+
+
+def test_caches_are_freed_without_waiting_for_the_garbage_collector():
+    tokenizer, splitter = weakref.ref(PieceTokenizer.load()), weakref.ref(Backtracker({"ab": 1}))
+    assert tokenizer() is None and splitter() is None
 
 
 @settings(deadline=None, max_examples=300)
