@@ -8,6 +8,7 @@ columns are joined. At each step a table is filtered where it lies; see `lookup`
 from pyspark.sql import Column, DataFrame
 
 from freshjoin.models import Frames, Model
+from freshjoin.operators.key_bits import at_least_matching
 from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
 from freshjoin.runtime import Scratch
 from freshjoin.sizes import broadcast_limit, fits_broadcast, size_in_bytes
@@ -26,7 +27,21 @@ def narrow_to_changes(
 ) -> Frames:
     """`frames` with just the `impacted_leaves`, and at least the ancestors that those need."""
     leaves = scratch.gather(impacted_leaves(model, frames, changed, scratch, *also))
-    return narrow_ancestors(model, frames | {model.leaf.name: leaves}, scratch)
+    return narrow_to_leaves(model, frames, leaves, scratch)
+
+
+def narrow_to_leaves(model: Model, frames: Frames, leaves: DataFrame, scratch: Scratch) -> Frames:
+    """`frames` with just `leaves`, a written table, and at least the ancestors that those need.
+
+    Where too many ancestors are needed to copy them, the others are dropped as the table is read.
+    """
+    narrowed = narrow_ancestors(model, frames | {model.leaf.name: leaves}, scratch)
+    for table in reversed(model.tables):
+        for key in table.foreign_keys:
+            if (parents := narrowed[key.parent]) is frames[key.parent]:
+                ids = narrowed[table.name].select(key.column)
+                narrowed[key.parent] = at_least_matching(parents, "id", ids, scratch)
+    return narrowed
 
 
 def impacted_leaves(

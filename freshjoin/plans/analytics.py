@@ -25,9 +25,12 @@ class AnalyticsTable(PartitionedTable):
     Two columns follow the line's own: `by_lookback`, set if only a sync's lookback found the line,
     and `version_count`, the number of appended lines that the row stands for.
 
-    The files are partitioned by the month in which the order was placed.
+    The files are partitioned by the month in which the order was placed. They are not bucketed:
+    that would shuffle every whole line, and part the lines of an order, which compress together.
     """
 
+    is_bucketed = False
+    compression = "zstd"
     section = "coalesce(100 * year(created_at) + month(created_at), 0)"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -9,7 +9,9 @@ from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
 from freshjoin.operators.flatten import flatten, joined_rows, lacks_ancestor, project
 from freshjoin.operators.impact import impacted_rows, join_deltas
+from freshjoin.operators.key_bits import KeyBits, packing_pays
 from freshjoin.operators.merge import differences, union_all
+from freshjoin.operators.narrowing import narrow_to_leaves
 from freshjoin.operators.writes import latest_upserts
 from freshjoin.runtime import Scratch, written_out
 from freshjoin.sources.tables import KeyedSink, TableSet
@@ -87,7 +89,9 @@ def drift(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:
     """
     absences = {"missing": F.col("old").isNull(), "extra": F.col("new").isNull()}
     kind = first_that_holds(absences, "changed").alias("drift")
-    return _against_rebuild(model, frames, stored).select(model.joined_key, kind, "changed_columns")
+    with Scratch(stored.sparkSession) as scratch:
+        found = _against_rebuild(model, frames, stored, scratch)
+        return written_out(found.select(model.joined_key, kind, "changed_columns"))
 
 
 def repair(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
@@ -97,15 +101,41 @@ def repair(source: TableSet, target: KeyedSink, run_at: datetime) -> int:
     follow `synced_at` are not sent the whole table again.
     """
     model = source.model
-    corrections = _against_rebuild(model, source.read(), target.read()).select(
-        model.joined_key,
-        "new.*",
-        model.time_literal(run_at).alias("synced_at"),
-        F.col("new").isNull().alias(IS_GONE),
-    )
-    return target.upsert(corrections, delete_flag=IS_GONE)
+    with Scratch(source.spark) as scratch:
+        corrections = _against_rebuild(model, source.read(), target.read(), scratch).select(
+            model.joined_key,
+            "new.*",
+            model.time_literal(run_at).alias("synced_at"),
+            F.col("new").isNull().alias(IS_GONE),
+        )
+        return target.upsert(corrections, delete_flag=IS_GONE)
 
 
-def _against_rebuild(model: Model, frames: Frames, stored: DataFrame) -> DataFrame:
+def _against_rebuild(
+    model: Model, frames: Frames, stored: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The `differences`. Of large tables, whole rows are shuffled only where checksums disagree."""
     expected = flatten(model, frames).select(model.joined_columns())
+    if packing_pays(stored) and packing_pays(leaves := frames[model.leaf.name]):
+        parent = f"coalesce({model.leaf.foreign_keys[-1].column}, 0)"
+        suspects = KeyBits.of(_unequal_groups(stored, expected, parent), scratch)
+        if suspects.fits:
+            leaves = scratch.gather(suspects.matching(leaves, parent))
+            frames = narrow_to_leaves(model, frames, leaves, scratch)
+            expected = flatten(model, frames).select(model.joined_columns())
+            stored = suspects.matching(stored, parent)
     return differences(stored, expected, model.joined_key, expected.columns[1:])
+
+
+def _unequal_groups(stored: DataFrame, expected: DataFrame, group: str) -> DataFrame:
+    """The values of `group` under which the two tables' 64-bit row hashes sum differently."""
+    # A hash skips nulls, so it must be told where they are.
+    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in expected.columns)})"
+    signed = union_all(
+        rows.selectExpr(f"{group} AS id", f"{digest} AS digest", f"{sign} AS sign")
+        for rows, sign in ((stored, -1), (expected, 1))
+    )
+    # Summing the halves apart avoids an overflow.
+    terms = "1", "shiftright(digest, 32)", "(digest & 4294967295)"
+    differs = " OR ".join(f"sum(sign * {term}) != 0" for term in terms)
+    return signed.groupBy("id").agg(F.expr(differs).alias("differs")).where("differs").select("id")

@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,24 @@ def counted(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *map(F.expr, ("count(*) AS rows", *metrics))), observation
 
 
+def with_settings(rows: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """`rows` in a copy of their session that has `defaults` where the session has set nothing.
+
+    Changing the session itself would upset the jobs that other threads have planned in it.
+    """
+    spark, name = rows.sparkSession, unique_name("rows")
+    session = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be set again, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _discard_if_possible(folder: Folder, name: str) -> None:
     # The JVM may have ended first; `leftovers` then lists the folder.
     with suppress(Py4JError, OSError):

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from freshjoin.models.columns import BOOLEAN, LONG, optional, required, schema_of
+from freshjoin.operators.key_bits import KeyBits, packing_pays
 from freshjoin.operators.merge import latest_per_key, union_all, without_keys
-from freshjoin.runtime import NO_SUCCESS_FILE, concurrently, counted
+from freshjoin.runtime import NO_SUCCESS_FILE, concurrently, counted, with_settings
 from freshjoin.sizes import broadcast_limit, bucket_count, input_bytes
 from freshjoin.sources.bucketed import BucketedFolder
 from freshjoin.sources.parts import DONE, SECTION, Part, PartFolder
@@ -22,9 +23,14 @@ from freshjoin.sources.tables import conform
 
 Defaults = Mapping[str, bool | int | None]
 
+MAX_PACKED_PARTS = 4
+"""Up to this many parts with changes are read in place. More are merged by a shuffle."""
+
 _COMMIT = "_commit"
 _DELETED = "_deleted"
 _BOOKKEEPING = (required(_COMMIT, LONG), optional(_DELETED, BOOLEAN))
+_UNSORTED_SECTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+"""Lets a task write to several subfolders at once, instead of holding and sorting all its rows."""
 
 
 class StoredTable:
@@ -33,6 +39,10 @@ class StoredTable:
     section: str | None = None
     """A SQL expression that names each row's subfolder, if the table is partitioned."""
 
+    compression: str | None = None
+    """The Parquet codec, if not the session's. Spark broadcasts by file size, so a strong one does
+    not suit a table of little more than keys."""
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, defaults: Defaults | None = None
     ):
@@ -121,21 +131,24 @@ class StoredTable:
         Returns its number of `rows`, and of deletions among them as `gone`.
         """
         path = self._folder.child(name)
-        is_bucketed = key and input_bytes(rows) > broadcast_limit(self.spark)
-        buckets = bucket_count(rows) if is_bucketed else None
+        is_large = (key or section) and input_bytes(rows) > broadcast_limit(self.spark)
+        buckets = bucket_count(rows) if key and is_large else None
         if buckets:
             rows = rows.repartition(buckets, *key)
+        elif is_large:
+            rows = with_settings(rows, _UNSORTED_SECTIONS)
         is_deletion = _DELETED if _DELETED in rows.columns else "false"
         rows, observation = counted(rows, f"count_if({is_deletion}) AS gone")
         if section:
             rows = rows.withColumn(SECTION, F.expr(section))
         subfolders = SECTION if section else None
+        options = NO_SUCCESS_FILE | ({"compression": self.compression} if self.compression else {})
         if buckets:
             folder = BucketedFolder(self.spark, path, key)
             folder.create(buckets)
-            folder.append(rows, subfolders, **NO_SUCCESS_FILE)
+            folder.append(rows, subfolders, **options)
         else:
-            rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=subfolders)
+            rows.write.options(**options).parquet(path, partitionBy=subfolders)
         return observation.get
 
 
@@ -145,6 +158,10 @@ class KeyedTable(StoredTable):
     The rows of any one write must have distinct keys, except that a deletion may be repeated.
     """
 
+    is_bucketed = True
+    """If not, the bulk is written without a shuffle, and a read measures the changed keys to filter
+    it by them. The key must then be one integer column that is never null."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -166,7 +183,7 @@ class KeyedTable(StoredTable):
 
     def _bucket_key(self) -> list[str]:
         # A join in which nulls match cannot use buckets.
-        return [] if self._has_null_keys else self.key
+        return self.key if self.is_bucketed and not self._has_null_keys else []
 
     def _current(self, parts: Sequence[Part]) -> DataFrame:
         return self._latest(parts, self.schema, self.key)
@@ -180,12 +197,31 @@ class KeyedTable(StoredTable):
         rows = self._scan_base(base, schema, key, is_section=section is not None)
         if paths:
             changes = self._scan(paths.values(), schema)
-            unchanged = without_keys(rows, changes, key, self._has_null_keys)
+            if self.is_bucketed or not packing_pays(changes):
+                unchanged = without_keys(rows, changes, key, self._has_null_keys)
+            elif (layered := self._layered(rows, paths, schema)) is not None:
+                return _without_deletions(layered)
+            else:
+                unchanged = KeyBits.of(changes.select(key)).others(rows, *key)
             if len(paths) > 1 or any(part.replaces for part in paths):
                 changes = latest_per_key(changes, key, [_COMMIT])
             rows = unchanged.unionByName(changes)
         return _without_deletions(rows)
 
+    def _layered(
+        self, rows: DataFrame, paths: Mapping[Part, str], schema: StructType
+    ) -> DataFrame | None:
+        """`rows` with each part laid over them in turn; `None` if the parts must be merged."""
+        if len(paths) > MAX_PACKED_PARTS or any(part.replaces for part in paths):
+            return None
+        layers = {part: self._scan([paths[part]], schema) for part in sorted(paths)}
+        keys = concurrently(self.spark, lambda p: KeyBits.of(layers[p].select(self.key)), layers)
+        if not all(bits.fits and bits.is_distinct for bits in keys.values()):
+            return None
+        for part, changes in layers.items():
+            rows = keys[part].others(rows, *self.key).unionByName(changes)
+        return rows
+
     def _scan_base(
         self, path: str | None, schema: StructType, key: list[str], is_section: bool
     ) -> DataFrame:
