@@ -3,7 +3,8 @@
 Spark cannot tell how many keys a filter or a join will yield, so it would shuffle the whole table.
 Here the keys for a large table are measured first. A few become a condition that lets a scan skip
 files or a database use an index. More are broadcast. Of too many for that, a Bloom filter is, so
-that little more than the matching rows reach the salted join that follows.
+that little more than the matching rows reach the salted join that follows. Several such sets would
+take a join each, so they are broadcast as exact bits if they pack well; see `key_bits`.
 """
 
 import operator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.operators import bloom
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.key_bits import KeyBits
 from freshjoin.operators.merge import union_all
 from freshjoin.runtime import Scratch, concurrently
 from freshjoin.sizes import broadcast_limit, fits_broadcast, is_in_database, reads_one_table
@@ -110,9 +112,15 @@ def _restrict_scan(
         return table, key_sets, not unlisted
 
     flags = {column: f"_may_match_{column}" for column in large}
+    to_pack = large if len(key_sets) > 1 else []
+    packed = concurrently(spark, lambda c: KeyBits.of(key_sets[c].select(c), scratch), to_pack)
+    exact = [column for column, bits in packed.items() if bits.fits]
     for column, flag in flags.items():
         keys = measured[column]
-        table = bloom.with_possible_match(table, column, keys.rows, keys.count, flag)
+        if column in exact:
+            table = packed[column].mark(table, column, flag)
+        else:
+            table = bloom.with_possible_match(table, column, keys.rows, keys.count, flag)
     # Spark moves a subquery, unlike a join, ahead of any shuffle that `table` itself needs.
     small = (F.col(c).isin(key_sets[c].select(c)) for c in unlisted if c not in large)
     listed = (_any_of(keys.conditions()) for c, keys in measured.items() if c not in unlisted)
@@ -121,7 +129,7 @@ def _restrict_scan(
     if len(large) == len(key_sets) == 1:
         # Unless its key depends on the filter, Spark would move the caller's semi join before it.
         table = table.withColumn(large[0], F.when(matches, F.col(large[0])))
-    return table.drop(*flags.values()), key_sets, not large
+    return table.drop(*flags.values()), key_sets, large == exact
 
 
 def _any_of(conditions: Iterable[Column]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freshjoin.functions.time import wall_clock, whole_second_text, without_zone
 from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import LONG, WALL_CLOCK, optional, schema_of
-from freshjoin.operators.flatten import flatten, last_changed_at, project
+from freshjoin.operators.flatten import flatten, project
 from freshjoin.operators.lookup import MAX_LISTED_KEYS
 from freshjoin.operators.merge import union_all
 from freshjoin.operators.narrowing import join_would_shuffle, narrow_to_changes
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 FIRST_CURSOR = datetime(1970, 1, 1)
 NO_LOOKBACK = timedelta(0)
 
+_OLD, _LATE, _NEW = range(3)
+
 _RUN_SCHEMA = schema_of(
     optional("run_at", WALL_CLOCK),
     optional("cursor_before", WALL_CLOCK),
@@ -140,9 +142,14 @@ def changed_lines(
 
     `by_lookback` marks those that would have been left out without the lookback.
     """
-    changed_at = last_changed_at(SHOP)
-    changed = flatten(SHOP, frames).where(changed_at > wall_clock(cursor - lookback))
-    return project(SHOP, changed, run_at, (changed_at <= wall_clock(cursor)).alias("by_lookback"))
+    # Times compress badly, so only the outcome of comparing them goes through the joins.
+    recency = F.when(_changed_after(cursor), _NEW).when(_changed_after(cursor - lookback), _LATE)
+    rated = {
+        name: rows.withColumn("_recency", recency.otherwise(_OLD)) for name, rows in frames.items()
+    }
+    newest = F.greatest(*(f"{name}._recency" for name in SHOP.table_names))
+    changed = flatten(SHOP, rated).where(newest != _OLD)
+    return project(SHOP, changed, run_at, (newest == _LATE).alias("by_lookback"))
 
 
 def _changed_after(since: datetime) -> Column:
