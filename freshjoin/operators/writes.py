@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from freshjoin.functions.conditions import is_one_of
 from freshjoin.models import Frames, Model, Table
 from freshjoin.models.changes import DELETE, ROW_KEY, UPSERTS
+from freshjoin.operators.key_bits import KeyBits, packing_pays
 from freshjoin.operators.merge import latest_per_key, union_labelled, upsert
+from freshjoin.runtime import concurrently
 
 
 def distinct_writes(writes: DataFrame) -> DataFrame:
@@ -45,7 +47,14 @@ def latest_upserts(model: Model, writes: DataFrame) -> DataFrame:
 def apply_upserts(model: Model, frames: Frames, upserts: DataFrame) -> Frames:
     """`frames` after `upserts`, which has at most one write per row; see `latest_upserts`."""
     images = {t.name: as_table_rows(t, for_table(upserts, t.name)) for t in model.tables}
-    return {name: upsert(frames[name], rows, ["id"]) for name, rows in images.items()}
+
+    def apply(name: str) -> DataFrame:
+        stored, rows = frames[name], images[name]
+        if packing_pays(stored) and packing_pays(ids := rows.select("id")):
+            return KeyBits.of(ids).others(stored, "id").unionByName(rows)
+        return upsert(stored, rows, ["id"])
+
+    return concurrently(upserts.sparkSession, apply, images)
 
 
 def for_table(changes: DataFrame, table_name: str) -> DataFrame:
