@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import BOOLEAN, LONG, required, schema_of
+from freshjoin.operators.counts import repeated_keys, with_counts
 from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.merge import latest_per_key
 from freshjoin.plans.joined import drift
+from freshjoin.runtime import Scratch
 from freshjoin.sources.parts import Part
 from freshjoin.sources.stored import PartitionedTable
 from freshjoin.sources.tables import TableSet
@@ -43,22 +45,13 @@ class AnalyticsTable(PartitionedTable):
     def _fold(self, parts: Sequence[Part], into: Part) -> int:
         """Keep each item's last line, sorted by order within and across files, so that lookups by
         order can skip files. That order cuts across months and buckets, so the part has neither."""
-        repeated = (
-            self._history(parts)
-            .groupBy(*self.key)
-            .agg(F.sum("version_count").alias("version_count"))
-            .where(F.col("version_count") > 1)
-        )
-        current = (
-            self._current(parts)
-            .drop("version_count")
-            .join(repeated, self.key, "left")
-            .fillna({"version_count": 1})
-        )
+        repeated = repeated_keys(self._history(parts).select(*self.key, "version_count"))
         # With the item as the last sort key, the lines of a huge order can span several files.
         order = [*ORDER_KEY, *self.key]
-        in_order = current.repartitionByRange(*order).sortWithinPartitions(*order)
-        written = self._write(self._as_stored(in_order, into), into.name)
+        with Scratch(self.spark) as scratch:
+            lines = with_counts(self._current(parts).drop("version_count"), scratch.keep(repeated))
+            in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+            written = self._write(self._as_stored(in_order, into), into.name)
         self._folder.publish(into)
         return written["rows"]
 
