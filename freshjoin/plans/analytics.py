@@ -10,7 +10,9 @@ from freshjoin.models import SHOP, Frames
 from freshjoin.models.columns import BOOLEAN, LONG, required, schema_of
 from freshjoin.operators.counts import repeated_keys, with_counts
 from freshjoin.operators.flatten import joined_rows
-from freshjoin.operators.merge import latest_per_key
+from freshjoin.operators.grouping import split_for_grouping
+from freshjoin.operators.key_bits import at_least_matching
+from freshjoin.operators.merge import latest_per_key, union_all
 from freshjoin.plans.joined import drift
 from freshjoin.runtime import Scratch
 from freshjoin.sources.parts import Part
@@ -82,7 +84,8 @@ def latest_per_order(lines: DataFrame) -> DataFrame:
     """
     hidden = (F.count_distinct(SHOP.joined_key) - 1).alias("items_hidden")
     order = ["synced_at", SHOP.joined_key]
-    latest = latest_per_key(lines.select(LINE_COLUMNS), ORDER_KEY, order, hidden)
+    shares = split_for_grouping(lines.select(LINE_COLUMNS), "order_id")
+    latest = union_all(latest_per_key(share, ORDER_KEY, order, hidden) for share in shares)
     return latest.select(*LINE_COLUMNS, "items_hidden")
 
 
