@@ -11,8 +11,11 @@ from freshjoin.functions.labels import first_that_holds
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP, Frames
 from freshjoin.operators.flatten import flatten, lacks_ancestor, last_changed_at
+from freshjoin.operators.key_bits import KeyBits, bit_of, packing_pays, word_of
 from freshjoin.operators.merge import union_all, union_labelled
+from freshjoin.operators.narrowing import narrow_to_leaves
 from freshjoin.operators.writes import usable_writes
+from freshjoin.runtime import Scratch, concurrently, written_out
 
 LOOKBACK_HOURS = (1, 6, 24, 72, 168)
 
@@ -83,14 +86,41 @@ def join_losses(frames: Frames) -> DataFrame:
         },
         "missing_product",
     )
-    lost_items = flatten(SHOP, frames, "left").where(lacks_ancestor(SHOP))
-    ordered = frames["order_items"].select(F.col("order_id").alias("id")).distinct()
-    empty_orders = frames["orders"].join(ordered, "id", "left_anti")
-    losses = {
-        "order_items": lost_items.select("order_items.id", reason.alias("reason")),
-        "orders": empty_orders.select("id", F.lit("no_items").alias("reason")),
-    }
-    return union_labelled(losses, "source_table")
+    with Scratch(frames["orders"].sparkSession) as scratch:
+        suspects = _without_sound_items(frames, scratch)
+        lost_items = flatten(SHOP, suspects, "left").where(lacks_ancestor(SHOP))
+        losses = {
+            "order_items": lost_items.select("order_items.id", reason.alias("reason")),
+            "orders": _empty_orders(frames).select("id", F.lit("no_items").alias("reason")),
+        }
+        return written_out(union_labelled(losses, "source_table"))
+
+
+def _without_sound_items(frames: Frames, scratch: Scratch) -> Frames:
+    """`frames` with at least the items that lack an ancestor, and the ancestors that they have."""
+    items = frames["order_items"]
+    if not packing_pays(items):
+        return frames
+    names = [table.name for table in SHOP.ancestors]
+    ids = concurrently(
+        items.sparkSession, lambda name: KeyBits.of(frames[name].select("id"), scratch), names
+    )
+    if not all(bits.fits for bits in ids.values()):
+        return frames
+    orphans = ids["customers"].others(frames["orders"], "customer_id").select("id")
+    marked = KeyBits.of(orphans, scratch).mark(items, "order_id", "lacks_customer")
+    marked = ids["orders"].mark(marked, "order_id", "has_order")
+    marked = ids["products"].mark(marked, "product_id", "has_product")
+    lost = marked.where("lacks_customer OR NOT has_order OR NOT has_product").select(items.columns)
+    return narrow_to_leaves(SHOP, frames, scratch.gather(lost), scratch)
+
+
+def _empty_orders(frames: Frames) -> DataFrame:
+    """The orders without items. Tasks hold a bit for each order that has some, not a row."""
+    by_word = frames["order_items"].groupBy(word_of("order_id").alias("word"))
+    ordered = by_word.agg(F.bit_or(bit_of("order_id")).alias("bits"))
+    has_items = (word_of("id") == F.col("word")) & (F.col("bits").bitwiseAND(bit_of("id")) != 0)
+    return frames["orders"].join(ordered, has_items, "left_anti")
 
 
 def lookback_tradeoff(
