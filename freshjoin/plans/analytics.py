@@ -73,7 +73,11 @@ def backfill(
     frames["orders"] = frames["orders"].where(in_range)
     days = map(date.fromordinal, range(start.toordinal(), end.toordinal()))
     months = {str(100 * day.year + day.month) for day in days}
-    return table.replace_partitions(months, joined_rows(SHOP, frames, run_at), ~F.expr(in_range))
+    with Scratch(source.spark) as scratch:
+        ids = frames["orders"].select("id")
+        frames["order_items"] = at_least_matching(frames["order_items"], "order_id", ids, scratch)
+        lines = joined_rows(SHOP, frames, run_at)
+        return table.replace_partitions(months, lines, ~F.expr(in_range))
 
 
 def latest_per_order(lines: DataFrame) -> DataFrame:
