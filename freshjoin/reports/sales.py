@@ -48,11 +48,17 @@ def totals() -> list[Column]:
 
 
 def revenue_by_day(frames: Frames) -> DataFrame:
-    """Lines, orders, customers, units and revenue for each order date and category."""
+    """Lines, orders, customers, units and revenue for each order date and category.
+
+    An order has one customer, so both are counted at their first line in a single sort. Two
+    distinct counts would hold every line in a hash table twice.
+    """
     lines, units, revenue = totals()
-    orders = F.count_distinct("order_id").alias("order_count")
-    customers = F.count_distinct("customer_id").alias("customer_count")
-    by_day = sales(frames).groupBy("order_date", "category")
+    by_order = Window.partitionBy("order_date", "category", "customer_id").orderBy("order_id")
+    in_order = sales(frames).withColumn("previous", F.lag("order_id").over(by_order))
+    orders = F.expr("count_if(previous IS DISTINCT FROM order_id) AS order_count")
+    customers = F.expr("count_if(previous IS NULL) AS customer_count")
+    by_day = in_order.groupBy("order_date", "category")
     return by_day.agg(lines, orders, customers, units, revenue)
 
 
