@@ -65,6 +65,8 @@ class Model:
             columns, which it addresses as `table.column`.
         time_literal: turns a run time into the model's timestamp type.
         deletes_cascade: whether deleting a row deletes the rows below it.
+        column_sources: the table that each of the `joined_columns` comes from, if none of them
+            needs several. It lets an audit hash the source tables without joining their rows.
     """
 
     name: str
@@ -75,6 +77,7 @@ class Model:
     joined_columns: Callable[[], list[Column]]
     time_literal: Callable[[datetime], Column]
     deletes_cascade: bool
+    column_sources: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def leaf(self) -> Table:

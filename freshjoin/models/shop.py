@@ -93,4 +93,15 @@ SHOP = Model(
     joined_columns=_line_columns,
     time_literal=wall_clock,
     deletes_cascade=False,
+    column_sources={
+        "order_item_id": "order_items",
+        "order_id": "orders",
+        "customer_name": "customers",
+        "city": "customers",
+        "product_name": "products",
+        "category": "products",
+        "quantity": "order_items",
+        "price": "order_items",
+        "created_at": "orders",
+    },
 )

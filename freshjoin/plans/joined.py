@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freshjoin.functions.labels import first_that_holds
 from freshjoin.models import Frames, Model
+from freshjoin.operators.checksums import group_of, unequal_groups
 from freshjoin.operators.flatten import flatten, joined_rows, lacks_ancestor, project
 from freshjoin.operators.impact import impacted_rows, join_deltas
 from freshjoin.operators.key_bits import KeyBits, packing_pays
@@ -115,27 +116,12 @@ def _against_rebuild(
     model: Model, frames: Frames, stored: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The `differences`. Of large tables, whole rows are shuffled only where checksums disagree."""
-    expected = flatten(model, frames).select(model.joined_columns())
     if packing_pays(stored) and packing_pays(leaves := frames[model.leaf.name]):
-        parent = f"coalesce({model.leaf.foreign_keys[-1].column}, 0)"
-        suspects = KeyBits.of(_unequal_groups(stored, expected, parent), scratch)
+        parent = group_of(model)
+        suspects = KeyBits.of(unequal_groups(model, frames, stored, scratch), scratch)
         if suspects.fits:
             leaves = scratch.gather(suspects.matching(leaves, parent))
             frames = narrow_to_leaves(model, frames, leaves, scratch)
-            expected = flatten(model, frames).select(model.joined_columns())
             stored = suspects.matching(stored, parent)
+    expected = flatten(model, frames).select(model.joined_columns())
     return differences(stored, expected, model.joined_key, expected.columns[1:])
-
-
-def _unequal_groups(stored: DataFrame, expected: DataFrame, group: str) -> DataFrame:
-    """The values of `group` under which the two tables' 64-bit row hashes sum differently."""
-    # A hash skips nulls, so it must be told where they are.
-    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in expected.columns)})"
-    signed = union_all(
-        rows.selectExpr(f"{group} AS id", f"{digest} AS digest", f"{sign} AS sign")
-        for rows, sign in ((stored, -1), (expected, 1))
-    )
-    # Summing the halves apart avoids an overflow.
-    terms = "1", "shiftright(digest, 32)", "(digest & 4294967295)"
-    differs = " OR ".join(f"sum(sign * {term}) != 0" for term in terms)
-    return signed.groupBy("id").agg(F.expr(differs).alias("differs")).where("differs").select("id")
