@@ -8,7 +8,7 @@ columns are joined. At each step a table is filtered where it lies; see `lookup`
 from pyspark.sql import Column, DataFrame
 
 from freshjoin.models import Frames, Model
-from freshjoin.operators.key_bits import at_least_matching
+from freshjoin.operators.key_bits import KeyBits, at_least_matching, packing_pays
 from freshjoin.operators.lookup import rows_with_any_key, rows_with_keys
 from freshjoin.runtime import Scratch
 from freshjoin.sizes import broadcast_limit, fits_broadcast, size_in_bytes
@@ -16,6 +16,9 @@ from freshjoin.sizes import broadcast_limit, fits_broadcast, size_in_bytes
 FEW_CHILDREN_SHARE = 0.25
 """Children that are larger than this share of their parent table need too much of it."""
 
+MAX_COPIED_SHARE = 0.1
+"""A larger share of the leaves is picked by a bitmap each time that it is read, not copied."""
+
 
 def join_would_shuffle(model: Model, frames: Frames) -> bool:
     """Whether narrowing pays. If all ancestors can be broadcast, their join is a single scan."""
@@ -30,8 +33,26 @@ def narrow_to_changes(
     return narrow_to_leaves(model, frames, leaves, scratch)
 
 
+def narrow_to_many_changes(
+    model: Model, frames: Frames, changed: Frames, scratch: Scratch, *also: Column
+) -> Frames:
+    """`narrow_to_changes` that first counts the impacted leaves, and copies them only if few.
+
+    If ids repeat, a leaf that shares its id with an impacted one may be kept as well.
+    """
+    leaves = frames[model.leaf.name]
+    impacted = impacted_leaves(model, frames, changed, scratch, *also)
+    if packing_pays(leaves):
+        ids = KeyBits.of(impacted.select("id"), scratch)
+        if ids.fits and ids.is_distinct:
+            impacted = ids.matching(leaves, "id")
+            if ids.count > MAX_COPIED_SHARE * leaves.count():
+                return narrow_to_leaves(model, frames, impacted, scratch)
+    return narrow_to_leaves(model, frames, scratch.gather(impacted), scratch)
+
+
 def narrow_to_leaves(model: Model, frames: Frames, leaves: DataFrame, scratch: Scratch) -> Frames:
-    """`frames` with just `leaves`, a written table, and at least the ancestors that those need.
+    """`frames` with just `leaves`, which are cheap to read, and at least the ancestors they need.
 
     Where too many ancestors are needed to copy them, the others are dropped as the table is read.
     """

@@ -19,7 +19,11 @@ from freshjoin.models.columns import LONG, WALL_CLOCK, optional, schema_of
 from freshjoin.operators.flatten import flatten, project
 from freshjoin.operators.lookup import MAX_LISTED_KEYS
 from freshjoin.operators.merge import union_all
-from freshjoin.operators.narrowing import join_would_shuffle, narrow_to_changes
+from freshjoin.operators.narrowing import (
+    join_would_shuffle,
+    narrow_to_changes,
+    narrow_to_many_changes,
+)
 from freshjoin.runtime import Scratch, written_out
 from freshjoin.sizes import is_in_database
 from freshjoin.sources.journal import Journal
@@ -178,4 +182,5 @@ def _involved_rows(frames: Frames, since: datetime, changes: Changes, scratch: S
         return frames
     is_changed = _changed_after(since)
     changed = {t.name: frames[t.name].where(is_changed).select("id") for t in SHOP.ancestors}
-    return narrow_to_changes(SHOP, frames, changed, scratch, is_changed)
+    narrow = narrow_to_many_changes if changes.rows > MAX_LISTED_KEYS else narrow_to_changes
+    return narrow(SHOP, frames, changed, scratch, is_changed)

@@ -11,14 +11,18 @@ class Cost(NamedTuple):
     result: Any
     shuffled: int
     shuffled_rows: int
+    written: int
+    written_rows: int
 
 
 def cost_of(spark, action):
     results = []
     events = logged_events(spark, lambda: results.append(action()))
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
-    return Cost(*results, bytes_shuffled_in(events), rows)
+    written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    written_rows = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    return Cost(*results, bytes_shuffled_in(events), rows, written, written_rows)
 
 
 def discard(rows):
