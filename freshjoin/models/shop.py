@@ -39,7 +39,7 @@ _UPDATED_AT = optional("updated_at", WALL_CLOCK)
 def _line_columns() -> list[Column]:
     return [
         F.expr("order_items.id AS order_item_id"),
-        F.expr("orders.id AS order_id"),
+        F.expr("order_items.order_id"),
         F.expr("customers.name AS customer_name"),
         F.expr("customers.city"),
         F.expr("products.name AS product_name"),
@@ -95,7 +95,7 @@ SHOP = Model(
     deletes_cascade=False,
     column_sources={
         "order_item_id": "order_items",
-        "order_id": "orders",
+        "order_id": "order_items",
         "customer_name": "customers",
         "city": "customers",
         "product_name": "products",

@@ -35,6 +35,7 @@ class AnalyticsTable(PartitionedTable):
 
     is_bucketed = False
     compression = "zstd"
+    plain_columns = (SHOP.joined_key, *ORDER_KEY, "customer_name")
     section = "coalesce(100 * year(created_at) + month(created_at), 0)"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -43,6 +43,10 @@ class StoredTable:
     """The Parquet codec, if not the session's. Spark broadcasts by file size, so a strong one does
     not suit a table of little more than keys."""
 
+    plain_columns: Sequence[str] = ()
+    """Columns whose values seldom repeat but in neighbouring rows. A codec packs those better than
+    Parquet's dictionary, whose index takes more bits for each row the larger a file is."""
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, defaults: Defaults | None = None
     ):
@@ -51,6 +55,12 @@ class StoredTable:
         self._folder = PartFolder(spark, path)
         self._defaults = {**(defaults or {}), _DELETED: None}
 
+    @classmethod
+    def write_options(cls) -> dict[str, str]:
+        """The options for the Parquet writer that suit the table's rows."""
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in cls.plain_columns}
+        return options | ({"compression": cls.compression} if cls.compression else {})
+
     def exists(self) -> bool:
         """Whether anything was ever committed. A table that does not exist reads as empty."""
         return bool(self._folder.current())
@@ -142,7 +152,7 @@ class StoredTable:
         if section:
             rows = rows.withColumn(SECTION, F.expr(section))
         subfolders = SECTION if section else None
-        options = NO_SUCCESS_FILE | ({"compression": self.compression} if self.compression else {})
+        options = NO_SUCCESS_FILE | self.write_options()
         if buckets:
             folder = BucketedFolder(self.spark, path, key)
             folder.create(buckets)
