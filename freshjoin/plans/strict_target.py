@@ -12,6 +12,8 @@ from freshjoin.functions.labels import all_that_hold
 from freshjoin.functions.time import wall_clock
 from freshjoin.models import SHOP
 from freshjoin.models.columns import TEXT, required, schema_of
+from freshjoin.operators.key_bits import KeyBits, packing_pays
+from freshjoin.plans.analytics import AnalyticsTable
 from freshjoin.plans.joined import IS_GONE
 from freshjoin.runtime import Scratch
 from freshjoin.sources.tables import KeyedSink, Sink
@@ -53,18 +55,26 @@ class StrictTarget:
         """
         with Scratch(rows.sparkSession) as scratch:
             # Both outputs must come from one reading of the sources, which may be changing.
-            checked = scratch.keep(rows.withColumn("bad_columns", bad_columns()))
+            rated = rows.withColumn("bad_columns", bad_columns())
+            checked = scratch.keep(rated, **AnalyticsTable.write_options())
             good, bad = checked.where("bad_columns = ''"), checked.where("bad_columns != ''")
             if isinstance(self.target, KeyedSink):
                 loaded = self.target.upsert(_flagged(good, bad), delete_flag=IS_GONE)
             else:
                 loaded = self.target.append(good)
-            mended = good.join(self.quarantine.read(), SHOP.joined_key, "left_semi")
+            mended = _among(good, self.quarantine.read().select(SHOP.joined_key), scratch)
             refused = self.quarantine.upsert(_flagged(bad, mended), delete_flag=IS_GONE)
         log.info("loaded %d lines and quarantined %d", loaded, refused)
         return loaded + refused
 
 
+def _among(lines: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `lines` of `items`, picked without a shuffle if a bitmap can hold those."""
+    if packing_pays(items) and (bits := KeyBits.of(items, scratch)).fits:
+        return bits.matching(lines, SHOP.joined_key)
+    return lines.join(items, SHOP.joined_key, "left_semi")
+
+
 def _flagged(coming: DataFrame, going: DataFrame) -> DataFrame:
     going = going.withColumn(IS_GONE, F.lit(True))
     return coming.withColumn(IS_GONE, F.lit(False)).unionByName(going)

@@ -107,8 +107,8 @@ def _discard_if_possible(folder: Folder, name: str) -> None:
         folder.discard(name)
 
 
-def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.options(**NO_SUCCESS_FILE).parquet(path)
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.options(**NO_SUCCESS_FILE, **options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -134,9 +134,9 @@ class Scratch:
         """A place for a table that the job writes itself."""
         return f"{self._shared.uri()}/{self._name}/{uuid4().hex}"
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Write `frame` and return the written rows."""
-        return _write_and_read(self._spark, frame, self.new_path())
+    def keep(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Write `frame`, with `options` for the Parquet writer, and return the written rows."""
+        return _write_and_read(self._spark, frame, self.new_path(), **options)
 
     def measure(self, frame: DataFrame, *metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """`keep`, which also gives the number of `rows` and further aggregates, in the same job."""

@@ -244,6 +244,12 @@ class KeyedTable(StoredTable):
         return folder.read(schema_of(*schema, *_BOOKKEEPING).toNullable().toDDL(), pattern)
 
 
+class UnbucketedTable(KeyedTable):
+    """A keyed table whose rows are written where they lie; see `is_bucketed`."""
+
+    is_bucketed = False
+
+
 class PartitionedTable(KeyedTable):
     """A keyed table whose partitions, as named by `section`, can be replaced one by one."""
 

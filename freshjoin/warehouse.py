@@ -19,7 +19,7 @@ from freshjoin.plans.strict_target import REFUSED_LINE_SCHEMA
 from freshjoin.runtime import shared_folder, unique_name
 from freshjoin.sources.folder import Folder
 from freshjoin.sources.parts import PartFolder
-from freshjoin.sources.stored import KeyedTable, StoredTable
+from freshjoin.sources.stored import KeyedTable, StoredTable, UnbucketedTable
 from freshjoin.sources.tables import Source, TableSet
 from freshjoin.streaming.intake import Landing
 from freshjoin.streaming.totals import EventRates
@@ -87,7 +87,7 @@ class Warehouse:
         return TrackedQueue(events, self.acknowledgements(name))
 
     def refused_lines(self) -> KeyedTable:
-        return KeyedTable(
+        return UnbucketedTable(
             self.spark, self.path("refused_lines"), REFUSED_LINE_SCHEMA, [SHOP.joined_key]
         )
 
