@@ -10,11 +10,12 @@ from freshjoin.functions.time import utc_now
 from freshjoin.models import SHOP
 from freshjoin.operators.flatten import joined_rows
 from freshjoin.operators.joins import join_parents
+from freshjoin.operators.key_bits import KeyBits, packing_pays
 from freshjoin.operators.merge import upsert
 from freshjoin.operators.narrowing import narrow_ancestors
 from freshjoin.operators.writes import as_table_rows, stack
 from freshjoin.runtime import Scratch
-from freshjoin.sources.stored import KeyedTable
+from freshjoin.sources.stored import KeyedTable, UnbucketedTable
 from freshjoin.sources.tables import KeyedSink, Source
 from freshjoin.streaming.runner import SYNC_INTERVAL, start_batches
 
@@ -37,11 +38,13 @@ def join_order_streams(
     compacted once in `compact_every` batches.
     """
     spark = orders.sparkSession
-    seen = KeyedTable(spark, f"{state_folder}/seen_orders", SHOP.table("orders").schema, ["id"])
+    # Orders meet their customers first, so buckets by id would go unused, as does `updated_at`.
+    order_schema, unused = SHOP.table("orders").schema, {"updated_at": None}
+    seen = UnbucketedTable(spark, f"{state_folder}/seen_orders", order_schema, ["id"], unused)
     waiting = KeyedTable(spark, f"{state_folder}/waiting_items", SHOP.leaf.schema, ["id"])
 
     def handle(batch: DataFrame, number: int) -> None:
-        seen.upsert(batch.where("source_table = 'orders'"))
+        seen.upsert(batch.where("source_table = 'orders'").drop(*unused))
         arrived = as_table_rows(SHOP.leaf, batch.where("source_table = 'order_items'"))
         # When a batch is repeated, some of its items are among the waiting ones already.
         candidates = upsert(
@@ -67,8 +70,11 @@ def join_order_streams(
 def _with_readiness(items: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
     """`items` with `is_ready`: whether their order is among `orders`.
 
-    They are matched against the orders that are missing, which are usually few enough to broadcast.
+    They are matched against a bitmap of the orders, or else against the orders that are missing,
+    which are usually few enough to broadcast.
     """
+    if packing_pays(ids := orders.select("id")) and (known := KeyBits.of(ids, scratch)).fits:
+        return known.mark(items, "order_id", "is_ready")
     wanted = items.select("order_id").distinct()
     missing = wanted.join(orders.selectExpr("id AS order_id"), "order_id", "left_anti")
     unready = scratch.gather(missing).withColumn("is_ready", F.lit(False))
